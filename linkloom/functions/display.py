@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from linkloom.catalog import Field, Kind
 from linkloom.errors import SettingsError
-from linkloom.functions.cells import decimal_cell, typed_cell
+from linkloom.functions.cells import decimal_cell, fits, typed_cell
 from linkloom.functions.control import let
 from linkloom.functions.locales import CURRENCY_SIGN, Affixes, Locale, PatternPart, load_locale, pattern_parts
 from linkloom.functions.text import empty_as_null, quote_if_needed
@@ -57,7 +57,7 @@ class Display:
     def show(self, value: Column, field: Field) -> Column:
         """A JSON cell as display text; null if it is blank, mistyped, false or shows as nothing."""
         if field.kind.is_numeric:
-            return self._show_number(value, field)
+            return F.when(fits(value, field.kind), self._show_number(value, field))
         typed = typed_cell(value, field.kind)
         match field.kind:
             case Kind.FLAG:

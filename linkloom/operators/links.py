@@ -26,17 +26,23 @@ def as_json(value: Column, _: Field) -> Column:
     return cell_json(value)
 
 
+def _layouts(catalog: Catalog) -> list[tuple]:
+    """Each table's primary and link fields. An undeclared table that links point into has neither."""
+    layouts = {(table.run_no, link.linked_table_id): (None, None, []) for table in catalog.tables for link in table.links}
+    for table in catalog.tables:
+        links = [(link.name, link.linked_table_id) for link in table.links]
+        layouts[table.run_no, table.id] = (table.primary.name, table.primary.format_key, links)
+    return [(*table, *layout) for table, layout in layouts.items()]
+
+
 def with_links(records: DataFrame, catalog: Catalog, read_name: CellReader = as_text) -> DataFrame:
-    """Add each record's ``primary_field``, its ``name`` and its ``links``; drop undeclared tables.
+    """Add ``primary_field``, ``name`` and ``links`` to the records of declared or linked tables.
 
     ``links`` has an entry ``(field_name, linked_table_id, ids)`` per declared link field.
     """
     layouts = local_frame(
         records.sparkSession,
-        (
-            (t.run_no, t.id, t.primary.name, t.primary.format_key, [(f.name, f.linked_table_id) for f in t.links])
-            for t in catalog.tables
-        ),
+        _layouts(catalog),
         "run_no bigint, table_id string, primary_field string, format_key string, "
         "links array<struct<field_name:string,linked_table_id:string>>",
     )

@@ -34,7 +34,8 @@ def hierarchy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def linked_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of records that links hold together, along which a base can be split."""
     film = film_base(spark, data_dir).last_run()
-    return link_graph.linked_components(link_snapshot(film.records(), film.catalog))
+    components = link_graph.linked_components(link_snapshot(film.records(), film.catalog))
+    return components.where(F.col("table_id").isin(film.catalog.table_ids))
 
 
 def export_link_closure(spark: SparkSession, data_dir: str, selection: extract.Selection = MOVIES_BEING_FILMED) -> DataFrame:

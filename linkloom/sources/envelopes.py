@@ -8,6 +8,7 @@ from linkloom.functions.cells import cell, typed_cell
 from linkloom.functions.control import pinned
 from linkloom.functions.text import json_on_one_line
 from linkloom.operators.records import with_cells
+from linkloom.runtime.files import Storage
 from linkloom.sources.landing import Landing
 from linkloom.sources.schemas import load_catalog, read_schema_files
 
@@ -29,7 +30,11 @@ def read_envelopes(spark: SparkSession, folder: str) -> DataFrame:
 
     Files count as landed in the order of their paths, which ``line_id`` reflects.
     """
-    lines = spark.read.schema("line_text string, run_no bigint, table_id string").text(folder)
+    if any(name.startswith("run_no=") for name in Storage(spark, folder).names(folder)):
+        lines = spark.read.schema("line_text string, run_no bigint, table_id string").text(folder)
+    else:
+        unpartitioned = {"run_no": F.lit(None).cast("bigint"), "table_id": F.lit(None).cast("string")}
+        lines = spark.read.schema("line_text string").text(folder).withColumns(unpartitioned)
     line_id = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
     record_id = typed_cell(cell("id"), Kind.TEXT)
     cells = F.when(record_id.isNotNull(), cell("fields").try_cast("map<string,variant>"))
