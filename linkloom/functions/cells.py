@@ -1,10 +1,12 @@
 """JSON cells as Spark variants.
 
-A record's cells are a ``map<string, variant>`` by field name. Variants keep the JSON kind and the
-written decimal value, so ``"1998"`` stays apart from ``1998`` and nothing is retyped by accident.
+A record's cells are one variant object, in the column ``cells``. Variants keep the JSON kind and
+the written decimal value, so ``"1998"`` stays apart from ``1998`` and nothing is retyped by accident.
 A cell is *blank* if it is absent or JSON null, and *mistyped* if it lacks its field's shape.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -41,7 +43,6 @@ _TEXT_FORMS = {Kind.DATE: rf"\A{_DAY}\z", Kind.INSTANT: rf"\A{_DAY}T\d\d:\d\d:\d
 _MAY_HAVE_EXPONENT = r"\d[eE][-+]?\d+\s*[,}\]]"
 _JSON_TOKEN = r'(?s)"(?:[^"\\]++|\\.)*+"|[-\d][-+.\deE]*+|.'
 _EXPONENT_NUMBER = r"\A-?(0|[1-9]\d*)(\.\d+)?[eE][-+]?0*\d\d?\z"
-_END_MARK = "end of text"
 
 
 def _without_exponents(json_text: Column) -> Column:
@@ -53,34 +54,50 @@ def _without_exponents(json_text: Column) -> Column:
     return F.when(json_text.rlike(_MAY_HAVE_EXPONENT), F.array_join(tokens, "")).otherwise(json_text)
 
 
-def _parse_whole(json_text: Column, as_type: str) -> Column:
-    """Parse exactly one JSON value; null if the text is cut short, goes on, or has another type.
+def _parse_whole(json_text: Column, opening: str, closing: str) -> Column:
+    """Parse exactly one JSON object or array; null if the text is cut short, goes on, or is another value.
 
-    Spark's parser stops after the first value, so the text is parsed as the head of an array
-    whose second element is only reached when nothing else follows.
+    Spark's parser ignores whatever follows the first value. Counting the elements of an array
+    that the text is put into reveals it, and costs little as it builds nothing.
     """
-    document = F.concat(F.lit("["), _without_exponents(json_text), F.lit(f',"{_END_MARK}"]'))
-    return let(
-        F.try_parse_json(document),
-        lambda parsed: F.when(
-            F.try_variant_get(parsed, "$[1]", "string") == _END_MARK, F.try_variant_get(parsed, "$[0]", as_type)
-        ),
-    )
+    trimmed = F.btrim(json_text, F.lit(" \t\r\n"))
+    is_one_value = F.json_array_length(F.concat(F.lit("["), json_text, F.lit(",0]"))) == 2
+    is_whole = trimmed.startswith(opening) & trimmed.endswith(closing) & is_one_value
+    return F.when(is_whole, F.try_parse_json(_without_exponents(json_text)))
 
 
 def parse_cells(json_text: Column) -> Column:
-    """The members of one complete JSON object as a map of variants; null for any other text."""
-    return _parse_whole(json_text, "map<string,variant>")
+    """One complete JSON object as a variant; null for any other text."""
+    return _parse_whole(json_text, "{", "}")
 
 
 def parse_list(json_text: Column, element_type: str = "variant") -> Column:
     """The elements of one complete JSON array; null for any other text."""
-    return _parse_whole(json_text, f"array<{element_type}>")
+    return _parse_whole(json_text, "[", "]").cast(f"array<{element_type}>")
 
 
 def cell(name: str | Column) -> Column:
-    """The cell of the field with exactly this name, from the column ``cells``."""
-    return F.col("cells")[name]
+    """The cell of the field with exactly this name. A constant name is much cheaper to look up."""
+    for quote in "\"'":
+        if isinstance(name, str) and name and quote not in name:
+            return F.try_variant_get("cells", f"$[{quote}{name}{quote}]", "variant")
+    return all_cells()[name]
+
+
+def all_cells(value_type: str = "variant") -> Column:
+    """The cells as a map by field name. With ``string`` values, it holds their cell texts."""
+    return F.col("cells").cast(f"map<string,{value_type}>")
+
+
+def only_cells(names: Iterable[str]) -> Column:
+    """``cells`` reduced to some fields, for a narrow shuffle."""
+    pairs = [part for name in sorted(set(names)) for part in (F.lit(name), cell(name))]
+    return F.to_variant_object(F.create_map(*pairs).cast("map<string,variant>")).alias("cells")
+
+
+def cells_json() -> Column:
+    """A record's content: the compact JSON object of its non-blank cells."""
+    return F.to_json(F.map_filter(all_cells(), lambda _, value: is_filled(value)))
 
 
 def is_filled(value: Column) -> Column:
@@ -122,7 +139,7 @@ def _has_shape(value: Column, kind: Kind) -> Column:
         case Kind.INTEGER:
             return shape.rlike(r"\A(BIGINT|DECIMAL\(\d+,0\))")
         case Kind.NUMBER:
-            return json_kind(value) == "number"
+            return shape.rlike(r"\A(BIGINT|DECIMAL|DOUBLE)")
         case Kind.FLAG:
             return shape == "BOOLEAN"
         case Kind.DATE | Kind.INSTANT:
@@ -145,10 +162,10 @@ def typed_cell(value: Column, kind: Kind) -> Column:
 
 def fits(value: Column, kind: Kind) -> Column:
     """True if the cell is filled and has the shape of its kind; never null."""
-    if kind is Kind.INTEGER:
-        # A whole number beyond 64 bits has the right shape, although no bigint can hold it.
-        return _has_shape(value, kind).eqNullSafe(True)
-    return typed_cell(value, kind).isNotNull()
+    if kind in _TEXT_FORMS:
+        return typed_cell(value, kind).isNotNull()
+    has_shape = _has_shape(value, kind).eqNullSafe(True)
+    return has_shape & ~F.exists(coerce_array(value), F.is_variant_null) if kind.is_list else has_shape
 
 
 def flat_cell(value: Column, kind: Kind) -> Column:
@@ -170,14 +187,4 @@ def coerce_array(value: Column) -> Column:
 
 def decimal_cell(value: Column, decimals: int) -> Column:
     """A number at a fixed scale, its written value rounded half away from zero; null for other cells."""
-    return F.when(json_kind(value) == "number", value.try_cast(f"decimal(38,{decimals})"))
-
-
-def cell_texts(cells: Column) -> Column:
-    """All cells of a record as a map from field name to cell text."""
-    return cells.cast("map<string,string>")
-
-
-def cells_json(cells: Column) -> Column:
-    """A record's content: the compact JSON object of its non-blank cells."""
-    return F.to_json(F.map_filter(cells, lambda _, value: is_filled(value)))
+    return F.when(_has_shape(value, Kind.NUMBER), value.try_cast(f"decimal(38,{decimals})"))

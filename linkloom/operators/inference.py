@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from linkloom.functions.cells import cell, cell_text, filled
+from linkloom.functions.cells import all_cells, cell, cell_text, filled
 from linkloom.functions.names import require_distinct
 from linkloom.runtime.metadata import collect_bounded
 
@@ -31,7 +31,7 @@ def _describe_members(records: DataFrame, by: Sequence[str]) -> DataFrame:
         .otherwise("string")
     )
     return (
-        records.select(*by, F.posexplode_outer("cells").alias("position", "field_name", "cell"))
+        records.select(*by, F.posexplode_outer(all_cells()).alias("position", "field_name", "cell"))
         .withColumn("shape", F.schema_of_variant(value))
         .withColumn("digits", F.when(is_decimal, F.split(F.btrim(cell_text(value), F.lit("-")), r"\.")))
         .groupBy(*by, "field_name")
@@ -80,7 +80,7 @@ def detect_types(records: DataFrame) -> dict[str, str]:
 
 def member_names(records: DataFrame, by: str) -> dict[str, list[str]]:
     """The sorted member names that occur in each table, where ``by`` tells the tables apart."""
-    pairs = records.select(by, F.explode(F.map_keys("cells"))).distinct()
+    pairs = records.select(by, F.explode(F.map_keys(all_cells()))).distinct()
     names: dict[str, list[str]] = {}
     for table, name in sorted(collect_bounded(pairs, MAX_COLUMNS, "different member names")):
         names.setdefault(table, []).append(name)

@@ -1,11 +1,13 @@
 """Find what is wrong with links before names replace their ids."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.catalog import FIELD_KEY, RECORD_ID, RECORD_KEY, TABLE_KEY, Catalog, Field, Table
 from linkloom.functions.aggregates import ordered_list
-from linkloom.functions.cells import cell, cell_json, text_list
+from linkloom.functions.cells import cell, cell_json, only_cells, text_list
 from linkloom.operators.links import TARGET_KEY, as_targets, json_list, link_cells, link_edges, link_lookup, with_links
 from linkloom.operators.records import declared_fields, first_landed
 from linkloom.operators.skew import lookup_join
@@ -83,12 +85,23 @@ def ambiguous_names(linked: DataFrame) -> DataFrame:
     )
 
 
-def _lookup_route(catalog: Catalog, table: Table, lookup: Field) -> tuple:
+class _LookupRoute(NamedTuple):
     """A lookup, the link field that it follows, and the table and field that it reads there."""
+
+    run_no: int
+    table_id: str
+    field_name: str
+    link_name: str | None
+    linked_table_id: str | None
+    source: str | None
+
+
+def _lookup_route(catalog: Catalog, table: Table, lookup: Field) -> _LookupRoute:
     link = table.field_by_id(lookup.lookup_link_id)
     target = link and catalog.target_of(table, link)
     source = target and target.field_by_id(lookup.lookup_source_id)
-    return table.run_no, table.id, lookup.name, link and link.name, target and target.id, source and source.name
+    route = (link and link.name, target and target.id, source and source.name)
+    return _LookupRoute(table.run_no, table.id, lookup.name, *route)
 
 
 def stale_lookups(records: DataFrame, catalog: Catalog) -> DataFrame:
@@ -99,9 +112,9 @@ def stale_lookups(records: DataFrame, catalog: Catalog) -> DataFrame:
         routes,
         "run_no bigint, table_id string, field_name string, link_name string, linked_table_id string, source string",
     )
-    involved = sorted({name for _, *names in routes for name in names if name is not None})
-    needed_cells = F.map_filter("cells", lambda name, _: name.isin(involved)).alias("cells")
-    snapshot = stored(first_landed(records.where(F.col("table_id").isin(involved)), needed_cells))
+    tables = {table_id for route in routes for table_id in (route.table_id, route.linked_table_id)} - {None}
+    names = {name for route in routes for name in (route.field_name, route.link_name, route.source)} - {None}
+    snapshot = stored(first_landed(records.where(F.col("table_id").isin(sorted(tables))), only_cells(names)))
 
     holders = snapshot.join(F.broadcast(lookups), TABLE_KEY)
     sources = lookups.select("run_no", F.col("linked_table_id").alias("table_id"), "source").distinct()

@@ -4,18 +4,18 @@ Links are resolved for a whole base at once: one join and one regrouping, howeve
 tables and link fields there are. ``resolve_column`` does the same for two ordinary DataFrames.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from operator import attrgetter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.catalog import RECORD_ID, RECORD_KEY, TABLE_KEY, Catalog, Field
+from linkloom.catalog import RECORD_ID, RECORD_KEY, Catalog, Field
 from linkloom.functions.aggregates import ordered_list
 from linkloom.functions.cells import cell, cell_json, text_list
 from linkloom.functions.names import column
-from linkloom.operators.records import CellReader, as_text, first_landed, read_by_format
+from linkloom.operators.records import CellReader, as_text, first_landed, per_table
 from linkloom.operators.skew import lookup_join
-from linkloom.runtime.metadata import local_frame
 from linkloom.runtime.scratch import stored
 
 TARGET_KEY = ["run_no", "linked_table_id", "target_id"]
@@ -26,29 +26,26 @@ def as_json(value: Column, _: Field) -> Column:
     return cell_json(value)
 
 
-def _layouts(catalog: Catalog) -> list[tuple]:
-    """Each table's primary and link fields. An undeclared table that links point into has neither."""
-    layouts = {(table.run_no, link.linked_table_id): (None, None, []) for table in catalog.tables for link in table.links}
-    for table in catalog.tables:
-        links = [(link.name, link.linked_table_id) for link in table.links]
-        layouts[table.run_no, table.id] = (table.primary.name, table.primary.format_key, links)
-    return [(*table, *layout) for table, layout in layouts.items()]
-
-
-def with_links(records: DataFrame, catalog: Catalog, read_name: CellReader = as_text) -> DataFrame:
-    """Add ``primary_field``, ``name`` and ``links`` to the records of declared or linked tables.
+def with_links(
+    records: DataFrame, catalog: Catalog, read_name: CellReader = as_text, read_ids: Callable[[Column], Column] = text_list
+) -> DataFrame:
+    """Add each record's ``primary_field``, ``name`` and ``links``; all are null in undeclared tables.
 
     ``links`` has an entry ``(field_name, linked_table_id, ids)`` per declared link field.
     """
-    layouts = local_frame(
-        records.sparkSession,
-        _layouts(catalog),
-        "run_no bigint, table_id string, primary_field string, format_key string, "
-        "links array<struct<field_name:string,linked_table_id:string>>",
+
+    def entries(links: Sequence[Field]) -> Column:
+        each = [F.struct(F.lit(link.name), F.lit(link.linked_table_id), read_ids(cell(link.name))) for link in links]
+        return F.array(*each).cast("array<struct<field_name:string,linked_table_id:string,ids:array<string>>>")
+
+    primary = attrgetter("primary")
+    return records.withColumns(
+        {
+            "primary_field": per_table(catalog.tables, primary, lambda field: F.lit(field.name)),
+            "name": per_table(catalog.tables, primary, lambda field: read_name(cell(field.name), field)),
+            "links": per_table(catalog.tables, lambda table: tuple(table.links), entries),
+        }
     )
-    name = read_by_format(cell(F.col("primary_field")), [table.primary for table in catalog.tables], read_name)
-    links = F.transform("links", lambda link: link.withField("ids", text_list(cell(link["field_name"]))))
-    return records.join(F.broadcast(layouts), TABLE_KEY).withColumns({"name": name, "links": links}).drop("format_key")
 
 
 def link_snapshot(

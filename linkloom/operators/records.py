@@ -1,18 +1,25 @@
 """From landed rows to records, snapshots, typed tables and single cells."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Hashable, Sequence
+from functools import reduce
+from operator import or_
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.catalog import FIELD_KEY, RECORD_ID, RECORD_KEY, Catalog, Field, FieldFilter, Kind, Table
-from linkloom.functions.cells import cell, cell_text, filled, fits, flat_cell, is_filled, parse_cells, typed_cell
+from linkloom.functions.cells import all_cells, cell, cell_text, filled, fits, flat_cell, is_filled, parse_cells, typed_cell
 from linkloom.functions.control import pinned, switch
 from linkloom.functions.names import require_distinct
 from linkloom.operators.keys import dedup_keep_first
 from linkloom.runtime.metadata import local_frame
 
 CellReader = Callable[[Column, Field], Column]
+Shape = TypeVar("Shape", bound=Hashable)
+
+# Gives an expression its type where nothing at all is declared.
+_NO_TABLE = Table("", 0, "", "", (Field("", ""),))
 
 
 def as_typed(value: Column, field: Field) -> Column:
@@ -94,7 +101,7 @@ def flatten_runs(records: DataFrame, history: Sequence[Table]) -> DataFrame:
 
 def explode_cells(records: DataFrame, *keep: str) -> DataFrame:
     """One row per non-blank cell, declared or not: the ``keep`` columns, ``field_name`` and ``cell``."""
-    return records.select(*keep, F.explode("cells").alias("field_name", "cell")).where(is_filled(F.col("cell")))
+    return records.select(*keep, F.explode(all_cells()).alias("field_name", "cell")).where(is_filled(F.col("cell")))
 
 
 def declared_fields(spark: SparkSession, catalog: Catalog, keep: FieldFilter | None = None) -> DataFrame:
@@ -118,9 +125,24 @@ def declared_cells(records: DataFrame, catalog: Catalog, keep: FieldFilter | Non
     return explode_cells(records, *RECORD_KEY, "line_id").join(F.broadcast(fields), FIELD_KEY)
 
 
+def per_table(tables: Sequence[Table], shape: Callable[[Table], Shape], build: Callable[[Shape], Column]) -> Column:
+    """A column computed for each record as its table's declaration demands; null if there is none.
+
+    Declarations with the same ``shape``, which is all that ``build`` may depend on, share a branch.
+    """
+    runs_by_shape: dict[Shape, dict[str, list[int]]] = {}
+    for table in tables:
+        runs_by_shape.setdefault(shape(table), {}).setdefault(table.id, []).append(table.run_no)
+    chain = F.when(F.lit(False), build(shape(_NO_TABLE)))
+    for each, runs_by_table in runs_by_shape.items():
+        applies = [(F.col("table_id") == id_) & F.col("run_no").isin(runs) for id_, runs in runs_by_table.items()]
+        chain = chain.when(reduce(or_, applies), build(each))
+    return chain
+
+
 def read_by_format(value: Column, fields: Sequence[Field], read: CellReader) -> Column:
     """Read cells of many fields in one column, choosing by the column ``format_key``."""
-    formats = {field.format_key: field for field in fields} or {"": Field("", "")}
+    formats = {field.format_key: field for field in fields or _NO_TABLE.fields}
     return switch(F.col("format_key"), {key: read(value, field) for key, field in formats.items()})
 
 

@@ -2,14 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.catalog import RECORD_ID, TABLE_KEY, Catalog, Field, Table
-from linkloom.functions.cells import cell, coerce_array, parse_list
+from linkloom.functions.cells import cell, coerce_array, fits, parse_list
 from linkloom.functions.names import column
-from linkloom.operators.lists import at_least_one, explode_product, product_size
-from linkloom.operators.records import first_landed, fits_kind
+from linkloom.operators.lists import explode_product, product_size
+from linkloom.operators.records import first_landed, per_table
 from linkloom.runtime.metadata import local_frame
 
 
@@ -47,19 +47,15 @@ def bridge_table(fact: DataFrame, table: Table, keys: Sequence[str] = (RECORD_ID
 
 def forecast_bridge_sizes(records: DataFrame, catalog: Catalog) -> DataFrame:
     """Per run and declared table, the exact size of its bridge and the record that adds most to it."""
-    tables = local_frame(
-        records.sparkSession,
-        ((table.run_no, table.id, [(f.name, f.kind.value) for f in table.lists]) for table in catalog.tables),
-        "run_no bigint, table_id string, lists array<struct<name:string,kind:string>>",
-    )
 
-    def times_length(size, field):
-        value = cell(field["name"])
-        return size * at_least_one(F.when(fits_kind(value, field["kind"]), coerce_array(value)))
+    def size_of(lists: Sequence[Field]) -> Column:
+        return product_size([F.when(fits(cell(f.name), f.kind), coerce_array(cell(f.name))) for f in lists])
 
-    size = F.aggregate("lists", F.lit(1).cast("bigint"), times_length)
+    size = per_table(catalog.tables, lambda table: tuple(table.lists), size_of)
+    declared = ((table.run_no, table.id) for table in catalog.tables)
+    tables = local_frame(records.sparkSession, declared, "run_no bigint, table_id string")
     totals = (
-        first_landed(records.join(F.broadcast(tables), TABLE_KEY), size.alias("size"))
+        first_landed(records, size.alias("size"))
         .groupBy(*TABLE_KEY)
         .agg(
             F.count("*").alias("n_records"),
@@ -68,7 +64,7 @@ def forecast_bridge_sizes(records: DataFrame, catalog: Catalog) -> DataFrame:
             F.min_by(RECORD_ID, F.struct(-F.col("size"), RECORD_ID)).alias("largest_record_id"),
         )
     )
-    return tables.drop("lists").join(totals, TABLE_KEY, "left").fillna(0, ["n_records", "bridge_rows"])
+    return tables.join(totals, TABLE_KEY, "left").fillna(0, ["n_records", "bridge_rows"])
 
 
 def audit_bridge(fact: DataFrame, bridge: DataFrame, list_names: Sequence[str], key: str = RECORD_ID) -> DataFrame:

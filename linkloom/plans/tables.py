@@ -2,7 +2,7 @@
 
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,6 +26,12 @@ class TableReport:
     result: SyncResult | None = None
     refusal: str | None = None
 
+    def __str__(self) -> str:
+        if self.result is None:
+            return f"{self.table.name}: refused, as {self.refusal}"
+        action, _, inserted, updated, total = astuple(self.result)
+        return f"{self.table.name}: {action} at {self.export.path}; {inserted} rows added, {updated} updated, {total} in all"
+
 
 def sync_tables(
     spark: SparkSession,

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.catalog import RECORD_ID, Kind
-from linkloom.functions.cells import cell, cell_text, typed_cell
+from linkloom.functions.cells import cell, cell_text, only_cells, typed_cell
 from linkloom.operators import history, keys, merge
 from linkloom.operators.columns import nested_to_text, normalize_headers
 from linkloom.operators.inference import infer_table
@@ -70,8 +70,7 @@ def merge_type_drift(spark: SparkSession, data_dir: str, drift_to_text: bool = T
     """Upsert into the archive although Reel Code has turned from number to text; fails unless allowed."""
     folder = DataFolder(spark, data_dir)
     year = typed_cell(cell("Release Year"), Kind.NUMBER).alias("Release Year")
-    reel_only = F.map_filter("cells", lambda name, _: name == "Reel Code").alias("cells")
-    archived = stored(first_archived(folder.archive_lines(MOVIES_ARCHIVE), year, reel_only))
+    archived = stored(first_archived(folder.archive_lines(MOVIES_ARCHIVE), year, only_cells(["Reel Code"])))
     old = infer_table(archived, keep=[RECORD_ID, "Release Year"], at_least=["Reel Code"])
     new = folder.json_landing().last_run().tables("Movies").snapshot(year, cell_text(cell("Reel Code")).alias("Reel Code"))
     merged = merge.merge_upsert(old, new, drift_to_text=drift_to_text)

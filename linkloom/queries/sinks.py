@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.catalog import RECORD_ID, Kind
-from linkloom.functions.cells import cell_texts
 from linkloom.functions.text import empty_as_null
 from linkloom.operators.columns import nested_to_text, with_text_columns
 from linkloom.operators.merge import MergeMode
@@ -86,9 +85,9 @@ def warehouse_append(spark: SparkSession, data_dir: str) -> DataFrame:
         snapshots = split_by_run(snapshot, scratch)
 
         def write_and_detect(run_no: int) -> DataFrame:
-            texts = with_cells(snapshots[run_no]).withColumn("cells", cell_texts(F.col("cells")))
-            archives.write_lines(archives.sparse_lines(texts), f"{scratch.path}/load-{run_no}")
-            return detect_table(spark, [f"{scratch.path}/load-{run_no}"])
+            path = f"{scratch.path}/load-{run_no}"
+            archives.write_lines(archives.text_lines(with_cells(snapshots[run_no])), path)
+            return detect_table(spark, [path])
 
         loads = [warehouse.append("Movies", rows) for rows in run_each(spark, write_and_detect, snapshots)]
     return local_frame(

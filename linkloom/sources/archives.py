@@ -9,16 +9,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.catalog import RECORD_ID, Kind
-from linkloom.functions.cells import cell, flat_cell, typed_cell
+from linkloom.functions.cells import all_cells, cell, flat_cell, typed_cell
 from linkloom.functions.text import empty_as_null, json_on_one_line
 from linkloom.operators.keys import dedup_keep_first
 from linkloom.operators.records import with_cells
 
 
-def sparse_lines(records: DataFrame) -> DataFrame:
-    """A ``line_text`` per record with its id and only its non-null ``cells``, which are texts."""
-    members = F.map_filter("cells", lambda name, text: text.isNotNull() & (name != RECORD_ID))
-    return records.select(F.to_json(F.map_concat(members, F.create_map(F.lit(RECORD_ID), RECORD_ID))).alias("line_text"))
+def text_lines(records: DataFrame) -> DataFrame:
+    """A ``line_text`` per record with its id and the cell texts of its non-blank cells."""
+    texts = F.map_filter(all_cells("string"), lambda name, text: text.isNotNull() & (name != RECORD_ID))
+    members = F.map_concat(texts, F.create_map(F.lit(RECORD_ID), RECORD_ID))
+    return records.select(F.to_json(members).alias("line_text"))
 
 
 def write_lines(lines: DataFrame, folder: str) -> None:

@@ -37,7 +37,7 @@ def read_envelopes(spark: SparkSession, folder: str) -> DataFrame:
         lines = spark.read.schema("line_text string").text(folder).withColumns(unpartitioned)
     line_id = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
     record_id = typed_cell(cell("id"), Kind.TEXT)
-    cells = F.when(record_id.isNotNull(), cell("fields").try_cast("map<string,variant>"))
+    cells = F.when(record_id.isNotNull() & cell("fields").try_cast("struct<>").isNotNull(), cell("fields"))
     return with_cells(lines.withColumn("line_id", line_id), "line_text").select(
         "line_id", *TABLE_KEY, "line_text", record_id.alias(RECORD_ID), pinned(cells).alias("cells")
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from linkloom.catalog import Catalog, FieldFilter, Table
 from linkloom.errors import NotFoundError
+from linkloom.functions.cells import only_cells
 from linkloom.operators.records import first_landed, readable, with_cells
 
 
@@ -65,6 +66,5 @@ class Landing:
 
     def snapshot_of(self, keep: FieldFilter) -> DataFrame:
         """A snapshot of the tables that declare such a field, with only those fields in ``cells``."""
-        names = sorted({field.name for _, field in self.catalog.fields(keep)})
-        cells = F.map_filter("cells", lambda name, _: name.isin(names))
-        return self.declared(lambda table: any(map(keep, table.fields))).snapshot(cells.alias("cells"))
+        cells = only_cells(field.name for _, field in self.catalog.fields(keep))
+        return self.declared(lambda table: any(map(keep, table.fields))).snapshot(cells)

@@ -25,6 +25,9 @@ class Load:
     columns_added: int
     columns_total: int
 
+    def __str__(self) -> str:
+        return f"{self.table}: {self.action}; {self.rows_loaded} rows loaded, {self.rows_total} in all"
+
 
 class Warehouse:
     """A namespace, created if absent. Table and column names are reduced to a-z, 0-9 and ``_``.
@@ -97,5 +100,5 @@ class Warehouse:
 
 
 def _logged(load: Load) -> Load:
-    logging.getLogger(__name__).info("%s %s: %d rows loaded, %d in all", load.action, load.table, load.rows_loaded, load.rows_total)
+    logging.getLogger(__name__).info("%s", load)
     return load
