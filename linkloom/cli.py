@@ -25,6 +25,7 @@ from linkloom.sources.exports import Export
 from linkloom.sources.folder import DataFolder
 from linkloom.sources.formats import CSV, PARQUET
 from linkloom.sources.landing import Landing
+from linkloom.sources.schemas import load_catalog, read_schema_files
 from linkloom.sources.warehouse import Warehouse
 from linkloom.sources.workbook import Workbook
 
@@ -32,14 +33,13 @@ SUCCESS, SOME_TABLES_REFUSED, FAILURE = 0, 1, 2
 _SHEET_FORMATS = {"parquet": PARQUET, "csv": CSV}
 
 
-def _landing(spark: SparkSession, args: argparse.Namespace) -> Landing:
-    if args.schemas:
-        return landing_from_files(spark, args.schemas, args.source)
-    return DataFolder(spark, args.source).landing()
-
-
 def _last_run(spark: SparkSession, args: argparse.Namespace) -> Landing:
-    return _landing(spark, args).bases(split_list(args.bases)).last_run()
+    base_ids = split_list(args.bases)
+    if not args.schemas:
+        return DataFolder(spark, args.source).landing().bases(base_ids).last_run()
+    catalog = load_catalog(read_schema_files(spark, args.schemas))
+    wanted = catalog.where(lambda table: table.base_id in base_ids and table.run_no == catalog.last_run)
+    return landing_from_files(spark, args.source, wanted).bases(base_ids)
 
 
 def _print_reports(reports: Sequence[TableReport]) -> int:
@@ -52,7 +52,7 @@ def _csv(spark: SparkSession, args: argparse.Namespace) -> int:
     """Export the last run as CSV: JSON bases with links as names, display-text bases verbatim."""
     values = {"base_ids": args.bases, "destination": args.destination, "merge_mode": args.mode, "key_column": args.key}
     settings = ExportSettings.parse(values)
-    return _print_reports(export_from_settings(_landing(spark, args), settings))
+    return _print_reports(export_from_settings(_last_run(spark, args), settings))
 
 
 def _rendered(spark: SparkSession, args: argparse.Namespace) -> int:

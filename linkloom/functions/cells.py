@@ -54,26 +54,25 @@ def _without_exponents(json_text: Column) -> Column:
     return F.when(json_text.rlike(_MAY_HAVE_EXPONENT), F.array_join(tokens, "")).otherwise(json_text)
 
 
-def _parse_whole(json_text: Column, opening: str, closing: str) -> Column:
+def _parse_whole(json_text: Column, opening: str) -> Column:
     """Parse exactly one JSON object or array; null if the text is cut short, goes on, or is another value.
 
     Spark's parser ignores whatever follows the first value. Counting the elements of an array
     that the text is put into reveals it, and costs little as it builds nothing.
     """
-    trimmed = F.btrim(json_text, F.lit(" \t\r\n"))
+    opens_right = json_text.startswith(opening) | json_text.rlike(rf"\A\s*\{opening}")
     is_one_value = F.json_array_length(F.concat(F.lit("["), json_text, F.lit(",0]"))) == 2
-    is_whole = trimmed.startswith(opening) & trimmed.endswith(closing) & is_one_value
-    return F.when(is_whole, F.try_parse_json(_without_exponents(json_text)))
+    return F.when(opens_right & is_one_value, F.try_parse_json(_without_exponents(json_text)))
 
 
 def parse_cells(json_text: Column) -> Column:
     """One complete JSON object as a variant; null for any other text."""
-    return _parse_whole(json_text, "{", "}")
+    return _parse_whole(json_text, "{")
 
 
 def parse_list(json_text: Column, element_type: str = "variant") -> Column:
     """The elements of one complete JSON array; null for any other text."""
-    return _parse_whole(json_text, "[", "]").cast(f"array<{element_type}>")
+    return _parse_whole(json_text, "[").cast(f"array<{element_type}>")
 
 
 def cell(name: str | Column) -> Column:
@@ -95,9 +94,9 @@ def only_cells(names: Iterable[str]) -> Column:
     return F.to_variant_object(F.create_map(*pairs).cast("map<string,variant>")).alias("cells")
 
 
-def cells_json() -> Column:
-    """A record's content: the compact JSON object of its non-blank cells."""
-    return F.to_json(F.map_filter(all_cells(), lambda _, value: is_filled(value)))
+def filled_cells() -> Column:
+    """A record's content: its non-blank cells as a map, in the order of their names."""
+    return F.map_filter(all_cells(), lambda _, value: is_filled(value))
 
 
 def is_filled(value: Column) -> Column:
@@ -126,6 +125,10 @@ def json_kind(value: Column) -> Column:
     return kinds[F.substring(F.schema_of_variant(value), 1, 3)]
 
 
+def is_object(value: Column) -> Column:
+    return value.try_cast("struct<>").isNotNull()
+
+
 def is_real_day(text: Column) -> Column:
     """Whether a text is ``yyyy-MM-dd`` and that day exists."""
     return text.rlike(_TEXT_FORMS[Kind.DATE]) & text.try_cast("date").isNotNull()

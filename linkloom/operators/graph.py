@@ -98,32 +98,31 @@ def _hand_up(state: DataFrame, amounts: Sequence[str]) -> DataFrame:
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """For each ``node``, the smallest node of its ``component`` and that component's ``size``.
 
-    Edges ``(source, target)`` join given nodes, in either direction. Each pass merges every node
-    into its neighbour with the smallest hash, which shrinks the graph by a constant factor
-    whatever its shape (randomised contraction; Bögeholz, Brand and Todor, 2020).
+    Edges ``(source, target)`` join given nodes, in either direction. As in Borůvka's algorithm, each
+    pass hooks every node onto a neighbour and contracts the trees that arise, so the graph shrinks
+    by a large factor whatever its shape.
     """
     scratch = Scratch(nodes.sparkSession)
-    merges = []
+    contractions = []
     edges, counts = scratch.store_and_measure(_undirected(edges), n_edges=F.count("*"))
     while counts["n_edges"]:
-        ends = edges.select(F.explode(F.array("source", "target")).alias("node"), "source", "target")
-        source, target = (F.struct(F.xxhash64(F.lit(len(merges)), end).alias("rank"), F.col(end).alias("node")) for end in ("source", "target"))
-        merged = scratch.store(ends.groupBy("node").agg(F.min(F.least(source, target))["node"].alias("leader")))
-        merges.append(merged)
-        earlier = edges
-        contracted = _follow(_follow(edges, "source", merged, "target", edges), "target", merged, "source", edges)
+        leaders = _choose_leaders(scratch, edges, seed=len(contractions))
+        contractions.append(leaders)
+        earlier = contracted = edges
+        for end, other_end in (("source", "target"), ("target", "source")):
+            contracted = _follow(contracted, end, leaders, spread_by=other_end, key_source=earlier)
         edges, counts = scratch.store_and_measure(_undirected(contracted), n_edges=F.count("*"))
         scratch.release(earlier)
 
-    leaders = nodes.select("node", F.col("node").alias("leader"))
-    if merges:
+    members = nodes.select("node", F.col("node").alias("leader"))
+    if contractions:
         # Composed from the smallest table back to the largest, so that each is joined only once.
-        final = merges.pop()
-        for merged in reversed(merges):
-            final = _follow(merged, "leader", final, "node", merged)
-        leaders = scratch.store(nodes.join(final, "node", "left").select("node", F.coalesce("leader", "node").alias("leader")))
-    groups = leaders.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return lookup_join(leaders, groups, ["leader"], spread_by=["node"]).drop("leader")
+        final = contractions.pop()
+        for leaders in reversed(contractions):
+            final = _follow(leaders, "leader", final)
+        members = scratch.store(nodes.join(final, "node", "left").withColumn("leader", F.coalesce("leader", "node")))
+    groups = members.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+    return lookup_join(members, groups, ["leader"], spread_by=["node"]).select("node", "component", "size")
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
@@ -131,9 +130,31 @@ def _undirected(edges: DataFrame) -> DataFrame:
     return ordered.where(F.col("source") != F.col("target")).distinct()
 
 
-def _follow(rows: DataFrame, name: str, leaders: DataFrame, spread_by: str, key_source: DataFrame) -> DataFrame:
+def _choose_leaders(scratch: Scratch, edges: DataFrame, seed: int) -> DataFrame:
+    """Hook each node onto its neighbour of lowest hash, and follow the hooks a few steps up.
+
+    Such trees are shallow and end in two nodes hooked onto each other, of which the smaller leads.
+    A node that lies deeper gets a leader halfway up, which the next pass takes care of.
+    """
+    hooks = scratch.store(
+        edges.select(F.stack(F.lit(2), "source", "target", "target", "source").alias("node", "neighbour"))
+        .groupBy("node")
+        .agg(F.min_by("neighbour", F.xxhash64(F.lit(seed), "neighbour")).alias("leader"))
+    )
+    two_up = scratch.store(_follow(hooks, "leader", hooks))
+    four_up = _follow(two_up, "leader", two_up).withColumn("below", F.col("leader"))
+    five_up = _follow(four_up, "leader", hooks)
+    leaders = scratch.store(five_up.select("node", F.least("leader", "below").alias("leader")))
+    scratch.release(hooks, two_up)
+    return leaders
+
+
+def _follow(
+    rows: DataFrame, name: str, leaders: DataFrame, spread_by: str = "node", key_source: DataFrame | None = None
+) -> DataFrame:
     """Replace the nodes in one column with their leaders, where they have one."""
-    joined = lookup_join(rows, leaders.select("node", "leader").toDF(name, "_leader"), [name], [spread_by], key_source=key_source)
+    lookup = leaders.select("node", "leader").toDF(name, "_leader")
+    joined = lookup_join(rows, lookup, [name], [spread_by], key_source=key_source)
     return joined.withColumn(name, F.coalesce("_leader", name)).drop("_leader")
 
 

@@ -71,7 +71,7 @@ def inverse_link_mismatches(linked: DataFrame, catalog: Catalog) -> DataFrame:
 
 def ambiguous_names(linked: DataFrame) -> DataFrame:
     """The names that several records of a table share, and how many links lead to any of them."""
-    incoming = link_edges(linked).groupBy(*TARGET_KEY).count().toDF(*RECORD_KEY, "n_links")
+    incoming = link_edges(linked).groupBy("run_no", "linked_table_id", "target_id").count().toDF(*RECORD_KEY, "n_links")
     return (
         linked.where(F.isnotnull("name"))
         .join(incoming, RECORD_KEY, "left")

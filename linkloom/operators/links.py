@@ -12,18 +12,14 @@ from pyspark.sql import functions as F
 
 from linkloom.catalog import RECORD_ID, RECORD_KEY, Catalog, Field
 from linkloom.functions.aggregates import ordered_list
-from linkloom.functions.cells import cell, cell_json, text_list
+from linkloom.functions.cells import cell, text_list
 from linkloom.functions.names import column
 from linkloom.operators.records import CellReader, as_text, first_landed, per_table
 from linkloom.operators.skew import lookup_join
 from linkloom.runtime.scratch import stored
 
-TARGET_KEY = ["run_no", "linked_table_id", "target_id"]
-
-
-def as_json(value: Column, _: Field) -> Column:
-    """Read a cell as compact JSON, so that a numeric name stays a number within a list."""
-    return cell_json(value)
+# The id comes first, as a sort compares its first column fastest.
+TARGET_KEY = ["target_id", "linked_table_id", "run_no"]
 
 
 def with_links(
@@ -74,7 +70,8 @@ def link_edges(linked: DataFrame) -> DataFrame:
 
 def as_targets(snapshot: DataFrame, *columns: Column | str) -> DataFrame:
     """Records under the column names by which edges point at them."""
-    return snapshot.select(*(F.col(own).alias(seen) for own, seen in zip(RECORD_KEY, TARGET_KEY, strict=True)), *columns)
+    renamed = [F.col(RECORD_ID).alias("target_id"), F.col("table_id").alias("linked_table_id")]
+    return snapshot.select(*renamed, "run_no", *columns)
 
 
 def link_lookup(edges: DataFrame, targets: DataFrame) -> DataFrame:
@@ -87,9 +84,10 @@ def link_lookup(edges: DataFrame, targets: DataFrame) -> DataFrame:
 def resolved_links(linked: DataFrame, targets: DataFrame) -> DataFrame:
     """Per record that has links, the names of its targets in ``resolved``; see ``linked_names``.
 
-    A group never holds more elements than the one landed row that it came from.
+    A group never holds more elements than the one landed row that it came from. The lookup scatters
+    them, so collecting parts of lists before the shuffle would only cost time.
     """
-    named = link_lookup(link_edges(linked), targets)
+    named = link_lookup(link_edges(linked), targets).repartition(*RECORD_KEY)
     names = ordered_list(F.struct("field_name", "target_name"), "link_position")
     return named.groupBy(*RECORD_KEY).agg(names.alias("resolved"))
 

@@ -170,6 +170,15 @@ def merge_with_outcome(
     return _side_by_side(old, new, key, "full").select(*_aliased(_upserted_columns(old, new) | {OUTCOME: outcome}))
 
 
+def unseen_with_outcome(old: DataFrame, new: DataFrame, key: str = RECORD_ID) -> DataFrame:
+    """The outcomes of an insert-only merge from the old keys alone. Only inserted rows have their cells."""
+    outcome = (
+        F.when(_old(key).isNull(), Outcome.INSERTED).when(_new(key).isNull(), Outcome.KEPT).otherwise(Outcome.UNCHANGED)
+    )
+    columns = {f.name: _new(f.name) if f.name in new.columns else F.lit(None).cast(f.dataType) for f in old.schema}
+    return _side_by_side(old.select(column(key)), new, key, "full").select(*_aliased(columns | {OUTCOME: outcome}))
+
+
 def _overwrites(field: T.StructField) -> Column:
     """Whether the new cell replaces the old one with something else."""
     before, after = _old(field.name), _new(field.name)

@@ -9,7 +9,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.catalog import FIELD_KEY, RECORD_ID, RECORD_KEY, Catalog, Field, FieldFilter, Kind, Table
-from linkloom.functions.cells import all_cells, cell, cell_text, filled, fits, flat_cell, is_filled, parse_cells, typed_cell
+from linkloom.functions.cells import (
+    all_cells,
+    cell,
+    cell_json,
+    cell_text,
+    filled,
+    fits,
+    flat_cell,
+    is_filled,
+    parse_cells,
+    typed_cell,
+)
 from linkloom.functions.control import pinned, switch
 from linkloom.functions.names import require_distinct
 from linkloom.operators.keys import dedup_keep_first
@@ -37,6 +48,18 @@ def as_text(value: Column, _: Field) -> Column:
     return cell_text(value)
 
 
+def as_ids(value: Column, field: Field) -> Column:
+    """Read a list as strings, users and files by their ids, and any other cell as text."""
+    if field.kind in (Kind.USER_LIST, Kind.FILE_LIST):
+        return as_typed(value, field)["id"]
+    return as_typed(value, field) if field.is_list else cell_text(value)
+
+
+def as_json(value: Column, _: Field) -> Column:
+    """Read a cell as compact JSON, so that a numeric name stays a number within a list."""
+    return cell_json(value)
+
+
 def as_variant(value: Column, _: Field) -> Column:
     """Read a cell unchanged."""
     return filled(value)
@@ -125,18 +148,26 @@ def declared_cells(records: DataFrame, catalog: Catalog, keep: FieldFilter | Non
     return explode_cells(records, *RECORD_KEY, "line_id").join(F.broadcast(fields), FIELD_KEY)
 
 
+def belongs_to(tables: Sequence[Table]) -> Column:
+    """Whether a row's run and table are those of one of the declarations."""
+    ids_by_runs: dict[tuple[int, ...], list[str]] = {}
+    for table_id in sorted({table.id for table in tables}):
+        ids_by_runs.setdefault(tuple(table.run_no for table in tables if table.id == table_id), []).append(table_id)
+    matches = (F.col("table_id").isin(ids) & F.col("run_no").isin(*runs) for runs, ids in ids_by_runs.items())
+    return reduce(or_, matches, F.lit(False))
+
+
 def per_table(tables: Sequence[Table], shape: Callable[[Table], Shape], build: Callable[[Shape], Column]) -> Column:
     """A column computed for each record as its table's declaration demands; null if there is none.
 
     Declarations with the same ``shape``, which is all that ``build`` may depend on, share a branch.
     """
-    runs_by_shape: dict[Shape, dict[str, list[int]]] = {}
+    tables_by_shape: dict[Shape, list[Table]] = {}
     for table in tables:
-        runs_by_shape.setdefault(shape(table), {}).setdefault(table.id, []).append(table.run_no)
+        tables_by_shape.setdefault(shape(table), []).append(table)
     chain = F.when(F.lit(False), build(shape(_NO_TABLE)))
-    for each, runs_by_table in runs_by_shape.items():
-        applies = [(F.col("table_id") == id_) & F.col("run_no").isin(runs) for id_, runs in runs_by_table.items()]
-        chain = chain.when(reduce(or_, applies), build(each))
+    for each, alike in tables_by_shape.items():
+        chain = chain.when(belongs_to(alike), build(each))
     return chain
 
 

@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.catalog import RECORD_ID, TABLE_KEY, Catalog, Field, Table
+from linkloom.catalog import RECORD_ID, RECORD_KEY, TABLE_KEY, Catalog, Field, Table
 from linkloom.functions.cells import cell, coerce_array, fits, parse_list
 from linkloom.functions.names import column
 from linkloom.operators.lists import explode_product, product_size
-from linkloom.operators.records import first_landed, per_table
+from linkloom.operators.records import as_ids, declared_cells, first_landed, per_table, read_by_format
 from linkloom.runtime.metadata import local_frame
 
 
@@ -45,6 +45,21 @@ def bridge_table(fact: DataFrame, table: Table, keys: Sequence[str] = (RECORD_ID
     return explode_product(narrow.select(*parsed), names, keys)
 
 
+def list_bridges(snapshot: DataFrame, catalog: Catalog) -> DataFrame:
+    """One narrow bridge per list field, stacked: a row per ``element`` with its ``element_position``.
+
+    Unlike ``bridge_table`` it cannot multiply, covers the lists that dimensions drop, and holds
+    records, users and files by their ids, so it joins without ambiguity.
+    """
+
+    def as_elements(value: Column, field: Field) -> Column:
+        return as_ids(value, field) if field.is_list else F.lit(None).cast("array<string>")
+
+    elements = read_by_format(F.col("cell"), [field for _, field in catalog.fields()], as_elements)
+    cells = declared_cells(snapshot, catalog, lambda field: field.is_list)
+    return cells.select(*RECORD_KEY, "field_name", F.posexplode(elements).alias("element_position", "element"))
+
+
 def forecast_bridge_sizes(records: DataFrame, catalog: Catalog) -> DataFrame:
     """Per run and declared table, the exact size of its bridge and the record that adds most to it."""
 

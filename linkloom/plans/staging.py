@@ -12,8 +12,17 @@ from linkloom.catalog import RECORD_ID, RECORD_KEY, TABLE_KEY, Field, Kind, Tabl
 from linkloom.functions.cells import SPARK_TYPES
 from linkloom.functions.display import Display
 from linkloom.operators.keys import dedup_keep_first
-from linkloom.operators.links import as_json, json_list, linked_names, resolved_links, with_links
-from linkloom.operators.records import CellReader, as_text, as_typed, as_variant, flatten_records, with_cells
+from linkloom.operators.links import json_list, linked_names, resolved_links, with_links
+from linkloom.operators.records import (
+    CellReader,
+    as_json,
+    as_text,
+    as_typed,
+    as_variant,
+    belongs_to,
+    flatten_records,
+    with_cells,
+)
 from linkloom.runtime.metadata import collect_bounded
 from linkloom.runtime.scratch import Scratch
 from linkloom.sources.landing import Landing
@@ -55,11 +64,6 @@ def split_by_run(snapshot: DataFrame, scratch: Scratch) -> dict[int, DataFrame]:
     return {run_no: rows.where(F.col("run_no") == run_no).drop("run_no") for run_no in run_nos}
 
 
-def _belongs_to(tables: Sequence[Table]) -> Column:
-    run_nos, table_ids = sorted({table.run_no for table in tables}), sorted({table.id for table in tables})
-    return F.col("run_no").isin(run_nos) & F.col("table_id").isin(table_ids)
-
-
 class StagedRuns:
     """A landing's snapshots and resolved links in scratch, split by run and table.
 
@@ -87,12 +91,12 @@ class StagedRuns:
         self._rows = scratch.store(dedup_keep_first(sorted_out, [*RECORD_KEY, "damage"], ["line_id"]), TABLE_KEY)
         self._snapshot = self._rows.where(F.isnull("damage"))
         if self._resolved_tables:
-            sources = self._snapshot.where(_belongs_to(self._resolved_tables))
+            sources = self._snapshot.where(belongs_to(self._resolved_tables))
             self._resolved = scratch.store(resolved_links(sources, self._snapshot), TABLE_KEY)
 
     def table(self, table: Table, key: str = RECORD_ID) -> DataFrame:
         """One declared table's snapshot in this style: its fields under their own names, then the key."""
-        records = self._snapshot.where(_belongs_to([table])).select(RECORD_ID, "fields_json")
+        records = self._snapshot.where(belongs_to([table])).select(RECORD_ID, "fields_json")
         if table not in self._resolved_tables:
             return flatten_records(with_cells(records), table, self._style.read, key)
 
@@ -102,8 +106,10 @@ class StagedRuns:
             target = self.catalog.target_of(table, field)
             return self._style.join_names(linked_names(field.name), target.primary.kind if target else Kind.TEXT)
 
-        resolved = self._resolved.where(_belongs_to([table])).select(RECORD_ID, "resolved")
+        resolved = self._resolved.where(belongs_to([table])).select(RECORD_ID, "resolved")
         return flatten_records(with_cells(records.join(resolved, RECORD_ID, "left")), table, read, key)
 
     def unreadable(self) -> DataFrame:
-        return self._rows.where(F.isnotnull("damage")).select(*RECORD_KEY, "damage.*")
+        """The rows that are no JSON object, with their raw text. Line ids are text, whatever their source."""
+        line_id = F.col("damage.line_id").cast("string").alias("line_id")
+        return self._rows.where(F.isnotnull("damage")).select(line_id, *RECORD_KEY, "damage.fields_json")

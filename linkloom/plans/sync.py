@@ -1,5 +1,6 @@
 """Keep one table's export up to date."""
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
@@ -7,9 +8,13 @@ from pyspark.sql import functions as F
 
 from linkloom.catalog import RECORD_ID
 from linkloom.operators.keys import require_unique_keys
-from linkloom.operators.merge import OUTCOME, MergeMode, Outcome, merge_with_outcome
+from linkloom.operators.merge import OUTCOME, MergeMode, Outcome, merge_with_outcome, unseen_with_outcome
 from linkloom.sources.exports import Export
 
+# An export that has grown to this many folders is rewritten as one.
+MAX_FOLDERS = 32
+_IN_RESULT = tuple(each for each in Outcome if each is not Outcome.IGNORED)
+
 
 @dataclass(frozen=True)
 class SyncResult:
@@ -34,31 +39,39 @@ def sync_table(
     drift_to_text: bool = False,
     known_unique: bool = False,
 ) -> SyncResult:
-    """Write the export if it is absent; otherwise read it, merge ``rows`` into it and replace it.
+    """Write the export if it is absent; otherwise read it, merge ``rows`` into it and publish the result.
 
     Keys are checked on both sides before anything is written, except where they are known to be
     unique: in a version that an earlier sync published, and in ``rows`` if the caller says so.
-    The counts are observed during the write, at no extra pass.
+    An insert-only merge that changes no column writes just the unseen rows.
     """
     export.recover()
     if not known_unique:
         require_unique_keys(rows, key, "the incoming rows")
-    if exists := export.exists():
-        version, earlier = export.current(), export.read()
-        if version is None or version.unique_key != key:
-            require_unique_keys(earlier, key, export.path)
-        merged = merge_with_outcome(earlier, rows, mode, key, drift_to_text)
-    else:
-        merged = rows.withColumn(OUTCOME, F.lit(Outcome.INSERTED))
+    if not export.exists():
+        return _write_counted("created", export.publish, rows.withColumn(OUTCOME, F.lit(Outcome.INSERTED)), key)
+
+    version, earlier = export.current(), export.read()
+    if version is None or version.unique_key != key:
+        require_unique_keys(earlier, key, export.path)
+    keeps_its_files = version and len(version.folders) < MAX_FOLDERS and set(rows.dtypes) <= set(earlier.dtypes)
+    if MergeMode(mode) is MergeMode.INSERT_ONLY and keeps_its_files:
+        return _write_counted("merged", export.append, unseen_with_outcome(earlier, rows, key), key, [Outcome.INSERTED])
+    return _write_counted("merged", export.publish, merge_with_outcome(earlier, rows, mode, key, drift_to_text), key)
 
+
+def _write_counted(
+    action: str, write: Callable[..., None], merged: DataFrame, key: str, written: Sequence[Outcome] = _IN_RESULT
+) -> SyncResult:
+    """Write the rows with the ``written`` outcomes, and count all outcomes in the same pass."""
     observation = Observation()
     counted = merged.observe(observation, *(F.count_if(F.col(OUTCOME) == each).alias(each) for each in Outcome))
-    export.publish(counted.where(F.col(OUTCOME) != Outcome.IGNORED).drop(OUTCOME), unique_key=key)
+    write(counted.where(F.col(OUTCOME).isin(*written)).drop(OUTCOME), unique_key=key)
     counts = observation.get
     return SyncResult(
-        action="merged" if exists else "created",
+        action=action,
         rows_in=sum(counts.values()) - counts[Outcome.KEPT],
         rows_inserted=counts[Outcome.INSERTED],
         rows_updated=counts[Outcome.UPDATED],
-        rows_total=sum(counts.values()) - counts[Outcome.IGNORED],
+        rows_total=sum(counts[each] for each in _IN_RESULT),
     )

@@ -2,15 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkloom.catalog import RECORD_ID, Field, Kind
+from linkloom.catalog import RECORD_ID, Kind
 from linkloom.functions.cells import cell, cell_text, decimal_cell, text_list, typed_cell
 from linkloom.operators import embedded, rollups, star
 from linkloom.operators.columns import normalize_headers
-from linkloom.operators.merge import union_by_name
-from linkloom.operators.records import CellReader, as_text, as_typed, field_columns
+from linkloom.operators.merge import MergeMode, union_by_name
+from linkloom.operators.records import CellReader, as_ids, as_text, as_typed, field_columns
 from linkloom.plans import star_export
 from linkloom.plans.adoption import adopt_sheets
 from linkloom.queries.shared import (
@@ -50,12 +50,6 @@ def bridge_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explode_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id bridge of each run's movies: a row per combination of the elements of all their lists."""
-
-    def as_ids(value: Column, field: Field) -> Column:
-        if field.kind in (Kind.USER_LIST, Kind.FILE_LIST):
-            return as_typed(value, field)["id"]
-        return as_typed(value, field) if field.is_list else cell_text(value)
-
     film = film_base(spark, data_dir)
     return pick(
         star.bridge_table(_flat_snapshots(film, "Movies", as_ids), film.catalog.table("Movies"), _RUN_AND_RECORD),
@@ -86,16 +80,31 @@ def bridge_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.audit_bridge(sheets.table(MOVIES_SHEET), sheets.sound(MOVIES_BRIDGE_SHEET), list_names)
 
 
-def export_star(spark: SparkSession, data_dir: str, fact_tables: Sequence[str] = ("Movies",)) -> DataFrame:
-    """Publish the last run into the earlier workbook as a star, and count each sheet's cells per record."""
-    folder = DataFolder(spark, data_dir)
-    workbook = Workbook(trial_destination(spark))
+def list_bridges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A row per element of every list field of every table: bridges that grow with the sum of the lists."""
+    film = film_base(spark, data_dir)
+    return star.list_bridges(film.snapshot_of(lambda field: field.is_list), film.catalog)
+
+
+def _publish_star(folder: DataFolder, fact_tables: Sequence[str], mode: MergeMode) -> DataFrame:
+    workbook = Workbook(trial_destination(folder.spark))
     adopt_sheets(folder.sheets(), workbook, all_rows_of=[*map(star.bridge_name, fact_tables)])
-    star_export.export_star(folder.json_landing().last_run(), workbook, fact_tables)
-    cells = stacked_cells(spark, ["sheet_title"], [((title,), workbook.read(title)) for title in workbook.titles()])
+    star_export.export_star(folder.json_landing().last_run(), workbook, fact_tables, mode)
+    sheets = [((title,), workbook.read(title)) for title in workbook.titles()]
+    cells = stacked_cells(folder.spark, ["sheet_title"], sheets)
     return cells.where(F.col("cell_text") != "").groupBy(*cells.columns).agg(F.count("*").alias("n_rows"))
 
 
+def export_star(spark: SparkSession, data_dir: str, fact_tables: Sequence[str] = ("Movies",)) -> DataFrame:
+    """Add the last run's unseen records to the workbook's star, and count each sheet's cells per record."""
+    return _publish_star(DataFolder(spark, data_dir), fact_tables, MergeMode.INSERT_ONLY)
+
+
+def export_star_upsert(spark: SparkSession, data_dir: str, fact_tables: Sequence[str] = ("Movies",)) -> DataFrame:
+    """Publish the star so that records already in the workbook, and their bridge rows, are updated too."""
+    return _publish_star(DataFolder(spark, data_dir), fact_tables, MergeMode.UPSERT)
+
+
 def export_star_warehouse(
     spark: SparkSession, data_dir: str, fact_tables: Sequence[str] = ("Movies", "Screenings")
 ) -> DataFrame:

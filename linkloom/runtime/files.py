@@ -1,5 +1,7 @@
 """Listing, renaming and small text files on any storage that Spark can reach."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -9,6 +11,7 @@ class Storage:
     """The Hadoop file system behind a URI, with the session's credentials and settings."""
 
     def __init__(self, spark: SparkSession, uri: str):
+        self._jvm = spark._jvm
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._fs = self._path(uri).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
@@ -22,8 +25,10 @@ class Storage:
         """The sorted names directly inside a folder; none if it is absent."""
         if not self.exists(folder):
             return []
-        statuses = self._fs.listStatus(self._path(folder))
-        return sorted(statuses[index].getPath().getName() for index in range(len(statuses)))
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._fs.listStatus(self._path(folder)))
+        # Fetched as one string, since every call into the JVM is slow.
+        joined = self._jvm.org.apache.commons.lang3.StringUtils.join(paths, "\0")
+        return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
 
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
@@ -62,6 +67,15 @@ class OwnFolder:
 
     def remove(self) -> None:
         self._fs.delete(self._hadoop_path, True)
+        self._fs.cancelDeleteOnExit(self._hadoop_path)
+
+    @contextmanager
+    def removed_on_failure(self) -> Iterator[None]:
+        try:
+            yield
+        except BaseException:
+            self.remove()
+            raise
 
     def remove_at_exit(self) -> None:
         self._fs.deleteOnExit(self._hadoop_path)

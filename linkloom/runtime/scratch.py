@@ -59,10 +59,11 @@ class Scratch:
         table = self.store(rows.observe(observation, *(value.alias(name) for name, value in metrics.items())))
         return table, observation.get
 
-    def release(self, table: DataFrame) -> None:
-        """Free a table that ``store`` returned; other DataFrames are left alone."""
-        if table in self._tables:
-            self._tables.pop(table).remove()
+    def release(self, *tables: DataFrame) -> None:
+        """Free tables that ``store`` returned; other DataFrames are left alone."""
+        for table in tables:
+            if table in self._tables:
+                self._tables.pop(table).remove()
 
 
 def stored(rows: DataFrame) -> DataFrame:

@@ -53,6 +53,5 @@ def typed_lines(lines: DataFrame, kinds: Mapping[str, Kind], lists_as_json: bool
 def first_archived(lines: DataFrame, *columns: Column | str) -> DataFrame:
     """Per ``file_path`` and record, the ``columns`` of its first sound line, or else all its ``cells``."""
     keys = ["file_path", RECORD_ID]
-    narrow = sound_lines(lines).select(*keys, "line_id", *(columns or ["line_text"]))
-    first = dedup_keep_first(narrow, keys, ["line_id"]).drop("line_id")
-    return first if columns else with_cells(first, "line_text").drop("line_text")
+    narrow = sound_lines(lines).select(*keys, "line_id", *(columns or ["cells"]))
+    return dedup_keep_first(narrow, keys, ["line_id"]).drop("line_id")

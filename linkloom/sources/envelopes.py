@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkloom.catalog import RECORD_ID, TABLE_KEY, Kind
-from linkloom.functions.cells import cell, typed_cell
+from linkloom.catalog import RECORD_ID, TABLE_KEY, Catalog, Kind
+from linkloom.functions.cells import cell, is_object, typed_cell
 from linkloom.functions.control import pinned
 from linkloom.functions.text import json_on_one_line
-from linkloom.operators.records import with_cells
+from linkloom.operators.records import belongs_to, with_cells
 from linkloom.runtime.files import Storage
 from linkloom.sources.landing import Landing
-from linkloom.sources.schemas import load_catalog, read_schema_files
 
 
 def write_envelopes(rows: DataFrame, folder: str) -> None:
@@ -25,27 +24,30 @@ def write_envelopes(rows: DataFrame, folder: str) -> None:
     rows.select(*TABLE_KEY, line).write.partitionBy(*TABLE_KEY).text(folder)
 
 
-def read_envelopes(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line with its ``line_text``, ``record_id`` and ``cells``; a damaged line has no cells.
+def read_envelopes(spark: SparkSession, folder: str, catalog: Catalog) -> DataFrame:
+    """The lines of the catalog's runs and tables, with ``line_text``, ``record_id`` and ``cells``.
 
-    Files count as landed in the order of their paths, which ``line_id`` reflects.
+    A damaged line has no cells. Files count as landed in the order of their paths, and ``line_id``
+    sorts accordingly.
     """
     if any(name.startswith("run_no=") for name in Storage(spark, folder).names(folder)):
         lines = spark.read.schema("line_text string, run_no bigint, table_id string").text(folder)
     else:
         unpartitioned = {"run_no": F.lit(None).cast("bigint"), "table_id": F.lit(None).cast("string")}
         lines = spark.read.schema("line_text string").text(folder).withColumns(unpartitioned)
-    line_id = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
+    # No later filter can pass the row numbering, so folders have to be pruned before it.
+    row_number = F.monotonically_increasing_id().alias("row")
+    line_id = F.struct("_metadata.file_path", "_metadata.file_block_start", row_number)
+    numbered = lines.where(belongs_to(catalog.tables)).withColumn("line_id", line_id)
     record_id = typed_cell(cell("id"), Kind.TEXT)
-    cells = F.when(record_id.isNotNull() & cell("fields").try_cast("struct<>").isNotNull(), cell("fields"))
-    return with_cells(lines.withColumn("line_id", line_id), "line_text").select(
+    cells = F.when(record_id.isNotNull() & is_object(cell("fields")), cell("fields"))
+    return with_cells(numbered, "line_text").select(
         "line_id", *TABLE_KEY, "line_text", record_id.alias(RECORD_ID), pinned(cells).alias("cells")
     )
 
 
-def landing_from_files(spark: SparkSession, schema_folder: str, record_folder: str) -> Landing:
-    """A landing over schema files and envelope files, for any of the export jobs."""
+def landing_from_files(spark: SparkSession, folder: str, catalog: Catalog) -> Landing:
+    """A landing over envelope files, for any of the export jobs. Narrow the catalog to read less."""
     # A damaged line is kept as a JSON string: visible in the quarantine, but never taken for cells.
-    text = F.coalesce(F.to_json("cells"), F.to_json(F.col("line_text").cast("variant")))
-    rows = read_envelopes(spark, record_folder).select("line_id", *TABLE_KEY, RECORD_ID, text.alias("fields_json"))
-    return Landing(rows, load_catalog(read_schema_files(spark, schema_folder)))
+    text = F.coalesce(F.to_json("cells"), F.to_json(F.col("line_text").cast("variant"))).alias("fields_json")
+    return Landing(read_envelopes(spark, folder, catalog).select("line_id", *TABLE_KEY, RECORD_ID, text), catalog)

@@ -91,9 +91,9 @@ class Export:
         """Replace the content. ``rows`` may be derived from the version that they replace."""
         self.commit(self.prepare(rows, unique_key, batch_id))
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
+    def append(self, rows: DataFrame, unique_key: str | None = None, batch_id: int | None = None) -> None:
         """Add rows without rewriting the earlier ones, whose columns they must all have."""
-        self.commit(self.prepare(rows, batch_id=batch_id, keep_earlier=True))
+        self.commit(self.prepare(rows, unique_key, batch_id, keep_earlier=True))
 
     def prepare(
         self, rows: DataFrame, unique_key: str | None = None, batch_id: int | None = None, keep_earlier: bool = False
@@ -103,16 +103,15 @@ class Export:
         earlier = self.current()
         number = earlier.number + 1 if earlier else 1
         kept = earlier.folders if earlier and keep_earlier else []
+        if keep_earlier and not earlier and self.exists():
+            raise PublishError(f"cannot append to the plain files at {self.path}; publish them as a version first")
         if kept:
             self._require_appendable(StructType.fromJson(earlier.schema), rows)
         folder = self._storage.new_folder(self._root, f"v{number:08d}")
         version = Version(number, [*kept, folder.name], rows.schema.toNullable().jsonValue(), unique_key, batch_id)
-        try:
+        with folder.removed_on_failure():
             self._format.write(rows, folder.path, self._partition_by)
             self._storage.create_text(f"{folder.path}/{_PENDING_MANIFEST}", json.dumps(asdict(version)))
-        except BaseException:
-            folder.remove()
-            raise
         self._own_folders[folder.name] = folder
         return version
 

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.catalog import Catalog
+from linkloom.runtime.files import Storage
+from linkloom.runtime.splits import tasks_worth_adding
 from linkloom.sources.landing import Landing
 from linkloom.sources.legacy import Grids, LegacyFile, load_files
 from linkloom.sources.schemas import load_catalog, parse_schemas
@@ -44,8 +46,20 @@ class DataFolder:
     def stream(self, name: str, batch_bytes: int = DEFAULT_BATCH_BYTES) -> DataFrame:
         """A table's files as they appear, in micro-batches of about ``batch_bytes``."""
         reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
-        # Written as a glob, the path may match a single file as well as a folder.
-        return reader.parquet(f"{self.path}/{{{name}.parquet}}")
+        path = f"{self.path}/{name}.parquet"
+        if not Storage(self.spark, path).is_file(path):
+            return reader.parquet(path)
+        # A stream takes a single file only in the form of a glob.
+        return self._spread(reader.parquet(f"{self.path}/{{{name}.parquet}}"), self.table(name))
+
+    def _to_parse(self, name: str) -> DataFrame:
+        table = self.table(name)
+        return self._spread(table, table)
+
+    @staticmethod
+    def _spread(rows: DataFrame, stored_as: DataFrame) -> DataFrame:
+        tasks = tasks_worth_adding(stored_as)
+        return rows.repartition(tasks, rows.columns[0]) if tasks else rows
 
     @cached_property
     def catalog(self) -> Catalog:
@@ -53,26 +67,26 @@ class DataFolder:
 
     def json_landing(self) -> Landing:
         """The bases that were fetched as JSON cells."""
-        return Landing(self.table("json_records"), self.catalog.where(lambda table: table.cell_format == "json"))
+        return Landing(self._to_parse("json_records"), self.catalog.where(lambda table: table.cell_format == "json"))
 
     def text_landing(self) -> Landing:
         """The bases that were fetched as display text."""
-        return Landing(self.table("text_records"), self.catalog.where(lambda table: table.cell_format == "string"))
+        return Landing(self._to_parse("text_records"), self.catalog.where(lambda table: table.cell_format == "string"))
 
     def landing(self) -> Landing:
         """All bases. Table ids are unique across them."""
-        return Landing(self.table("json_records").unionByName(self.table("text_records")), self.catalog)
+        return Landing(self._to_parse("json_records").unionByName(self._to_parse("text_records")), self.catalog)
 
     @cached_property
     def legacy_files(self) -> list[LegacyFile]:
         return load_files(self.table("export_files"))
 
     def csv_files(self) -> Grids:
-        return Grids.of_csv_lines(self.table("csv_lines"), self.legacy_files)
+        return Grids.of_csv_lines(self._to_parse("csv_lines"), self.legacy_files)
 
     def sheets(self) -> Grids:
         return Grids.of_sheet_rows(self.table("sheet_rows"), self.legacy_files)
 
     def archive_lines(self, *paths: str) -> DataFrame:
-        lines = self.table("archive_lines")
+        lines = self._to_parse("archive_lines")
         return lines.where(F.col("file_path").isin(*paths)) if paths else lines

@@ -59,10 +59,7 @@ class Landing:
 
     def snapshot(self, *columns: Column | str) -> DataFrame:
         """Each run's first readable row per record, with ``columns`` or else all of its ``cells``."""
-        if columns:
-            return first_landed(self.records(), *columns)
-        # The text is half the size of the parsed cells, so it is what gets sorted and shuffled.
-        return with_cells(first_landed(self.records(), "fields_json")).drop("fields_json")
+        return first_landed(self.records(), *(columns or ["cells"]))
 
     def snapshot_of(self, keep: FieldFilter) -> DataFrame:
         """A snapshot of the tables that declare such a field, with only those fields in ``cells``."""

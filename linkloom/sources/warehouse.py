@@ -59,21 +59,19 @@ class Warehouse:
 
     def overwrite(self, name: str, rows: DataFrame) -> Load:
         """Create the table, or replace its rows and columns."""
-        rows = rename_columns(rows, warehouse_name)
-        earlier_columns = self.read(name).columns if self.exists(name) else []
-        if earlier_columns and self.spark.catalog.getTable(self.identifier(name)).tableType != "EXTERNAL":
-            raise PublishError(f"{self.identifier(name)} is not external, so replacing it would destroy its data")
-
-        folder = Storage(self.spark, self._location).new_folder(f"{self._location}/{warehouse_name(name)}", "load")
-        try:
-            PARQUET.write(rows, folder.path)
-        except BaseException:
-            folder.remove()
-            raise
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.identifier(name)}")
-        total = self.spark.catalog.createTable(self.identifier(name), folder.path, PARQUET.name, rows.schema).count()
-        added = len(set(rows.columns) - set(earlier_columns))
-        action = "replaced" if earlier_columns else "created"
+        rows, table = rename_columns(rows, warehouse_name), self.identifier(name)
+        earlier_types = self.read(name).dtypes if self.exists(name) else []
+        if earlier_types and self.spark.catalog.getTable(table).tableType != "EXTERNAL":
+            raise PublishError(f"{table} is not external, so replacing it would destroy its data")
+
+        folder = self._write_new_folder(name, rows)
+        if earlier_types == rows.dtypes:
+            self.spark.sql(f"ALTER TABLE {table} SET LOCATION {{folder}}", folder=folder)
+        else:
+            self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+            self.spark.catalog.createTable(table, folder, PARQUET.name, rows.schema)
+        total, added = self.read(name).count(), len(set(rows.columns) - set(dict(earlier_types)))
+        action = "replaced" if earlier_types else "created"
         return _logged(Load(warehouse_name(name), action, total, total, added, len(rows.columns)))
 
     def append(self, name: str, rows: DataFrame, drift_to_text: bool = False) -> Load:
@@ -98,6 +96,12 @@ class Warehouse:
         total = loaded.count()
         return _logged(Load(warehouse_name(name), "appended", total - rows_before, total, len(added), len(loaded.columns)))
 
+    def _write_new_folder(self, name: str, rows: DataFrame) -> str:
+        folder = Storage(self.spark, self._location).new_folder(f"{self._location}/{warehouse_name(name)}", "load")
+        with folder.removed_on_failure():
+            PARQUET.write(rows, folder.path)
+        return folder.path
+
 
 def _logged(load: Load) -> Load:
     logging.getLogger(__name__).info("%s", load)

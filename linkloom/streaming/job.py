@@ -36,7 +36,7 @@ class RunningTable:
         if version and version.batch_id >= batch_id:
             return False
         self.export.remove_own_superseded()
-        self.export.append(rows(), batch_id)
+        self.export.append(rows(), batch_id=batch_id)
         if version and len(version.folders) >= MAX_UNMERGED_BATCHES:
             self.compact()
         return True

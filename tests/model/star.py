@@ -4,11 +4,15 @@ from itertools import product
 
 from tests.model.data import grouped
 from tests.model.exports import warehouse_name
-from tests.model.values import cents, parse, strings, text_of, typed
+from tests.model.values import cents, filled, parse, strings, text_of, typed
 
 MOVIE_LISTS = ["Studio", "Actors", "Director(s)", "Sequel Of", "Premiere", "Genres", "Owners", "Posters", "Studio Country"]
 
 
+def _as_id(element):
+    return element.get("id") if isinstance(element, dict) else element
+
+
 def _bridge_size(table, cells):
     return math.prod(len(typed(cells.get(name), table.fields[name]) or [None]) for name in table.lists)
 
@@ -28,8 +32,7 @@ def explode_product(data):
     fields = data.table("Movies").fields
     for run, record_id, cells in data.each("Movies"):
         for elements in product(*(typed(cells.get(name), fields[name]) or [None] for name in MOVIE_LISTS)):
-            ids = [element.get("id") if isinstance(element, dict) else element for element in elements]
-            yield run, record_id, text_of(cells.get("Title")), *ids
+            yield run, record_id, text_of(cells.get("Title")), *map(_as_id, elements)
 
 
 def bridge_size_forecast(data):
@@ -48,14 +51,25 @@ def bridge_audit(data):
     return [(id_, expected[id_], actual[id_]) for id_ in expected | actual if expected[id_] != actual[id_]]
 
 
-def export_star(data):
+def list_bridges(data):
+    for table in data.film:
+        for (record_id, cells), name in product(data.snapshot(table.run, table.id).items(), table.lists):
+            for position, element in enumerate(typed(cells.get(name), table.fields[name]) or []):
+                yield table.run, table.id, record_id, name, position, _as_id(element)
+
+
+def export_star_upsert(data):
+    return export_star(data, upsert=True)
+
+
+def export_star(data, upsert=False):
     rows = []
     for table in (table for table in data.film if table.run == data.last):
         sheet = data.earlier(f"Workbook/{table.name}")
         for record_id, cells in data.snapshot(table.run, table.id).items():
             values = data.resolved(table, cells).items()
             texts = {name: text_of(value) for name, value in values if table.name == "Movies" or name not in table.lists}
-            sheet.setdefault(record_id, texts | {"record_id": record_id})
+            sheet.setdefault(record_id, texts | {"record_id": record_id}).update(filled(texts) if upsert else {})
         rows += [(table.name, cells) for cells in sheet.values()]
         for fact in sheet.values() if table.name == "Movies" else []:
             for elements in product(*(parse(fact.get(name), list) or [None] for name in table.lists)):

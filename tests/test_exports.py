@@ -137,6 +137,19 @@ def test_bad_keys_on_either_side_stop_a_sync(destination, notes, bad_rows):
         sync_table(export, notes(("b", "y")), MergeMode.UPSERT)
 
 
+def test_insert_only_writes_just_the_unseen_rows_until_a_column_is_added(spark, destination, notes):
+    export = destination.csv("t.csv")
+    sync_table(export, notes(("a", "x"), ("b", "y")), MergeMode.INSERT_ONLY)
+    [first_folder] = export.data_paths()
+    keys_only = frame(spark, "record_id string", ["b"], ["c"])
+    assert sync_table(export, keys_only, MergeMode.INSERT_ONLY) == SyncResult("merged", 2, 1, 0, 3)
+    assert export.data_paths()[0] == first_folder
+    wider = notes(("c", "z"), ("d", "w")).withColumn("more", F.lit(1))
+    assert sync_table(export, wider, MergeMode.INSERT_ONLY) == SyncResult("merged", 2, 1, 0, 4)
+    assert first_folder not in export.data_paths()
+    assert_rows(export.read(), [("a", "x", None), ("b", "y", None), ("c", None, None), ("d", "w", 1)])
+
+
 def test_sheets_are_found_by_exact_title(destination, notes):
     workbook = Workbook(destination)
     for title in ("Movies JOIN", "Q&A / Talks"):
