@@ -140,7 +140,9 @@ def _parser() -> argparse.ArgumentParser:
     adopt.add_argument("--destination", required=True, help="a folder or bucket URI")
     for options in (star, adopt):
         options.add_argument("--facts", required=True, help="comma-separated names of the fact tables")
-        options.add_argument("--format", choices=list(_SHEET_FORMATS), default="parquet", help="of the workbook's sheets")
+        options.add_argument(
+            "--format", choices=list(_SHEET_FORMATS), default="parquet", help="of the workbook's sheets"
+        )
 
     query = command("query", _query)
     query.add_argument("name", choices=list(all_queries()), metavar="name", help="one of: %(choices)s")

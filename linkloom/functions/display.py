@@ -181,7 +181,9 @@ class Display:
                 letters.append("H" if letter in _HOUR_LETTERS else letter.replace("L", "M"))
 
         def found(letter: str) -> Column:
-            return F.regexp_extract(text, rf"\A{form}\z", letters.index(letter) + 1) if letter in letters else F.lit("0")
+            return F.regexp_extract(
+                text, rf"\A{form}\z", letters.index(letter) + 1
+            ) if letter in letters else F.lit("0")
 
         year, month, day, hour, minute = (found(letter).try_cast("int") for letter in "yMdHm")
         if "a" in letters:

@@ -20,7 +20,9 @@ def _json_piece(piece: Column) -> Column:
     escaped = F.format_string(r"\u%04x", code_point)
     return (
         F.when(piece == r"\'", F.lit("'"))
-        .when(piece.rlike(r"\A\\[xU]."), F.when(code_point > 0xFFFF, F.format_string("%c", code_point)).otherwise(escaped))
+        .when(
+            piece.rlike(r"\A\\[xU]."), F.when(code_point > 0xFFFF, F.format_string("%c", code_point)).otherwise(escaped)
+        )
         .when(piece.rlike(r'\A["\x00-\x1f]'), F.format_string(r"\u%04x", F.ascii(piece)))
         .otherwise(piece)
     )

@@ -68,7 +68,12 @@ def merge_preview(old: DataFrame, new: DataFrame, by: Sequence[str] = ()) -> Dat
         both.select(*by, F.explode(F.map_zip_with("old", "new", compare)).alias("field_name", "effect"))
         .where(F.isnotnull("effect") & (F.col("field_name") != RECORD_ID))
         .groupBy(*by, "field_name")
-        .agg(*(F.count_if(F.col("effect") == name).alias(f"n_{name}") for name in ("same", "changed", "filled", "cleared")))
+        .agg(
+            *(
+                F.count_if(F.col("effect") == name).alias(f"n_{name}")
+                for name in ("same", "changed", "filled", "cleared")
+            )
+        )
     )
 
 

@@ -80,7 +80,9 @@ def hierarchy_rollup(members: DataFrame, facts: DataFrame, amounts: Sequence[str
 def linked_components(linked: DataFrame) -> DataFrame:
     """Each record's group of directly or indirectly linked records, named by its smallest ``table_id/record_id``."""
     components = connected_components(linked.select(_node().alias("node")), _graph_edges(linked))
-    return components.select(*_split_node(), F.col("component").alias("component_id"), F.col("size").alias("component_size"))
+    return components.select(
+        *_split_node(), F.col("component").alias("component_id"), F.col("size").alias("component_size")
+    )
 
 
 def link_closure(linked: DataFrame, is_selected: Column) -> DataFrame:

@@ -23,7 +23,10 @@ TARGET_KEY = ["target_id", "linked_table_id", "run_no"]
 
 
 def with_links(
-    records: DataFrame, catalog: Catalog, read_name: CellReader = as_text, read_ids: Callable[[Column], Column] = text_list
+    records: DataFrame,
+    catalog: Catalog,
+    read_name: CellReader = as_text,
+    read_ids: Callable[[Column], Column] = text_list,
 ) -> DataFrame:
     """Add each record's ``primary_field``, ``name`` and ``links``; all are null in undeclared tables.
 

@@ -25,7 +25,9 @@ def backlink_rollups(
     """
     id_lists = {count: F.coalesce(link, F.array()) for link, count in count_by_link.items()}
     id_lists = {count_as: F.concat(*id_lists.values()), **id_lists}
-    routes = [F.struct(F.lit(count).alias("_count"), F.array_distinct(ids).alias("_ids")) for count, ids in id_lists.items()]
+    routes = [
+        F.struct(F.lit(count).alias("_count"), F.array_distinct(ids).alias("_ids")) for count, ids in id_lists.items()
+    ]
     # A fact's values travel only with the rows of its merged list, so aggregates see them once.
     values = [name for name in facts.columns if name not in (*scope, *count_by_link)]
     backlinks = facts.select("*", F.inline(F.array(*routes))).select(

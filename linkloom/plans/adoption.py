@@ -35,7 +35,9 @@ def _publish_if_absent(export: Export, rows: Callable[[], DataFrame], unique_key
 def _escaped_csv_path(file: LegacyFile) -> str:
     """The scripts put table names into paths as they were, slashes included."""
     for layout in (BY_BASE, BY_NAME_AND_ID):
-        before, after = (part.format(base_id=file.base_id, table_id=file.table_id) for part in layout.split("{table_name}"))
+        before, after = (
+            part.format(base_id=file.base_id, table_id=file.table_id) for part in layout.split("{table_name}")
+        )
         if file.path.startswith(before) and file.path[len(before) :].endswith(after):
             return layout_path(layout, file.base_id, file.table_id, file.path[len(before) : -len(after)])
     return "/".join(map(path_segment, file.path.split("/")))
@@ -54,7 +56,9 @@ def adopt_csv_files(files: Grids, destination: Destination, base_ids: Sequence[s
     )
 
 
-def adopt_sheets(sheets: Grids, workbook: Workbook, all_rows_of: Sequence[str] = (), row_id_as: str | None = None) -> None:
+def adopt_sheets(
+    sheets: Grids, workbook: Workbook, all_rows_of: Sequence[str] = (), row_id_as: str | None = None
+) -> None:
     """Adopt every sheet. Those titled in ``all_rows_of``, such as bridges, keep their repeated keys."""
 
     def adopt(path: str) -> None:
@@ -79,7 +83,9 @@ def adopt_archives(lines: DataFrame, destination: Destination) -> None:
         folder, _, name = path.partition("/")
         first = first_archived(lines.where(F.col("file_path") == path))
         columns = [filled(cell(member)).alias(member) for member in members[path] if member != RECORD_ID]
-        _publish_if_absent(destination.json_lines(f"{folder}/{path_segment(name)}"), lambda: first.select(*columns, RECORD_ID))
+        _publish_if_absent(
+            destination.json_lines(f"{folder}/{path_segment(name)}"), lambda: first.select(*columns, RECORD_ID)
+        )
 
     run_all(
         destination.spark,

@@ -72,7 +72,9 @@ class _Rewrite:
             return
         converted = _converted(value, source, target)
         self.columns[name] = (converted, target)
-        self.steps.append((name, "retyped", f"{source.simpleString()} to {target.simpleString()}", converted.isNotNull()))
+        self.steps.append(
+            (name, "retyped", f"{source.simpleString()} to {target.simpleString()}", converted.isNotNull())
+        )
         if target != T.StringType():
             left_over = F.when(converted.isNull(), value)
             self.columns[name + self._suffix] = (left_over, source)
@@ -98,7 +100,9 @@ def migrate_table(
     rows = warehouse.read(name)
     rewrite = _Rewrite(rows.schema, before.run_no)
     surviving = {
-        warehouse_name(old.name): warehouse_name(new.name) for old in before.fields if (new := after.field_by_id(old.id))
+        warehouse_name(old.name): warehouse_name(new.name)
+        for old in before.fields
+        if (new := after.field_by_id(old.id))
     }
     dropped = {warehouse_name(field.name) for field in before.fields} - set(surviving)
     moved_to = {new for old, new in surviving.items() if old in rows.columns}
@@ -119,5 +123,8 @@ def migrate_table(
 
 def with_defaults(rows: DataFrame, required: Mapping[str, object]) -> DataFrame:
     """Fill the blanks of required fields in rows that are about to be loaded."""
-    filled = {name: F.coalesce(column(name), F.lit(value).cast(rows.schema[name].dataType)) for name, value in required.items()}
+    filled = {
+        name: F.coalesce(column(name), F.lit(value).cast(rows.schema[name].dataType))
+        for name, value in required.items()
+    }
     return rows.withColumns(filled) if filled else rows

@@ -18,7 +18,9 @@ from linkloom.sources.landing import Landing
 from linkloom.sources.warehouse import Load, Warehouse
 
 
-def detect_table(spark: SparkSession, paths: list[str], key: str = RECORD_ID, at_least: Sequence[str] = ()) -> DataFrame:
+def detect_table(
+    spark: SparkSession, paths: list[str], key: str = RECORD_ID, at_least: Sequence[str] = ()
+) -> DataFrame:
     """The sound lines of JSON files as a table, with columns and types detected from all of them.
 
     The columns in ``at_least`` exist even if no line has them, as in an empty archive.

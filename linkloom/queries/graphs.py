@@ -38,7 +38,9 @@ def linked_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return components.where(F.col("table_id").isin(film.catalog.table_ids))
 
 
-def export_link_closure(spark: SparkSession, data_dir: str, selection: extract.Selection = MOVIES_BEING_FILMED) -> DataFrame:
+def export_link_closure(
+    spark: SparkSession, data_dir: str, selection: extract.Selection = MOVIES_BEING_FILMED
+) -> DataFrame:
     """Extract the selected records with all that they link to, and list the extract's records."""
     export = extract.export_link_closure(film_base(spark, data_dir), selection, trial_destination(spark))
     return export.read().select("table_id", RECORD_ID, "hops")

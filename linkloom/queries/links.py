@@ -56,7 +56,9 @@ def resolve_two_hops(spark: SparkSession, data_dir: str) -> DataFrame:
     linked = link_snapshot(film.records(), film.catalog, read_name=as_json)
     movies = links.resolve_links(links.only_links(_of_table(linked, film, "Movies"), "Studio"), linked)
     # The far hop is resolved once per movie, and then travels as that movie's name.
-    described = movies.withColumn("name", F.struct(F.col("name").alias("title"), linked_names("Studio").alias("studios")))
+    described = movies.withColumn(
+        "name", F.struct(F.col("name").alias("title"), linked_names("Studio").alias("studios"))
+    )
     shown = linked_names("Movie")
     return links.resolve_links(_of_table(linked, film, "Screenings"), described).select(
         "run_no",

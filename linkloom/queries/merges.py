@@ -39,7 +39,9 @@ def union_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = DataFolder(spark, data_dir)
     movies = folder.json_landing().tables("Movies")
     fields = [*map(movies.catalog.table("Movies").field, ["Box Office", "Budget", "Status", "Title"])]
-    old = folder.table("warehouse_movies").select(F.lit("old").alias("origin"), RECORD_ID, "title", "status", "budget", "shelf")
+    old = folder.table("warehouse_movies").select(
+        F.lit("old").alias("origin"), RECORD_ID, "title", "status", "budget", "shelf"
+    )
     new = movies.records().select(F.lit("new").alias("origin"), RECORD_ID, *field_columns(fields))
     return merge.union_by_name(old, normalize_headers(new))
 
@@ -72,7 +74,9 @@ def merge_type_drift(spark: SparkSession, data_dir: str, drift_to_text: bool = T
     year = typed_cell(cell("Release Year"), Kind.NUMBER).alias("Release Year")
     archived = stored(first_archived(folder.archive_lines(MOVIES_ARCHIVE), year, only_cells(["Reel Code"])))
     old = infer_table(archived, keep=[RECORD_ID, "Release Year"], at_least=["Reel Code"])
-    new = folder.json_landing().last_run().tables("Movies").snapshot(year, cell_text(cell("Reel Code")).alias("Reel Code"))
+    new = folder.json_landing().last_run().tables("Movies").snapshot(
+        year, cell_text(cell("Reel Code")).alias("Reel Code")
+    )
     merged = merge.merge_upsert(old, new, drift_to_text=drift_to_text)
     return normalize_headers(merged.select(RECORD_ID, "Reel Code", "Release Year"))
 

@@ -53,7 +53,9 @@ def stacked_cells(spark: SparkSession, labels: list[str], tables: Iterable[tuple
     return union_by_name(local_frame(spark, [], ddl), *cells)
 
 
-def exported_cells(spark: SparkSession, reports: Iterable[TableReport], **labels: Callable[[TableReport], str]) -> DataFrame:
+def exported_cells(
+    spark: SparkSession, reports: Iterable[TableReport], **labels: Callable[[TableReport], str]
+) -> DataFrame:
     """Read back every export that a job wrote, as one row per non-empty cell."""
     tables = [(tuple(label(report) for label in labels.values()), report.export.read()) for report in written(reports)]
     return stacked_cells(spark, list(labels), tables)

@@ -66,7 +66,10 @@ def sync_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
         def sync_all_runs(mode: MergeMode) -> list[tuple]:
             export = trial_destination(spark).json_lines(f"{mode}/People.json")
-            return [(mode.value, run_no, *astuple(sync.sync_table(export, rows, mode))) for run_no, rows in snapshots.items()]
+            return [
+                (mode.value, run_no, *astuple(sync.sync_table(export, rows, mode)))
+                for run_no, rows in snapshots.items()
+            ]
 
         reports = run_each(spark, sync_all_runs, MergeMode)
     return local_frame(
@@ -103,7 +106,9 @@ def warehouse_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = DataFolder(spark, data_dir)
     warehouse = trial_warehouse(spark)
     kinds = {"Title": Kind.TEXT, "Status": Kind.TEXT, "Budget": Kind.NUMBER, "Genres": Kind.TEXT_LIST}
-    warehouse.append("Movies", folder.table("warehouse_movies").select(RECORD_ID, "title", "status", "budget", "genres"))
+    warehouse.append(
+        "Movies", folder.table("warehouse_movies").select(RECORD_ID, "title", "status", "budget", "genres")
+    )
     with Scratch(spark) as scratch:
         path = f"{scratch.path}/{MOVIES_ARCHIVE}"
         archives.write_lines(folder.archive_lines(MOVIES_ARCHIVE), path)

@@ -5,7 +5,8 @@ WITH steps AS (
     SELECT s.*, field_id, field_name AS old_name, field_type AS old_type
     FROM steps s JOIN fields f ON (f.run_no, f.table_id) = (previous_run, s.table_id)
 ), news AS (
-    SELECT s.*, field_id, field_name AS new_name, field_type AS new_type FROM steps s JOIN fields USING (run_no, table_id)
+    SELECT s.*, field_id, field_name AS new_name, field_type AS new_type
+    FROM steps s JOIN fields USING (run_no, table_id)
 ), found AS (
     SELECT *, unnest([if(old_name IS NULL, 'added', NULL), if(new_name IS NULL, 'dropped', NULL),
         if(old_name <> new_name, 'renamed', NULL), if(old_type <> new_type, 'retyped', NULL)]) AS change_kind

@@ -9,6 +9,7 @@ WITH counted AS (
     LEFT JOIN earlier_cells USING (file_path, column_name) GROUP BY ALL
 )
 SELECT file_path, column_name, n_filled,
-    if(2 * most > n_filled, ['bigint', 'double', 'boolean', 'date'][list_position(fitting, most)], 'string') AS best_type,
+    if(2 * most > n_filled, ['bigint', 'double', 'boolean', 'date'][list_position(fitting, most)], 'string')
+        AS best_type,
     if(2 * most > n_filled, n_filled - most, 0) AS n_misfits
 FROM (SELECT *, list_max(fitting) AS most FROM counted)

@@ -1,5 +1,6 @@
 WITH totals AS (
-    SELECT run_no, studio_id, genre, count(*) AS n_movies, len(list_distinct(flatten(list(lists['Actors'])))) AS n_actors,
+    SELECT run_no, studio_id, genre, count(*) AS n_movies,
+        len(list_distinct(flatten(list(lists['Actors'])))) AS n_actors,
         coalesce(sum(typed['Budget']::DECIMAL(38, 2)), 0) AS total_budget
     FROM snapshots, unnest(list_distinct(lists['Studio'])) s(studio_id), unnest(list_distinct(lists['Genres'])) g(genre)
     WHERE table_name = 'Movies' GROUP BY ALL

@@ -43,7 +43,9 @@ def dimension_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def bridge_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's movies, narrowed to the key, the title and the list fields, as text."""
     film = film_base(spark, data_dir)
-    narrow = star.bridge_columns(_flat_snapshots(film, "Movies", as_text), film.catalog.table("Movies"), _RUN_AND_RECORD)
+    narrow = star.bridge_columns(
+        _flat_snapshots(film, "Movies", as_text), film.catalog.table("Movies"), _RUN_AND_RECORD
+    )
     named = normalize_headers(narrow.withColumnRenamed("Director(s)", "Directors"))
     return pick(named, *dict.fromkeys([*_RUN_AND_RECORD, *named.columns]))
 

@@ -1,6 +1,6 @@
 """Listing, renaming and small text files on any storage that Spark can reach."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -11,7 +11,6 @@ class Storage:
     """The Hadoop file system behind a URI, with the session's credentials and settings."""
 
     def __init__(self, spark: SparkSession, uri: str):
-        self._jvm = spark._jvm
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._fs = self._path(uri).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
@@ -21,14 +20,14 @@ class Storage:
     def is_file(self, path: str) -> bool:
         return self._fs.isFile(self._path(path))
 
-    def names(self, folder: str) -> list[str]:
-        """The sorted names directly inside a folder; none if it is absent."""
-        if not self.exists(folder):
-            return []
-        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._fs.listStatus(self._path(folder)))
-        # Fetched as one string, since every call into the JVM is slow.
-        joined = self._jvm.org.apache.commons.lang3.StringUtils.join(paths, "\0")
-        return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
+    def names(self, folder: str, pattern: str = "*") -> list[str]:
+        """The sorted names directly inside a folder that match a glob; none if the folder is absent."""
+        return [status.getPath().getName() for status in self._matches(folder, pattern)]
+
+    def last_name(self, folder: str, pattern: str) -> str | None:
+        """The last of ``names``, without fetching the others from the JVM."""
+        matches = self._matches(folder, pattern)
+        return matches[-1].getPath().getName() if matches else None
 
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
@@ -55,6 +54,9 @@ class Storage:
     def new_folder(self, parent: str, prefix: str) -> "OwnFolder":
         return OwnFolder(self, parent, prefix)
 
+    def _matches(self, folder: str, pattern: str) -> Sequence:
+        return self._fs.globStatus(self._path(folder, pattern)) or []
+
 
 class OwnFolder:
     """A freshly made, uniquely named folder. Nothing but such a folder can be removed."""

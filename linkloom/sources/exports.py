@@ -22,13 +22,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from linkloom.errors import NotFoundError, PublishError
+from linkloom.errors import NotFoundError, PublishError, SettingsError
 from linkloom.runtime.files import OwnFolder, Storage
 from linkloom.sources.formats import FileFormat
 
 _VERSIONS = "_versions"
 _PENDING_MANIFEST = "_pending.json"
-_MANIFEST_NAME = re.compile(r"\d{8}\.json")
 _DATA_FOLDER_NAME = re.compile(r"v(\d{8})-[0-9a-f]{32}")
 
 
@@ -51,6 +50,8 @@ class Export:
     """
 
     def __init__(self, spark: SparkSession, path: str, file_format: FileFormat, partition_by: Sequence[str] = ()):
+        if re.search(r"[*?\[\]{}\\]", path):
+            raise SettingsError(f"Spark would take the path {path!r} for a glob")
         self.spark = spark
         self.path = path.rstrip("/")
         self._format = file_format
@@ -60,8 +61,8 @@ class Export:
         self._own_folders: dict[str, OwnFolder] = {}
 
     def current(self) -> Version | None:
-        names = list(filter(_MANIFEST_NAME.fullmatch, self._storage.names(f"{self._root}/{_VERSIONS}")))
-        return self._read_manifest(f"{self._root}/{_VERSIONS}/{names[-1]}") if names else None
+        name = self._storage.last_name(f"{self._root}/{_VERSIONS}", "[0-9]*.json")
+        return self._read_manifest(f"{self._root}/{_VERSIONS}/{name}") if name else None
 
     def data_paths(self) -> list[str]:
         """Where the current rows lie, for tools that read the files themselves; none if absent."""
@@ -70,7 +71,9 @@ class Export:
         if self._root != self.path:
             return [self.path]
         names = self._storage.names(self.path)
-        return [f"{self.path}/{name}" for name in names if name[0] not in "._" and not _DATA_FOLDER_NAME.fullmatch(name)]
+        return [
+            f"{self.path}/{name}" for name in names if name[0] not in "._" and not _DATA_FOLDER_NAME.fullmatch(name)
+        ]
 
     def exists(self) -> bool:
         return bool(self.data_paths())
@@ -124,10 +127,9 @@ class Export:
 
     def recover(self) -> None:
         """Commit the version, if any, that a stopped writer had written completely."""
-        prefix = f"v{self._current_number() + 1:08d}-"
-        for name in self._storage.names(self._root):
+        for name in self._storage.names(self._root, f"v{self._current_number() + 1:08d}-*"):
             pending = f"{self._root}/{name}/{_PENDING_MANIFEST}"
-            if name.startswith(prefix) and self._storage.exists(pending):
+            if self._storage.exists(pending):
                 try:
                     return self.commit(self._read_manifest(pending))
                 except json.JSONDecodeError:

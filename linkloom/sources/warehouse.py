@@ -94,7 +94,9 @@ class Warehouse:
             rows.select(*in_order).write.insertInto(self.identifier(name))
         loaded = self.read(name)
         total = loaded.count()
-        return _logged(Load(warehouse_name(name), "appended", total - rows_before, total, len(added), len(loaded.columns)))
+        return _logged(
+            Load(warehouse_name(name), "appended", total - rows_before, total, len(added), len(loaded.columns))
+        )
 
     def _write_new_folder(self, name: str, rows: DataFrame) -> str:
         folder = Storage(self.spark, self._location).new_folder(f"{self._location}/{warehouse_name(name)}", "load")

@@ -33,11 +33,19 @@ SHOWN = [
 STATUSES = ["Released", "Filming", "Idea"]
 
 _TIME = pa.timestamp("us")
-_RECORDS = {"line_id": pa.int64(), "run_no": pa.int64(), "table_id": pa.string(), "record_id": pa.string(), "fields_json": pa.string()}
+_RECORDS = {
+    "line_id": pa.int64(),
+    "run_no": pa.int64(),
+    "table_id": pa.string(),
+    "record_id": pa.string(),
+    "fields_json": pa.string(),
+}
 _LINES = {"line_id": pa.int64(), "file_path": pa.string(), "line_text": pa.string()}
 _TEXT_LIST = pa.list_(pa.string())
 SCHEMAS = {
-    "base_schemas": {"base_id": pa.string(), "run_no": pa.int64(), "cell_format": pa.string(), "schema_json": pa.string()},
+    "base_schemas": {
+        "base_id": pa.string(), "run_no": pa.int64(), "cell_format": pa.string(), "schema_json": pa.string()
+    },
     "json_records": _RECORDS,
     "text_records": _RECORDS,
     "record_changes": {
@@ -118,7 +126,9 @@ def _film_tables(run):
         _select("Genres", "multipleSelects", ["Same", "Unused"]),
         _field("Owners", "multipleCollaborators"),
         _field("Posters", "multipleAttachments"),
-        _field("Studio Country", "multipleLookupValues", recordLinkFieldId="mov.Studio", fieldIdInLinkedTable="stu.Country"),
+        _field(
+            "Studio Country", "multipleLookupValues", recordLinkFieldId="mov.Studio", fieldIdInLinkedTable="stu.Country"
+        ),
         _field("Reel Code") if last else _field("Reel Code", "number", precision=0),
         _field("Slogan" if last else "Tagline", field_id="Tagline"),
         _field("Old Ref") if first else _field("Avg. Score", "number", precision=1),
@@ -152,11 +162,15 @@ def _film_tables(run):
 
 
 def _text_tables(base, run):
-    gear = [_field("Name"), _field("Day Rate", "currency", symbol="€"), _field("Bought", "date"), _field("Ökö?", "checkbox")]
+    gear = [
+        _field("Name"), _field("Day Rate", "currency", symbol="€"), _field("Bought", "date"), _field("Ökö?", "checkbox")
+    ]
     talks = [_field("Ref.", "autoNumber"), _link("Gear", f"{base}-gear"), _field("Starts", "dateTime")]
     clashing = run != RUNS[0] and _field("Record ID" if base == "north" else "due_date")
     return [
-        _table(f"{base}-gear", "Kit" if run == RUNS[-1] else "Gear", *gear, run != RUNS[0] and _field("Wear", "percent")),
+        _table(
+            f"{base}-gear", "Kit" if run == RUNS[-1] else "Gear", *gear, run != RUNS[0] and _field("Wear", "percent")
+        ),
         _table(f"{base}-talks", "Q&A / Talks: 100% [*]", *talks),
         _table(f"{base}-notes", "_Scratch", _field("Name"), _field("Due Date", "date"), clashing),
     ]
@@ -211,7 +225,9 @@ class _Maker:
 
     def shown_cell(self, field):
         if field["type"] == "multipleRecordLinks":
-            return ", ".join(self.some(lambda: self.any_of(["Same", "007", '"a, b"', '"say ""hi"""', '" edge "', ""], TEXTS)))
+            return ", ".join(
+                self.some(lambda: self.any_of(["Same", "007", '"a, b"', '"say ""hi"""', '" edge "', ""], TEXTS))
+            )
         return self.any_of(TEXTS) if field["type"] == "singleLineText" else self.any_of(SHOWN, SHOWN, TEXTS, [None, 5])
 
     def cells(self, table, make):
@@ -221,7 +237,9 @@ class _Maker:
     def json_text(self, cells):
         text = json.dumps(cells, ensure_ascii=self.any_of([True, False]), indent=self.any_of([None, None, 1]))
         if self.random.random() < 0.15:
-            return self.any_of([text[:-1], text + "}", text + text, f"{text},{text}", "", "[]", "null", "{}", "{'a':1}", None])
+            return self.any_of(
+                [text[:-1], text + "}", text + text, f"{text},{text}", "", "[]", "null", "{}", "{'a':1}", None]
+            )
         return text
 
     def records(self, run, tables, make):
@@ -248,13 +266,17 @@ class _Maker:
         return texts
 
     def csv_line(self, headers):
-        literals = [repr(self.some(lambda: self.any_of(TEXTS))), repr([self.file()]), "[nan]", "['nan', nan]", "['cut", "[x]"]
+        literals = [
+            repr(self.some(lambda: self.any_of(TEXTS))), repr([self.file()]), "[nan]", "['nan', nan]", "['cut", "[x]"
+        ]
         line = io.StringIO()
         csv.writer(line).writerow(self.grid_row(headers, [*literals, r"['\U0001f600\x7f\\x41']", "7", "7", "7.5"]))
         return line.getvalue().removesuffix("\r\n") + self.any_of([""] * 15 + [',"cut'])
 
     def sheet_row(self, headers):
-        return self.grid_row(headers, ['["a",null,"a"]', '[{"b":1.50,"a":2},7]', "[]", '["cut', "[1] x", None, None, None])
+        return self.grid_row(
+            headers, ['["a",null,"a"]', '[{"b":1.50,"a":2},7]', "[]", '["cut', "[1] x", None, None, None]
+        )
 
     def archive_line(self, table):
         key = {"record_id": self.any_of([self.record_id()] * 12 + ["", None, 7])}
@@ -289,7 +311,9 @@ def _earlier_files():
         return path, "csv", base, table_id, datetime(2024, 2, day), headers
 
     def named_file(path, kind, table_id, names):
-        return path, kind, "film", table_id, datetime(2024, 2, 1), [*(name for name in names if name != "Premiere"), "record_id"]
+        return path, kind, "film", table_id, datetime(2024, 2, 1), [
+            *(name for name in names if name != "Premiere"), "record_id"
+        ]
 
     return [
         csv_file("Tables/Movies/mov.csv", "film", "mov", [*movie_names[:12], "Shelf"]),
@@ -321,8 +345,12 @@ def write_awkward_folder(folder, seed=0, size=36):
             *(("film", run, "json", json.dumps({"tables": _film_tables(run)}, indent=1)) for run in RUNS),
             *((base, run, "string", json.dumps({"tables": declared})) for base, run, declared in text_bases),
         ],
-        "json_records": [row for run in RUNS for row in make.records(run, [*_film_tables(run), stray_table], make.json_cell)],
-        "text_records": [row for _, run, declared in text_bases for row in make.records(run, declared, make.shown_cell)],
+        "json_records": [
+            row for run in RUNS for row in make.records(run, [*_film_tables(run), stray_table], make.json_cell)
+        ],
+        "text_records": [
+            row for _, run, declared in text_bases for row in make.records(run, declared, make.shown_cell)
+        ],
         "record_changes": list(make.changes()),
         "export_files": files,
         "csv_lines": lines("csv", lambda file: make.csv_line(file[-1])),

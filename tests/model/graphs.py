@@ -61,7 +61,9 @@ def hierarchy_rollup(data):
 
 def linked_components(data):
     graph, done = _graph(data), set()
-    neighbours = grouped(pair for node, others in graph.items() for other in others for pair in ((node, other), (other, node)))
+    neighbours = grouped(
+        pair for node, others in graph.items() for other in others for pair in ((node, other), (other, node))
+    )
     for node in graph:
         if node not in done:
             members = breadth_first([node], neighbours)

@@ -54,7 +54,9 @@ def link_integrity(data):
             known = [id_ for id_ in ids if id_ in data.snapshot(table.run, target_table)]
             unnamed = sum(data.primary_value(table.run, target_table, id_) is None for id_ in known)
             repeated = sum(len(each) - len(set(each)) for each in lists)
-            yield table.run, table.id, name, len(lists), lists.count([]), len(ids), len(ids) - len(known), unnamed, repeated
+            yield table.run, table.id, name, len(
+                lists
+            ), lists.count([]), len(ids), len(ids) - len(known), unnamed, repeated
 
 
 def inverse_link_mismatches(data):
@@ -64,7 +66,9 @@ def inverse_link_mismatches(data):
         inverse = _name_by_id(data.declared.get((table.run, target_table)), inverse_id)
         other = data.snapshot(table.run, target_table).get(target)
         if inverse and record_id not in strings((other or {}).get(inverse)):
-            found.add((table.run, table.id, record_id, name, target, "missing_target" if other is None else "missing_inverse"))
+            found.add(
+                (table.run, table.id, record_id, name, target, "missing_target" if other is None else "missing_inverse")
+            )
     return found
 
 
@@ -74,7 +78,9 @@ def ambiguous_names(data):
         records = data.snapshot(table.run, table.id).items()
         for name, ids in grouped((text_of(cells.get(table.primary)), id_) for id_, cells in records).items():
             if name is not None and len(ids) > 1:
-                yield table.run, table.id, name, len(ids), min(ids), sum(incoming[table.run, table.id, id_] for id_ in ids)
+                yield table.run, table.id, name, len(ids), min(ids), sum(
+                    incoming[table.run, table.id, id_] for id_ in ids
+                )
 
 
 def stale_lookups(data):
@@ -87,7 +93,9 @@ def stale_lookups(data):
             source = _name_by_id(data.declared.get(linked), field["options"]["fieldIdInLinkedTable"])
             for record_id, cells in data.snapshot(table.run, table.id).items():
                 values = [data.snapshot(*linked).get(id_, {}).get(source) for id_ in strings(cells.get(link))]
-                stored, expected = compact(strings(cells.get(name))), compact([each for each in values if each is not None])
+                stored, expected = compact(strings(cells.get(name))), compact(
+                    [each for each in values if each is not None]
+                )
                 if stored != expected:
                     yield table.run, table.id, record_id, name, stored, expected
 
@@ -105,9 +113,13 @@ def _shown_names(text):
 def relink_display_names(data):
     for table in data.shown:
         for name, target in table.links.items():
-            holders = grouped((text_of(data.primary_value(table.run, target, id_)), id_) for id_ in data.snapshot(table.run, target))
+            holders = grouped(
+                (text_of(data.primary_value(table.run, target, id_)), id_) for id_ in data.snapshot(table.run, target)
+            )
             for record_id, cells in data.snapshot(table.run, table.id).items():
                 text = text_of(cells.get(name))
                 for position, shown in enumerate(_shown_names(text) if text else []):
                     ids = holders[shown]
-                    yield table.run, table.id, record_id, name, position, shown, len(ids), ids[0] if len(ids) == 1 else None
+                    yield table.run, table.id, record_id, name, position, shown, len(
+                        ids
+                    ), ids[0] if len(ids) == 1 else None

@@ -20,13 +20,17 @@ def _sides(data):
 def dedup_keep_first(data):
     copies = Counter(row.record_id for row in data.warehouse)
     for row in first_by(sorted(data.warehouse, key=lambda row: row.loaded_at), lambda row: row.record_id).values():
-        yield row.record_id, row.row_id, row.loaded_at, row.title, row.status, row.budget, row.notes, copies[row.record_id]
+        yield row.record_id, row.row_id, row.loaded_at, row.title, row.status, row.budget, row.notes, copies[
+            row.record_id
+        ]
 
 
 def union_by_name(data):
     names = ["title", "status", "budget", "shelf", "box_office"]
     yield from (("old", row.record_id, *map(vars(row).get, names)) for row in data.warehouse)
-    yield from (("new", row.record_id, *map(_typed_movie(data, row.cells).get, names)) for row in data.records("Movies"))
+    yield from (
+        ("new", row.record_id, *map(_typed_movie(data, row.cells).get, names)) for row in data.records("Movies")
+    )
 
 
 def merge_insert_only(data):
@@ -46,7 +50,9 @@ def patch_non_null(data):
 
 def merge_mirror(data):
     old, new = _sides(data)
-    landed = {row.record_id for row in data.json_rows if (row.run_no, row.table_id) == (data.last, data.table("Movies").id)}
+    landed = {
+        row.record_id for row in data.json_rows if (row.run_no, row.table_id) == (data.last, data.table("Movies").id)
+    }
     return [(id_, *map((old.get(id_, {}) | new.get(id_, {})).get, COLUMNS), id_ not in landed) for id_ in old | new]
 
 

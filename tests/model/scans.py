@@ -6,7 +6,9 @@ def catalog_scan(data):
     for table in data.tables:
         for position, field in enumerate(table.fields.values()):
             options = field.get("options", {})
-            described = (field["id"], field["name"], field["type"], options.get("linkedTableId"), options.get("precision"))
+            described = (
+                field["id"], field["name"], field["type"], options.get("linkedTableId"), options.get("precision")
+            )
             yield table.base_id, table.run, table.id, table.name, position, *described
 
 
@@ -20,7 +22,9 @@ def record_scan(data):
 def projected_scan(data):
     for row in data.json_records:
         if table := data.declared.get((row.run_no, row.table_id)):
-            yield row.line_id, row.run_no, row.table_id, row.record_id, table.primary, text_of(row.cells.get(table.primary))
+            yield row.line_id, row.run_no, row.table_id, row.record_id, table.primary, text_of(
+                row.cells.get(table.primary)
+            )
 
 
 def infer_table(data):
@@ -28,7 +32,9 @@ def infer_table(data):
         for name in set().union(*records):
             values = [cells[name] for cells in records if cells.get(name) is not None]
             kinds = "+".join(sorted(set(map(kind_of, values))))
-            inferred = {"number": "double", "boolean": "boolean", "array": "array", "object": "struct"}.get(kinds, "string")
+            inferred = {
+                "number": "double", "boolean": "boolean", "array": "array", "object": "struct"
+            }.get(kinds, "string")
             if kinds == "number" and all(value == int(value) and -(2**63) <= value < 2**63 for value in values):
                 inferred = "bigint"
             yield table_id, name, inferred, len(records), len(values)

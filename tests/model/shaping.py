@@ -14,7 +14,9 @@ def flatten_records(data):
     fields = data.table("Movies").fields
     scalars = ["Title", "Release Year", "Status", "Budget", "Box Office", "Release Date", "Last Review", "Approved"]
     for row in data.records("Movies"):
-        values = [flat(row.cells.get(name), fields[name]) for name in [*scalars, "Notes", "Actors", "Genres", "Posters"]]
+        values = [
+            flat(row.cells.get(name), fields[name]) for name in [*scalars, "Notes", "Actors", "Genres", "Posters"]
+        ]
         yield row.line_id, row.run_no, row.record_id, *values
 
 

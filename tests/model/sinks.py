@@ -29,7 +29,9 @@ def sync_table(data):
             before, people = dict(stored), data.named("People", run)
             for record_id, cells in people.items():
                 if mode == "upsert" or record_id not in stored:
-                    stored[record_id] = stored.get(record_id, {}) | filled({name: text_of(cells.get(name)) for name in PERSON})
+                    stored[record_id] = stored.get(record_id, {}) | filled(
+                        {name: text_of(cells.get(name)) for name in PERSON}
+                    )
             if people:
                 updated = sum(stored[record_id] != cells for record_id, cells in before.items())
                 action = "merged" if before else "created"
@@ -49,4 +51,6 @@ def warehouse_append(data):
 def warehouse_overwrite(data):
     fields = data.table("Movies").fields
     for line in data.sound["JSON/Movies.json"]:
-        yield line.record_id, *(flat(line.cells.get(name), fields[name]) for name in ["Title", "Status", "Budget", "Genres"])
+        yield line.record_id, *(
+            flat(line.cells.get(name), fields[name]) for name in ["Title", "Status", "Budget", "Genres"]
+        )

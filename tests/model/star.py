@@ -6,7 +6,9 @@ from tests.model.data import grouped
 from tests.model.exports import warehouse_name
 from tests.model.values import cents, filled, parse, strings, text_of, typed
 
-MOVIE_LISTS = ["Studio", "Actors", "Director(s)", "Sequel Of", "Premiere", "Genres", "Owners", "Posters", "Studio Country"]
+MOVIE_LISTS = [
+    "Studio", "Actors", "Director(s)", "Sequel Of", "Premiere", "Genres", "Owners", "Posters", "Studio Country"
+]
 
 
 def _as_id(element):
@@ -68,14 +70,18 @@ def export_star(data, upsert=False):
         sheet = data.earlier(f"Workbook/{table.name}")
         for record_id, cells in data.snapshot(table.run, table.id).items():
             values = data.resolved(table, cells).items()
-            texts = {name: text_of(value) for name, value in values if table.name == "Movies" or name not in table.lists}
+            texts = {
+                name: text_of(value) for name, value in values if table.name == "Movies" or name not in table.lists
+            }
             sheet.setdefault(record_id, texts | {"record_id": record_id}).update(filled(texts) if upsert else {})
         rows += [(table.name, cells) for cells in sheet.values()]
         for fact in sheet.values() if table.name == "Movies" else []:
             for elements in product(*(parse(fact.get(name), list) or [None] for name in table.lists)):
                 cells = dict(zip(table.lists, map(text_of, elements), strict=True))
                 rows.append(("Movies JOIN", cells | {"record_id": fact["record_id"], "Title": fact["Title"]}))
-    counts = Counter((title, cells["record_id"], name, text) for title, cells in rows for name, text in cells.items() if text)
+    counts = Counter(
+        (title, cells["record_id"], name, text) for title, cells in rows for name, text in cells.items() if text
+    )
     return [(*key, n_rows) for key, n_rows in counts.items()]
 
 

@@ -54,7 +54,9 @@ def stream_bridge_refresh(data):
 
 
 def stream_change_counts(data):
-    hours = grouped(((each.table_id, each.changed_at.replace(minute=0, second=0, microsecond=0)), each) for each in data.changes)
+    hours = grouped(
+        ((each.table_id, each.changed_at.replace(minute=0, second=0, microsecond=0)), each) for each in data.changes
+    )
     for key, changes in hours.items():
         late = sum(change.landed_at - change.changed_at > timedelta(hours=1) for change in changes)
         records = {change.record_id for change in changes}
@@ -62,7 +64,9 @@ def stream_change_counts(data):
 
 
 def stream_edit_bursts(data):
-    for record, times in grouped(((change.table_id, change.record_id), change.changed_at) for change in data.changes).items():
+    for record, times in grouped(
+        ((change.table_id, change.record_id), change.changed_at) for change in data.changes
+    ).items():
         bursts = []
         for time in sorted(times):
             if not bursts or time - bursts[-1][-1] > timedelta(minutes=10):

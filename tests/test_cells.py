@@ -38,13 +38,29 @@ def test_any_spelling_of_an_object_has_the_same_compact_json(spark, values):
 
 
 def test_only_one_complete_object_is_readable(spark):
-    texts = [None, "", "[]", "null", '"{}"', '{"a":1', '{"a":1}}', "{}{}", "{},{}", "{} x", "{'a':1}", '{"a":NaN}', '{"a":01e2}']
+    texts = [
+        None,
+        "",
+        "[]",
+        "null",
+        '"{}"',
+        '{"a":1',
+        '{"a":1}}',
+        "{}{}",
+        "{},{}",
+        "{} x",
+        "{'a':1}",
+        '{"a":NaN}',
+        '{"a":01e2}',
+    ]
     assert evaluate(spark, lambda text: parse_cells(text).isNull(), texts) == [True] * len(texts)
 
 
 def test_exponents_are_spelled_out_but_not_inside_strings(spark):
     text = ' {"a": [1e3, -1.5E-7], "b": "2e5, \\" 3e1]"}\n'
-    assert evaluate(spark, lambda text: F.to_json(parse_cells(text)), [text]) == ['{"a":[1000,-0.00000015],"b":"2e5, \\" 3e1]"}']
+    assert evaluate(spark, lambda text: F.to_json(parse_cells(text)), [text]) == [
+        '{"a":[1000,-0.00000015],"b":"2e5, \\" 3e1]"}'
+    ]
 
 
 @pytest.mark.parametrize(

@@ -36,7 +36,9 @@ def test_the_session_time_zone_has_no_effect(harsh_spark):
 
 
 def test_written_decimals_are_rounded_half_away_from_zero(spark):
-    assert shown(spark, Display.of(spark), MONEY, 2.675, -1.005, 12345678, "5") == ["2.68", "-1.01", "12345678.00", None]
+    assert shown(spark, Display.of(spark), MONEY, 2.675, -1.005, 12345678, "5") == [
+        "2.68", "-1.01", "12345678.00", None
+    ]
 
 
 @pytest.mark.parametrize(
@@ -67,7 +69,9 @@ def test_repeated_clock_times_are_the_earlier_instant_and_skipped_ones_invalid(s
     display = Display.of(spark)
     instants = evaluate(spark, lambda text: display.parse(text, INSTANT), ["3/11/2024 01:30", "10/3/2024 02:30"])
     assert instants == [datetime(2024, 11, 3, 5, 30), None]
-    assert evaluate(spark, lambda text: display.parse(text, DAY), ["29/2/2024", "31/2/2024"]) == [date(2024, 2, 29), None]
+    assert evaluate(
+        spark, lambda text: display.parse(text, DAY), ["29/2/2024", "31/2/2024"]
+    ) == [date(2024, 2, 29), None]
 
 
 def test_decorated_lists_split_back_into_their_elements(spark):

@@ -88,7 +88,10 @@ def test_field_types_are_recognised_from_text_alone(spark, data):
 
 def test_blank_statuses_get_suggestions_that_beat_the_commonest(spark, data):
     choices = [choice["name"] for choice in data.table("Movies").fields["Status"]["options"]["choices"]]
-    known = {id_: cells.get("Status") if cells.get("Status") in choices else None for id_, cells in data.named("Movies").items()}
+    known = {
+        id_: cells.get("Status") if cells.get("Status") in choices else None
+        for id_, cells in data.named("Movies").items()
+    }
     training = {id_: status for id_, status in known.items() if status and not id_[-1].isdigit()}
     rows = profiles.learn_blank_select(spark, data.path).collect()
     assert_rows([row[:2] for row in rows], known.items() - training.items())
@@ -99,7 +102,9 @@ def test_blank_statuses_get_suggestions_that_beat_the_commonest(spark, data):
 
 @pytest.mark.parametrize(("held_out", "suggestion"), [(["b", "c"], "Seen"), (["a", "b", "c"], None)])
 def test_held_out_records_never_train(spark, held_out, suggestion):
-    table = Table("base", 1, "t", "T", (Field("Done", "checkbox"), Field("State", "singleSelect", choices=("Seen", "Secret"))))
+    table = Table(
+        "base", 1, "t", "T", (Field("Done", "checkbox"), Field("State", "singleSelect", choices=("Seen", "Secret")))
+    )
     secret = {"Done": True, "State": "Secret"}
     landing = landing_of(spark, [table], (table, "a", {"State": "Seen"}), (table, "b", secret), (table, "c", secret))
     suggested = suggest_select_values(landing.snapshot(), table, "State", F.col("record_id").isin(held_out))

@@ -82,7 +82,8 @@ def test_a_version_that_was_complete_is_committed_on_restart(destination, notes)
 
 
 @pytest.mark.parametrize("manifest", [None, '{"number": 2, "fol'])
-def test_what_a_killed_writer_left_is_never_read_and_never_removed(destination, notes, manifest):
+@pytest.mark.parametrize(("mode", "n_stale"), [(MergeMode.UPSERT, 2), (MergeMode.INSERT_ONLY, 1)])
+def test_what_a_killed_writer_left_is_never_read_and_never_removed(destination, notes, manifest, mode, n_stale):
     export = destination.csv("t.csv")
     export.publish(notes(("a", "x")))
     # Half-written files, made up for the test.
@@ -92,10 +93,11 @@ def test_what_a_killed_writer_left_is_never_read_and_never_removed(destination,
     if manifest:
         (debris / "_pending.json").write_text(manifest)
     restarted = destination.csv("t.csv")
-    assert sync_table(restarted, notes(("b", "y")), MergeMode.INSERT_ONLY).action == "merged"
+    assert sync_table(restarted, notes(("b", "y")), mode).action == "merged"
     restarted.remove_own_superseded()
     assert_rows(restarted.read(), [("a", "x"), ("b", "y")])
-    assert len(restarted.stale_folders()) == 2
+    assert len(data_folders(restarted)) == 3
+    assert len(restarted.stale_folders()) == n_stale
     assert str(debris) in restarted.stale_folders()
 
 

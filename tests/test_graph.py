@@ -62,7 +62,9 @@ def test_components(harsh_spark, parents):
 
 
 def test_hops_stay_exact_when_shortcuts_overtake_the_search(spark, parents):
-    detours = [("chain40", "chain300", 1), ("chain350", "a tail39", 1), ("chain499", "ring0", 1), ("ring9", "chain2", 1)]
+    detours = [
+        ("chain40", "chain300", 1), ("chain350", "a tail39", 1), ("chain499", "ring0", 1), ("ring9", "chain2", 1)
+    ]
     edges = [(node, parent, 0) for node, parent in parents.items() if parent] + detours
     starts = ["chain0", "any5", "alone"]
     edge_rows = frame(spark, "source string, target string, preference int", *edges)

@@ -81,7 +81,9 @@ def test_the_bridge_keeps_all_its_rows_over_later_runs(library, destination, fil
     assert workbook.titles() == ["Authors", "Books", "Books JOIN"]
     assert_rows(workbook.read("Authors"), [("Ada", None, "a1"), ("Bo", "1950-01-02", "a2")])
     tides = [("Tides", author, tag, "b1") for author in ("Bo", "Ada", None) for tag in "xy"]
-    assert_rows(workbook.read("Books JOIN"), [*tides, ("Dunes", None, None, "b2"), *[("Reefs", "Ada L.", None, "b3")] * 2])
+    assert_rows(
+        workbook.read("Books JOIN"), [*tides, ("Dunes", None, None, "b2"), *[("Reefs", "Ada L.", None, "b3")] * 2]
+    )
 
 
 def test_a_star_needs_known_facts_and_free_bridge_titles(spark, library, destination):
@@ -123,7 +125,9 @@ def test_missing_and_unknown_settings_are_rejected(change):
 
 def test_an_unknown_base_fails_before_anything_is_written(library, destination):
     with pytest.raises(NotFoundError, match="museum"):
-        export_from_settings(library, ExportSettings.parse({"base_ids": "library, museum", "destination": destination.root}))
+        export_from_settings(
+            library, ExportSettings.parse({"base_ids": "library, museum", "destination": destination.root})
+        )
     assert not Path(destination.root).exists()
 
 
@@ -146,7 +150,9 @@ def test_adopting_twice_changes_nothing_and_accounts_for_every_line(spark, awkwa
     path = "Bases/north/Tables/Gear.csv"
     assert destination.csv(path).current().number == 1
     sound = {line.line_id for line in awkward.sound[path]}
-    unsound = [[row.line_text] for row in awkward.rows("csv_lines") if row.file_path == path and row.line_id not in sound]
+    unsound = [
+        [row.line_text] for row in awkward.rows("csv_lines") if row.file_path == path and row.line_id not in sound
+    ]
     assert_rows(destination.quarantined("csv_lines").select("line_text"), unsound)
 
 
@@ -159,7 +165,8 @@ def test_reunited_exports_are_published_by_table_id(spark, awkward, destination)
 def test_command_line_exports_envelope_files(destination, tmp_path, capsys):
     files = {
         "schemas/base_id=library/run_no=1/cell_format=json/schema.json": json.dumps(
-            {"tables": [{"id": "007", "name": "Books", "fields": [{"name": "Name", "type": "singleLineText"}]}]}, indent=2
+            {"tables": [{"id": "007", "name": "Books", "fields": [{"name": "Name", "type": "singleLineText"}]}]},
+            indent=2,
         ),
         "records/run_no=1/table_id=007/page-1.json": '{"id":"b1","fields":{"Name":"first"}}\n{"id":"b2","fie\n',
         "records/run_no=1/table_id=007/page-2.json": '{"id":"b1","createdTime":"now","fields":{"Name":"a later copy"}}\n' * 9,

@@ -76,9 +76,13 @@ def test_the_archive_does_not_take_a_retyped_field_unasked(spark, sample):
         merge_type_drift(spark, sample.path, drift_to_text=False)
 
 
-@pytest.mark.parametrize(("mode", "merge"), [(MergeMode.UPSERT, merge_upsert), (MergeMode.INSERT_ONLY, merge_insert_only)])
+@pytest.mark.parametrize(
+    ("mode", "merge"), [(MergeMode.UPSERT, merge_upsert), (MergeMode.INSERT_ONLY, merge_insert_only)]
+)
 @settings(max_examples=5, deadline=None, derandomize=True, database=None)
-@given(st.lists(st.dictionaries(st.sampled_from("abcAB"), st.sampled_from([None, "", "x", "y"])), min_size=2, max_size=4))
+@given(
+    st.lists(st.dictionaries(st.sampled_from("abcAB"), st.sampled_from([None, "", "x", "y"])), min_size=2, max_size=4)
+)
 def test_folding_a_backlog_equals_merging_in_turn(spark, mode, merge, runs):
     snapshots = [
         frame(spark, f"record_id string, shared string, own_{turn % 2} int", *((*row, turn) for row in rows.items()))

@@ -107,7 +107,9 @@ def test_routed_tables_are_typed_and_a_retyped_field_is_text(spark, awkward, des
     job.drain(folder.stream("json_records"))
     types = dict(job.tables["mov"].read().dtypes)
     assert (types["Release Year"], types["Actors"], types["Reel Code"]) == ("bigint", "array<string>", "string")
-    rejected = [(row.line_id, row.fields_json) for row in awkward.json_rows if row.cells is None or row.table_id == "undeclared"]
+    rejected = [
+        (row.line_id, row.fields_json) for row in awkward.json_rows if row.cells is None or row.table_id == "undeclared"
+    ]
     assert_rows(job.quarantine.read().select("line_id", "fields_json"), rejected)
 
 

@@ -87,7 +87,13 @@ def test_migration_retypes_and_fills_required_fields_without_losing_a_value(spar
 def test_the_movies_are_carried_through_every_run(request, spark, folder):
     data = request.getfixturevalue(folder)
     steps = {row[:3]: row.n_cells for row in warehouse_schema_migration(spark, data.path).collect()}
-    stored = [*data.earlier("JSON/Movies.json").values(), *(cells for run, _, cells in data.each("Movies") if run < data.last)]
+    stored = [
+        *data.earlier("JSON/Movies.json").values(), *(cells for run, _, cells in data.each("Movies") if run < data.last)
+    ]
     assert steps[data.last, "slogan", "renamed"] == sum(isinstance(cells.get("Tagline"), str) for cells in stored)
-    assert steps[data.last, "reel_code", "retyped"] == sum(typed(cells.get("Reel Code"), "autoNumber") is not None for cells in stored)
-    assert [steps[run, "record_id", "appended"] for run in data.runs] == [len(data.named("Movies", run)) for run in data.runs]
+    assert steps[data.last, "reel_code", "retyped"] == sum(
+        typed(cells.get("Reel Code"), "autoNumber") is not None for cells in stored
+    )
+    assert [steps[run, "record_id", "appended"] for run in data.runs] == [
+        len(data.named("Movies", run)) for run in data.runs
+    ]
