@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 from enum import StrEnum
 
@@ -26,11 +26,12 @@ class Kind(StrEnum):
     TEXT_LIST = "text_list"
     USER_LIST = "user_list"
     FILE_LIST = "file_list"
+    ANY_LIST = "any_list"
     ANY = "any"
 
     @property
     def is_list(self) -> bool:
-        return self in (Kind.TEXT_LIST, Kind.USER_LIST, Kind.FILE_LIST)
+        return self in (Kind.TEXT_LIST, Kind.USER_LIST, Kind.FILE_LIST, Kind.ANY_LIST)
 
     @property
     def is_numeric(self) -> bool:
@@ -65,7 +66,9 @@ FIELD_KINDS = {
     "multipleAttachments": Kind.FILE_LIST,
 }
 LINK_TYPE = "multipleRecordLinks"
+COMPUTED_TYPES = ("formula", "rollup")
 DEFAULT_DECIMALS = 2
+_WRITTEN_AS_STRINGS = (Kind.TEXT, Kind.DATE, Kind.INSTANT, Kind.TEXT_LIST)
 
 
 @dataclass(frozen=True)
@@ -82,10 +85,18 @@ class Field:
     inverse_field_id: str | None = None
     lookup_link_id: str | None = None
     lookup_source_id: str | None = None
+    result_type: str | None = None
+
+    @property
+    def value_type(self) -> str:
+        """The type that the cells have, which for a computed field is that of its result."""
+        return self.result_type if self.type in COMPUTED_TYPES and self.result_type else self.type
 
     @property
     def kind(self) -> Kind:
-        kind = FIELD_KINDS.get(self.type, Kind.ANY)
+        if self.is_lookup and self.result_type and FIELD_KINDS.get(self.result_type) not in _WRITTEN_AS_STRINGS:
+            return Kind.ANY_LIST
+        kind = FIELD_KINDS.get(self.value_type, Kind.ANY)
         return Kind.INTEGER if kind is Kind.NUMBER and self.precision == 0 else kind
 
     @property
@@ -98,7 +109,7 @@ class Field:
     @property
     def format_key(self) -> str:
         """Equal for fields whose cells are read and shown alike."""
-        return f"{self.type}:{self.decimals}:{self.symbol or ''}" if self.kind.is_numeric else self.kind.value
+        return f"{self.value_type}:{self.decimals}:{self.symbol or ''}" if self.kind.is_numeric else self.kind.value
 
     @property
     def is_list(self) -> bool:
@@ -148,16 +159,15 @@ class Table:
     def lists(self) -> list[Field]:
         return [field for field in self.fields if field.is_list]
 
-    @property
-    def scalars(self) -> list[Field]:
-        return [field for field in self.fields if not field.is_list]
-
     def field(self, name: str) -> Field:
         for field in self.fields:
             if field.name == name:
                 return field
         raise NotFoundError(f"table {self.name!r} declares no field {name!r} in run {self.run_no}")
 
+    def fields_named(self, names: Iterable[str]) -> list[Field]:
+        return [self.field(name) for name in names]
+
     def field_by_id(self, field_id: str | None) -> Field | None:
         return next((field for field in self.fields if field_id and field.id == field_id), None)
 

@@ -24,6 +24,7 @@ SPARK_TYPES = {
     Kind.TEXT_LIST: "array<string>",
     Kind.USER_LIST: "array<struct<email:string,id:string,name:string>>",
     Kind.FILE_LIST: "array<struct<filename:string,id:string,size:bigint,type:string,url:string>>",
+    Kind.ANY_LIST: "array<string>",
     Kind.ANY: "string",
 }
 
@@ -151,6 +152,8 @@ def _has_shape(value: Column, kind: Kind) -> Column:
             return shape.isin("ARRAY<STRING>", "ARRAY<VOID>")
         case Kind.USER_LIST | Kind.FILE_LIST:
             return shape.rlike(r"\AARRAY<(OBJECT|VOID)")
+        case Kind.ANY_LIST:
+            return shape.startswith("ARRAY")
         case _:
             return shape != "VOID"
 

@@ -66,7 +66,7 @@ class Display:
                 return self._show_moment(typed, self.locale.date_pattern)
             case Kind.INSTANT:
                 return self._show_moment(self._to_local(typed), self.locale.date_time_pattern)
-            case Kind.TEXT_LIST:
+            case Kind.TEXT_LIST | Kind.ANY_LIST:
                 return self.join(typed)
             case Kind.USER_LIST | Kind.FILE_LIST:
                 return self.join(typed[_SHOWN_MEMBER[field.kind]])
@@ -103,16 +103,16 @@ class Display:
         return F.when(self._to_local(utc) == local, utc)
 
     def _affixes(self, field: Field) -> Affixes:
-        if field.type == "currency":
+        if field.value_type == "currency":
             symbol = DEFAULT_CURRENCY if field.symbol is None else field.symbol
             return Affixes(*(affix.replace(CURRENCY_SIGN, symbol) for affix in self.locale.currency))
-        return self.locale.percent if field.type == "percent" else self.locale.number
+        return self.locale.percent if field.value_type == "percent" else self.locale.number
 
     def _show_number(self, value: Column, field: Field) -> Column:
         number = decimal_cell(value, field.decimals)
         if not self.decorated:
             return F.replace(number.try_cast("string"), F.lit("."), F.lit(self.locale.decimal_mark))
-        if field.type == "percent":
+        if field.value_type == "percent":
             share = decimal_cell(value, field.decimals + 2).try_cast(f"decimal(30,{field.decimals + 2})")
             number = (share * 100).try_cast(f"decimal(38,{field.decimals})")
         return let(number.try_cast("string"), lambda plain: self._decorate(plain, field))
@@ -138,7 +138,7 @@ class Display:
         signed = F.coalesce(positive, F.concat(F.lit("-"), negative))
         plain = F.translate(signed, self.locale.decimal_mark + self.locale.group_mark, ".")
         # Scaling by an exponent keeps 12.3% exactly the double nearest to 0.123.
-        return F.concat(plain, F.lit("e-2" if field.type == "percent" else "")).try_cast("double")
+        return F.concat(plain, F.lit("e-2" if field.value_type == "percent" else "")).try_cast("double")
 
     def _show_moment(self, moment: Column, pattern: str) -> Column:
         return let(moment, lambda at: F.concat(*(self._show_part(at, part) for part in pattern_parts(pattern))))
@@ -181,9 +181,9 @@ class Display:
                 letters.append("H" if letter in _HOUR_LETTERS else letter.replace("L", "M"))
 
         def found(letter: str) -> Column:
-            return F.regexp_extract(
-                text, rf"\A{form}\z", letters.index(letter) + 1
-            ) if letter in letters else F.lit("0")
+            if letter not in letters:
+                return F.lit("0")
+            return F.regexp_extract(text, rf"\A{form}\z", letters.index(letter) + 1)
 
         year, month, day, hour, minute = (found(letter).try_cast("int") for letter in "yMdHm")
         if "a" in letters:

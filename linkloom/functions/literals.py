@@ -17,12 +17,10 @@ _STRING_PIECE = r'(?s)\\x\p{XDigit}{2}|\\u\p{XDigit}{4}|\\U00(?:0\p{XDigit}|10)\
 def _json_piece(piece: Column) -> Column:
     """One escape or stretch of plain characters, as JSON spells it."""
     code_point = F.conv(F.substring(piece, 3, 8), 16, 10).cast("int")
-    escaped = F.format_string(r"\u%04x", code_point)
+    character = F.when(code_point > 0xFFFF, F.format_string("%c", code_point))
     return (
         F.when(piece == r"\'", F.lit("'"))
-        .when(
-            piece.rlike(r"\A\\[xU]."), F.when(code_point > 0xFFFF, F.format_string("%c", code_point)).otherwise(escaped)
-        )
+        .when(piece.rlike(r"\A\\[xU]."), character.otherwise(F.format_string(r"\u%04x", code_point)))
         .when(piece.rlike(r'\A["\x00-\x1f]'), F.format_string(r"\u%04x", F.ascii(piece)))
         .otherwise(piece)
     )
@@ -42,4 +40,4 @@ def list_literal_to_json(literal: Column) -> Column:
     ``[nan]`` alone is how a record without links was written, so it becomes ``[]``.
     """
     json_text = F.array_join(F.transform(F.regexp_extract_all(literal, F.lit(_TOKEN), 0), _json_token), "")
-    return F.when(literal == _NO_LINKS, F.lit("[]")).otherwise(F.to_json(let(json_text, lambda text: parse_list(text))))
+    return F.when(literal == _NO_LINKS, F.lit("[]")).otherwise(let(json_text, lambda text: F.to_json(parse_list(text))))

@@ -11,6 +11,8 @@ from linkloom.functions.text import empty_as_null
 from linkloom.operators.merge import union_by_name
 from linkloom.operators.records import explode_cells
 
+_EFFECTS = ("same", "changed", "filled", "cleared")
+
 
 def _commonest_kinds(records: DataFrame, by: Sequence[str], side: str) -> DataFrame:
     return (
@@ -68,12 +70,7 @@ def merge_preview(old: DataFrame, new: DataFrame, by: Sequence[str] = ()) -> Dat
         both.select(*by, F.explode(F.map_zip_with("old", "new", compare)).alias("field_name", "effect"))
         .where(F.isnotnull("effect") & (F.col("field_name") != RECORD_ID))
         .groupBy(*by, "field_name")
-        .agg(
-            *(
-                F.count_if(F.col("effect") == name).alias(f"n_{name}")
-                for name in ("same", "changed", "filled", "cleared")
-            )
-        )
+        .agg(*(F.count_if(F.col("effect") == effect).alias(f"n_{effect}") for effect in _EFFECTS))
     )
 
 

@@ -4,7 +4,7 @@ Nodes are strings. Each pass is stored in the shared folder, which cuts the line
 the loss of an executor, and is released as soon as the next one is complete.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -117,10 +117,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     members = nodes.select("node", F.col("node").alias("leader"))
     if contractions:
         # Composed from the smallest table back to the largest, so that each is joined only once.
-        final = contractions.pop()
-        for leaders in reversed(contractions):
+        final = contractions[-1]
+        for leaders in reversed(contractions[:-1]):
             final = _follow(leaders, "leader", final)
         members = scratch.store(nodes.join(final, "node", "left").withColumn("leader", F.coalesce("leader", "node")))
+        scratch.release(edges, *contractions)
     groups = members.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     return lookup_join(members, groups, ["leader"], spread_by=["node"]).select("node", "component", "size")
 
@@ -186,6 +187,7 @@ def shortest_hops(starts: DataFrame, edges: DataFrame) -> DataFrame:
         reached, counts = scratch.store_and_measure(best, n_new=F.count_if(is_new))
         scratch.release(earlier)
         if not counts["n_new"]:
+            scratch.release(edges)
             return reached.drop("is_new")
         if number == PLAIN_SEARCH_PASSES:
             shortcuts = _shortcuts(scratch, edges.join(reached.select(F.col("node").alias("target")), "target", "anti"))
@@ -193,7 +195,7 @@ def shortest_hops(starts: DataFrame, edges: DataFrame) -> DataFrame:
             steps = steps.unionByName(longer)
 
 
-def _shortcuts(scratch: Scratch, edges: DataFrame):
+def _shortcuts(scratch: Scratch, edges: DataFrame) -> Iterator[DataFrame]:
     """Yield paths of 2, 4, 8 … preferred edges, until none is left that could be free of cycles."""
     preferred = edges.groupBy("source").agg(
         F.min_by("target", F.struct("preference", "target")).alias("target"), F.min("length").alias("length")

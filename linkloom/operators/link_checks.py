@@ -9,7 +9,7 @@ from linkloom.catalog import FIELD_KEY, RECORD_ID, RECORD_KEY, TABLE_KEY, Catalo
 from linkloom.functions.aggregates import ordered_list
 from linkloom.functions.cells import cell, cell_json, only_cells, text_list
 from linkloom.operators.links import TARGET_KEY, as_targets, json_list, link_cells, link_edges, link_lookup, with_links
-from linkloom.operators.records import declared_fields, first_landed
+from linkloom.operators.records import declared_fields, first_landed, fits_kind
 from linkloom.operators.skew import lookup_join
 from linkloom.runtime.metadata import local_frame
 from linkloom.runtime.scratch import stored
@@ -94,6 +94,7 @@ class _LookupRoute(NamedTuple):
     link_name: str | None
     linked_table_id: str | None
     source: str | None
+    kind: str
 
 
 def _lookup_route(catalog: Catalog, table: Table, lookup: Field) -> _LookupRoute:
@@ -101,7 +102,7 @@ def _lookup_route(catalog: Catalog, table: Table, lookup: Field) -> _LookupRoute
     target = link and catalog.target_of(table, link)
     source = target and target.field_by_id(lookup.lookup_source_id)
     route = (link and link.name, target and target.id, source and source.name)
-    return _LookupRoute(table.run_no, table.id, lookup.name, *route)
+    return _LookupRoute(table.run_no, table.id, lookup.name, *route, lookup.kind.value)
 
 
 def stale_lookups(records: DataFrame, catalog: Catalog) -> DataFrame:
@@ -110,7 +111,8 @@ def stale_lookups(records: DataFrame, catalog: Catalog) -> DataFrame:
     lookups = local_frame(
         records.sparkSession,
         routes,
-        "run_no bigint, table_id string, field_name string, link_name string, linked_table_id string, source string",
+        "run_no bigint, table_id string, field_name string, "
+        "link_name string, linked_table_id string, source string, kind string",
     )
     tables = {table_id for route in routes for table_id in (route.table_id, route.linked_table_id)} - {None}
     names = {name for route in routes for name in (route.field_name, route.link_name, route.source)} - {None}
@@ -129,7 +131,9 @@ def stale_lookups(records: DataFrame, catalog: Catalog) -> DataFrame:
         .groupBy(*lookup_key)
         .agg(json_list(F.array_compact(ordered_list("value", "position"))).alias("expected_list"))
     )
-    landed = holders.select(*lookup_key, F.to_json(text_list(cell(F.col("field_name")))).alias("stored_list"))
+    landed_cell = cell(F.col("field_name"))
+    stored_list = F.when(fits_kind(landed_cell, F.col("kind")), cell_json(landed_cell)).otherwise("[]")
+    landed = holders.select(*lookup_key, stored_list.alias("stored_list"))
     return landed.join(expected, lookup_key).where(F.col("stored_list") != F.col("expected_list"))
 
 

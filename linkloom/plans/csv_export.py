@@ -11,7 +11,7 @@ from linkloom.functions.display import Display
 from linkloom.operators.columns import normalize_headers
 from linkloom.operators.merge import MergeMode
 from linkloom.plans.staging import RESOLVED_TEXT, TEXT, CellStyle, StagedRuns
-from linkloom.plans.tables import TableReport, set_unreadable_aside, sync_tables
+from linkloom.plans.tables import TableReport, TableSync
 from linkloom.runtime.scratch import Scratch
 from linkloom.sources.destination import BY_BASE, BY_ID, BY_NAME_AND_ID, Destination, table_path
 from linkloom.sources.landing import Landing
@@ -36,17 +36,15 @@ def export_csv(
     """
     tables = (landing.tables(*only) if only else landing).catalog.tables
     needed = {table.id for table in tables} | {link.linked_table_id for table in tables for link in table.links}
+    sync = TableSync(
+        export_of=lambda table: destination.csv(table_path(layout, table)),
+        shape=lambda rows, _: normalize_headers(rows),
+        mode=mode,
+        key=key,
+    )
     with Scratch(landing.spark) as scratch:
         staged = StagedRuns(landing.declared(lambda table: table.id in needed), scratch, style, tables)
-        set_unreadable_aside(staged, destination)
-        return sync_tables(
-            landing.spark,
-            tables,
-            lambda table: normalize_headers(staged.table(table, key)),
-            lambda table: destination.csv(table_path(layout, table)),
-            mode,
-            key,
-        )
+        return sync.run(staged, tables, destination)
 
 
 def export_resolved(

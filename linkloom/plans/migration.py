@@ -1,7 +1,8 @@
 """Carry a warehouse table and its rows through renamed, retyped and newly required fields."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ class MigrationStep:
     column_name: str
     action: str
     detail: str
-    n_cells: int
+    n_cells: int = 0
 
 
 def _spark_type(field: Field) -> T.DataType:
@@ -43,12 +44,18 @@ def _converted(value: Column, source: T.DataType, target: T.DataType) -> Column:
     return F.when(value_text(candidate, target) == text, candidate)
 
 
+class _Column(NamedTuple):
+    value: Column
+    data_type: T.DataType
+
+
 class _Rewrite:
     """A table's columns as expressions over its stored rows, and the steps that led to them."""
 
     def __init__(self, schema: T.StructType, run_no: int):
-        self.columns = {field.name: (column(field.name), field.dataType) for field in schema}
-        self.steps: list[tuple[str, str, str, Column]] = []
+        self.columns = {field.name: _Column(column(field.name), field.dataType) for field in schema}
+        self.steps: list[MigrationStep] = []
+        self.touches: list[Column] = []
         self._suffix = SUPERSEDED_SUFFIX.format(run_no=run_no)
 
     def rename(self, new_names: Mapping[str, str], claimed: set[str]) -> None:
@@ -58,34 +65,36 @@ class _Rewrite:
         require_distinct(self.columns, lambda name: moves.get(name, name))
         for old, new in moves.items():
             action = "set_aside" if old in displaced else "renamed"
-            self.steps.append((new, action, f"from {old}", self.columns[old][0].isNotNull()))
+            self._record(new, action, f"from {old}", self.columns[old].value.isNotNull())
         self.columns = {moves.get(name, name): content for name, content in self.columns.items()}
 
     def give_type(self, name: str, target: T.DataType) -> None:
         """Add or convert a column. Values that the new type cannot hold move to a column beside it."""
         if name not in self.columns:
-            self.columns[name] = (F.lit(None).cast(target), target)
-            self.steps.append((name, "added", target.simpleString(), F.lit(False)))
+            self.columns[name] = _Column(F.lit(None).cast(target), target)
+            self._record(name, "added", target.simpleString(), F.lit(False))
             return
         value, source = self.columns[name]
         if source.simpleString() == target.simpleString():
             return
         converted = _converted(value, source, target)
-        self.columns[name] = (converted, target)
-        self.steps.append(
-            (name, "retyped", f"{source.simpleString()} to {target.simpleString()}", converted.isNotNull())
-        )
+        self.columns[name] = _Column(converted, target)
+        self._record(name, "retyped", f"{source.simpleString()} to {target.simpleString()}", converted.isNotNull())
         if target != T.StringType():
             left_over = F.when(converted.isNull(), value)
-            self.columns[name + self._suffix] = (left_over, source)
-            self.steps.append((name + self._suffix, "set_aside", f"from {name}", left_over.isNotNull()))
+            self.columns[name + self._suffix] = _Column(left_over, source)
+            self._record(name + self._suffix, "set_aside", f"from {name}", left_over.isNotNull())
 
     def require(self, name: str, default: object) -> None:
         if name not in self.columns or default is None:
             raise SettingsError(f"the required column {name!r} must exist and have a default")
         value, data_type = self.columns[name]
-        self.columns[name] = (F.coalesce(value, F.lit(default).cast(data_type)), data_type)
-        self.steps.append((name, "required", f"default {default}", value.isNull()))
+        self.columns[name] = _Column(F.coalesce(value, F.lit(default).cast(data_type)), data_type)
+        self._record(name, "required", f"default {default}", value.isNull())
+
+    def _record(self, name: str, action: str, detail: str, touches: Column) -> None:
+        self.steps.append(MigrationStep(name, action, detail))
+        self.touches.append(touches)
 
 
 def migrate_table(
@@ -115,10 +124,9 @@ def migrate_table(
         return []
 
     observation = Observation()
-    counted = rows.observe(observation, *(F.count_if(step[-1]).alias(str(n)) for n, step in enumerate(rewrite.steps)))
-    warehouse.overwrite(name, counted.select(*(value.alias(each) for each, (value, _) in rewrite.columns.items())))
-    counts = observation.get
-    return [MigrationStep(*step[:-1], counts[str(n)]) for n, step in enumerate(rewrite.steps)]
+    counted = rows.observe(observation, F.array(*map(F.count_if, rewrite.touches)).alias("counts"))
+    warehouse.overwrite(name, counted.select(*(content.value.alias(each) for each, content in rewrite.columns.items())))
+    return [replace(step, n_cells=count) for step, count in zip(rewrite.steps, observation.get["counts"], strict=True)]
 
 
 def with_defaults(rows: DataFrame, required: Mapping[str, object]) -> DataFrame:

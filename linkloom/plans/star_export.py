@@ -9,7 +9,7 @@ from linkloom.functions.names import require_distinct, warehouse_name
 from linkloom.operators.merge import MergeMode
 from linkloom.operators.star import bridge_name, bridge_table, dimension_table
 from linkloom.plans.staging import RESOLVED_TEXT, RESOLVED_TYPED, StagedRuns
-from linkloom.plans.tables import TableReport, set_unreadable_aside, sync_tables, written
+from linkloom.plans.tables import TableReport, TableSync, written
 from linkloom.runtime.parallel import run_each
 from linkloom.runtime.scratch import Scratch
 from linkloom.sources.landing import Landing
@@ -34,17 +34,15 @@ def export_star(
     """
     require_distinct(_all_titles(landing, fact_tables), str)
     facts = landing.tables(*fact_tables).catalog.tables
+    sync = TableSync(
+        export_of=lambda table: workbook.sheet(table.name),
+        shape=lambda rows, table: rows if table in facts else dimension_table(rows, table),
+        mode=mode,
+        key=key,
+    )
     with Scratch(landing.spark) as scratch:
         staged = StagedRuns(landing.declared(), scratch, RESOLVED_TEXT, facts)
-        set_unreadable_aside(staged, workbook.destination)
-
-        def rows_of(table: Table) -> DataFrame:
-            rows = staged.table(table, key)
-            return rows if table in facts else dimension_table(rows, table)
-
-        reports = sync_tables(
-            landing.spark, landing.catalog.tables, rows_of, lambda table: workbook.sheet(table.name), mode, key
-        )
+        reports = sync.run(staged, landing.catalog.tables, workbook.destination)
 
     def rebuild_bridge(fact: TableReport) -> None:
         workbook.sheet(bridge_name(fact.table.name)).publish(bridge_table(fact.export.read(), fact.table, [key]))

@@ -1,8 +1,10 @@
 """What all multi-table exports share: sync every table, go on after a refused one, and report."""
 
+import logging
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import astuple, dataclass
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +14,7 @@ from linkloom.operators.merge import MergeMode, fold_snapshots
 from linkloom.plans.staging import StagedRuns
 from linkloom.plans.sync import SyncResult, sync_table
 from linkloom.runtime.metadata import local_frame
-from linkloom.runtime.parallel import run_each
+from linkloom.runtime.parallel import run_all
 from linkloom.sources.destination import Destination
 from linkloom.sources.exports import Export
 
@@ -27,52 +29,62 @@ class TableReport:
     refusal: str | None = None
 
     def __str__(self) -> str:
-        if self.result is None:
+        if (result := self.result) is None:
             return f"{self.table.name}: refused, as {self.refusal}"
-        action, _, inserted, updated, total = astuple(self.result)
-        return f"{self.table.name}: {action} at {self.export.path}; {inserted} rows added, {updated} updated, {total} in all"
+        counts = f"{result.rows_inserted} rows added, {result.rows_updated} updated, {result.rows_total} in all"
+        return f"{self.table.name}: {result.action} at {self.export.path}; {counts}"
 
 
-def sync_tables(
-    spark: SparkSession,
-    tables: Iterable[Table],
-    rows_of: Callable[[Table], DataFrame],
-    export_of: Callable[[Table], Export],
-    mode: MergeMode,
-    key: str,
-) -> list[TableReport]:
-    """Sync snapshots, given by ascending run, into their exports. Exports are written side by side.
+@dataclass(frozen=True)
+class TableSync:
+    """How a job exports any one table: where to, in which shape, and merged in which way.
 
-    A backlog of several runs for one export is folded first, so the export is rewritten once.
+    ``shape`` gets a table's staged rows and its declaration. It may raise ``NameCollisionError``
+    to have the table refused.
     """
-    backlogs: dict[str, list[tuple[Table, Export]]] = defaultdict(list)
-    for table in tables:
-        export = export_of(table)
-        backlogs[export.path].append((table, export))
-
-    def work_off(backlog: list[tuple[Table, Export]]) -> list[TableReport]:
-        export = backlog[0][1]
-        snapshots, refused = {}, []
-        for table, _ in backlog:
-            rivals = [other.name for other, _ in backlog if other.run_no == table.run_no]
+
+    export_of: Callable[[Table], Export]
+    shape: Callable[[DataFrame, Table], DataFrame]
+    mode: MergeMode
+    key: str
+
+    def run(self, staged: StagedRuns, tables: Iterable[Table], destination: Destination) -> list[TableReport]:
+        """Sync tables, given by ascending run, into their exports, and set unreadable rows aside.
+
+        Exports are written side by side. Several runs for one export are folded, so it is written once.
+        """
+        exports, backlogs = {}, defaultdict(list)
+        for table in tables:
+            export = self.export_of(table)
+            exports[export.path] = export
+            backlogs[export.path].append(table)
+        cell_formats = sorted({table.cell_format for table in staged.catalog.tables})
+        _, *outcomes = run_all(
+            staged.spark,
+            lambda: destination.set_aside("_".join([*cell_formats, "records"]), staged.unreadable()),
+            *(partial(self._work_off, staged, backlogs[path], export) for path, export in exports.items()),
+        )
+        reports = [report for reports in outcomes for report in reports]
+        for report in reports:
+            logging.getLogger(__name__).log(logging.WARNING if report.refusal else logging.INFO, "%s", report)
+        return reports
+
+    def _work_off(self, staged: StagedRuns, backlog: list[Table], export: Export) -> list[TableReport]:
+        accepted, snapshots, refused = [], [], []
+        for table in backlog:
+            rivals = [other.name for other in backlog if other.run_no == table.run_no]
             try:
                 if len(rivals) > 1:
                     raise NameCollisionError({export.path: rivals})
-                snapshots[table] = rows_of(table)
+                snapshots.append(self.shape(staged.table(table, self.key), table))
+                accepted.append(table)
             except NameCollisionError as collision:
                 refused.append(TableReport(table, export, refusal=str(collision)))
-        if not snapshots:
+        if not accepted:
             return refused
-        result = sync_table(export, fold_snapshots([*snapshots.values()], mode, key), mode, key, known_unique=True)
-        return [*refused, TableReport([*snapshots][-1], export, result)]
-
-    return [report for reports in run_each(spark, work_off, backlogs.values()) for report in reports]
-
-
-def set_unreadable_aside(staged: StagedRuns, destination: Destination) -> None:
-    """Quarantine unreadable rows under the cell format of their bases, such as ``json_records``."""
-    formats = sorted({table.cell_format for table in staged.catalog.tables})
-    destination.set_aside("_".join([*formats, "records"]), staged.unreadable())
+        rows = fold_snapshots(snapshots, self.mode, self.key)
+        result = sync_table(export, rows, self.mode, self.key, known_unique=True)
+        return [*refused, TableReport(accepted[-1], export, result)]
 
 
 def written(reports: Iterable[TableReport]) -> list[TableReport]:

@@ -9,7 +9,7 @@ from linkloom.functions.names import require_distinct, warehouse_name
 from linkloom.operators.inference import infer_table
 from linkloom.operators.merge import MergeMode
 from linkloom.plans.staging import UNCHANGED, StagedRuns
-from linkloom.plans.tables import TableReport, set_unreadable_aside, sync_tables, written
+from linkloom.plans.tables import TableReport, TableSync, written
 from linkloom.runtime.parallel import run_each
 from linkloom.runtime.scratch import Scratch
 from linkloom.sources.archives import read_lines, sound_lines
@@ -28,6 +28,12 @@ def detect_table(
     return infer_table(sound_lines(read_lines(spark, paths), key), at_least=[key, *at_least])
 
 
+def _if_loadable(rows: DataFrame, _: Table) -> DataFrame:
+    """Refuse a table before it is archived if its columns would collide in the warehouse."""
+    require_distinct(rows.columns, warehouse_name)
+    return rows
+
+
 def export_warehouse(
     landing: Landing,
     destination: Destination,
@@ -41,22 +47,9 @@ def export_warehouse(
     the table is replaced rather than appended to, and repeating the job adds no rows.
     """
     require_distinct({table.name for table in landing.catalog.tables}, warehouse_name)
+    sync = TableSync(lambda table: destination.json_lines(table_path(ARCHIVE, table)), _if_loadable, mode, key)
     with Scratch(landing.spark) as scratch:
-        staged = StagedRuns(landing.declared(), scratch, UNCHANGED)
-        set_unreadable_aside(staged, destination)
-
-        def rows_of(table: Table) -> DataFrame:
-            require_distinct([*table.field_names, key], warehouse_name)
-            return staged.table(table, key)
-
-        reports = sync_tables(
-            landing.spark,
-            landing.catalog.tables,
-            rows_of,
-            lambda table: destination.json_lines(table_path(ARCHIVE, table)),
-            mode,
-            key,
-        )
+        reports = sync.run(StagedRuns(landing.declared(), scratch, UNCHANGED), landing.catalog.tables, destination)
 
     def load(archived: TableReport) -> Load:
         rows = detect_table(landing.spark, archived.export.data_paths(), key, archived.table.field_names)

@@ -1,22 +1,23 @@
 """Find the queries by name."""
 
 import inspect
+import pkgutil
 from collections.abc import Callable
+from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkloom.queries import changes, exports, graphs, legacy, links, merges, profiles, scans, shaping, sinks, star, streams
+from linkloom import queries
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (scans, shaping, sinks, links, merges, star, exports, changes, legacy, graphs, profiles, streams)
-
 
 def all_queries() -> dict[str, Query]:
-    """Every public function that a query module defines."""
-    return {
-        name: function
-        for module in _MODULES
-        for name, function in vars(module).items()
-        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
-    }
+    """Every function in this package that makes a DataFrame from ``spark`` and ``data_dir``."""
+    found = {}
+    for listed in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."):
+        for name, function in inspect.getmembers(import_module(listed.name), inspect.isfunction):
+            signature = inspect.signature(function)
+            if list(signature.parameters)[:2] == ["spark", "data_dir"] and signature.return_annotation is DataFrame:
+                found[name] = function
+    return found

@@ -22,7 +22,7 @@ def _old_and_new_movies(folder: DataFolder) -> tuple[DataFrame, DataFrame]:
     )
     movies = folder.json_landing().last_run().tables("Movies")
     names = ["Title", "Status", "Budget", "Approved", "Genres", "Box Office"]
-    snapshot = movies.snapshot(*field_columns([*map(movies.catalog.table("Movies").field, names)]))
+    snapshot = movies.snapshot(*field_columns(movies.catalog.table("Movies").fields_named(names)))
     old = keys.dedup_keep_first(loaded, [RECORD_ID], ["row_id"]).drop("row_id")
     return old, normalize_headers(snapshot.select(RECORD_ID, *names))
 
@@ -38,7 +38,7 @@ def union_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """All warehouse rows and all readable movie rows, stacked with their columns aligned by name."""
     folder = DataFolder(spark, data_dir)
     movies = folder.json_landing().tables("Movies")
-    fields = [*map(movies.catalog.table("Movies").field, ["Box Office", "Budget", "Status", "Title"])]
+    fields = movies.catalog.table("Movies").fields_named(["Box Office", "Budget", "Status", "Title"])
     old = folder.table("warehouse_movies").select(
         F.lit("old").alias("origin"), RECORD_ID, "title", "status", "budget", "shelf"
     )
@@ -74,9 +74,8 @@ def merge_type_drift(spark: SparkSession, data_dir: str, drift_to_text: bool = T
     year = typed_cell(cell("Release Year"), Kind.NUMBER).alias("Release Year")
     archived = stored(first_archived(folder.archive_lines(MOVIES_ARCHIVE), year, only_cells(["Reel Code"])))
     old = infer_table(archived, keep=[RECORD_ID, "Release Year"], at_least=["Reel Code"])
-    new = folder.json_landing().last_run().tables("Movies").snapshot(
-        year, cell_text(cell("Reel Code")).alias("Reel Code")
-    )
+    movies = folder.json_landing().last_run().tables("Movies")
+    new = movies.snapshot(year, cell_text(cell("Reel Code")).alias("Reel Code"))
     merged = merge.merge_upsert(old, new, drift_to_text=drift_to_text)
     return normalize_headers(merged.select(RECORD_ID, "Reel Code", "Release Year"))
 

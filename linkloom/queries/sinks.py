@@ -28,7 +28,7 @@ _PERSON_FIELDS = {"person_name": "Name", "born": "Born", "country": "Country", "
 
 
 def _people_by_run(film: Landing, scratch: Scratch) -> dict[int, DataFrame]:
-    fields = [*map(film.catalog.table("People").field, _PERSON_FIELDS.values())]
+    fields = film.catalog.table("People").fields_named(_PERSON_FIELDS.values())
     snapshot = film.tables("People").snapshot(*field_columns(fields, as_text))
     return split_by_run(snapshot.select("run_no", *_PERSON_FIELDS.values(), RECORD_ID), scratch)
 

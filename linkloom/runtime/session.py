@@ -9,6 +9,8 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
         SparkSession.builder.appName("linkloom")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        # Recording the call site of every expression makes wide plans several times slower to build.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config(map=settings or {})
     )
     return (builder.master(master) if master else builder).getOrCreate()

@@ -10,7 +10,8 @@ MAX_DECLARED_FIELDS = 500_000
 
 _OPTIONS = (
     "struct<linkedTableId:string,inverseLinkFieldId:string,precision:int,symbol:string,"
-    "choices:array<struct<name:string>>,recordLinkFieldId:string,fieldIdInLinkedTable:string>"
+    "choices:array<struct<name:string>>,recordLinkFieldId:string,fieldIdInLinkedTable:string,"
+    "result:struct<type:string,options:struct<precision:int,symbol:string>>>"
 )
 _FIELD = f"struct<id:string,name:string,type:string,options:{_OPTIONS}>"
 _DOCUMENT = f"tables array<struct<id:string,name:string,fields:array<{_FIELD}>>>"
@@ -53,7 +54,9 @@ def _fields_or_placeholders(documents: DataFrame) -> DataFrame:
         F.col("field.type").alias("field_type"),
         F.col("field.options.linkedTableId").alias("linked_table_id"),
         F.col("field.options.precision").alias("number_precision"),
-        F.col("field.options.symbol").alias("symbol"),
+        F.col("field.options.result.type").alias("result_type"),
+        F.col("field.options.result.options.precision").alias("result_precision"),
+        F.coalesce("field.options.symbol", "field.options.result.options.symbol").alias("symbol"),
         F.col("field.options.choices.name").alias("choices"),
         F.col("field.options.inverseLinkFieldId").alias("inverse_field_id"),
         F.col("field.options.recordLinkFieldId").alias("lookup_link_id"),
@@ -66,13 +69,14 @@ def _field(row: Row) -> Field:
         name=row.field_name,
         type=row.field_type,
         id=row.field_id,
-        precision=row.number_precision,
+        precision=row.result_precision if row.number_precision is None else row.number_precision,
         symbol=row.symbol,
         choices=tuple(row.choices or ()),
         linked_table_id=row.linked_table_id,
         inverse_field_id=row.inverse_field_id,
         lookup_link_id=row.lookup_link_id,
         lookup_source_id=row.lookup_source_id,
+        result_type=row.result_type,
     )
 
 

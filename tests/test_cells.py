@@ -138,7 +138,8 @@ def test_colliding_headers_are_refused_by_name(spark):
 
 def test_inferred_table_loses_no_value(spark):
     texts = [
-        '{"whole":1999.0,"exact":0.1234567890123456789,"mixed":7,"code":"007","tags":["a"],"deep":[{"a":1}],"none":null}',
+        '{"whole":1999.0,"exact":0.1234567890123456789,"mixed":7,"code":"007",'
+        '"tags":["a"],"deep":[{"a":1}],"none":null}',
         '{"whole":2,"exact":100,"mixed":"x","flag":true,"tags":[],"deep":[{"b":"c"}]}',
     ]
     table = infer_table(readable(frame(spark, "fields_json string", *zip(texts))))

@@ -9,8 +9,10 @@ from linkloom.errors import SettingsError
 from linkloom.functions.display import Display
 from linkloom.functions.text import split_quoted
 from linkloom.queries import exports
+from linkloom.sources.folder import SCHEMAS
+from linkloom.sources.schemas import load_catalog, parse_schemas
 from tests.model.exports import export_rendered
-from tests.support import evaluate
+from tests.support import evaluate, frame
 
 MONEY = Field("Fee", "currency", precision=2, symbol="€")
 SHARE = Field("Wear", "percent", precision=1)
@@ -74,6 +76,20 @@ def test_repeated_clock_times_are_the_earlier_instant_and_skipped_ones_invalid(s
     ) == [date(2024, 2, 29), None]
 
 
+def test_computed_fields_and_lookups_follow_their_declared_result(spark):
+    money = {"result": {"type": "currency", "options": {"precision": 1, "symbol": "$"}}}
+    declared = [{"name": as_type, "type": as_type, "options": money} for as_type in ("formula", "multipleLookupValues")]
+    document = json.dumps(
+        {"tables": [{"id": "t", "name": "T", "fields": [*declared, {"name": "x", "type": "button"}]}]}
+    )
+    schemas = frame(spark, SCHEMAS["base_schemas"], ("base", 1, "json", document))
+    formula, lookup, unknown = load_catalog(parse_schemas(schemas)).table("T").fields
+    display = Display.of(spark, decorated=True)
+    assert shown(spark, display, formula, 1234, {"error": "#ERROR"}) == ["$1,234.0", None]
+    assert shown(spark, display, lookup, [1.50, 2], 3) == ["1.5, 2", None]
+    assert shown(spark, display, unknown, {"url": "u", "label": "Go"}) == ['{"label":"Go","url":"u"}']
+
+
 def test_decorated_lists_split_back_into_their_elements(spark):
     elements = ["plain", "a, b", 'say "hi"', " edge"]
     texts = shown(spark, Display.of(spark, decorated=True), Field("Tags", "multipleSelects"), elements)

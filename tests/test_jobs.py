@@ -169,7 +169,7 @@ def test_command_line_exports_envelope_files(destination, tmp_path, capsys):
             indent=2,
         ),
         "records/run_no=1/table_id=007/page-1.json": '{"id":"b1","fields":{"Name":"first"}}\n{"id":"b2","fie\n',
-        "records/run_no=1/table_id=007/page-2.json": '{"id":"b1","createdTime":"now","fields":{"Name":"a later copy"}}\n' * 9,
+        "records/run_no=1/table_id=007/page-2.json": '{"id":"b1","createdTime":"now","fields":{"Name":"later"}}\n' * 9,
     }
     for name, text in files.items():
         (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
