@@ -97,7 +97,9 @@ class Field:
         if self.is_lookup and self.result_type and FIELD_KINDS.get(self.result_type) not in _WRITTEN_AS_STRINGS:
             return Kind.ANY_LIST
         kind = FIELD_KINDS.get(self.value_type, Kind.ANY)
-        return Kind.INTEGER if kind is Kind.NUMBER and self.precision == 0 else kind
+        # A percentage without decimals is still a fraction: 35% is stored as 0.35.
+        is_whole = kind is Kind.NUMBER and self.precision == 0 and self.value_type != "percent"
+        return Kind.INTEGER if is_whole else kind
 
     @property
     def decimals(self) -> int:

@@ -29,7 +29,7 @@ from linkloom.sources.schemas import load_catalog, read_schema_files
 from linkloom.sources.warehouse import Warehouse
 from linkloom.sources.workbook import Workbook
 
-SUCCESS, SOME_TABLES_REFUSED, FAILURE = 0, 1, 2
+SUCCESS, FAILURE, SOME_TABLES_REFUSED = 0, 2, 3
 _SHEET_FORMATS = {"parquet": PARQUET, "csv": CSV}
 
 
@@ -129,7 +129,7 @@ def _parser() -> argparse.ArgumentParser:
     rendered = export_command("rendered", _rendered, MergeMode.INSERT_ONLY)
     rendered.add_argument("--locale", default=DEFAULT_LOCALE)
     rendered.add_argument("--time-zone", default=DEFAULT_TIME_ZONE)
-    rendered.add_argument("--decorated", action="store_true", help="add symbols, digit grouping and list quoting")
+    rendered.add_argument("--decorated", action="store_true", help="add currency and percent signs, and list quoting")
     star = export_command("star", _star, MergeMode.INSERT_ONLY)
     warehouse = export_command("warehouse", _warehouse, MergeMode.INSERT_ONLY)
     warehouse.add_argument("--namespace", required=True)

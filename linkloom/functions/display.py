@@ -34,8 +34,8 @@ _DAY_PERIOD_LETTERS = "abB"
 class Display:
     """A locale and a time zone.
 
-    Plain display has bare numbers and unquoted lists. A ``decorated`` one adds currency symbols,
-    percent signs and digit grouping, and quotes list elements where they could be misread.
+    Plain display has bare numbers and unquoted lists. A ``decorated`` one is the record store's own:
+    it adds percent signs, gives money its symbol and digit grouping, and quotes ambiguous list elements.
     """
 
     locale: Locale
@@ -120,7 +120,9 @@ class Display:
     def _decorate(self, plain: Column, field: Field) -> Column:
         group, last_group = self.locale.group_sizes
         whole = F.regexp_extract(plain, r"\d+", 0)
-        digits = [F.regexp_replace(whole, rf"\B(?=(\d{{{group}}})*\d{{{last_group}}}\z)", self.locale.group_mark)]
+        if field.value_type == "currency":
+            whole = F.regexp_replace(whole, rf"\B(?=(\d{{{group}}})*\d{{{last_group}}}\z)", self.locale.group_mark)
+        digits = [whole]
         if field.decimals:
             digits += [F.lit(self.locale.decimal_mark), F.substring_index(plain, ".", -1)]
         prefix, suffix, negative_prefix, negative_suffix = map(F.lit, self._affixes(field))

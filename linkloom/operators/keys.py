@@ -27,6 +27,8 @@ def dedup_keep_first(
 
 def require_unique_keys(rows: DataFrame, key: str, description: str) -> None:
     """Raise ``BadKeyError``, with examples, if a key is null or repeated."""
+    if key not in rows.columns:
+        raise BadKeyError(f"there is no key column {key!r} in {description}, only {rows.columns}")
     counts = rows.groupBy(column(key).alias("key")).count()
     if bad := counts.where((F.col("count") > 1) | F.isnull("key")).take(_EXAMPLES_IN_MESSAGE):
         raise BadKeyError(f"{key} is null or repeated in {description}, for example {[row.key for row in bad]}")

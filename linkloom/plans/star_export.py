@@ -2,8 +2,6 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
-
 from linkloom.catalog import RECORD_ID, Table
 from linkloom.functions.names import require_distinct, warehouse_name
 from linkloom.operators.merge import MergeMode

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from linkloom.catalog import RECORD_ID
+from linkloom.functions.names import column
 from linkloom.operators.keys import require_unique_keys
 from linkloom.operators.merge import OUTCOME, MergeMode, Outcome, merge_with_outcome, unseen_with_outcome
 from linkloom.sources.exports import Export
@@ -57,9 +58,17 @@ def sync_table(
     keeps_its_files = version and len(version.folders) < MAX_FOLDERS and set(rows.dtypes) <= set(earlier.dtypes)
     if MergeMode(mode) is MergeMode.INSERT_ONLY and keeps_its_files:
         return _write_counted("merged", export.append, unseen_with_outcome(earlier, rows, key), key, [Outcome.INSERTED])
+    if export.file_format.is_flat:
+        earlier = _nulls_as_empty(earlier, key)
     return _write_counted("merged", export.publish, merge_with_outcome(earlier, rows, mode, key, drift_to_text), key)
 
 
+def _nulls_as_empty(rows: DataFrame, key: str) -> DataFrame:
+    """A flat file stores both as an empty cell, so an empty text that lands on one is no update."""
+    texts = [name for name, as_type in rows.dtypes if as_type == "string" and name != key]
+    return rows.withColumns({name: F.coalesce(column(name), F.lit("")) for name in texts})
+
+
 def _write_counted(
     action: str, write: Callable[..., None], merged: DataFrame, key: str, written: Sequence[Outcome] = _IN_RESULT
 ) -> SyncResult:

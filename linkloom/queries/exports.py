@@ -64,7 +64,7 @@ def export_rendered(
 def export_strings_any_locale(
     spark: SparkSession, data_dir: str, locale: str = "de-DE", time_zone: str = "Europe/Berlin"
 ) -> DataFrame:
-    """Export the film base as a locale shows it: its dates, digit grouping, currency signs and quoted lists."""
+    """Export the film base as the record store shows it in a locale: its dates, money and quoted lists."""
     destination, display = trial_destination(spark), Display.of(spark, locale, time_zone, decorated=True)
     return cells_by_path(destination, csv_export.export_rendered(film_base(spark, data_dir), destination, display))
 

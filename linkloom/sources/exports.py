@@ -54,7 +54,7 @@ class Export:
             raise SettingsError(f"Spark would take the path {path!r} for a glob")
         self.spark = spark
         self.path = path.rstrip("/")
-        self._format = file_format
+        self.file_format = file_format
         self._partition_by = partition_by
         self._storage = Storage(spark, path)
         self._root = f"{self.path}.versions" if self._storage.is_file(self.path) else self.path
@@ -84,11 +84,11 @@ class Export:
         if version is None:
             if not self.exists():
                 raise NotFoundError(f"nothing is published at {self.path}")
-            return self._format.read(self.spark, self.data_paths())
+            return self.file_format.read(self.spark, self.data_paths())
         schema, paths = StructType.fromJson(version.schema), self._paths_of(version)
         # Spark discovers partition folders under one root at a time.
         roots = paths if self._partition_by else [paths]
-        return reduce(DataFrame.union, (self._format.read(self.spark, root, schema) for root in roots))
+        return reduce(DataFrame.union, (self.file_format.read(self.spark, root, schema) for root in roots))
 
     def publish(self, rows: DataFrame, unique_key: str | None = None, batch_id: int | None = None) -> None:
         """Replace the content. ``rows`` may be derived from the version that they replace."""
@@ -113,7 +113,7 @@ class Export:
         folder = self._storage.new_folder(self._root, f"v{number:08d}")
         version = Version(number, [*kept, folder.name], rows.schema.toNullable().jsonValue(), unique_key, batch_id)
         with folder.removed_on_failure():
-            self._format.write(rows, folder.path, self._partition_by)
+            self.file_format.write(rows, folder.path, self._partition_by)
             self._storage.create_text(f"{folder.path}/{_PENDING_MANIFEST}", json.dumps(asdict(version)))
         self._own_folders[folder.name] = folder
         return version
@@ -154,7 +154,7 @@ class Export:
     def _require_appendable(self, stored: StructType, rows: DataFrame) -> None:
         """Earlier files will be read under the new schema: by position if flat, else by name."""
         before = [(field.name, field.dataType.simpleString()) for field in stored]
-        if not (before == rows.dtypes if self._format.is_flat else set(before) <= set(rows.dtypes)):
+        if not (before == rows.dtypes if self.file_format.is_flat else set(before) <= set(rows.dtypes)):
             raise PublishError(f"cannot append {rows.dtypes} to {self.path}, which holds {before}")
 
     def _current_number(self) -> int:

@@ -1,11 +1,12 @@
 """A data folder: landed runs, later edits and earlier exports, each as a Parquet table."""
 
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.catalog import Catalog
+from linkloom.errors import NotFoundError
 from linkloom.runtime.files import Storage
 from linkloom.runtime.splits import tasks_worth_adding
 from linkloom.sources.landing import Landing
@@ -32,27 +33,36 @@ SCHEMAS = {
     "sheet_rows": "row_id bigint, file_path string, cells array<string>",
     "archive_lines": _LINES,
 }
+RECORD_TABLES = {"json": "json_records", "string": "text_records"}
 DEFAULT_BATCH_BYTES = 64 << 30
 
 
 class DataFolder:
+    """The tables under one path, as the landings, streams and earlier exports that jobs take."""
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._storage = Storage(spark, path)
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.load(f"{self.path}/{name}.parquet", "parquet", SCHEMAS.get(name))
+        path = f"{self.path}/{name}.parquet"
+        if not self._storage.exists(path):
+            raise NotFoundError(f"there is no table at {path}")
+        reader = self.spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else self.spark.read
+        return reader.parquet(path)
 
     def stream(self, name: str, batch_bytes: int = DEFAULT_BATCH_BYTES) -> DataFrame:
         """A table's files as they appear, in micro-batches of about ``batch_bytes``."""
         reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
         path = f"{self.path}/{name}.parquet"
-        if not Storage(self.spark, path).is_file(path):
+        if not self._storage.is_file(path):
             return reader.parquet(path)
         # A stream takes a single file only in the form of a glob.
         return self._spread(reader.parquet(f"{self.path}/{{{name}.parquet}}"), self.table(name))
 
     def _to_parse(self, name: str) -> DataFrame:
+        """A table of texts that are about to be parsed, in enough partitions for that."""
         table = self.table(name)
         return self._spread(table, table)
 
@@ -67,15 +77,19 @@ class DataFolder:
 
     def json_landing(self) -> Landing:
         """The bases that were fetched as JSON cells."""
-        return Landing(self._to_parse("json_records"), self.catalog.where(lambda table: table.cell_format == "json"))
+        return self._landing(["json"])
 
     def text_landing(self) -> Landing:
         """The bases that were fetched as display text."""
-        return Landing(self._to_parse("text_records"), self.catalog.where(lambda table: table.cell_format == "string"))
+        return self._landing(["string"])
 
     def landing(self) -> Landing:
         """All bases. Table ids are unique across them."""
-        return Landing(self._to_parse("json_records").unionByName(self._to_parse("text_records")), self.catalog)
+        return self._landing(sorted({table.cell_format for table in self.catalog.tables}) or ["json"])
+
+    def _landing(self, cell_formats: list[str]) -> Landing:
+        rows = reduce(DataFrame.union, (self._to_parse(RECORD_TABLES[each]) for each in cell_formats))
+        return Landing(rows, self.catalog.where(lambda table: table.cell_format in cell_formats))
 
     @cached_property
     def legacy_files(self) -> list[LegacyFile]:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.catalog import Catalog, FieldFilter, Table
-from linkloom.errors import NotFoundError
+from linkloom.errors import NotFoundError, SettingsError
 from linkloom.functions.cells import only_cells
 from linkloom.operators.records import first_landed, readable, with_cells
 
@@ -46,6 +46,8 @@ class Landing:
         return self.declared(lambda table: table.id in ids)
 
     def bases(self, base_ids: Sequence[str]) -> Landing:
+        if not base_ids:
+            raise SettingsError("at least one base id is required")
         if unknown := sorted(set(base_ids) - set(self.catalog.base_ids)):
             raise NotFoundError(f"no schema has landed for the bases {unknown}")
         return self.declared(lambda table: table.base_id in base_ids)

@@ -12,6 +12,7 @@ from linkloom.queries import exports
 from linkloom.sources.folder import SCHEMAS
 from linkloom.sources.schemas import load_catalog, parse_schemas
 from tests.model.exports import export_rendered
+from tests.model.values import filled
 from tests.support import evaluate, frame
 
 MONEY = Field("Fee", "currency", precision=2, symbol="€")
@@ -67,6 +68,19 @@ def test_decorated_cells_follow_the_locale_and_parse_back(spark, locale, zone, m
         assert evaluate(spark, lambda column, field=field: display.parse(column, field), [text]) == [parsed]
 
 
+@pytest.mark.parametrize("as_type", ["number", "autoNumber", "currency", "percent", "checkbox", "date", "dateTime"])
+def test_decorated_display_gives_back_the_text_that_the_record_store_landed(spark, sample, as_type):
+    [(name, declared), *_] = [
+        item for table in sample.shown for item in table.fields.items() if item[1]["type"] == as_type
+    ]
+    field, display = Field(name, as_type, **declared.get("options", {})), Display.of(spark, decorated=True)
+    texts = sorted({row.cells[name] for row in sample.text_records if row.cells.get(name)})
+    parsed = filled(dict(zip(texts, evaluate(spark, lambda text: display.parse(text, field), texts), strict=True)))
+    as_cell = {"date": date.isoformat, "dateTime": lambda at: f"{at.isoformat()}Z"}.get(as_type, lambda value: value)
+    assert parsed
+    assert shown(spark, display, field, *map(as_cell, parsed.values())) == list(parsed)
+
+
 def test_repeated_clock_times_are_the_earlier_instant_and_skipped_ones_invalid(spark):
     display = Display.of(spark)
     instants = evaluate(spark, lambda text: display.parse(text, INSTANT), ["3/11/2024 01:30", "10/3/2024 02:30"])

@@ -139,6 +139,28 @@ def test_bad_keys_on_either_side_stop_a_sync(destination, notes, bad_rows):
         sync_table(export, notes(("b", "y")), MergeMode.UPSERT)
 
 
+def test_a_key_that_the_export_lacks_is_named(destination, notes):
+    export = destination.csv("t.csv")
+    sync_table(export, notes(("a", "x")), MergeMode.UPSERT)
+    with pytest.raises(BadKeyError, match="no key column 'id'"):
+        sync_table(export, notes(("a", "x")).toDF("id", "note"), MergeMode.UPSERT, key="id")
+
+
+def test_an_empty_text_overwrites_once(destination, notes):
+    export = destination.csv("t.csv")
+    assert [
+        sync_table(export, notes(("a", note)), MergeMode.UPSERT).rows_updated for note in ("x", "", "")
+    ] == [0, 1, 0]
+    assert_rows(export.read(), [("a", None)])
+
+
+def test_a_table_of_nothing_but_keys_can_be_synced(spark, destination):
+    export = destination.csv("t.csv")
+    for record_id in "aab":
+        sync_table(export, frame(spark, "record_id string", [record_id]), MergeMode.UPSERT)
+    assert_rows(export.read(), [["a"], ["b"]])
+
+
 def test_insert_only_writes_just_the_unseen_rows_until_a_column_is_added(spark, destination, notes):
     export = destination.csv("t.csv")
     sync_table(export, notes(("a", "x"), ("b", "y")), MergeMode.INSERT_ONLY)

@@ -180,3 +180,19 @@ def test_command_line_exports_envelope_files(destination, tmp_path, capsys):
     assert_rows(destination.csv("Tables/Books/007.csv").read(), [("first", "b1")])
     assert destination.quarantined("json_records").count() == 1
     assert cli.main(["csv", "--bases", "museum", *options]) == cli.FAILURE
+    assert cli.main(["rendered", "--bases", "", *options]) == cli.FAILURE
+
+
+def test_command_line_runs_every_job_on_a_data_folder(awkward, destination, tmp_path, capsys):
+    def run(command, *options, source=awkward.path):
+        return cli.main([command, "--source", source, "--destination", destination.root, *options])
+
+    assert run("adopt", "--facts", "Movies") == cli.SUCCESS
+    assert run("csv", "--bases", "south") == cli.SOME_TABLES_REFUSED
+    assert run("star", "--bases", "film", "--facts", "Movies") == cli.SUCCESS
+    assert run("warehouse", "--bases", "film", "--namespace", tmp_path.name, "--mode", "upsert") == cli.SUCCESS
+    assert run("csv", "--bases", "film", source=str(tmp_path / "nowhere")) == cli.FAILURE
+    assert capsys.readouterr().out.count("Movies: merged") == 2
+    sheet = Workbook(destination).sheet("Movies")
+    assert cli.main(["paths", sheet.path]) == cli.SUCCESS
+    assert capsys.readouterr().out.splitlines() == sheet.data_paths()
