@@ -198,6 +198,14 @@ class Catalog:
     def where(self, keep: Callable[[Table], bool]) -> Catalog:
         return replace(self, tables=tuple(filter(keep, self.tables)))
 
+    def narrowed(self, keep: Callable[[Table, Field], bool]) -> Catalog:
+        """Every table with only its primary field and those that pass, so that the others cause no work."""
+
+        def narrow(table: Table) -> Table:
+            return replace(table, fields=(table.primary, *(field for field in table.fields[1:] if keep(table, field))))
+
+        return replace(self, tables=tuple(map(narrow, self.tables)))
+
     def fields(self, keep: FieldFilter | None = None) -> Iterator[tuple[Table, Field]]:
         return ((table, field) for table in self.tables for field in filter(keep, table.fields))
 

@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 from linkloom.catalog import FIELD_KEY, RECORD_ID, RECORD_KEY, TABLE_KEY, Catalog, Field, Table
 from linkloom.functions.aggregates import ordered_list
 from linkloom.functions.cells import cell, cell_json, only_cells, text_list
-from linkloom.operators.links import TARGET_KEY, as_targets, json_list, link_cells, link_edges, link_lookup, with_links
+from linkloom.operators.links import (
+    TARGET_KEY,
+    as_targets,
+    json_list,
+    link_cells,
+    link_edges,
+    link_snapshot,
+    with_links,
+)
 from linkloom.operators.records import declared_fields, first_landed, fits_kind
 from linkloom.operators.skew import lookup_join
 from linkloom.runtime.metadata import local_frame
@@ -44,29 +52,28 @@ def link_integrity(linked: DataFrame, catalog: Catalog) -> DataFrame:
     return report.select(*FIELD_KEY, *counts).fillna(0, counts)
 
 
-def inverse_link_mismatches(linked: DataFrame, catalog: Catalog) -> DataFrame:
+def inverse_link_mismatches(records: DataFrame, catalog: Catalog) -> DataFrame:
     """The links of two-way fields that the other side lacks: ``missing_target`` or ``missing_inverse``."""
-    two_way = local_frame(
-        linked.sparkSession,
-        (
-            (table.run_no, table.id, field.name, inverse.name)
-            for table, field in catalog.fields(lambda field: field.is_link)
-            if (target := catalog.target_of(table, field)) and (inverse := target.field_by_id(field.inverse_field_id))
-        ),
+    pairs = [
+        (table, field, inverse)
+        for table, field in catalog.fields(lambda field: field.is_link)
+        if (target := catalog.target_of(table, field)) and (inverse := target.field_by_id(field.inverse_field_id))
+    ]
+    involved = {each for _, *fields in pairs for each in fields}
+    linked = link_snapshot(records, catalog.narrowed(lambda _, field: field in involved))
+    inverses = local_frame(
+        records.sparkSession,
+        ((table.run_no, table.id, field.name, inverse.name) for table, field, inverse in pairs),
         "run_no bigint, table_id string, field_name string, inverse_name string",
     )
     edges = link_cells(linked).withColumn("target_id", F.explode(F.array_distinct("ids")))
-    forward = edges.join(F.broadcast(two_way), FIELD_KEY)
-    inverse_names = two_way.select(F.col("inverse_name").alias("field_name"))
-    backward = as_targets(
-        edges.join(F.broadcast(inverse_names), "field_name", "semi"),
-        F.col("field_name").alias("inverse_name"),
-        F.col("target_id").alias(RECORD_ID),
-    )
+    forward = edges.join(F.broadcast(inverses), FIELD_KEY)
+    backward = as_targets(edges, F.col("field_name").alias("inverse_name"), F.col("target_id").alias(RECORD_ID))
+    # Matching on both ends of a link leaves no key more than once on either side.
     one_sided = forward.join(backward, [*TARGET_KEY, "inverse_name", RECORD_ID], "anti")
-    unanswered = stored(one_sided.drop("ids").withColumn("link_position", F.lit(0)))
-    problem = F.when(F.col("target_found"), "missing_inverse").otherwise("missing_target")
-    return link_lookup(unanswered, linked).select(*RECORD_KEY, "field_name", "target_id", problem.alias("problem"))
+    known = as_targets(linked, F.lit("missing_inverse").alias("problem"))
+    judged = lookup_join(one_sided, known, TARGET_KEY, spread_by=[RECORD_ID], key_source=forward)
+    return judged.fillna("missing_target", ["problem"]).select(*RECORD_KEY, "field_name", "target_id", "problem")
 
 
 def ambiguous_names(linked: DataFrame) -> DataFrame:

@@ -54,11 +54,6 @@ def link_snapshot(
     return stored(first_landed(with_links(records, catalog, read_name), "name", "links", *columns))
 
 
-def only_links(linked: DataFrame, *field_names: str) -> DataFrame:
-    """Keep just some link fields, so that the others cause no work."""
-    return linked.withColumn("links", F.filter("links", lambda link: link["field_name"].isin(*field_names)))
-
-
 def link_cells(linked: DataFrame) -> DataFrame:
     """One row per record and link field, with ``linked_table_id`` and the list ``ids``."""
     return linked.select(*RECORD_KEY, F.inline("links"))

@@ -78,7 +78,8 @@ class StagedRuns:
 
         rows, link_columns = with_cells(landing.rows), []
         if self._resolved_tables:
-            rows, link_columns = with_links(rows, self.catalog, style.read_name), ["name", "links"]
+            sources_only = self.catalog.narrowed(lambda table, _: table in self._resolved_tables)
+            rows, link_columns = with_links(rows, sources_only, style.read_name), ["name", "links"]
         is_readable = F.isnotnull("cells")
         sorted_out = rows.select(
             *RECORD_KEY,
@@ -94,9 +95,14 @@ class StagedRuns:
             sources = self._snapshot.where(belongs_to(self._resolved_tables))
             self._resolved = scratch.store(resolved_links(sources, self._snapshot), TABLE_KEY)
 
-    def table(self, table: Table, key: str = RECORD_ID) -> DataFrame:
-        """One declared table's snapshot in this style: its fields under their own names, then the key."""
+    def table(self, table: Table, key: str = RECORD_ID, unless_in: Sequence[Table] = ()) -> DataFrame:
+        """One declared table's snapshot in this style: its fields under their own names, then the key.
+
+        Records that the snapshot of a table in ``unless_in`` holds are left out before any cell is read.
+        """
         records = self._snapshot.where(belongs_to([table])).select(RECORD_ID, "fields_json")
+        if unless_in:
+            records = records.join(self._snapshot.where(belongs_to(unless_in)), RECORD_ID, "anti")
         if table not in self._resolved_tables:
             return flatten_records(with_cells(records), table, self._style.read, key)
 

@@ -76,7 +76,8 @@ class TableSync:
             try:
                 if len(rivals) > 1:
                     raise NameCollisionError({export.path: rivals})
-                snapshots.append(self.shape(staged.table(table, self.key), table))
+                entered_with = accepted if self.mode == MergeMode.INSERT_ONLY else []
+                snapshots.append(self.shape(staged.table(table, self.key, unless_in=entered_with), table))
                 accepted.append(table)
             except NameCollisionError as collision:
                 refused.append(TableReport(table, export, refusal=str(collision)))

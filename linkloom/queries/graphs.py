@@ -17,7 +17,8 @@ def self_link_roots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's root and depth along self-links such as sequel, agent and parent, or that it has none."""
     film = film_base(spark, data_dir).last_run()
     self_linked = film.declared(lambda table: any(link.linked_table_id == table.id for link in table.links))
-    return link_graph.self_link_roots(link_snapshot(self_linked.records(), self_linked.catalog))
+    catalog = self_linked.catalog.narrowed(lambda table, field: field.linked_table_id == table.id)
+    return link_graph.self_link_roots(link_snapshot(self_linked.records(), catalog))
 
 
 def hierarchy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

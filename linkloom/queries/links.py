@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkloom.catalog import RECORD_ID, RECORD_KEY
+from linkloom.catalog import RECORD_ID, RECORD_KEY, Catalog
 from linkloom.functions.cells import cell, cell_text
 from linkloom.operators import display, link_checks, links
 from linkloom.operators.links import json_list, link_snapshot, linked_names
@@ -17,10 +17,15 @@ def _of_table(rows: DataFrame, landing: Landing, name: str) -> DataFrame:
     return rows.where(F.col("table_id") == landing.catalog.table(name).id)
 
 
+def _only(landing: Landing, *links: tuple[str, str]) -> Catalog:
+    """The catalog with no links but those given as ``(table name, field name)``."""
+    wanted = {(landing.catalog.table(table_name).id, field_name) for table_name, field_name in links}
+    return landing.catalog.narrowed(lambda table, field: (table.id, field.name) in wanted)
+
+
 def resolve_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's movies with the ids in all their link fields replaced by the linked records' names."""
     film = film_base(spark, data_dir)
-    linked = link_snapshot(film.records(), film.catalog, cell_text(cell("Title")).alias("title"), read_name=as_json)
     link_fields = {
         "studio": "Studio",
         "actors": "Actors",
@@ -28,6 +33,8 @@ def resolve_links(spark: SparkSession, data_dir: str) -> DataFrame:
         "sequel_of": "Sequel Of",
         "premiere": "Premiere",
     }
+    catalog = _only(film, *(("Movies", name) for name in link_fields.values()))
+    linked = link_snapshot(film.records(), catalog, cell_text(cell("Title")).alias("title"), read_name=as_json)
     names = [json_list(linked_names(field)).alias(alias) for alias, field in link_fields.items()]
     return links.resolve_links(_of_table(linked, film, "Movies"), linked).select("run_no", RECORD_ID, "title", *names)
 
@@ -44,8 +51,8 @@ def replace_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse rows with their actors swapped for the names that the last run gives."""
     folder = DataFolder(spark, data_dir)
     film = folder.json_landing().last_run().tables("Movies", "People")
-    linked = link_snapshot(film.records(), film.catalog, read_name=as_json)
-    movies = links.resolve_links(links.only_links(_of_table(linked, film, "Movies"), "Actors"), linked)
+    linked = link_snapshot(film.records(), _only(film, ("Movies", "Actors")), read_name=as_json)
+    movies = links.resolve_links(_of_table(linked, film, "Movies"), linked)
     rows = folder.table("warehouse_movies").select("row_id", RECORD_ID, "title", "actors", "status")
     return links.replace_column(rows, movies.withColumn("actors", json_list(linked_names("Actors"))), "actors")
 
@@ -53,12 +60,11 @@ def replace_column(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_two_hops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's screenings with the titles of their movies and the names of those movies' studios."""
     film = film_base(spark, data_dir).tables("Screenings", "Movies", "Studios")
-    linked = link_snapshot(film.records(), film.catalog, read_name=as_json)
-    movies = links.resolve_links(links.only_links(_of_table(linked, film, "Movies"), "Studio"), linked)
+    catalog = _only(film, ("Screenings", "Movie"), ("Movies", "Studio"))
+    linked = link_snapshot(film.records(), catalog, read_name=as_json)
     # The far hop is resolved once per movie, and then travels as that movie's name.
-    described = movies.withColumn(
-        "name", F.struct(F.col("name").alias("title"), linked_names("Studio").alias("studios"))
-    )
+    description = F.struct(F.col("name").alias("title"), linked_names("Studio").alias("studios"))
+    described = links.resolve_links(_of_table(linked, film, "Movies"), linked).withColumn("name", description)
     shown = linked_names("Movie")
     return links.resolve_links(_of_table(linked, film, "Screenings"), described).select(
         "run_no",
@@ -77,7 +83,7 @@ def link_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
 def inverse_link_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links that only one side of a two-way link holds."""
     film = film_base(spark, data_dir)
-    return link_checks.inverse_link_mismatches(link_snapshot(film.records(), film.catalog), film.catalog)
+    return link_checks.inverse_link_mismatches(film.records(), film.catalog)
 
 
 def ambiguous_names(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from linkloom.catalog import RECORD_ID, Kind
 from linkloom.functions.text import empty_as_null
-from linkloom.operators.columns import nested_to_text, with_text_columns
+from linkloom.operators.columns import nested_to_text, normalize_headers, with_text_columns
 from linkloom.operators.merge import MergeMode
 from linkloom.operators.records import as_text, field_columns, with_cells
 from linkloom.plans import sync
 from linkloom.plans.adoption import adopt_sheets
+from linkloom.plans.drill import sync_with_two_stops
 from linkloom.plans.staging import split_by_run
 from linkloom.plans.warehouse_export import detect_table
 from linkloom.queries.shared import MOVIES_ARCHIVE, film_base, trial_destination, trial_warehouse
@@ -80,6 +81,21 @@ def sync_table(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def export_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert each run's screenings, the last run being stopped while writing and again while replacing."""
+    screenings = film_base(spark, data_dir).tables("Screenings")
+    names = ["Starts", "Town", "Tickets", "Sold Out"]
+    snapshot = screenings.snapshot(*field_columns(screenings.catalog.table("Screenings").fields_named(names)))
+    rows = normalize_headers(snapshot.select("run_no", RECORD_ID, *names))
+    export = trial_destination(spark).json_lines("Screenings.json")
+    with Scratch(spark) as scratch:
+        *earlier_runs, last_run = split_by_run(rows, scratch).values() or [rows.drop("run_no")]
+        for run in earlier_runs:
+            sync.sync_table(export, run, MergeMode.UPSERT, known_unique=True)
+        sync_with_two_stops(export, last_run, MergeMode.UPSERT, known_unique=True)
+    return export.read()
+
+
 def warehouse_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each run's movies as JSON lines, append them to one warehouse table, and report every load."""
     snapshot = film_base(spark, data_dir).tables("Movies").snapshot("fields_json")

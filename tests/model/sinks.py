@@ -1,4 +1,4 @@
-from tests.model.values import compact, filled, flat, text_of
+from tests.model.values import compact, filled, flat, text_of, typed
 
 PERSON = ["Name", "Born", "Country", "Email"]
 
@@ -38,6 +38,13 @@ def sync_table(data):
                 yield mode, run, action, len(people), len(stored) - len(before), updated, len(stored)
 
 
+def export_restart(data):
+    names, fields, stored = ["Starts", "Town", "Tickets", "Sold Out"], data.table("Screenings").fields, {}
+    for _, record_id, cells in data.each("Screenings"):
+        stored.setdefault(record_id, {}).update(filled({name: typed(cells.get(name), fields[name]) for name in names}))
+    return [(record_id, *map(cells.get, names)) for record_id, cells in stored.items()]
+
+
 def warehouse_append(data):
     columns, total = set(), 0
     for run in data.runs:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from linkloom.errors import BadKeyError, NotFoundError, PublishError, SettingsError, TooLargeError
 from linkloom.operators.merge import MergeMode
+from linkloom.plans.drill import sync_with_two_stops
 from linkloom.plans.sync import SyncResult, sync_table
 from linkloom.runtime.metadata import collect_bounded
 from linkloom.runtime.scratch import Scratch, shared_folder
@@ -101,6 +102,17 @@ def test_what_a_killed_writer_left_is_never_read_and_never_removed(destination,
     assert str(debris) in restarted.stale_folders()
 
 
+@pytest.mark.parametrize("mode", MergeMode)
+def test_a_twice_stopped_sync_doubles_nothing_and_leaves_no_unfinished_files(destination, notes, mode):
+    export = destination.csv("t.csv")
+    sync_table(export, notes(("a", "x")), mode)
+    later = [(f"r{number}", "y") for number in range(20)]
+    sync_with_two_stops(export, notes(*later), mode)
+    assert_rows(export.read(), [("a", "x"), *later])
+    assert len(data_folders(export)) == export.current().number == 3
+    assert not [*Path(export.path).rglob("_pending*"), *Path(export.path).rglob("_temporary")]
+
+
 def test_a_version_cannot_be_committed_twice(destination, notes):
     export = destination.csv("t.csv")
     version = export.prepare(notes(("a", "x")))
