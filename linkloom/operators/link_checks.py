@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from linkloom.catalog import FIELD_KEY, RECORD_ID, RECORD_KEY, TABLE_KEY, Catalog, Field, Table
 from linkloom.functions.aggregates import ordered_list
 from linkloom.functions.cells import cell, cell_json, only_cells, text_list
+from linkloom.functions.dispatch import fits_kind
 from linkloom.operators.links import (
     TARGET_KEY,
     as_targets,
@@ -17,7 +18,7 @@ from linkloom.operators.links import (
     link_snapshot,
     with_links,
 )
-from linkloom.operators.records import declared_fields, first_landed, fits_kind
+from linkloom.operators.records import declared_fields, first_landed
 from linkloom.operators.skew import lookup_join
 from linkloom.runtime.metadata import local_frame
 from linkloom.runtime.scratch import stored

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from linkloom.catalog import RECORD_ID, RECORD_KEY, Catalog, Field
 from linkloom.functions.aggregates import ordered_list
 from linkloom.functions.cells import cell, text_list
+from linkloom.functions.dispatch import per_table
 from linkloom.functions.names import column
-from linkloom.operators.records import CellReader, as_text, first_landed, per_table
+from linkloom.functions.readers import CellReader, as_text
+from linkloom.operators.records import first_landed
 from linkloom.operators.skew import lookup_join
 from linkloom.runtime.scratch import stored
 

@@ -1,69 +1,18 @@
 """From landed rows to records, snapshots, typed tables and single cells."""
 
-from collections.abc import Callable, Hashable, Sequence
-from functools import reduce
-from operator import or_
-from typing import TypeVar
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.catalog import FIELD_KEY, RECORD_ID, RECORD_KEY, Catalog, Field, FieldFilter, Kind, Table
-from linkloom.functions.cells import (
-    all_cells,
-    cell,
-    cell_json,
-    cell_text,
-    filled,
-    fits,
-    flat_cell,
-    is_filled,
-    parse_cells,
-    typed_cell,
-)
-from linkloom.functions.control import pinned, switch
+from linkloom.functions.cells import all_cells, cell, cell_text, fits, is_filled, parse_cells, typed_cell
+from linkloom.functions.control import pinned
 from linkloom.functions.names import require_distinct
+from linkloom.functions.readers import CellReader, as_typed
 from linkloom.operators.keys import dedup_keep_first
 from linkloom.runtime.metadata import local_frame
 
-CellReader = Callable[[Column, Field], Column]
-Shape = TypeVar("Shape", bound=Hashable)
-
-# Gives an expression its type where nothing at all is declared.
-_NO_TABLE = Table("", 0, "", "", (Field("", ""),))
-
-
-def as_typed(value: Column, field: Field) -> Column:
-    """Read a cell in its declared type; a mistyped one is null."""
-    return typed_cell(value, field.kind)
-
-
-def as_flat(value: Column, field: Field) -> Column:
-    """Read a cell in its declared type, but a list as compact JSON."""
-    return flat_cell(value, field.kind)
-
-
-def as_text(value: Column, _: Field) -> Column:
-    """Read a cell as text, whatever its shape."""
-    return cell_text(value)
-
-
-def as_ids(value: Column, field: Field) -> Column:
-    """Read a list as strings, users and files by their ids, and any other cell as text."""
-    if field.kind in (Kind.USER_LIST, Kind.FILE_LIST):
-        return as_typed(value, field)["id"]
-    return as_typed(value, field) if field.is_list else cell_text(value)
-
-
-def as_json(value: Column, _: Field) -> Column:
-    """Read a cell as compact JSON, so that a numeric name stays a number within a list."""
-    return cell_json(value)
-
-
-def as_variant(value: Column, _: Field) -> Column:
-    """Read a cell unchanged."""
-    return filled(value)
-
 
 def with_cells(rows: DataFrame, text_column: str = "fields_json") -> DataFrame:
     """Add ``cells``, which is null where the text is not one complete JSON object."""
@@ -146,37 +95,3 @@ def declared_cells(records: DataFrame, catalog: Catalog, keep: FieldFilter | Non
     """One row per non-blank cell of a field that its run declares, with that field's description."""
     fields = declared_fields(records.sparkSession, catalog, keep)
     return explode_cells(records, *RECORD_KEY, "line_id").join(F.broadcast(fields), FIELD_KEY)
-
-
-def belongs_to(tables: Sequence[Table]) -> Column:
-    """Whether a row's run and table are those of one of the declarations."""
-    ids_by_runs: dict[tuple[int, ...], list[str]] = {}
-    for table_id in sorted({table.id for table in tables}):
-        ids_by_runs.setdefault(tuple(table.run_no for table in tables if table.id == table_id), []).append(table_id)
-    matches = (F.col("table_id").isin(ids) & F.col("run_no").isin(*runs) for runs, ids in ids_by_runs.items())
-    return reduce(or_, matches, F.lit(False))
-
-
-def per_table(tables: Sequence[Table], shape: Callable[[Table], Shape], build: Callable[[Shape], Column]) -> Column:
-    """A column computed for each record as its table's declaration demands; null if there is none.
-
-    Declarations with the same ``shape``, which is all that ``build`` may depend on, share a branch.
-    """
-    tables_by_shape: dict[Shape, list[Table]] = {}
-    for table in tables:
-        tables_by_shape.setdefault(shape(table), []).append(table)
-    chain = F.when(F.lit(False), build(shape(_NO_TABLE)))
-    for each, alike in tables_by_shape.items():
-        chain = chain.when(belongs_to(alike), build(each))
-    return chain
-
-
-def read_by_format(value: Column, fields: Sequence[Field], read: CellReader) -> Column:
-    """Read cells of many fields in one column, choosing by the column ``format_key``."""
-    formats = {field.format_key: field for field in fields or _NO_TABLE.fields}
-    return switch(F.col("format_key"), {key: read(value, field) for key, field in formats.items()})
-
-
-def fits_kind(value: Column, kind: Column) -> Column:
-    """Whether a cell has the shape of a kind that varies from row to row."""
-    return switch(kind, {candidate: fits(value, candidate) for candidate in Kind})

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from linkloom.catalog import RECORD_ID, RECORD_KEY, TABLE_KEY, Catalog, Field, Table
 from linkloom.functions.cells import cell, coerce_array, fits, parse_list
+from linkloom.functions.dispatch import per_table, read_by_format
 from linkloom.functions.names import column
+from linkloom.functions.readers import as_ids
 from linkloom.operators.lists import explode_product, product_size
-from linkloom.operators.records import as_ids, declared_cells, first_landed, per_table, read_by_format
+from linkloom.operators.records import declared_cells, first_landed
 from linkloom.runtime.metadata import local_frame
 
 

@@ -10,19 +10,12 @@ from pyspark.sql import functions as F
 
 from linkloom.catalog import RECORD_ID, RECORD_KEY, TABLE_KEY, Field, Kind, Table
 from linkloom.functions.cells import SPARK_TYPES
+from linkloom.functions.dispatch import belongs_to
 from linkloom.functions.display import Display
+from linkloom.functions.readers import CellReader, as_json, as_text, as_typed, as_variant
 from linkloom.operators.keys import dedup_keep_first
 from linkloom.operators.links import json_list, linked_names, resolved_links, with_links
-from linkloom.operators.records import (
-    CellReader,
-    as_json,
-    as_text,
-    as_typed,
-    as_variant,
-    belongs_to,
-    flatten_records,
-    with_cells,
-)
+from linkloom.operators.records import flatten_records, with_cells
 from linkloom.runtime.metadata import collect_bounded
 from linkloom.runtime.scratch import Scratch
 from linkloom.sources.landing import Landing

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from linkloom.catalog import RECORD_ID, RECORD_KEY, Catalog
 from linkloom.functions.cells import cell, cell_text
+from linkloom.functions.readers import as_json
 from linkloom.operators import display, link_checks, links
 from linkloom.operators.links import json_list, link_snapshot, linked_names
-from linkloom.operators.records import as_json
 from linkloom.queries.shared import film_base
 from linkloom.sources.folder import DataFolder
 from linkloom.sources.landing import Landing

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.catalog import RECORD_ID, Kind
+from linkloom.functions.readers import as_text
 from linkloom.functions.text import empty_as_null
 from linkloom.operators.columns import nested_to_text, normalize_headers, with_text_columns
 from linkloom.operators.merge import MergeMode
-from linkloom.operators.records import as_text, field_columns, with_cells
+from linkloom.operators.records import field_columns, with_cells
 from linkloom.plans import sync
 from linkloom.plans.adoption import adopt_sheets
 from linkloom.plans.drill import sync_with_two_stops

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from linkloom.catalog import RECORD_ID, Kind
 from linkloom.functions.cells import cell, cell_text, decimal_cell, text_list, typed_cell
+from linkloom.functions.readers import CellReader, as_ids, as_text, as_typed
 from linkloom.operators import embedded, rollups, star
 from linkloom.operators.columns import normalize_headers
 from linkloom.operators.merge import MergeMode, union_by_name
-from linkloom.operators.records import CellReader, as_ids, as_text, as_typed, field_columns
+from linkloom.operators.records import field_columns
 from linkloom.plans import star_export
 from linkloom.plans.adoption import adopt_sheets
 from linkloom.queries.shared import (

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from linkloom.catalog import RECORD_ID, TABLE_KEY, Catalog, Kind
 from linkloom.functions.cells import cell, is_object, typed_cell
 from linkloom.functions.control import pinned
+from linkloom.functions.dispatch import belongs_to
 from linkloom.functions.text import json_on_one_line
-from linkloom.operators.records import belongs_to, with_cells
+from linkloom.operators.records import with_cells
 from linkloom.runtime.files import Storage
 from linkloom.sources.landing import Landing
 

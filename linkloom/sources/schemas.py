@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from linkloom.catalog import Catalog, Field, Table
 from linkloom.runtime.metadata import collect_bounded
 
-MAX_DECLARED_FIELDS = 500_000
+MAX_DECLARED_FIELDS = 200_000
 
 _OPTIONS = (
     "struct<linkedTableId:string,inverseLinkFieldId:string,precision:int,symbol:string,"

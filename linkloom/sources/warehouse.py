@@ -13,6 +13,8 @@ from linkloom.operators.merge import align_types, union_by_name
 from linkloom.runtime.files import Storage
 from linkloom.sources.formats import PARQUET
 
+_OWN_TABLE = "Loaded by linkloom"
+
 
 @dataclass(frozen=True)
 class Load:
@@ -60,16 +62,17 @@ class Warehouse:
     def overwrite(self, name: str, rows: DataFrame) -> Load:
         """Create the table, or replace its rows and columns."""
         rows, table = rename_columns(rows, warehouse_name), self.identifier(name)
-        earlier_types = self.read(name).dtypes if self.exists(name) else []
-        if earlier_types and self.spark.catalog.getTable(table).tableType != "EXTERNAL":
+        earlier = self.spark.catalog.getTable(table) if self.exists(name) else None
+        earlier_types = self.read(name).dtypes if earlier else []
+        if earlier and earlier.tableType != "EXTERNAL":
             raise PublishError(f"{table} is not external, so replacing it would destroy its data")
 
         folder = self._write_new_folder(name, rows)
-        if earlier_types == rows.dtypes:
+        if earlier_types == rows.dtypes and earlier.description == _OWN_TABLE:
             self.spark.sql(f"ALTER TABLE {table} SET LOCATION {{folder}}", folder=folder)
         else:
             self.spark.sql(f"DROP TABLE IF EXISTS {table}")
-            self.spark.catalog.createTable(table, folder, PARQUET.name, rows.schema)
+            self.spark.catalog.createTable(table, folder, PARQUET.name, rows.schema, _OWN_TABLE)
         total, added = self.read(name).count(), len(set(rows.columns) - set(dict(earlier_types)))
         action = "replaced" if earlier_types else "created"
         return _logged(Load(warehouse_name(name), action, total, total, added, len(rows.columns)))
@@ -92,11 +95,8 @@ class Warehouse:
                 self.spark.sql(f"ALTER TABLE {self.identifier(name)} ADD COLUMNS ({added.toDDL()})")
             in_order = [column(each) if each in rows.columns else F.lit(None) for each in table.columns + added.names]
             rows.select(*in_order).write.insertInto(self.identifier(name))
-        loaded = self.read(name)
-        total = loaded.count()
-        return _logged(
-            Load(warehouse_name(name), "appended", total - rows_before, total, len(added), len(loaded.columns))
-        )
+        total, n_columns = self.read(name).count(), len(table.columns) + len(added)
+        return _logged(Load(warehouse_name(name), "appended", total - rows_before, total, len(added), n_columns))
 
     def _write_new_folder(self, name: str, rows: DataFrame) -> str:
         folder = Storage(self.spark, self._location).new_folder(f"{self._location}/{warehouse_name(name)}", "load")

@@ -9,7 +9,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from linkloom.operators.merge import convert_columns
 from linkloom.runtime.metadata import local_frame
 from linkloom.sources.destination import Destination
 from linkloom.sources.exports import Export
@@ -59,6 +61,15 @@ class RunningTable:
         if self._is_unmerged():
             self.export.publish(self.read(), batch_id=self.export.current().batch_id)
 
+    def retype(self, schema: StructType) -> None:
+        """Rewrite the stored rows if, and only if, a column of theirs has another type in ``schema``."""
+        self.export.recover()
+        if version := self.export.current():
+            stored = self.read()
+            converted = convert_columns(stored, {field.name: field.dataType for field in schema})
+            if converted.dtypes != stored.dtypes:
+                self.export.publish(converted, batch_id=version.batch_id)
+
     def _is_unmerged(self) -> bool:
         return self._combine is not None and len(self.export.data_paths()) > 1
 

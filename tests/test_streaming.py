@@ -25,7 +25,7 @@ JOBS = {
     ),
     "stream_flatten_landing": (
         "json_records",
-        lambda destination, landing: LandingRouter(destination, landing.catalog),
+        lambda destination, landing: LandingRouter(destination, lambda: landing.catalog),
         LandingRouter.tally,
     ),
     "stream_upsert": (
@@ -101,12 +101,20 @@ def test_renaming_a_person_rewrites_exactly_their_movies(spark, sample, inbox, d
     assert_rows(destination.parquet("Resolved").read().where("batch_id = 1").select("record_id"), theirs)
 
 
-def test_routed_tables_are_typed_and_a_retyped_field_is_text(spark, awkward, destination):
-    folder = DataFolder(spark, awkward.path)
-    job = LandingRouter(destination, folder.json_landing().catalog)
-    job.drain(folder.stream("json_records"))
-    types = dict(job.tables["mov"].read().dtypes)
-    assert (types["Release Year"], types["Actors"], types["Reel Code"]) == ("bigint", "array<string>", "string")
+def test_routed_tables_follow_the_schema_from_run_to_run(spark, awkward, inbox, destination):
+    catalog, landed_runs, reel_types = DataFolder(spark, awkward.path).json_landing().catalog, [], []
+    job = LandingRouter(destination, lambda: catalog.where(lambda table: table.run_no in landed_runs))
+    for run in awkward.runs:
+        landed_runs.append(run)
+        deliver(
+            inbox, "json_records", [vars(row).values() for row in awkward.rows("json_records") if row.run_no == run]
+        )
+        job.drain(inbox.stream("json_records"))
+        types = dict(job.table("mov").read().dtypes)
+        reel_types.append(types["Reel Code"])
+    assert reel_types == ["bigint", "bigint", "string"]
+    assert (types["Release Year"], types["Actors"]) == ("bigint", "array<string>")
+    assert_rows(job.tally(), model.stream_flatten_landing(awkward))
     rejected = [
         (row.line_id, row.fields_json) for row in awkward.json_rows if row.cells is None or row.table_id == "undeclared"
     ]

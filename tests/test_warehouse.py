@@ -51,6 +51,13 @@ def test_a_managed_table_is_never_dropped(spark, warehouse):
     assert_rows(warehouse.read("t"), [[0]])
 
 
+def test_an_external_table_in_another_format_is_replaced_and_its_files_stay(spark, warehouse, tmp_path):
+    spark.range(1).write.saveAsTable(warehouse.identifier("t"), "json", path=str(tmp_path / "theirs"))
+    warehouse.overwrite("t", spark.range(2))
+    assert_rows(warehouse.read("t"), [[0], [1]])
+    assert list((tmp_path / "theirs").glob("part-*"))
+
+
 def declared(run_no, **fields):
     return Table("base", run_no, "t", "T", tuple(Field(name, as_type, id_) for id_, (name, as_type) in fields.items()))
 
