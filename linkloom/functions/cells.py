@@ -55,25 +55,26 @@ def _without_exponents(json_text: Column) -> Column:
     return F.when(json_text.rlike(_MAY_HAVE_EXPONENT), F.array_join(tokens, "")).otherwise(json_text)
 
 
-def _parse_whole(json_text: Column, opening: str) -> Column:
+def _parse_whole(json_text: Column, opening: str, closing: str) -> Column:
     """Parse exactly one JSON object or array; null if the text is cut short, goes on, or is another value.
 
-    Spark's parser ignores whatever follows the first value. Counting the elements of an array
-    that the text is put into reveals it, and costs little as it builds nothing.
+    Spark's parser ignores whatever follows the first value. Nothing can if the first closing bracket
+    ends the text. Otherwise, counting the elements of an array that the text is put into reveals it.
     """
     opens_right = json_text.startswith(opening) | json_text.rlike(rf"\A\s*\{opening}")
-    is_one_value = F.json_array_length(F.concat(F.lit("["), json_text, F.lit(",0]"))) == 2
+    closes_at_end = F.octet_length(F.substring_index(json_text, closing, 1)) + 1 == F.octet_length(json_text)
+    is_one_value = closes_at_end | (F.json_array_length(F.concat(F.lit("["), json_text, F.lit(",0]"))) == 2)
     return F.when(opens_right & is_one_value, F.try_parse_json(_without_exponents(json_text)))
 
 
 def parse_cells(json_text: Column) -> Column:
     """One complete JSON object as a variant; null for any other text."""
-    return _parse_whole(json_text, "{")
+    return _parse_whole(json_text, "{", "}")
 
 
 def parse_list(json_text: Column, element_type: str = "variant") -> Column:
     """The elements of one complete JSON array; null for any other text."""
-    return _parse_whole(json_text, "[").cast(f"array<{element_type}>")
+    return _parse_whole(json_text, "[", "]").cast(f"array<{element_type}>")
 
 
 def cell(name: str | Column) -> Column:

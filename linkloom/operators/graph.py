@@ -99,7 +99,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """For each ``node``, the smallest node of its ``component`` and that component's ``size``.
 
     Edges ``(source, target)`` join given nodes, in either direction. As in Borůvka's algorithm, each
-    pass hooks every node onto a neighbour and contracts the trees that arise, so the graph shrinks
+    pass hooks every node onto a neighbour and collapses the trees that arise, so the graph shrinks
     by a large factor whatever its shape.
     """
     scratch = Scratch(nodes.sparkSession)

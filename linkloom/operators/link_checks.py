@@ -73,8 +73,8 @@ def inverse_link_mismatches(records: DataFrame, catalog: Catalog) -> DataFrame:
     # Matching on both ends of a link leaves no key more than once on either side.
     one_sided = forward.join(backward, [*TARGET_KEY, "inverse_name", RECORD_ID], "anti")
     known = as_targets(linked, F.lit("missing_inverse").alias("problem"))
-    judged = lookup_join(one_sided, known, TARGET_KEY, spread_by=[RECORD_ID], key_source=forward)
-    return judged.fillna("missing_target", ["problem"]).select(*RECORD_KEY, "field_name", "target_id", "problem")
+    problems = lookup_join(one_sided, known, TARGET_KEY, spread_by=[RECORD_ID], key_source=forward)
+    return problems.fillna("missing_target", ["problem"]).select(*RECORD_KEY, "field_name", "target_id", "problem")
 
 
 def ambiguous_names(linked: DataFrame) -> DataFrame:

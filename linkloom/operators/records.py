@@ -24,12 +24,12 @@ def readable(rows: DataFrame, text_column: str = "fields_json") -> DataFrame:
     return with_cells(rows, text_column).where(F.isnotnull("cells"))
 
 
-def first_landed(records: DataFrame, *columns: Column | str) -> DataFrame:
+def first_landed(records: DataFrame, *columns: Column | str, key: Sequence[str] = RECORD_KEY) -> DataFrame:
     """A snapshot: per run, table and record, the ``columns`` of the row that landed first.
 
     The columns are computed before the shuffle, so only what is needed crosses the network.
     """
-    return dedup_keep_first(records.select(*RECORD_KEY, "line_id", *columns), RECORD_KEY, ["line_id"])
+    return dedup_keep_first(records.select(*RECORD_KEY, "line_id", *columns), key, ["line_id"])
 
 
 def field_columns(fields: Sequence[Field], read: CellReader = as_typed) -> list[Column]:

@@ -52,7 +52,7 @@ def sync_table(
     if not export.exists():
         return _write_counted("created", export.publish, rows.withColumn(OUTCOME, F.lit(Outcome.INSERTED)), key)
 
-    version, earlier = export.current(), export.read()
+    version, earlier = export.current(), export.read(rows.schema)
     if version is None or version.unique_key != key:
         require_unique_keys(earlier, key, export.path)
     keeps_its_files = version and len(version.folders) < MAX_FOLDERS and set(rows.dtypes) <= set(earlier.dtypes)

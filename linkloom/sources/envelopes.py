@@ -1,9 +1,11 @@
 """Record envelopes ``{"id": …, "fields": {…}}`` as files, one per line, under ``run_no=…/table_id=…``."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkloom.catalog import RECORD_ID, TABLE_KEY, Catalog, Kind
+from linkloom.catalog import RECORD_ID, TABLE_KEY, Catalog, Kind, Table
 from linkloom.functions.cells import cell, is_object, typed_cell
 from linkloom.functions.control import pinned
 from linkloom.functions.dispatch import belongs_to
@@ -25,8 +27,8 @@ def write_envelopes(rows: DataFrame, folder: str) -> None:
     rows.select(*TABLE_KEY, line).write.partitionBy(*TABLE_KEY).text(folder)
 
 
-def read_envelopes(spark: SparkSession, folder: str, catalog: Catalog) -> DataFrame:
-    """The lines of the catalog's runs and tables, with ``line_text``, ``record_id`` and ``cells``.
+def read_envelopes(spark: SparkSession, folder: str, only: Sequence[Table] | None = None) -> DataFrame:
+    """All lines, or ``only`` those of some tables' runs, with ``line_text``, ``record_id`` and ``cells``.
 
     A damaged line has no cells. Files count as landed in the order of their paths, and ``line_id``
     sorts accordingly.
@@ -39,7 +41,7 @@ def read_envelopes(spark: SparkSession, folder: str, catalog: Catalog) -> DataFr
     # No later filter can pass the row numbering, so folders have to be pruned before it.
     row_number = F.monotonically_increasing_id().alias("row")
     line_id = F.struct("_metadata.file_path", "_metadata.file_block_start", row_number)
-    numbered = lines.where(belongs_to(catalog.tables)).withColumn("line_id", line_id)
+    numbered = (lines if only is None else lines.where(belongs_to(only))).withColumn("line_id", line_id)
     record_id = typed_cell(cell("id"), Kind.TEXT)
     cells = F.when(record_id.isNotNull() & is_object(cell("fields")), cell("fields"))
     return with_cells(numbered, "line_text").select(
@@ -51,4 +53,5 @@ def landing_from_files(spark: SparkSession, folder: str, catalog: Catalog) -> La
     """A landing over envelope files, for any of the export jobs. Narrow the catalog to read less."""
     # A damaged line is kept as a JSON string: visible in the quarantine, but never taken for cells.
     text = F.coalesce(F.to_json("cells"), F.to_json(F.col("line_text").cast("variant"))).alias("fields_json")
-    return Landing(read_envelopes(spark, folder, catalog).select("line_id", *TABLE_KEY, RECORD_ID, text), catalog)
+    lines = read_envelopes(spark, folder, catalog.tables)
+    return Landing(lines.select("line_id", *TABLE_KEY, RECORD_ID, text), catalog)

@@ -78,13 +78,16 @@ class Export:
     def exists(self) -> bool:
         return bool(self.data_paths())
 
-    def read(self) -> DataFrame:
-        """The current version under its stored schema. The DataFrame outlives later replacements."""
+    def read(self, expected: StructType | None = None) -> DataFrame:
+        """The current version under its stored schema. The DataFrame outlives later replacements.
+
+        Plain files have no stored schema; if they are JSON, ``expected`` types their known members.
+        """
         version = self.current()
         if version is None:
             if not self.exists():
                 raise NotFoundError(f"nothing is published at {self.path}")
-            return self.file_format.read(self.spark, self.data_paths())
+            return self.file_format.read_foreign(self.spark, self.data_paths(), expected)
         schema, paths = StructType.fromJson(version.schema), self._paths_of(version)
         # Spark discovers partition folders under one root at a time.
         roots = paths if self._partition_by else [paths]

@@ -29,18 +29,28 @@ class FileFormat:
             rows = rows.withColumns({name: nested_text(column(name)) for name in nested})
         rows.write.format(self.name).options(**self.options).mode("append").partitionBy(*partition_by).save(folder)
 
-    def read(self, spark: SparkSession, paths: str | list[str], schema: T.StructType | None = None) -> DataFrame:
-        """Read under ``schema``. Without one, CSV is all text under its header and JSON is inferred."""
-        reader = spark.read.format(self.name).options(**self.options)
-        if schema is None:
-            return reader.option("mode", "FAILFAST").load(paths)
+    def read(self, spark: SparkSession, paths: str | list[str], schema: T.StructType) -> DataFrame:
+        """Read files under the schema that they were written with. A damaged one fails the read."""
         nested = self._as_text(schema)
         stored = T.StructType([T.StructField(f.name, T.StringType()) if f.name in nested else f for f in schema])
         restored = [
             F.from_json(column(name), nested[name], JSON_OPTIONS).alias(name) if name in nested else column(name)
             for name in schema.names
         ]
-        return reader.option("mode", "FAILFAST").load(paths, schema=stored).select(*restored)
+        return spark.read.load(paths, self.name, stored, mode="FAILFAST", **self.options).select(*restored)
+
+    def read_foreign(self, spark: SparkSession, paths: list[str], expected: T.StructType | None = None) -> DataFrame:
+        """Read another tool's files, whatever their line ends, without guessing at any type.
+
+        CSV is all text under its header. JSON members are variants unless their type is ``expected``.
+        """
+        options = {name: value for name, value in self.options.items() if name != "lineSep"}
+        rows = spark.read.load(paths, self.name, mode="FAILFAST", **options)
+        if self.name != "json":
+            return rows
+        types = {each.name: each.dataType for each in expected or ()}
+        members = [T.StructField(name, types.get(name, T.VariantType())) for name in rows.columns or types]
+        return self.read(spark, paths, T.StructType(members))
 
 
 # Doubled quotes, nothing trimmed, line breaks kept within cells, and null written as an empty cell.

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkloom.catalog import Catalog, FieldFilter, Table
+from linkloom.catalog import RECORD_KEY, Catalog, FieldFilter, Table
 from linkloom.errors import NotFoundError, SettingsError
 from linkloom.functions.cells import only_cells
 from linkloom.operators.records import first_landed, readable, with_cells
@@ -20,18 +20,20 @@ class Landing:
 
     Of two rows of one record, the one with the lower ``line_id`` landed first. The narrowing
     methods filter on plain columns, so they reach the scan and spare other rows from being parsed.
+    They also shorten ``key``, the columns that tell records apart: the snapshot of one table in one
+    run is partitioned by record id alone, and a merge on that id needs no further shuffle.
     """
 
     rows: DataFrame
     catalog: Catalog
+    key: tuple[str, ...] = tuple(RECORD_KEY)
 
     @property
     def spark(self) -> SparkSession:
         return self.rows.sparkSession
 
     def runs(self, *run_nos: int) -> Landing:
-        catalog = self.catalog.where(lambda table: table.run_no in run_nos)
-        return Landing(self.rows.where(F.col("run_no").isin(*run_nos)), catalog)
+        return self._narrowed("run_no", run_nos, lambda table: table.run_no in run_nos)
 
     def last_run(self) -> Landing:
         return self.runs(self.catalog.last_run)
@@ -39,7 +41,7 @@ class Landing:
     def declared(self, keep: Callable[[Table], bool] = lambda _: True) -> Landing:
         """Narrow to the tables of which some declaration passes ``keep``."""
         ids = self.catalog.where(keep).table_ids
-        return Landing(self.rows.where(F.col("table_id").isin(ids)), self.catalog.where(lambda table: table.id in ids))
+        return self._narrowed("table_id", ids, lambda table: table.id in ids)
 
     def tables(self, *names: str) -> Landing:
         ids = {self.catalog.table(name).id for name in names}
@@ -61,9 +63,13 @@ class Landing:
 
     def snapshot(self, *columns: Column | str) -> DataFrame:
         """Each run's first readable row per record, with ``columns`` or else all of its ``cells``."""
-        return first_landed(self.records(), *(columns or ["cells"]))
+        return first_landed(self.records(), *(columns or ["cells"]), key=self.key)
 
     def snapshot_of(self, keep: FieldFilter) -> DataFrame:
         """A snapshot of the tables that declare such a field, with only those fields in ``cells``."""
         cells = only_cells(field.name for _, field in self.catalog.fields(keep))
         return self.declared(lambda table: any(map(keep, table.fields))).snapshot(cells)
+
+    def _narrowed(self, name: str, values: Sequence, keep: Callable[[Table], bool]) -> Landing:
+        key = tuple(part for part in self.key if part != name or len(values) > 1)
+        return Landing(self.rows.where(F.col(name).isin(*values)), self.catalog.where(keep), key)

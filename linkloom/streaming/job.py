@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from linkloom.errors import PublishError
 from linkloom.operators.merge import convert_columns
 from linkloom.runtime.metadata import local_frame
 from linkloom.sources.destination import Destination
@@ -35,6 +36,8 @@ class RunningTable:
         """Add a batch's ``rows``, combined among themselves, unless it is in already; tell which."""
         self.export.recover()
         version = self.export.current()
+        if version and version.batch_id > batch_id > BEFORE_FIRST_BATCH:
+            raise PublishError(f"{self.export.path} is ahead of the stream; restore its checkpoint or start afresh")
         if version and version.batch_id >= batch_id:
             return False
         self.export.remove_own_superseded()

@@ -78,11 +78,11 @@ def test_exponents_are_spelled_out_but_not_inside_strings(spark):
     ],
 )
 def test_a_cell_has_a_value_only_in_its_declared_shape(harsh_spark, kind, good, value, mistyped):
-    def judged(text):
+    def value_and_fit(text):
         return F.struct(typed_cell(F.parse_json(text), kind), fits(F.parse_json(text), kind))
 
     others = [*mistyped, "null", None]
-    assert evaluate(harsh_spark, judged, [good, *others]) == [(value, True), *[(None, False)] * len(others)]
+    assert evaluate(harsh_spark, value_and_fit, [good, *others]) == [(value, True), *[(None, False)] * len(others)]
 
 
 def test_cells_are_found_under_any_exact_name(spark):

@@ -96,8 +96,8 @@ def test_blank_statuses_get_suggestions_that_beat_the_commonest(spark, data):
     rows = profiles.learn_blank_select(spark, data.path).collect()
     assert_rows([row[:2] for row in rows], known.items() - training.items())
     assert {row.predicted_status for row in rows} <= set(training.values() or [None])
-    if len(judged := [row[1:] for row in rows if row.known_status]) >= 50:
-        assert gain_over_commonest(training.values(), judged) >= 0.05
+    if len(labelled := [row[1:] for row in rows if row.known_status]) >= 50:
+        assert gain_over_commonest(training.values(), labelled) >= 0.05
 
 
 @pytest.mark.parametrize(("held_out", "suggestion"), [(["b", "c"], "Seen"), (["a", "b", "c"], None)])

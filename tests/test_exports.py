@@ -131,13 +131,14 @@ def test_appending_needs_the_stored_columns(spark, destination, notes):
 
 
 @pytest.mark.parametrize("name", ["t.csv", "t.csv/part-0.csv"])
-def test_plain_files_at_the_path_are_merged_as_text_and_left_in_place(destination, notes, name):
-    plain = Path(destination.root, name)
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_plain_files_at_the_path_are_merged_as_text_and_left_in_place(destination, notes, name, line_end):
+    plain, content = Path(destination.root, name), line_end.join(["code,record_id", "007,a", "NA,b", '"x\ry\n",c', ""])
     plain.parent.mkdir(parents=True)
-    plain.write_text("code,record_id\n007,a\nNA,b\n")
+    plain.write_bytes(content.encode())
     sync_table(destination.csv("t.csv"), notes(("a", "x")), MergeMode.UPSERT)
-    assert_rows(destination.csv("t.csv").read(), [("007", "a", "x"), ("NA", "b", None)])
-    assert plain.read_text() == "code,record_id\n007,a\nNA,b\n"
+    assert_rows(destination.csv("t.csv").read(), [("007", "a", "x"), ("NA", "b", None), ("x\ry\n", "c", None)])
+    assert plain.read_bytes() == content.encode()
 
 
 @pytest.mark.parametrize("bad_rows", [[("a", "x"), ("a", "y")], [(None, "x")]])

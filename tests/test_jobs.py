@@ -114,6 +114,15 @@ def test_reloading_the_warehouse_from_its_archive_adds_no_rows(library, destinat
     assert_rows(books, [("b1", name, 90), ("b2", "Dunes", None), ("b3", "Reefs", None)])
 
 
+def test_a_plain_archive_with_its_own_key_column_is_carried_on(library, destination, warehouse):
+    archive = Path(destination.root, "JSON/Books.json")
+    archive.parent.mkdir(parents=True)
+    archive.write_text('{"Name":"Old","Page Count":80.0,"Shelf":7,"uid":"b1"}\n{"Page Count":"n/a","uid":"b0"}\n')
+    export_warehouse(library.runs(1), destination, warehouse, key="uid")
+    books = warehouse.read("Books").select("uid", "name", "page_count", "shelf")
+    assert_rows(books, [("b0", None, "n/a", None), ("b1", "Old", "80", 7), ("b2", "Dunes", None, None)])
+
+
 @pytest.mark.parametrize(
     "change",
     [{"base_ids": " , "}, {"destination": None}, {"merge_mode": "replace"}, {"bucket": "x"}, {"key_column": "My Id"}],

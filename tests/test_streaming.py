@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from linkloom.errors import PublishError
 from linkloom.sources.exports import Export
 from linkloom.sources.folder import DataFolder
 from linkloom.streaming import job as stream_job
@@ -129,3 +130,5 @@ def test_a_running_table_compacts_and_frees_its_own_files(spark, destination, mo
     assert_rows(table.read(), [[4]])
     assert len(table.export.data_paths()) == 2
     assert table.export.stale_folders() == []
+    with pytest.raises(PublishError, match="checkpoint"):
+        table.absorb(0, lambda: frame(spark, "n bigint", [1]))
