@@ -52,11 +52,14 @@ def pattern_parts(pattern: str) -> list[PatternPart]:
 def load_locale(spark: SparkSession, tag: str) -> Locale:
     """The conventions of a language tag like ``en-ie``, with the Gregorian calendar and ASCII digits."""
     icu = spark._jvm.com.ibm.icu
-    if not re.fullmatch("[A-Za-z]{2,3}(-[A-Za-z0-9]{2,8})*", tag) or not icu.util.ULocale(tag).getISO3Language():
-        raise SettingsError(f"unknown locale {tag!r}")
+    if not re.fullmatch("[A-Za-z]{2,3}(-[A-Za-z0-9]{2,8})*", tag):
+        raise SettingsError(f"{tag!r} is no language tag")
     locale = icu.util.ULocale.forLanguageTag(f"{tag}-u-ca-gregory-nu-latn")
-    patterns = icu.text.DateTimePatternGenerator.getInstance(locale)
     symbols = icu.text.DecimalFormatSymbols(locale)
+    # Without data for a language, the conventions of the machine's own would silently be used.
+    if symbols.getLocale(icu.util.ULocale.VALID_LOCALE).getLanguage() != locale.getLanguage():
+        raise SettingsError(f"unknown locale {tag!r}")
+    patterns = icu.text.DateTimePatternGenerator.getInstance(locale)
     numbers = icu.text.NumberFormat.getInstance(locale)
     money = icu.text.NumberFormat.getCurrencyInstance(locale)
     symbols.setCurrencySymbol(CURRENCY_SIGN)

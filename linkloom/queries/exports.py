@@ -1,16 +1,18 @@
 """Run the complete export jobs, and read back what they published."""
 
+from collections.abc import Sequence
 from dataclasses import astuple
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linkloom.catalog import RECORD_ID
 from linkloom.functions.display import DEFAULT_LOCALE, DEFAULT_TIME_ZONE, Display
 from linkloom.functions.names import warehouse_name
 from linkloom.operators.columns import rename_columns
 from linkloom.operators.keys import dedup_keep_first
-from linkloom.operators.merge import MergeMode, merge_upsert
+from linkloom.operators.merge import MergeMode, merge_upsert, union_by_name
 from linkloom.operators.records import flatten_records
 from linkloom.plans import csv_export, settings, warehouse_export
 from linkloom.plans.adoption import adopt_archives, adopt_csv_files
@@ -26,10 +28,13 @@ from linkloom.queries.shared import (
     trial_warehouse,
 )
 from linkloom.runtime.metadata import local_frame
+from linkloom.runtime.parallel import run_each
 from linkloom.sources.archives import first_archived
 from linkloom.sources.folder import DataFolder
 from linkloom.sources.landing import Landing
 
+AUDIENCES = ((DEFAULT_LOCALE, DEFAULT_TIME_ZONE), ("de-DE", "Europe/Berlin"))
+
 
 def export_resolved(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the film base's last run into its earlier CSV exports, with links shown as names."""
@@ -62,11 +67,18 @@ def export_rendered(
 
 
 def export_strings_any_locale(
-    spark: SparkSession, data_dir: str, locale: str = "de-DE", time_zone: str = "Europe/Berlin"
+    spark: SparkSession, data_dir: str, audiences: Sequence[tuple[str, str]] = AUDIENCES
 ) -> DataFrame:
-    """Export the film base as the record store shows it in a locale: its dates, money and quoted lists."""
-    destination, display = trial_destination(spark), Display.of(spark, locale, time_zone, decorated=True)
-    return cells_by_path(destination, csv_export.export_rendered(film_base(spark, data_dir), destination, display))
+    """Export the film base's last run once per ``(locale, time zone)``, as the record store would show it."""
+    film = film_base(spark, data_dir).last_run()
+
+    def export(audience: tuple[str, str]) -> DataFrame:
+        locale, time_zone = audience
+        destination, display = trial_destination(spark), Display.of(spark, locale, time_zone, decorated=True)
+        cells = cells_by_path(destination, csv_export.export_rendered(film, destination, display))
+        return cells.select(F.lit(locale).alias("locale"), F.lit(time_zone).alias("time_zone"), "*")
+
+    return union_by_name(*run_each(spark, export, audiences))
 
 
 def _export_text_bases(folder: DataFolder, texts: Landing, mode: MergeMode) -> DataFrame:

@@ -65,7 +65,7 @@ def export_strings(data):
     return _by_path(_export(data, data.shown, BY_ID, _as_landed, False))
 
 
-def export_rendered(data):
+def export_rendered(data, tables=None):
     def rendered(table, cells):
         values = data.resolved(table, cells)
         for name, target_id in table.links.items():
@@ -74,7 +74,7 @@ def export_rendered(data):
             values[name] = [*filter(None, names)]
         return {name: shown(value, table.fields[name]) for name, value in values.items()}
 
-    return _by_path(_export(data, data.film, BY_ID, rendered, False))
+    return _by_path(_export(data, tables or data.film, BY_ID, rendered, False))
 
 
 def export_bases(data):

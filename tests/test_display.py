@@ -11,6 +11,7 @@ from linkloom.functions.text import split_quoted
 from linkloom.queries import exports
 from linkloom.sources.folder import SCHEMAS
 from linkloom.sources.schemas import load_catalog, parse_schemas
+from tests.model.data import grouped
 from tests.model.exports import export_rendered
 from tests.model.values import filled
 from tests.support import evaluate, frame
@@ -121,6 +122,12 @@ def test_a_decorated_export_differs_from_the_plain_one_only_by_its_decoration(sp
     def stripped(rows):
         return {tuple(row[:3]): row[3].translate(str.maketrans("", "", '€,"')) for row in rows}
 
-    decorated = exports.export_strings_any_locale(spark, sample.path, "en-ie", "America/New_York").collect()
-    assert stripped(decorated) == stripped(export_rendered(sample))
-    assert all("€" in row.cell_text for row in decorated if row.column_name == "budget")
+    by_locale = grouped(
+        (row.locale, row[2:]) for row in exports.export_strings_any_locale(spark, sample.path).collect()
+    )
+    last_run = [table for table in sample.film if table.run == sample.last]
+    assert stripped(by_locale["en-ie"]) == stripped(export_rendered(sample, last_run))
+    assert stripped(by_locale["en-ie"]).keys() == stripped(by_locale["de-DE"]).keys()
+    irish, german = ({row[1]: row[3] for row in by_locale[tag] if row[2] == "budget"} for tag in ("en-ie", "de-DE"))
+    assert german == {id_: text.translate(str.maketrans(",.", ".,", "€")) + "\xa0€" for id_, text in irish.items()}
+    assert all("€" in text for text in irish.values())
