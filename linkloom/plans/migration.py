@@ -2,9 +2,10 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
+from itertools import pairwise
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -13,6 +14,8 @@ from linkloom.errors import SettingsError
 from linkloom.functions.cells import SPARK_TYPES
 from linkloom.functions.names import column, require_distinct, warehouse_name
 from linkloom.functions.text import value_text
+from linkloom.operators.records import flatten_records
+from linkloom.sources.landing import Landing
 from linkloom.sources.warehouse import Warehouse
 
 SUPERSEDED_SUFFIX = "_until_run_{run_no}"
@@ -44,6 +47,10 @@ def _converted(value: Column, source: T.DataType, target: T.DataType) -> Column:
     return F.when(value_text(candidate, target) == text, candidate)
 
 
+def _or_default(value: Column, data_type: T.DataType, default: object) -> Column:
+    return F.coalesce(value, F.lit(default).cast(data_type))
+
+
 class _Column(NamedTuple):
     value: Column
     data_type: T.DataType
@@ -89,7 +96,7 @@ class _Rewrite:
         if name not in self.columns or default is None:
             raise SettingsError(f"the required column {name!r} must exist and have a default")
         value, data_type = self.columns[name]
-        self.columns[name] = _Column(F.coalesce(value, F.lit(default).cast(data_type)), data_type)
+        self.columns[name] = _Column(_or_default(value, data_type, default), data_type)
         self._record(name, "required", f"default {default}", value.isNull())
 
     def _record(self, name: str, action: str, detail: str, touches: Column) -> None:
@@ -129,10 +136,20 @@ def migrate_table(
     return [replace(step, n_cells=count) for step, count in zip(rewrite.steps, observation.get["counts"], strict=True)]
 
 
-def with_defaults(rows: DataFrame, required: Mapping[str, object]) -> DataFrame:
-    """Fill the blanks of required fields in rows that are about to be loaded."""
-    filled = {
-        name: F.coalesce(column(name), F.lit(value).cast(rows.schema[name].dataType))
-        for name, value in required.items()
-    }
-    return rows.withColumns(filled) if filled else rows
+def load_across_changes(
+    landing: Landing, warehouse: Warehouse, name: str, loaded_under: Table, required: Mapping[str, object] | None = None
+) -> list[MigrationStep]:
+    """Append every run of a table with its ``run_no``, migrating the stored rows first where needed.
+
+    ``loaded_under`` is the declaration that the stored rows follow. The ``required`` fields hold
+    from the last run on, for stored and new rows alike.
+    """
+    history, steps = landing.catalog.history(loaded_under.id), []
+    own_rows = landing.declared(lambda table: table.id == loaded_under.id)
+    for before, after in pairwise([loaded_under, *history]):
+        defaults = required if required and after is history[-1] else {}
+        steps += migrate_table(warehouse, name, before, after, defaults)
+        rows = flatten_records(own_rows.runs(after.run_no).snapshot(), after)
+        filled = {each: _or_default(column(each), rows.schema[each].dataType, defaults[each]) for each in defaults}
+        warehouse.append(name, rows.withColumns({**filled, "run_no": F.lit(after.run_no).cast("bigint")}))
+    return steps

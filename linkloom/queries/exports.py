@@ -1,8 +1,6 @@
 """Run the complete export jobs, and read back what they published."""
 
 from collections.abc import Sequence
-from dataclasses import astuple
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,13 +8,13 @@ from pyspark.sql import functions as F
 from linkloom.catalog import RECORD_ID
 from linkloom.functions.display import DEFAULT_LOCALE, DEFAULT_TIME_ZONE, Display
 from linkloom.functions.names import warehouse_name
-from linkloom.operators.columns import rename_columns
+from linkloom.operators.columns import nested_to_text, rename_columns
 from linkloom.operators.keys import dedup_keep_first
 from linkloom.operators.merge import MergeMode, merge_upsert, union_by_name
 from linkloom.operators.records import flatten_records
 from linkloom.plans import csv_export, settings, warehouse_export
 from linkloom.plans.adoption import adopt_archives, adopt_csv_files
-from linkloom.plans.migration import migrate_table, with_defaults
+from linkloom.plans.migration import load_across_changes
 from linkloom.plans.tables import report_frame
 from linkloom.queries.shared import (
     MOVIES_ARCHIVE,
@@ -27,7 +25,6 @@ from linkloom.queries.shared import (
     trial_destination,
     trial_warehouse,
 )
-from linkloom.runtime.metadata import local_frame
 from linkloom.runtime.parallel import run_each
 from linkloom.sources.archives import first_archived
 from linkloom.sources.folder import DataFolder
@@ -121,23 +118,16 @@ def export_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_schema_migration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Carry the warehouse's movies through every schema change, loading each run; list what was done.
+    """The warehouse's movies after every run has been loaded into them, across all schema changes.
 
-    The table starts as the earlier loads, brought up to date with the archive. Status becomes
-    required in the last run. A row per step tells how many cells, or for a load rows, it touched.
+    The table starts as the earlier loads, brought up to date with the archive; those rows have no
+    ``run_no``. On the way Tagline becomes Slogan, Reel Code becomes text, and Status becomes required.
     """
     folder, warehouse = DataFolder(spark, data_dir), trial_warehouse(spark)
     movies = folder.json_landing().tables("Movies")
-    first, last = movies.catalog.tables[0], movies.catalog.tables[-1]
+    first = movies.catalog.tables[0]
     loaded = dedup_keep_first(folder.table("warehouse_movies"), [RECORD_ID], ["row_id"]).drop("row_id", "loaded_at")
     archived = flatten_records(first_archived(folder.archive_lines(MOVIES_ARCHIVE)), first)
     warehouse.overwrite("Movies", merge_upsert(loaded, rename_columns(archived, warehouse_name)))
-
-    log = []
-    for before, after in pairwise([first, *movies.catalog.tables]):
-        required = {"Status": "Idea"} if after is last else {}
-        log += [(after.run_no, *astuple(step)) for step in migrate_table(warehouse, "Movies", before, after, required)]
-        rows = flatten_records(movies.runs(after.run_no).snapshot(), after)
-        load = warehouse.append("Movies", with_defaults(rows, required))
-        log.append((after.run_no, RECORD_ID, load.action, f"{load.rows_total} rows in all", load.rows_loaded))
-    return local_frame(spark, log, "run_no bigint, column_name string, action string, detail string, n_cells bigint")
+    load_across_changes(movies, warehouse, "Movies", first, required={"Status": "Idea"})
+    return nested_to_text(warehouse.read("Movies"))

@@ -1,8 +1,9 @@
 import re
 
-from tests.model.data import header
+from tests.awkward import SCHEMAS
+from tests.model.data import first_by, header
 from tests.model.shaping import shown
-from tests.model.values import filled, text_of
+from tests.model.values import filled, text_of, typed
 
 BY_NAME_AND_ID = "Tables/{name}/{id}.csv"
 BY_ID = "Tables/{id}.csv"
@@ -102,3 +103,31 @@ def export_warehouse(data):
         for record_id, cells in archive.items():
             for name, value in filled(cells).items():
                 yield warehouse_name(table.name), record_id, warehouse_name(name), text_of(value)
+
+
+def _typed_row(table, cells):
+    row = {warehouse_name(name): typed(cells.get(name), field) for name, field in table.fields.items()}
+    for name, members in (("owners", "email id name"), ("posters", "filename id size type url")):
+        row[name] = row[name] and [{member: each.get(member) for member in members.split()} for each in row[name]]
+    return row
+
+
+def warehouse_schema_migration(data):
+    first, *later = [table for table in data.film if table.name == "Movies"]
+    stored = first_by(map(vars, data.warehouse), lambda row: row["record_id"])
+    for record_id, cells in data.earlier("JSON/Movies.json").items():
+        stored[record_id] = stored.get(record_id, {"record_id": record_id}) | filled(_typed_row(first, cells))
+    loaded = [
+        _typed_row(table, cells) | {"record_id": record_id, "run_no": table.run}
+        for table in (first, *later)
+        for record_id, cells in data.snapshot(table.run, table.id).items()
+    ]
+    names = [*list(SCHEMAS["warehouse_movies"])[2:], *first.fields, "run_no", *later[0].fields]
+    for row in [*stored.values(), *loaded]:
+        migrated = {
+            "tagline": row.get("slogan", row.get("tagline")),
+            "reel_code": text_of(row.get("reel_code")),
+            "status": filled(row).get("status", "Idea"),
+        }
+        values = map((row | migrated).get, dict.fromkeys(map(warehouse_name, names)))
+        yield tuple(text_of(value) if isinstance(value, list) else value for value in values)

@@ -7,9 +7,7 @@ from linkloom.catalog import Field, Table
 from linkloom.errors import NameCollisionError, PublishError, SettingsError, TypeDriftError
 from linkloom.operators.columns import nested_to_text
 from linkloom.plans.migration import migrate_table
-from linkloom.queries.exports import warehouse_schema_migration
 from linkloom.sources.warehouse import Load, Warehouse
-from tests.model.values import typed
 from tests.support import assert_rows, frame
 
 
@@ -88,19 +86,3 @@ def test_migration_retypes_and_fills_required_fields_without_losing_a_value(spar
     warehouse.append("t", frame(spark, "Code bigint, Tags array<string>, Size string", (8, [], "XL")))
     migrated = nested_to_text(warehouse.read("t").select("code", "code_until_run_1", "tags", "size"))
     assert_rows(migrated, [(7, None, '["x"]', "3"), (None, "007", None, "unknown"), (8, None, "[]", "XL")])
-
-
-@pytest.mark.parametrize("folder", ["sample", "awkward"])
-def test_the_movies_are_carried_through_every_run(request, spark, folder):
-    data = request.getfixturevalue(folder)
-    steps = {row[:3]: row.n_cells for row in warehouse_schema_migration(spark, data.path).collect()}
-    stored = [
-        *data.earlier("JSON/Movies.json").values(), *(cells for run, _, cells in data.each("Movies") if run < data.last)
-    ]
-    assert steps[data.last, "slogan", "renamed"] == sum(isinstance(cells.get("Tagline"), str) for cells in stored)
-    assert steps[data.last, "reel_code", "retyped"] == sum(
-        typed(cells.get("Reel Code"), "autoNumber") is not None for cells in stored
-    )
-    assert [steps[run, "record_id", "appended"] for run in data.runs] == [
-        len(data.named("Movies", run)) for run in data.runs
-    ]
