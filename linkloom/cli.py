@@ -19,7 +19,7 @@ from linkloom.plans.tables import TableReport
 from linkloom.plans.warehouse_export import export_warehouse
 from linkloom.queries.index import all_queries
 from linkloom.runtime.session import build_session
-from linkloom.sources.destination import Destination
+from linkloom.sources.destination import BY_ID, Destination
 from linkloom.sources.envelopes import landing_from_files
 from linkloom.sources.exports import Export
 from linkloom.sources.folder import DataFolder
@@ -50,16 +50,17 @@ def _print_reports(reports: Sequence[TableReport]) -> int:
 
 def _csv(spark: SparkSession, args: argparse.Namespace) -> int:
     """Export the last run as CSV: JSON bases with links as names, display-text bases verbatim."""
-    values = {"base_ids": args.bases, "destination": args.destination, "merge_mode": args.mode, "key_column": args.key}
-    settings = ExportSettings.parse(values)
+    required = {"base_ids": args.bases, "destination": args.destination}
+    settings = ExportSettings.parse(required | {"merge_mode": args.mode, "key_column": args.key, "layout": args.layout})
     return _print_reports(export_from_settings(_last_run(spark, args), settings))
 
 
 def _rendered(spark: SparkSession, args: argparse.Namespace) -> int:
     """Export the last run of JSON bases as display-text CSV."""
     display = Display.of(spark, args.locale, args.time_zone, args.decorated)
-    destination = Destination(spark, args.destination)
-    return _print_reports(export_rendered(_last_run(spark, args), destination, display, args.mode, key=args.key))
+    landing, destination = _last_run(spark, args), Destination(spark, args.destination)
+    reports = export_rendered(landing, destination, display, layout=args.layout or BY_ID, mode=args.mode, key=args.key)
+    return _print_reports(reports)
 
 
 def _star(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -125,8 +126,10 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument("--key", default=RECORD_ID, help="the name of the exported id column")
         return options
 
-    export_command("csv", _csv, None)
+    csv = export_command("csv", _csv, None)
     rendered = export_command("rendered", _rendered, MergeMode.INSERT_ONLY)
+    for options in (csv, rendered):
+        options.add_argument("--layout", help="a path template over {base_id}, {table_id} and {table_name}")
     rendered.add_argument("--locale", default=DEFAULT_LOCALE)
     rendered.add_argument("--time-zone", default=DEFAULT_TIME_ZONE)
     rendered.add_argument("--decorated", action="store_true", help="add currency and percent signs, and list quoting")

@@ -1,7 +1,8 @@
 """Export every table of one or more bases as headed CSV, merged into the earlier exports.
 
 Each job works off all the runs of the landing that it is given, with the result of applying them
-in turn. Pass ``landing.last_run()`` for the newest snapshot only.
+in turn. Pass ``landing.last_run()`` for the newest snapshot only. The ``options`` of the named
+jobs are those of ``export_csv``.
 """
 
 from collections.abc import Sequence
@@ -13,7 +14,7 @@ from linkloom.operators.merge import MergeMode
 from linkloom.plans.staging import RESOLVED_TEXT, TEXT, CellStyle, StagedRuns
 from linkloom.plans.tables import TableReport, TableSync
 from linkloom.runtime.scratch import Scratch
-from linkloom.sources.destination import BY_BASE, BY_ID, BY_NAME_AND_ID, Destination, table_path
+from linkloom.sources.destination import BY_BASE, BY_ID, BY_NAME_AND_ID, Destination, require_valid_layout, table_path
 from linkloom.sources.landing import Landing
 
 
@@ -24,9 +25,9 @@ def split_list(comma_separated: str) -> list[str]:
 def export_csv(
     landing: Landing,
     destination: Destination,
-    layout: str,
     style: CellStyle,
-    mode: MergeMode,
+    layout: str = BY_ID,
+    mode: MergeMode = MergeMode.INSERT_ONLY,
     key: str = RECORD_ID,
     only: Sequence[str] = (),
 ) -> list[TableReport]:
@@ -34,6 +35,7 @@ def export_csv(
 
     A table whose headers would collide is refused and reported; unreadable rows are set aside.
     """
+    require_valid_layout(layout)
     tables = (landing.tables(*only) if only else landing).catalog.tables
     needed = {table.id for table in tables} | {link.linked_table_id for table in tables for link in table.links}
     sync = TableSync(
@@ -47,29 +49,22 @@ def export_csv(
         return sync.run(staged, tables, destination)
 
 
-def export_resolved(
-    landing: Landing, destination: Destination, mode: MergeMode = MergeMode.UPSERT, **options
-) -> list[TableReport]:
-    """JSON cells as text, with links as JSON lists of names, at ``Tables/{table name}/{table id}.csv``."""
-    return export_csv(landing, destination, BY_NAME_AND_ID, RESOLVED_TEXT, mode, **options)
+def export_resolved(landing: Landing, destination: Destination, **options) -> list[TableReport]:
+    """Upsert JSON cells as text, with links as JSON lists of names."""
+    defaults = {"layout": BY_NAME_AND_ID, "mode": MergeMode.UPSERT}
+    return export_csv(landing, destination, RESOLVED_TEXT, **(defaults | options))
 
 
-def export_strings(
-    landing: Landing, destination: Destination, mode: MergeMode = MergeMode.INSERT_ONLY, **options
-) -> list[TableReport]:
-    """Cells that landed as display text, verbatim, at ``Tables/{table id}.csv``."""
-    return export_csv(landing, destination, BY_ID, TEXT, mode, **options)
+def export_strings(landing: Landing, destination: Destination, **options) -> list[TableReport]:
+    """Add the unseen records of bases that landed as display text, verbatim."""
+    return export_csv(landing, destination, TEXT, **options)
 
 
-def export_rendered(
-    landing: Landing, destination: Destination, display: Display, mode: MergeMode = MergeMode.INSERT_ONLY, **options
-) -> list[TableReport]:
-    """JSON cells rendered as display text, links by their targets' names, at ``Tables/{table id}.csv``."""
-    return export_csv(landing, destination, BY_ID, CellStyle.rendered(display), mode, **options)
+def export_rendered(landing: Landing, destination: Destination, display: Display, **options) -> list[TableReport]:
+    """Add unseen records with their JSON cells rendered as display text, links by their targets' names."""
+    return export_csv(landing, destination, CellStyle.rendered(display), **options)
 
 
-def export_bases(
-    landing: Landing, destination: Destination, base_ids: str, mode: MergeMode = MergeMode.INSERT_ONLY, **options
-) -> list[TableReport]:
-    """The comma-separated bases as display text, at ``Bases/{base id}/Tables/{table name}.csv``."""
-    return export_csv(landing.bases(split_list(base_ids)), destination, BY_BASE, TEXT, mode, **options)
+def export_bases(landing: Landing, destination: Destination, base_ids: str, **options) -> list[TableReport]:
+    """Like ``export_strings`` for the comma-separated bases, each under a prefix of its own."""
+    return export_strings(landing.bases(split_list(base_ids)), destination, **({"layout": BY_BASE} | options))

@@ -13,19 +13,23 @@ from linkloom.plans.adoption import adopt_csv_files
 from linkloom.plans.csv_export import export_bases, export_resolved, split_list
 from linkloom.plans.tables import TableReport
 from linkloom.runtime.parallel import run_each
-from linkloom.sources.destination import Destination
+from linkloom.sources.destination import Destination, require_valid_layout
 from linkloom.sources.landing import Landing
 from linkloom.sources.legacy import Grids
 
 
 @dataclass(frozen=True)
 class ExportSettings:
-    """Without a ``merge_mode``, JSON bases are upserted and display-text bases only gain rows."""
+    """Without a ``merge_mode``, JSON bases are upserted and display-text bases only gain rows.
+
+    ``layout`` is a path template that replaces the one which each kind of base has by default.
+    """
 
     base_ids: tuple[str, ...]
     destination: str
     merge_mode: MergeMode | None = None
     key_column: str = RECORD_ID
+    layout: str | None = None
 
     @classmethod
     def parse(cls, values: Mapping[str, str | None]) -> ExportSettings:
@@ -40,7 +44,9 @@ class ExportSettings:
             raise SettingsError(f"unknown merge mode {mode!r}; choose from {[each.value for each in MergeMode]}")
         if key != header_name(key):
             raise SettingsError(f"the key column must be a normalised header, such as {header_name(key)!r}")
-        return cls(tuple(split_list(given["base_ids"])), given["destination"], mode and MergeMode(mode), key)
+        if layout := given.get("layout"):
+            require_valid_layout(layout)
+        return cls(tuple(split_list(given["base_ids"])), given["destination"], mode and MergeMode(mode), key, layout)
 
 
 def export_from_settings(landing: Landing, settings: ExportSettings, earlier: Grids | None = None) -> list[TableReport]:
@@ -52,7 +58,8 @@ def export_from_settings(landing: Landing, settings: ExportSettings, earlier: Gr
     destination = Destination(landing.spark, settings.destination)
     if earlier:
         adopt_csv_files(earlier, destination, settings.base_ids)
-    options = {"key": settings.key_column} | ({"mode": settings.merge_mode} if settings.merge_mode else {})
+    chosen = {"key": settings.key_column, "mode": settings.merge_mode, "layout": settings.layout}
+    options = {name: value for name, value in chosen.items() if value}
 
     def export(cell_format: str) -> list[TableReport]:
         bases = landing.declared(lambda table: table.cell_format == cell_format)

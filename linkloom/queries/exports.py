@@ -81,7 +81,7 @@ def export_strings_any_locale(
 def _export_text_bases(folder: DataFolder, texts: Landing, mode: MergeMode) -> DataFrame:
     destination = trial_destination(folder.spark)
     adopt_csv_files(folder.csv_files(), destination, texts.catalog.base_ids)
-    reports = csv_export.export_bases(texts, destination, ",".join(texts.catalog.base_ids), mode)
+    reports = csv_export.export_bases(texts, destination, ",".join(texts.catalog.base_ids), mode=mode)
     return exported_cells(
         folder.spark, reports, base_id=lambda report: report.table.base_id, table_name=lambda report: report.table.name
     )

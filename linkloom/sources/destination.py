@@ -29,6 +29,12 @@ def layout_path(layout: str, base_id: str, table_id: str, table_name: str) -> st
         raise SettingsError(f"the layout {layout!r} may only use {sorted(parts)}") from error
 
 
+def require_valid_layout(layout: str) -> None:
+    one, other = (layout_path(layout, "base", name, name) for name in ("one", "other"))
+    if one == other or ".." in one.split("/"):
+        raise SettingsError(f"the layout {layout!r} must give each table a path of its own within the destination")
+
+
 def table_path(layout: str, table: Table) -> str:
     return layout_path(layout, table.base_id, table.id, table.name)
 

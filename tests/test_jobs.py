@@ -125,7 +125,15 @@ def test_a_plain_archive_with_its_own_key_column_is_carried_on(library, destinat
 
 @pytest.mark.parametrize(
     "change",
-    [{"base_ids": " , "}, {"destination": None}, {"merge_mode": "replace"}, {"bucket": "x"}, {"key_column": "My Id"}],
+    [
+        {"base_ids": " , "},
+        {"destination": None},
+        {"merge_mode": "replace"},
+        {"bucket": "x"},
+        {"key_column": "My Id"},
+        {"layout": "{table}.csv"},
+        {"layout": "{base_id}.csv"},
+    ],
 )
 def test_missing_and_unknown_settings_are_rejected(change):
     with pytest.raises(SettingsError):
@@ -197,7 +205,9 @@ def test_command_line_runs_every_job_on_a_data_folder(awkward, destination, tmp_
         return cli.main([command, "--source", source, "--destination", destination.root, *options])
 
     assert run("adopt", "--facts", "Movies") == cli.SUCCESS
-    assert run("csv", "--bases", "south") == cli.SOME_TABLES_REFUSED
+    assert run("csv", "--bases", "south", "--layout", "{table_id}.csv") == cli.SOME_TABLES_REFUSED
+    assert run("rendered", "--bases", "film", "--layout", "{base_id}/{table_name}.csv") == cli.SUCCESS
+    assert destination.csv("south-gear.csv").exists() and destination.csv("film/Movies.csv").exists()
     assert run("star", "--bases", "film", "--facts", "Movies") == cli.SUCCESS
     assert run("warehouse", "--bases", "film", "--namespace", tmp_path.name, "--mode", "upsert") == cli.SUCCESS
     assert run("csv", "--bases", "film", source=str(tmp_path / "nowhere")) == cli.FAILURE
