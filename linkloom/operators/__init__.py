@@ -1 +1 @@
-"""Transformations from DataFrames to DataFrames."""
+"""Transformations from DataFrames to DataFrames. Their helper columns begin with two underscores."""

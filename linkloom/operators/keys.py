@@ -19,9 +19,9 @@ def dedup_keep_first(
     An aggregate rather than a window, so a key with very many copies shrinks before the shuffle.
     """
     others = [name for name in rows.columns if name not in keys]
-    first = F.min_by(F.struct(*map(column, others)), F.struct(*map(column, order_by))).alias("_first")
+    first = F.min_by(F.struct(*map(column, others)), F.struct(*map(column, order_by))).alias("__first")
     counts = {count_as: F.count("*").alias(count_as)} if count_as else {}
-    kept = [column(name) if name in keys else F.col("_first")[name].alias(name) for name in rows.columns]
+    kept = [column(name) if name in keys else F.col("__first")[name].alias(name) for name in rows.columns]
     return rows.groupBy(*map(column, keys)).agg(first, *counts.values()).select(*kept, *counts)
 
 

@@ -124,8 +124,8 @@ def resolve_column(
     Both sides are unique by ``scope`` and ``key``, and ids match within their scope only.
     """
     keys = [*scope, key]
-    edges = rows.select(*map(column, keys), F.posexplode_outer(column(name)).alias("_position", "_id"))
-    names = target.select(*map(column, scope), column(key).alias("_id"), column(target_name).alias("_name"))
-    named = lookup_join(edges, names, [*scope, "_id"], spread_by=[key, "_position"])
-    lists = named.groupBy(*map(column, keys)).agg(ordered_list("_name", "_position").alias(name))
+    edges = rows.select(*map(column, keys), F.posexplode_outer(column(name)).alias("__position", "__id"))
+    names = target.select(*map(column, scope), column(key).alias("__id"), column(target_name).alias("__name"))
+    named = lookup_join(edges, names, [*scope, "__id"], spread_by=[key, "__position"])
+    lists = named.groupBy(*map(column, keys)).agg(ordered_list("__name", "__position").alias(name))
     return rows.drop(name).join(lists, keys).select(*map(column, rows.columns))

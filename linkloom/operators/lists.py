@@ -38,19 +38,19 @@ def explode_product(rows: DataFrame, names: Sequence[str], keys: Sequence[str])
     """
     if not names:
         return rows
-    strides = {f"_stride_{index}": product_size([*map(column, names[:index])]) for index in range(len(names))}
-    last = F.col("_size") - 1
+    strides = {f"__stride_{index}": product_size([*map(column, names[:index])]) for index in range(len(names))}
+    last = F.col("__size") - 1
     slices = (
-        rows.withColumns({"_size": product_size([*map(column, names)]), **strides})
-        .withColumn("_start", F.explode(F.sequence(F.lit(0), last, F.lit(ROWS_PER_SLICE))))
-        .repartition(*map(column, keys), "_start")
+        rows.withColumns({"__size": product_size([*map(column, names)]), **strides})
+        .withColumn("__start", F.explode(F.sequence(F.lit(0), last, F.lit(ROWS_PER_SLICE))))
+        .repartition(*map(column, keys), "__start")
     )
-    numbers = F.sequence("_start", F.least(F.col("_start") + (ROWS_PER_SLICE - 1), last))
+    numbers = F.sequence("__start", F.least(F.col("__start") + (ROWS_PER_SLICE - 1), last))
     elements = {
-        name: F.get(column(name), (F.expr(f"_number div {stride}") % at_least_one(column(name))).cast("int"))
+        name: F.get(column(name), (F.expr(f"__number div {stride}") % at_least_one(column(name))).cast("int"))
         for name, stride in zip(names, strides, strict=True)
     }
-    return slices.withColumn("_number", F.explode(numbers)).withColumns(elements).select(*map(column, rows.columns))
+    return slices.withColumn("__number", F.explode(numbers)).withColumns(elements).select(*map(column, rows.columns))
 
 
 def collect_ordered(rows: DataFrame, keys: Sequence[str], order_by: str, names: Sequence[str]) -> DataFrame:
@@ -60,9 +60,9 @@ def collect_ordered(rows: DataFrame, keys: Sequence[str], order_by: str, names:
     its row only concatenates them.
     """
     keys = [*map(column, keys)]
-    chunks = rows.groupBy(*keys, F.floor(column(order_by) / ORDER_VALUES_PER_CHUNK).alias("_chunk")).agg(
-        ordered_list(F.struct(*map(column, names)), column(order_by)).alias("_rows")
+    chunks = rows.groupBy(*keys, F.floor(column(order_by) / ORDER_VALUES_PER_CHUNK).alias("__chunk")).agg(
+        ordered_list(F.struct(*map(column, names)), column(order_by)).alias("__rows")
     )
-    whole = chunks.groupBy(*keys).agg(F.flatten(ordered_list("_rows", "_chunk")).alias("_rows"))
-    lists = [F.col("_rows")[name].alias(name) for name in names]
-    return whole.select(*keys, F.size("_rows").cast("bigint").alias("n_rows"), *lists)
+    whole = chunks.groupBy(*keys).agg(F.flatten(ordered_list("__rows", "__chunk")).alias("__rows"))
+    lists = [F.col("__rows")[name].alias(name) for name in names]
+    return whole.select(*keys, F.size("__rows").cast("bigint").alias("n_rows"), *lists)

@@ -18,7 +18,7 @@ from linkloom.functions.names import column, quoted
 from linkloom.functions.text import value_text
 from linkloom.operators.keys import dedup_keep_first
 
-OUTCOME = "_outcome"
+OUTCOME = "__outcome"
 
 
 class MergeMode(StrEnum):
@@ -144,8 +144,8 @@ def merge_mirror(
     old, new = align_types([old.drop(flag), new])
     in_new = _new(key).isNotNull()
     shared = {name: F.when(in_new, _new(name)).otherwise(_old(name)) for name in old.columns if name in new.columns}
-    columns = _upserted_columns(old, new) | shared | {flag: ~in_new & _old("_damaged").isNull()}
-    damaged = unreadable.select(column(key)).distinct().withColumn("_damaged", F.lit(True))
+    columns = _upserted_columns(old, new) | shared | {flag: ~in_new & _old("__damaged").isNull()}
+    damaged = unreadable.select(column(key)).distinct().withColumn("__damaged", F.lit(True))
     return _side_by_side(old.join(damaged, key, "left"), new, key, "full").select(*_aliased(columns))
 
 
@@ -191,9 +191,9 @@ def fold_snapshots(snapshots: Sequence[DataFrame], mode: MergeMode, key: str = R
     """One snapshot that merges like the given ones merged in turn, at the cost of a single shuffle."""
     if len(snapshots) == 1:
         return snapshots[0]
-    stacked = union_by_name(*(rows.withColumn("_turn", F.lit(turn)) for turn, rows in enumerate(snapshots)))
+    stacked = union_by_name(*(rows.withColumn("__turn", F.lit(turn)) for turn, rows in enumerate(snapshots)))
     if MergeMode(mode) is MergeMode.INSERT_ONLY:
-        return dedup_keep_first(stacked, [key], ["_turn"]).drop("_turn")
-    names = [name for name in stacked.columns if name != "_turn"]
-    newest = [last_non_null(column(name), F.col("_turn")).alias(name) for name in names if name != key]
-    return stacked.groupBy(column(key)).agg(F.max("_turn"), *newest).select(*map(column, names))
+        return dedup_keep_first(stacked, [key], ["__turn"]).drop("__turn")
+    names = [name for name in stacked.columns if name != "__turn"]
+    newest = [last_non_null(column(name), F.col("__turn")).alias(name) for name in names if name != key]
+    return stacked.groupBy(column(key)).agg(F.max("__turn"), *newest).select(*map(column, names))

@@ -26,18 +26,18 @@ def backlink_rollups(
     id_lists = {count: F.coalesce(link, F.array()) for link, count in count_by_link.items()}
     id_lists = {count_as: F.concat(*id_lists.values()), **id_lists}
     routes = [
-        F.struct(F.lit(count).alias("_count"), F.array_distinct(ids).alias("_ids")) for count, ids in id_lists.items()
+        F.struct(F.lit(count).alias("__count"), F.array_distinct(ids).alias("__ids")) for count, ids in id_lists.items()
     ]
     # A fact's values travel only with the rows of its merged list, so aggregates see them once.
     values = [name for name in facts.columns if name not in (*scope, *count_by_link)]
     backlinks = facts.select("*", F.inline(F.array(*routes))).select(
         *scope,
-        "_count",
-        F.explode("_ids").alias("_id"),
-        *(F.when(F.col("_count") == count_as, column(name)).alias(name) for name in values),
+        "__count",
+        F.explode("__ids").alias("__id"),
+        *(F.when(F.col("__count") == count_as, column(name)).alias(name) for name in values),
     )
-    totals = backlinks.groupBy(*scope, F.col("_id").alias(RECORD_ID)).agg(
-        *(F.count_if(F.col("_count") == count).alias(count) for count in id_lists),
+    totals = backlinks.groupBy(*scope, F.col("__id").alias(RECORD_ID)).agg(
+        *(F.count_if(F.col("__count") == count).alias(count) for count in id_lists),
         *(value.alias(name) for name, value in measures.items()),
     )
     return dimension.join(totals, [*scope, RECORD_ID], "left").fillna(0, list(id_lists))
@@ -54,8 +54,8 @@ def totals_by_elements(
     """
     lists = [*by, members]
     distinct = facts.withColumns({name: F.array_distinct(name) for name in lists})
-    grouped = distinct.where(F.least(F.lit(1), *map(F.size, by)) > 0).withColumn("_first", F.get(members, 0))
-    is_carrier = F.col(members).eqNullSafe(F.col("_first"))
+    grouped = distinct.where(F.least(F.lit(1), *map(F.size, by)) > 0).withColumn("__first", F.get(members, 0))
+    is_carrier = F.col(members).eqNullSafe(F.col("__first"))
     return (
         explode_product(grouped, lists, [*scope, RECORD_ID])
         .dropna(subset=list(by))

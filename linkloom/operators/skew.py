@@ -37,8 +37,8 @@ def lookup_join(
     own_salt = F.when(is_hot, F.pmod(F.hash(*map(column, spread_by)), F.lit(salts))).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     alike = lookup.withColumns({name: column(name).cast(rows.schema[name].dataType) for name in on})
-    salted = rows.withColumn("_salt", own_salt).join(alike.withColumn("_salt", every_salt), [*on, "_salt"], how)
-    return salted.drop("_salt")
+    salted = rows.withColumn("__salt", own_salt).join(alike.withColumn("__salt", every_salt), [*on, "__salt"], how)
+    return salted.drop("__salt")
 
 
 def _is_broadcast_size(rows: DataFrame) -> bool:

@@ -7,11 +7,13 @@ from hypothesis import strategies as st
 
 from linkloom.errors import TypeDriftError
 from linkloom.operators.merge import (
+    OUTCOME,
     MergeMode,
     fold_snapshots,
     merge_insert_only,
     merge_mirror,
     merge_upsert,
+    merge_with_outcome,
     patch_non_null,
     union_by_name,
 )
@@ -42,6 +44,17 @@ def test_each_merge_settles_every_cell_and_is_idempotent(old, new, merge, expect
     assert_rows(merge(merge(old, new), new), expected)
 
 
+@pytest.mark.parametrize(
+    ("mode", "merge", "of_shared_keys"),
+    [(MergeMode.UPSERT, merge_upsert, ["updated"]), (MergeMode.INSERT_ONLY, merge_insert_only, ["kept", "ignored"])],
+)
+def test_a_counted_merge_has_the_rows_of_the_plain_one(old, new, mode, merge, of_shared_keys):
+    counted = merge_with_outcome(old, new, mode)
+    assert_rows(counted.where(counted[OUTCOME] != "ignored").drop(OUTCOME), merge(old, new).collect())
+    shared = [(key, outcome) for key in "bc" for outcome in of_shared_keys]
+    assert_rows(counted.select("record_id", OUTCOME), [("a", "kept"), ("A", "inserted"), *shared])
+
+
 def test_a_mirror_clears_cells_and_flags_deletions_but_not_damage(spark, old, new):
     old = old.union(frame(spark, old.schema.toDDL(), ("d", 5, "w")))
     unreadable = frame(spark, "record_id string", ["d"], ["d"], ["never seen"])
