@@ -1,4 +1,4 @@
-"""Graph algorithms whose number of passes grows with the logarithm of a chain's length.
+"""Graph algorithms that need far fewer passes than a long chain has links.
 
 Nodes are strings. Each pass is stored in the shared folder, which cuts the lineage and survives
 the loss of an executor, and is released as soon as the next one is complete.

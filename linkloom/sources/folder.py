@@ -88,7 +88,7 @@ class DataFolder:
         return self._landing(sorted({table.cell_format for table in self.catalog.tables}) or ["json"])
 
     def _landing(self, cell_formats: list[str]) -> Landing:
-        rows = reduce(DataFrame.union, (self._to_parse(RECORD_TABLES[each]) for each in cell_formats))
+        rows = reduce(DataFrame.unionByName, (self._to_parse(RECORD_TABLES[each]) for each in cell_formats))
         return Landing(rows, self.catalog.where(lambda table: table.cell_format in cell_formats))
 
     @cached_property

@@ -61,6 +61,14 @@ def test_components(harsh_spark, parents):
     assert_rows(found, [(node, min(group), len(group)) for node, group in zip(parents, members, strict=True)])
 
 
+@pytest.mark.parametrize(("ring", "tail"), [(1, 0), (2, 1), (4, 0), (5, 3), (9, 1)])
+def test_the_passes_do_not_end_early_when_no_long_chain_keeps_them_going(spark, ring, tail):
+    names = [f"n{number}" for number in random.Random(ring).sample(range(100), ring + tail)]
+    rows = [(name, names[index - 1 if index else ring - 1], 1) for index, name in enumerate(names)]
+    totals = graph.subtree_totals(frame(spark, "node string, parent string, size bigint", *rows), ["size"])
+    assert_rows(totals, [(name, len(names) - (index if index >= ring else 0)) for index, name in enumerate(names)])
+
+
 def test_hops_stay_exact_when_shortcuts_overtake_the_search(spark, parents):
     detours = [
         ("chain40", "chain300", 1), ("chain350", "a tail39", 1), ("chain499", "ring0", 1), ("ring9", "chain2", 1)

@@ -52,7 +52,8 @@ JOBS = {
 def deliver(inbox, source, rows):
     folder = Path(inbox.path, f"{source}.parquet")
     folder.mkdir(parents=True, exist_ok=True)
-    write_table(folder / f"part-{len(list(folder.iterdir()))}.parquet", source, rows)
+    write_table(folder / ".arriving", source, rows)
+    (folder / ".arriving").rename(folder / f"part-{len(list(folder.iterdir()))}.parquet")
 
 
 @pytest.fixture
@@ -87,6 +88,20 @@ def test_order_batches_and_restarts_do_not_change_the_result(spark, awkward, inb
     assert_rows(read(run_afresh()), getattr(model, name)(awkward))
 
 
+def test_a_running_job_can_be_read_between_its_batches(awkward, inbox, destination):
+    rows, job = [vars(row).values() for row in awkward.rows("record_changes")], EditBursts(destination)
+    deliver(inbox, "record_changes", rows[::2])
+    query = job.start(inbox.stream("record_changes"), processingTime="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        assert job.read().agg(F.sum("n_changes")).first()[0] == len({tuple(row) for row in rows[::2]})
+        deliver(inbox, "record_changes", rows[1::2])
+        query.processAllAvailable()
+        assert_rows(job.read(), model.stream_edit_bursts(awkward))
+    finally:
+        query.stop()
+
+
 def test_renaming_a_person_rewrites_exactly_their_movies(spark, sample, inbox, destination):
     landing, movies = DataFolder(spark, sample.path).json_landing(), sample.named("Movies")
     person = next(cells["Actors"][0] for cells in movies.values() if cells.get("Actors"))
