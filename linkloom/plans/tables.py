@@ -76,8 +76,9 @@ class TableSync:
             try:
                 if len(rivals) > 1:
                     raise NameCollisionError({export.path: rivals})
-                entered_with = accepted if self.mode == MergeMode.INSERT_ONLY else []
-                snapshots.append(self.shape(staged.table(table, self.key, unless_in=entered_with), table))
+                # What the previous run held has entered already, so most records need not be read again.
+                previous = accepted[-1:] if self.mode == MergeMode.INSERT_ONLY else []
+                snapshots.append(self.shape(staged.table(table, self.key, unless_in=previous), table))
                 accepted.append(table)
             except NameCollisionError as collision:
                 refused.append(TableReport(table, export, refusal=str(collision)))

@@ -54,9 +54,8 @@ def link_integrity(data):
             known = [id_ for id_ in ids if id_ in data.snapshot(table.run, target_table)]
             unnamed = sum(data.primary_value(table.run, target_table, id_) is None for id_ in known)
             repeated = sum(len(each) - len(set(each)) for each in lists)
-            yield table.run, table.id, name, len(
-                lists
-            ), lists.count([]), len(ids), len(ids) - len(known), unnamed, repeated
+            link_counts = (len(ids), len(ids) - len(known), unnamed, repeated)
+            yield table.run, table.id, name, len(lists), lists.count([]), *link_counts
 
 
 def inverse_link_mismatches(data):
@@ -120,6 +119,5 @@ def relink_display_names(data):
                 text = text_of(cells.get(name))
                 for position, shown in enumerate(_shown_names(text) if text else []):
                     ids = holders[shown]
-                    yield table.run, table.id, record_id, name, position, shown, len(
-                        ids
-                    ), ids[0] if len(ids) == 1 else None
+                    only_id = ids[0] if len(ids) == 1 else None
+                    yield table.run, table.id, record_id, name, position, shown, len(ids), only_id

@@ -32,9 +32,8 @@ def infer_table(data):
         for name in set().union(*records):
             values = [cells[name] for cells in records if cells.get(name) is not None]
             kinds = "+".join(sorted(set(map(kind_of, values))))
-            inferred = {
-                "number": "double", "boolean": "boolean", "array": "array", "object": "struct"
-            }.get(kinds, "string")
+            types = {"number": "double", "boolean": "boolean", "array": "array", "object": "struct"}
+            inferred = types.get(kinds, "string")
             if kinds == "number" and all(value == int(value) and -(2**63) <= value < 2**63 for value in values):
                 inferred = "bigint"
             yield table_id, name, inferred, len(records), len(values)

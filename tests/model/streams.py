@@ -64,9 +64,8 @@ def stream_change_counts(data):
 
 
 def stream_edit_bursts(data):
-    for record, times in grouped(
-        ((change.table_id, change.record_id), change.changed_at) for change in data.changes
-    ).items():
+    by_record = grouped(((change.table_id, change.record_id), change.changed_at) for change in data.changes)
+    for record, times in by_record.items():
         bursts = []
         for time in sorted(times):
             if not bursts or time - bursts[-1][-1] > timedelta(minutes=10):

@@ -86,9 +86,8 @@ def test_repeated_clock_times_are_the_earlier_instant_and_skipped_ones_invalid(s
     display = Display.of(spark)
     instants = evaluate(spark, lambda text: display.parse(text, INSTANT), ["3/11/2024 01:30", "10/3/2024 02:30"])
     assert instants == [datetime(2024, 11, 3, 5, 30), None]
-    assert evaluate(
-        spark, lambda text: display.parse(text, DAY), ["29/2/2024", "31/2/2024"]
-    ) == [date(2024, 2, 29), None]
+    days = evaluate(spark, lambda text: display.parse(text, DAY), ["29/2/2024", "31/2/2024"])
+    assert days == [date(2024, 2, 29), None]
 
 
 def test_computed_fields_and_lookups_follow_their_declared_result(spark):

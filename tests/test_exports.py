@@ -161,9 +161,8 @@ def test_a_key_that_the_export_lacks_is_named(destination, notes):
 
 def test_an_empty_text_overwrites_once(destination, notes):
     export = destination.csv("t.csv")
-    assert [
-        sync_table(export, notes(("a", note)), MergeMode.UPSERT).rows_updated for note in ("x", "", "")
-    ] == [0, 1, 0]
+    results = [sync_table(export, notes(("a", note)), MergeMode.UPSERT) for note in ("x", "", "")]
+    assert [result.rows_updated for result in results] == [0, 1, 0]
     assert_rows(export.read(), [("a", None)])
 
 
