@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.names import column
+from linkloom.runtime.splits import estimated_bytes
 
 MAX_HOT_KEYS = 1000
 MAX_SALTS = 4096
@@ -43,7 +44,7 @@ def lookup_join(
 
 def _is_broadcast_size(rows: DataFrame) -> bool:
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+    return estimated_bytes(rows) <= threshold
 
 
 def _frequent_key_hashes(rows: DataFrame, keys: Sequence[str], at_most: int) -> list[int]:

@@ -1,10 +1,15 @@
-"""Keep every core busy when Parquet input cannot be split finely enough."""
+"""How large an input is, and how many tasks it deserves."""
 
 from pyspark.sql import DataFrame
 
 MIN_ROWS_PER_TASK = 4000
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate, which follows the file sizes for a scan and is huge where it knows nothing."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def tasks_worth_adding(table: DataFrame) -> int | None:
     """How many tasks to spread a Parquet scan over before costly work per row; None if it has enough.
 
