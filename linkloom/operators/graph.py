@@ -95,14 +95,14 @@ def _hand_up(state: DataFrame, amounts: Sequence[str]) -> DataFrame:
     )
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, scratch: Scratch | None = None) -> DataFrame:
     """For each ``node``, the smallest node of its ``component`` and that component's ``size``.
 
     Edges ``(source, target)`` join given nodes, in either direction. As in Borůvka's algorithm, each
     pass hooks every node onto a neighbour and collapses the trees that arise, so the graph shrinks
     by a large factor whatever its shape.
     """
-    scratch = Scratch(nodes.sparkSession)
+    scratch = scratch or Scratch(nodes.sparkSession)
     contractions = []
     edges, counts = scratch.store_and_measure(_undirected(edges), n_edges=F.count("*"))
     while counts["n_edges"]:

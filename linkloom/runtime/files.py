@@ -1,11 +1,19 @@
 """Listing, renaming and small text files on any storage that Spark can reach."""
 
+import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+from linkloom.errors import SettingsError
+
+
+def require_plain_path(path: str) -> None:
+    if re.search(r"[*?\[\]{}\\]", path):
+        raise SettingsError(f"Spark would take the path {path!r} for a glob")
+
 
 class Storage:
     """The Hadoop file system behind a URI, with the session's credentials and settings."""

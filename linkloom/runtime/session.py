@@ -1,4 +1,7 @@
-"""A Spark session for the command line and for tests."""
+"""A Spark session for the command line and for tests, and settings that hold for one step of a job."""
+
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -14,3 +17,19 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
         .config(map=settings or {})
     )
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings to what runs or starts within the block, then restore the earlier ones."""
+    earlier = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
