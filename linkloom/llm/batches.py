@@ -40,6 +40,19 @@ def slices(batches: Iterable[pa.RecordBatch], name: str = "text", size: int = SL
                 yield batch.slice(start, end - start)
 
 
+def whole_groups(batches: Iterable[pa.RecordBatch], *names: str) -> Iterator[pa.RecordBatch]:
+    """Recut sorted batches so that none ends within a run of equal keys. The caller bounds those runs."""
+    held = []
+    for batch in batches:
+        if batch.num_rows:
+            batch = pa.concat_batches([*held, batch])
+            last_run = run_bounds(*(batch[name].to_numpy() for name in names))[-2]
+            held = [batch.slice(last_run)]
+            if last_run:
+                yield batch.slice(0, last_run)
+    yield from held
+
+
 def unpack(values: pa.Array | pa.ChunkedArray, dtype=np.uint8) -> tuple[np.ndarray, np.ndarray]:
     """View a string or binary array as a ragged array of ``dtype``."""
     if isinstance(values, pa.ChunkedArray):
