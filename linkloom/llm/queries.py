@@ -4,8 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.llm import bpe
+from linkloom.llm.extraction import extract_main_text
+from linkloom.llm.jaccard import similar_groups
+from linkloom.llm.licenses import scan_licenses
 from linkloom.llm.packing import pack_documents
 from linkloom.llm.quality import QualityRules, fit_line_model, judge_documents
+from linkloom.llm.repeats import remove_repeats
+from linkloom.llm.scoring import score_documents
 from linkloom.llm.vocabulary import read_ranks, read_tokenizer, tokenizer_file
 from linkloom.runtime.files import Storage
 
@@ -18,35 +23,63 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def fitted_rules(spark: SparkSession, data_dir: str) -> QualityRules:
-    """Quality rules whose line model is fitted on the folder's ``labels``, if it has that table."""
-    if not Storage(spark, data_dir).exists(f"{data_dir}/labels.parquet"):
-        return QualityRules()
-    return QualityRules(fit_line_model(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")))
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page, the text of its article and the page that it was compared with."""
+    return extract_main_text(read_table(spark, data_dir, "pages"))
 
 
-def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, the counts behind the base rules, its share of content, and whether it is kept."""
-    verdicts = judge_documents(read_table(spark, data_dir, "documents"), fitted_rules(spark, data_dir))
-    return verdicts.drop("line_is_content")
-
-
-def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, the number and digest of its token ids, and the digest of the bytes that they decode to."""
-    vocabulary = read_ranks(tokenizer_file(MULTILINGUAL_RANKS))
-    encoded = bpe.encode(read_table(spark, data_dir, "documents"), vocabulary, packed=True)
-    return bpe.decode(encoded, vocabulary).select(
-        "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
-    )
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its log10 probability under models learnt from nine tenths of the documents."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
+    return score_documents(read_table(spark, data_dir, "documents"), held_out)
 
 
 def training_pieces(docs: DataFrame) -> DataFrame:
     """The documents as pieces of sequences of 2,048 tokens, with their ids and a checksum of these."""
     pieces = pack_documents(docs, read_tokenizer(tokenizer_file(PACKING_TOKENIZER)), END_OF_DOCUMENT)
-    checksum = F.crc32("token_ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "cost", "token_ids")
+    return pieces.withColumn("ids_crc32", F.crc32("token_ids")).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "cost", "token_ids"
+    )
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per piece of a document, where it lies in its document and in its training sequence."""
     return training_pieces(read_table(spark, data_dir, "documents")).drop("token_ids")
+
+
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its canonical digest and the known licences that it or one of its lines is."""
+    return scan_licenses(read_table(spark, data_dir, "documents"))
+
+
+def repeat_removals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how many words lie in repeats of 35 words or more, and a digest of the others."""
+    cut = remove_repeats(read_table(spark, data_dir, "documents"))
+    kept_words = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]+", " "))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the number and digest of its token ids, and the digest of the bytes that they decode to."""
+    vocabulary = read_ranks(tokenizer_file(MULTILINGUAL_RANKS))
+    encoded = bpe.encode(read_table(spark, data_dir, "documents"), vocabulary, packed=True)
+    digests = F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    return bpe.decode(encoded, vocabulary).select("doc_id", "n_tokens", *digests)
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its numbers of shingles and of links, and the lowest id that links lead to."""
+    return similar_groups(read_table(spark, data_dir, "documents")).drop("digest")
+
+
+def fitted_rules(spark: SparkSession, data_dir: str) -> QualityRules:
+    """Quality rules whose line model is fitted on the folder's ``labels``, if it has that table."""
+    if not Storage(spark, data_dir).exists(f"{data_dir}/labels.parquet"):
+        return QualityRules()
+    return QualityRules(fit_line_model(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the counts behind the base rules, its share of content, and whether it is kept."""
+    verdicts = judge_documents(read_table(spark, data_dir, "documents"), fitted_rules(spark, data_dir))
+    return verdicts.drop("line_is_content")
