@@ -117,6 +117,8 @@ class Family:
         Sets that these links connect have the same leader, so no pair needs to be listed.
         """
         is_linked = self.overlaps(other) >= threshold.pair_overlap(np.add.outer(self.sizes, other.sizes))
+        if other is self:
+            np.fill_diagonal(is_linked, True)
         leaders, other_leaders = _leaders(is_linked)
         rows = np.column_stack([self.ids, self.ids[leaders], np.einsum("ij,j->i", is_linked, other.copies)])
         if other is self:
