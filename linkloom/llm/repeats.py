@@ -86,18 +86,18 @@ def _remove(texts: DataFrame, min_words: int, scratch: Scratch | None) -> DataFr
 
     joined = seeds.where(F.size("windows") == 0).drop("windows").repartition("seed").sortWithinPartitions("seed")
     # The windows of a frequent seed are marked as repeated, and those that turn out unique are then exempted.
-    frequent = seeds.where(F.size("windows") > 0)
+    frequent, place = seeds.where(F.size("windows") > 0), ["chunk", "row_id", "position"]
     unique = (
         frequent.select("*", F.posexplode("windows").alias("step", "window"))
+        .withColumn("position", F.col("position") + F.col("step"))
         .groupBy("seed", "window")
-        .agg(F.min("chunk"), F.min("row_id"), F.min(F.col("position") + F.col("step")), F.count("*").alias("n"))
+        .agg(F.count("*").alias("n"), *(F.min(name).alias(name) for name in place))
         .where("n = 1")
-        .withColumn("n", F.lit(0))
     )
     marks = scratch.store(
         joined.mapInArrow(finder.extend, MARKS)
-        .union(frequent.select("chunk", "row_id", "position", F.size("windows")))
-        .union(unique)
+        .union(frequent.select(*place, F.size("windows")))
+        .union(unique.select(*place, F.lit(0)))
     )
     scratch.release(counts.answers, seeds)
     schema = StructType([*texts.drop("text").schema.toNullable(), *StructType.fromDDL(REPORT)])
