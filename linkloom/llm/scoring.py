@@ -10,7 +10,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.llm.batches import id_and_text, pack, slices, sums, unpack
+from linkloom.llm.batches import id_and_text, pack, slices, sums
 from linkloom.llm.context_mixing import N_CELLS, Learner, Mixer, TokenStream, code_lengths
 from linkloom.llm.corpus import Corpus, CorpusScratch, CountLookup
 from linkloom.llm.words import Words
@@ -19,10 +19,12 @@ from linkloom.runtime.scratch import Scratch
 SMOOTHING = 0.1
 END_TOKEN = 0
 
-# A learner's state is summed with the others in parts that 16-bit places can address.
+# Learners' states are summed in two levels, and in parts that 16-bit places can address.
 PART_SIZE = 1 << 16
 MIXER_PART = -1
+LEARNERS_PER_SUM = 512
 
+STATES = "part int, places binary, values binary"
 SCORES = (
     "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
     "base_score double, score double, bits_per_byte double"
@@ -43,22 +45,21 @@ def fit_mixing_model(docs: DataFrame) -> MixingModel:
     Each task learns online from its partition. The tasks' counts are then added up, and their mixers
     averaged by the bytes that they saw, so the mixer depends slightly on the partitioning.
     """
-    states = "part int, places binary, values binary"
-    summed = (
-        id_and_text(docs)
-        .mapInArrow(_learn, states)
-        .repartition("part")
-        .mapInArrow(_sum_parts, "part int, values binary")
-    )
+    states = id_and_text(docs).mapInArrow(_learn, STATES)
+    team = F.floor(F.spark_partition_id() / LEARNERS_PER_SUM)
+    partial = states.withColumn("team", team).repartition("part", "team").mapInArrow(_sum_parts, STATES)
+    with CorpusScratch(docs.sparkSession) as scratch:
+        parts = scratch.store(partial.repartition("part").mapInArrow(_sum_parts, STATES)).collect()
+
     counts, mixer = np.zeros(2 * N_CELLS, np.float32), Mixer.untrained()
-    for part, packed in summed.collect():
-        values = np.frombuffer(packed, np.float32)
+    for part, places, values in parts:
+        places, values = np.frombuffer(places, np.uint16), np.frombuffer(values, np.float32)
         if part == MIXER_PART:
-            weights, corrections, _ = np.split(values[1:] / values[0], np.cumsum([array.size for array in mixer]))
+            means = np.bincount(places, values / values[0], 1 + mixer.weights.size + mixer.corrections.size)
+            weights, corrections = np.split(means[1:].astype(np.float32), [mixer.weights.size])
             mixer = Mixer(weights.reshape(mixer.weights.shape), corrections)
         else:
-            target = counts[part * PART_SIZE : (part + 1) * PART_SIZE]
-            target[:] = values[: len(target)]
+            counts[part * PART_SIZE :][places] = values
     return MixingModel(docs.sparkSession.sparkContext.broadcast(counts.reshape(-1, 2)), mixer)
 
 
@@ -146,4 +147,4 @@ def _sum_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = totals.setdefault(part, np.zeros(PART_SIZE))
             total[np.frombuffer(places.as_py(), np.uint16)] += np.frombuffer(values.as_py(), np.float32)
     for part, total in totals.items():
-        yield pa.record_batch({"part": np.array([part], np.int32), "values": [total.astype(np.float32).tobytes()]})
+        yield _sparse_parts(total.astype(np.float32), part)
