@@ -2,7 +2,8 @@
 
 A byte is eight binary decisions. For each, several predictors look up how often a 0 and a 1 have
 followed their hashed context. A gate chooses a set of weights, a logistic mixer combines the
-predictors' log-odds with them, and an adaptive probability map refines the result.
+predictors' log-odds with them, and an adaptive probability map refines the result. Within a block
+of text, bytes that are equal and have the same history are predicted once.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ FIRST_BLOCK_BYTES = 1 << 9
 STEP_EVENTS = 2048
 
 SHIFTS = np.arange(7, -1, -1)[:, None]
+HIGH_BYTES = LOW_BYTES.byteswap()
 
 
 class Events(NamedTuple):
@@ -61,16 +63,12 @@ class TokenStream:
     def __len__(self) -> int:
         return len(self.data)
 
-    def events(self, start: int, end: int) -> tuple[np.ndarray, Iterator[Events]]:
-        """The number of the event of each byte of a block, and those events. Equal ones are predicted once."""
+    def keys(self, start: int, end: int) -> np.ndarray:
+        """Each byte of a block as the lowest of eight. The others are its visible history, the nearest highest."""
         depths = _since(self.token_bounds, start, end)
         visible = np.minimum(np.clip(depths + 1, ACROSS_WORDS, HISTORY), _since(self.bounds, start, end))
         window = np.concatenate([np.zeros(max(HISTORY - start, 0), np.uint8), self.data[max(start - HISTORY, 0) : end]])
-        coded = pa.array(octets(window)[: end - start].byteswap() & LOW_BYTES[visible + 1]).dictionary_encode()
-        keys, numbers = coded.dictionary.to_numpy(), coded.indices.to_numpy()
-        depth_of = np.zeros(len(keys), np.uint8)
-        depth_of[numbers] = depths
-        return numbers, _steps(keys, depth_of)
+        return octets(window)[: end - start] << 8 & HIGH_BYTES.take(visible) | self.data[start:end]
 
 
 def _since(bounds: np.ndarray, start: int, end: int) -> np.ndarray:
@@ -82,16 +80,19 @@ def _since(bounds: np.ndarray, start: int, end: int) -> np.ndarray:
     return distances[HISTORY:-HISTORY]
 
 
-def _steps(keys: np.ndarray, depth_of: np.ndarray) -> Iterator[Events]:
-    """A key is a byte below its history. The cells of a context's half byte are neighbours in the table."""
-    masks, salts = LOW_BYTES[list(ORDERS), None], np.array(ORDERS, np.uint64)[:, None] << 56
+def _events(keys: np.ndarray) -> Iterator[Events]:
+    """Distinct keys in small steps. The cells of a context's half byte are neighbours in the table."""
+    masks, salts = HIGH_BYTES[list(ORDERS), None], np.array(ORDERS, np.uint64)[:, None]
+    depth_of = np.full(len(keys), HISTORY, np.uint8)
+    for depth in reversed(range(HISTORY)):
+        depth_of[keys.view(np.uint8)[7 - depth :: 8] | 0x20 == 0x20] = depth
     for depth in range(HISTORY + 1):
         at_depth = np.flatnonzero(depth_of == depth)
         for start in range(0, len(at_depth), STEP_EVENTS):
             numbers = at_depth[start : start + STEP_EVENTS]
             marked = (keys[numbers] & 0xFF | 0x100).view(np.int64)
             partial_bytes = marked >> SHIFTS + 1
-            first = mix(keys[numbers] >> 8 & masks | salts)
+            first = mix(keys[numbers] & masks | salts)
             second = (first + partial_bytes[4].view(np.uint64)) * GOLDEN
             cells = np.empty((8, len(ORDERS), len(numbers)), np.int64)
             np.add((first >> 64 - TABLE_BITS).view(np.int64), partial_bytes[:4, None], out=cells[:4])
@@ -150,17 +151,17 @@ class Learner:
         start = 0
         while start < len(stream):
             end = min(start + min(max(self.n_bytes // 2, FIRST_BLOCK_BYTES), BLOCK_BYTES), len(stream))
-            self._learn_block(*stream.events(start, end))
+            self._learn_block(*np.unique(stream.keys(start, end), return_counts=True))
             self.n_bytes += end - start
             start = end
 
-    def _learn_block(self, numbers: np.ndarray, steps: Iterator[Events]) -> None:
+    def _learn_block(self, keys: np.ndarray, frequencies: np.ndarray) -> None:
         weights, corrections = self.mixer
-        frequencies, earlier = np.bincount(numbers).astype(np.float32), self.counts.copy()
+        frequencies, earlier = frequencies.astype(np.float32), self.counts.copy()
         gradient, map_gradient = np.zeros(weights.shape), np.zeros(len(corrections))
         self._curvature *= 0.5
         self._map_curvature *= 0.5
-        for events in steps:
+        for events in _events(keys):
             times, bits = frequencies[events.numbers], events.bits.astype(np.float32)
             inputs = _log_odds(earlier, events)
             mixed, refined, entries = self.mixer.predict(events, inputs)
@@ -182,9 +183,10 @@ def code_lengths(stream: TokenStream, counts: np.ndarray, mixer: Mixer) -> np.nd
     totals = np.zeros(len(stream.bounds) - 1)
     for start in range(0, len(stream), BLOCK_BYTES):
         end = min(start + BLOCK_BYTES, len(stream))
-        numbers, steps = stream.events(start, end)
-        costs = np.zeros(numbers.max() + 1, np.float32)
-        for events in steps:
+        coded = pa.array(stream.keys(start, end)).dictionary_encode()
+        keys, numbers = coded.dictionary.to_numpy(), coded.indices.to_numpy()
+        costs = np.zeros(len(keys), np.float32)
+        for events in _events(keys):
             refined = mixer.predict(events, _log_odds(counts, events))[1]
             against = np.clip(np.where(events.bits, -refined, refined), -30, 30)
             costs[events.numbers] = np.log1p(np.exp(against)).sum(axis=0)
