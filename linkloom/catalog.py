@@ -108,9 +108,18 @@ class Field:
             return 0
         return DEFAULT_DECIMALS if self.precision is None else self.precision
 
+    @property
+    def element(self) -> Field | None:
+        """For a lookup of numbers, flags, dates or instants, a field like the one that it looks up."""
+        kind = FIELD_KINDS.get(self.result_type, Kind.TEXT)
+        is_formatted = self.is_lookup and kind is not Kind.TEXT and not kind.is_list
+        return Field(self.name, self.result_type, None, self.precision, self.symbol) if is_formatted else None
+
     @property
     def format_key(self) -> str:
         """Equal for fields whose cells are read and shown alike."""
+        if self.element:
+            return f"lookup:{self.element.format_key}"
         return f"{self.value_type}:{self.decimals}:{self.symbol or ''}" if self.kind.is_numeric else self.kind.value
 
     @property
@@ -176,10 +185,11 @@ class Table:
 
 @dataclass(frozen=True)
 class Catalog:
-    """Table declarations by ascending run, and the numbers of all runs that were made."""
+    """Table declarations by ascending run, the numbers of all runs, and each ``(run, base)`` that was fetched."""
 
     tables: tuple[Table, ...]
     runs: tuple[int, ...]
+    fetches: tuple[tuple[int, str], ...] = ()
 
     @property
     def last_run(self) -> int:
@@ -187,6 +197,22 @@ class Catalog:
             raise NotFoundError("no run has landed a schema yet")
         return self.runs[-1]
 
+    @property
+    def newest_runs(self) -> dict[str, int]:
+        """The last run that fetched each base."""
+        fetches = sorted({*self.fetches, *((table.run_no, table.base_id) for table in self.tables)})
+        return {base_id: run_no for run_no, base_id in fetches}
+
+    @property
+    def lagging_bases(self) -> dict[str, int]:
+        """The bases that missed the last run, with their own newest one."""
+        return {base_id: run_no for base_id, run_no in self.newest_runs.items() if run_no < self.last_run}
+
+    def newest(self) -> Catalog:
+        """Each base as its own newest run declares it."""
+        newest_runs = self.newest_runs
+        return self.where(lambda table: table.run_no == newest_runs[table.base_id])
+
     @property
     def base_ids(self) -> list[str]:
         return sorted({table.base_id for table in self.tables})

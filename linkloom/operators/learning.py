@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 from linkloom.catalog import RECORD_ID, Catalog, Field, Kind, Table
 from linkloom.functions.cells import cell, cell_text, typed_cell
 from linkloom.operators.records import declared_cells
-from linkloom.runtime.metadata import collect_bounded
+from linkloom.runtime.metadata import MAX_LABELS
 from linkloom.runtime.scratch import stored
 
-MAX_LABELS = 1000
 HASHED_FEATURES = 1 << 13
 SMOOTHING = 0.01
 QUARTILES = [0.25, 0.5, 0.75]
@@ -24,7 +23,7 @@ QUARTILES = [0.25, 0.5, 0.75]
 
 def classify(training: DataFrame, unseen: DataFrame, label: str, predicted: str) -> DataFrame:
     """Learn ``label`` from the column ``tokens``, and add the likeliest one to ``unseen`` as ``predicted``."""
-    labels = sorted(row[0] for row in collect_bounded(training.select(label).distinct(), MAX_LABELS, "labels"))
+    labels = sorted(row[0] for row in MAX_LABELS.collect(training.select(label).distinct()))
     if not labels:
         return unseen.withColumn(predicted, F.lit(None).cast("string"))
     hashing = HashingTF(inputCol="tokens", outputCol="_features", numFeatures=HASHED_FEATURES)

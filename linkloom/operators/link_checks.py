@@ -20,7 +20,7 @@ from linkloom.operators.links import (
 )
 from linkloom.operators.records import declared_fields, first_landed
 from linkloom.operators.skew import lookup_join
-from linkloom.runtime.metadata import local_frame
+from linkloom.runtime.metadata import broadcast_if_small, local_frame
 from linkloom.runtime.scratch import stored
 
 
@@ -68,7 +68,7 @@ def inverse_link_mismatches(records: DataFrame, catalog: Catalog) -> DataFrame:
         "run_no bigint, table_id string, field_name string, inverse_name string",
     )
     edges = link_cells(linked).withColumn("target_id", F.explode(F.array_distinct("ids")))
-    forward = edges.join(F.broadcast(inverses), FIELD_KEY)
+    forward = edges.join(broadcast_if_small(inverses), FIELD_KEY)
     backward = as_targets(edges, F.col("field_name").alias("inverse_name"), F.col("target_id").alias(RECORD_ID))
     # Matching on both ends of a link leaves no key more than once on either side.
     one_sided = forward.join(backward, [*TARGET_KEY, "inverse_name", RECORD_ID], "anti")
@@ -126,10 +126,10 @@ def stale_lookups(records: DataFrame, catalog: Catalog) -> DataFrame:
     names = {name for route in routes for name in (route.field_name, route.link_name, route.source)} - {None}
     snapshot = stored(first_landed(records.where(F.col("table_id").isin(sorted(tables))), only_cells(names)))
 
-    holders = snapshot.join(F.broadcast(lookups), TABLE_KEY)
+    holders = snapshot.join(broadcast_if_small(lookups), TABLE_KEY)
     sources = lookups.select("run_no", F.col("linked_table_id").alias("table_id"), "source").distinct()
     values = as_targets(
-        snapshot.join(F.broadcast(sources), TABLE_KEY), "source", cell_json(cell(F.col("source"))).alias("value")
+        snapshot.join(broadcast_if_small(sources), TABLE_KEY), "source", cell_json(cell(F.col("source"))).alias("value")
     )
     lookup_key = [*RECORD_KEY, "field_name"]
     ids = F.posexplode_outer(text_list(cell(F.col("link_name")))).alias("position", "target_id")

@@ -16,12 +16,10 @@ from linkloom.functions.readers import CellReader, as_json, as_text, as_typed, a
 from linkloom.operators.keys import dedup_keep_first
 from linkloom.operators.links import json_list, linked_names, resolved_links, with_links
 from linkloom.operators.records import flatten_records, with_cells
-from linkloom.runtime.metadata import collect_bounded
+from linkloom.runtime.metadata import MAX_RUNS
 from linkloom.runtime.scratch import Scratch
 from linkloom.sources.landing import Landing
 
-MAX_RUNS = 100_000
-
 
 @dataclass(frozen=True)
 class CellStyle:
@@ -53,7 +51,7 @@ RESOLVED_TYPED = CellStyle(as_typed, as_text, _typed_names)
 def split_by_run(snapshot: DataFrame, scratch: Scratch) -> dict[int, DataFrame]:
     """Store a snapshot once, and return the rows of each run that has some, by ascending run."""
     rows = scratch.store(snapshot, ["run_no"])
-    run_nos = sorted(row.run_no for row in collect_bounded(rows.select("run_no").distinct(), MAX_RUNS, "runs"))
+    run_nos = sorted(row.run_no for row in MAX_RUNS.collect(rows.select("run_no").distinct()))
     return {run_no: rows.where(F.col("run_no") == run_no).drop("run_no") for run_no in run_nos}
 
 

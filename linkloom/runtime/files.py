@@ -9,9 +9,11 @@ from pyspark.sql import SparkSession
 
 from linkloom.errors import SettingsError
 
+_GLOB_CHARACTER = re.compile(r"[*?\[\]{}\\]")
+
 
 def require_plain_path(path: str) -> None:
-    if re.search(r"[*?\[\]{}\\]", path):
+    if _GLOB_CHARACTER.search(path):
         raise SettingsError(f"Spark would take the path {path!r} for a glob")
 
 
@@ -37,6 +39,26 @@ class Storage:
         matches = self._matches(folder, pattern)
         return matches[-1].getPath().getName() if matches else None
 
+    def folders_with(self, parent: str, file_name: str) -> list[str]:
+        """The folders directly inside ``parent`` that hold a file of this name."""
+        return [f"{parent}/{each.getPath().getParent().getName()}" for each in self._matches(parent, f"*/{file_name}")]
+
+    def visible_files(self, path: str) -> Iterator[str]:
+        """The files that a reader of ``path`` would take, each as what follows ``path``; "" if it is a file itself."""
+        if self.is_file(path):
+            yield ""
+            return
+        for name in self.names(path, "[!._]*"):
+            yield from (f"/{name}{rest}" for rest in self.visible_files(f"{path}/{name}"))
+
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files under a folder."""
+        return self._fs.getContentSummary(self._path(path)).getLength()
+
+    def absolute(self, path: str) -> str:
+        """A path from the root of its file system, without scheme or escapes."""
+        return self._fs.makeQualified(self._path(path)).toUri().getPath()
+
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:
@@ -55,25 +77,33 @@ class Storage:
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
 
+    def make_parent(self, path: str) -> None:
+        self._fs.mkdirs(self._fs.makeQualified(self._path(path)).getParent())
+
     def rename(self, source: str, target: str) -> bool:
         """Rename a file unless the target exists, and tell whether it happened."""
         return not self.exists(target) and self._fs.rename(self._path(source), self._path(target))
 
     def new_folder(self, parent: str, prefix: str) -> "OwnFolder":
-        return OwnFolder(self, parent, prefix)
+        folder = OwnFolder(self, parent, f"{prefix}-{uuid4().hex}")
+        self.make_folder(folder.path)
+        return folder
+
+    def folders_of_run(self, parent: str, token: str) -> list["OwnFolder"]:
+        """The folders that one run made, in any of its attempts, with a prefix that ends in its token."""
+        return [OwnFolder(self, parent, name) for name in self.names(parent, f"*-{token}-{'[0-9a-f]' * 32}")]
 
     def _matches(self, folder: str, pattern: str) -> Sequence:
-        return self._fs.globStatus(self._path(folder, pattern)) or []
+        return self._fs.globStatus(self._path(_GLOB_CHARACTER.sub(r"\\\g<0>", folder), pattern)) or []
 
 
 class OwnFolder:
-    """A freshly made, uniquely named folder. Nothing but such a folder can be removed."""
+    """A uniquely named folder that this run made. Nothing but such a folder can be removed."""
 
-    def __init__(self, storage: Storage, parent: str, prefix: str):
-        self.name = f"{prefix}-{uuid4().hex}"
+    def __init__(self, storage: Storage, parent: str, name: str):
+        self.name = name
         self.path = f"{parent.rstrip('/')}/{self.name}"
         self._fs, self._hadoop_path = storage._fs, storage._path(self.path)
-        storage.make_folder(self.path)
 
     def remove(self) -> None:
         self._fs.delete(self._hadoop_path, True)

@@ -1,13 +1,18 @@
 """Move small, bounded metadata between Python and Spark. Records never take this route."""
 
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from linkloom.errors import TooLargeError
+from linkloom.runtime.splits import estimated_bytes
+
+MAX_BROADCAST_BYTES = 64 << 20
 
 
 def collect_bounded(rows: DataFrame, bound: int, what: str) -> list[Row]:
@@ -18,6 +23,31 @@ def collect_bounded(rows: DataFrame, bound: int, what: str) -> list[Row]:
     return collected
 
 
+@dataclass(frozen=True)
+class Limit:
+    """A bound on one kind of metadata, which a Spark ``setting`` changes. Beyond it a job fails; nothing is cut."""
+
+    setting: str
+    default: int
+    what: str
+
+    def collect(self, rows: DataFrame) -> list[Row]:
+        bound = int(rows.sparkSession.conf.get(self.setting, str(self.default)))
+        return collect_bounded(rows, bound, f"{self.what}; raise {self.setting} to allow more")
+
+
+MAX_DECLARED_FIELDS = Limit("spark.linkloom.maxDeclaredFields", 200_000, "fields in distinct table declarations")
+MAX_COLUMNS = Limit("spark.linkloom.maxColumns", 10_000, "different member names in one table")
+MAX_FILES = Limit("spark.linkloom.maxFiles", 50_000, "earlier export files")
+MAX_RUNS = Limit("spark.linkloom.maxRuns", 100_000, "runs")
+MAX_LABELS = Limit("spark.linkloom.maxLabels", 1000, "different labels")
+
+
+def broadcast_if_small(metadata: DataFrame) -> DataFrame:
+    """Hint a broadcast for a ``local_frame``, whose size is known, unless a long history has made it large."""
+    return F.broadcast(metadata) if estimated_bytes(metadata) <= MAX_BROADCAST_BYTES else metadata
+
+
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     """Python tuples as a DataFrame. Going through Arrow keeps Python workers out of the plan."""
     schema = StructType.fromDDL(ddl)

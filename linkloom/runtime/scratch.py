@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -13,6 +15,8 @@ from linkloom.runtime.files import OwnFolder, Storage
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_open_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every node can reach. Only a single-machine session may leave it unset."""
@@ -27,8 +31,8 @@ def shared_folder(spark: SparkSession) -> str:
 class Scratch:
     """A private folder for intermediate tables.
 
-    It is removed when its ``with`` block ends. Without a block it lasts until the application
-    exits, which is what a lazily evaluated result needs.
+    It is removed when its ``with`` block ends. Without a block it lasts until the enclosing
+    ``scratch_scope`` ends or the application exits, which is what a lazily evaluated result needs.
     """
 
     def __init__(self, spark: SparkSession):
@@ -37,7 +41,9 @@ class Scratch:
         self._folder = self._storage.new_folder(parent, "linkloom")
         self._folder.remove_at_exit()
         self._tables: dict[DataFrame, OwnFolder] = {}
-        self.path = self._folder.path
+        self.spark, self.path = spark, self._folder.path
+        if (scope := _open_scope.get()) is not None:
+            scope.push(self)
 
     def __enter__(self) -> Scratch:
         return self
@@ -66,6 +72,14 @@ class Scratch:
                 self._tables.pop(table).remove()
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove all scratch tables that operators make within the block when it ends. Use their results inside it."""
+    with ExitStack() as scope:
+        scope.callback(_open_scope.reset, _open_scope.set(scope))
+        yield
+
+
 def stored(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, for a plan that reads them several times."""
     return Scratch(rows.sparkSession).store(rows)

@@ -1,8 +1,11 @@
-"""How large an input is, and how many tasks it deserves."""
+"""How large an input is, how many tasks it deserves, and when its parts are worth merging."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 MIN_ROWS_PER_TASK = 4000
+FOLDERS_PER_TIER = 4
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -10,6 +13,21 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The session's partition count. Stating it keeps Spark from merging partitions that are small but costly."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def first_of_full_tier(sizes: Sequence[int]) -> int | None:
+    """The oldest folder that the newer ones outweigh several times over, if there is one.
+
+    Merging from there on multiplies the size of the folder that a row lies in. So a row is rewritten
+    a logarithmic number of times, and a table has a logarithmic number of folders.
+    """
+    starts = range(len(sizes) - FOLDERS_PER_TIER + 1)
+    return next((start for start in starts if FOLDERS_PER_TIER * sizes[start] <= sum(sizes[start:])), None)
+
+
 def tasks_worth_adding(table: DataFrame) -> int | None:
     """How many tasks to spread a Parquet scan over before costly work per row; None if it has enough.
 

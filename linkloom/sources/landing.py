@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from linkloom.catalog import RECORD_KEY, Catalog, FieldFilter, Table
 from linkloom.errors import NotFoundError, SettingsError
 from linkloom.functions.cells import only_cells
+from linkloom.functions.dispatch import belongs_to
 from linkloom.operators.records import first_landed, readable, with_cells
 
 
@@ -38,6 +39,11 @@ class Landing:
     def last_run(self) -> Landing:
         return self.runs(self.catalog.last_run)
 
+    def newest_runs(self) -> Landing:
+        """The tables of each base's own newest run, so that a base that missed the last run is not left out."""
+        newest = self.catalog.newest()
+        return Landing(self.rows.where(belongs_to(newest.tables)), newest, self.key)
+
     def declared(self, keep: Callable[[Table], bool] = lambda _: True) -> Landing:
         """Narrow to the tables of which some declaration passes ``keep``."""
         ids = self.catalog.where(keep).table_ids

@@ -5,6 +5,7 @@ A line or row is *sound* if it parses on its own and has a record id. Nothing in
 
 from __future__ import annotations
 
+from copy import copy
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -16,9 +17,8 @@ from linkloom.errors import NotFoundError
 from linkloom.functions.control import pinned
 from linkloom.functions.text import empty_as_null, quotes_close, split_quoted
 from linkloom.operators.keys import dedup_keep_first
-from linkloom.runtime.metadata import collect_bounded, local_frame
-
-MAX_FILES = 50_000
+from linkloom.runtime.metadata import MAX_FILES, local_frame
+from linkloom.runtime.scratch import Scratch
 
 
 @dataclass(frozen=True)
@@ -36,7 +36,7 @@ class LegacyFile:
 def load_files(export_files: DataFrame) -> list[LegacyFile]:
     """The inventory of earlier exports by path. Its size is checked, so it is safe to broadcast."""
     rows = export_files.select("file_path", "file_kind", "base_id", "table_id", "written_at", "headers")
-    return [LegacyFile(*row) for row in sorted(collect_bounded(rows, MAX_FILES, "earlier export files"))]
+    return [LegacyFile(*row) for row in sorted(MAX_FILES.collect(rows))]
 
 
 def file_tables(spark: SparkSession, files: list[LegacyFile]) -> DataFrame:
@@ -67,6 +67,13 @@ class Grids:
     def of_sheet_rows(cls, rows: DataFrame, files: list[LegacyFile]) -> Grids:
         return cls(rows.withColumnRenamed("row_id", "line_id"), [file for file in files if file.kind == "sheet"])
 
+    def stored(self, scratch: Scratch, paths: list[str]) -> Grids:
+        """The given files, parsed in one scan and split in scratch, so that each can be read without the others."""
+        subset = copy(self)
+        subset.files = {path: self.files[path] for path in paths}
+        subset._rows = scratch.store(self._rows.where(F.col("file_path").isin(paths)), ["file_path"])
+        return subset
+
     def headers(self, path: str) -> list[str]:
         if path not in self.files:
             raise NotFoundError(f"no earlier export {path!r} among {list(self.files)}")

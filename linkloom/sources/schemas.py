@@ -1,12 +1,13 @@
 """Schema documents: one JSON object per base and run that lists its tables and their fields."""
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from itertools import groupby
+from operator import attrgetter
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.catalog import Catalog, Field, Table
-from linkloom.runtime.metadata import collect_bounded
-
-MAX_DECLARED_FIELDS = 200_000
+from linkloom.runtime.metadata import MAX_DECLARED_FIELDS
 
 _OPTIONS = (
     "struct<linkedTableId:string,inverseLinkFieldId:string,precision:int,symbol:string,"
@@ -36,15 +37,18 @@ def read_schema_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def schema_fields(documents: DataFrame) -> DataFrame:
     """One row per base, run, table and field, with the positions of both and the field's options."""
-    return _fields_or_placeholders(documents).where(F.isnotnull("field_position"))
+    return _fields_of(_tables_of(documents), *_FOLDERS).where(F.isnotnull("field_position"))
 
 
-def _fields_or_placeholders(documents: DataFrame) -> DataFrame:
+def _tables_of(documents: DataFrame) -> DataFrame:
     """A document that declares nothing leaves a row of nulls, as its run still counts."""
-    tables = documents.select(*_FOLDERS, F.posexplode_outer("tables").alias("table_position", "table"))
+    return documents.select(*_FOLDERS, F.posexplode_outer("tables").alias("table_position", "table"))
+
+
+def _fields_of(tables: DataFrame, *kept: Column | str) -> DataFrame:
     fields = tables.select("*", F.posexplode_outer("table.fields").alias("field_position", "field"))
     return fields.select(
-        *_FOLDERS,
+        *kept,
         "table_position",
         F.col("table.id").alias("table_id"),
         F.col("table.name").alias("table_name"),
@@ -81,12 +85,24 @@ def _field(row: Row) -> Field:
 
 
 def load_catalog(documents: DataFrame) -> Catalog:
-    """The declarations as Python objects. Their number is checked, so they are safe to broadcast."""
-    rows = collect_bounded(_fields_or_placeholders(documents), MAX_DECLARED_FIELDS, "declared fields")
-    declared = [row for row in rows if row.field_position is not None]
-    fields: dict[tuple, list[Field]] = {}
-    for row in sorted(declared, key=lambda row: (row.run_no, row.base_id, row.table_position, row.field_position)):
-        table = (row.base_id, row.run_no, row.table_id, row.table_name, row.cell_format)
-        fields.setdefault(table, []).append(_field(row))
-    tables = tuple(Table(*identity, tuple(own), cell_format) for (*identity, cell_format), own in fields.items())
-    return Catalog(tables, tuple(sorted({row.run_no for row in rows})))
+    """The declarations as Python objects. A table that many runs declare alike is collected, and held, once."""
+    distinct = (
+        _tables_of(documents.coalesce(1))
+        .groupBy("base_id", "cell_format", "table_position", "table")
+        .agg(F.collect_list("run_no").alias("run_nos"))
+    )
+    once_per_table = F.when(F.zeroifnull("field_position") == 0, F.col("run_nos")).alias("run_nos")
+    described = _fields_of(distinct, "base_id", "cell_format", F.array_min("run_nos").alias("since"), once_per_table)
+    identity = attrgetter("base_id", "since", "table_position")
+    rows = sorted(MAX_DECLARED_FIELDS.collect(described), key=lambda row: (identity(row), row.field_position))
+
+    tables, fetches = {}, set()
+    for _, (head, *others) in groupby(rows, identity):
+        fields = () if head.field_position is None else tuple(map(_field, [head, *others]))
+        for run_no in head.run_nos:
+            fetches.add((run_no, head.base_id))
+            if fields:
+                table = Table(head.base_id, run_no, head.table_id, head.table_name, fields, head.cell_format)
+                tables[run_no, head.base_id, head.table_position] = table
+    runs = sorted({run_no for run_no, _ in fetches})
+    return Catalog(tuple(tables[key] for key in sorted(tables)), tuple(runs), tuple(sorted(fetches)))
