@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from linkloom.catalog import Kind
 from linkloom.functions.control import let
-from linkloom.functions.text import plain_number
+from linkloom.functions.numbers import WIDE_MARK, unmarked, with_exact_numbers
 
 SPARK_TYPES = {
     Kind.TEXT: "string",
@@ -41,30 +41,27 @@ _JSON_KINDS = {
 _DAY = r"(?!0000)\d{4}-\d{2}-\d{2}"
 _TEXT_FORMS = {Kind.DATE: rf"\A{_DAY}\z", Kind.INSTANT: rf"\A{_DAY}T\d\d:\d\d:\d\d(\.\d+)?Z\z"}
 
-_MAY_HAVE_EXPONENT = r"\d[eE][-+]?\d+\s*[,}\]]"
-_JSON_TOKEN = r'(?s)"(?:[^"\\]++|\\.)*+"|[-\d][-+.\deE]*+|.'
-_EXPONENT_NUMBER = r"\A-?(0|[1-9]\d*)(\.\d+)?[eE][-+]?0*\d\d?\z"
-
-
-def _without_exponents(json_text: Column) -> Column:
-    """Spell out numbers like ``1e3``, which the parser would otherwise read as binary doubles."""
-    tokens = F.transform(
-        F.regexp_extract_all(json_text, F.lit(_JSON_TOKEN), 0),
-        lambda token: F.when(token.rlike(_EXPONENT_NUMBER), plain_number(token.try_cast("double"))).otherwise(token),
-    )
-    return F.when(json_text.rlike(_MAY_HAVE_EXPONENT), F.array_join(tokens, "")).otherwise(json_text)
+# Spark's parser gives up on a string of 20 million characters, and may on any text beyond this size.
+_SURELY_PARSED_BYTES = 1 << 24
 
 
 def _parse_whole(json_text: Column, opening: str, closing: str) -> Column:
     """Parse exactly one JSON object or array; null if the text is cut short, goes on, or is another value.
 
     Spark's parser ignores whatever follows the first value. Nothing can if the first closing bracket
-    ends the text. Otherwise, counting the elements of an array that the text is put into reveals it.
+    ends the text. Otherwise the text is put into an array, where its own hash must come second. A
+    complete value that is too large to parse fails the job, rather than passing for a damaged one.
     """
     opens_right = json_text.startswith(opening) | json_text.rlike(rf"\A\s*\{opening}")
-    closes_at_end = F.octet_length(F.substring_index(json_text, closing, 1)) + 1 == F.octet_length(json_text)
-    is_one_value = closes_at_end | (F.json_array_length(F.concat(F.lit("["), json_text, F.lit(",0]"))) == 2)
-    return F.when(opens_right & is_one_value, F.try_parse_json(_without_exponents(json_text)))
+    size, seal = F.octet_length(json_text), F.xxhash64(json_text).cast("string")
+    closes_at_end = F.octet_length(F.substring_index(json_text, closing, 1)) + 1 == size
+    is_one_value = F.get_json_object(F.concat(F.lit("["), json_text, F.lit(","), seal, F.lit("]")), "$[1]") == seal
+    too_large = F.raise_error(F.format_string("a JSON value of %d bytes is too large for Spark to parse", size))
+    parsed = F.try_parse_json(with_exact_numbers(json_text))
+    return F.when(
+        opens_right & (closes_at_end | is_one_value),
+        F.coalesce(parsed, F.when((size > _SURELY_PARSED_BYTES) & is_one_value, too_large)),
+    )
 
 
 def parse_cells(json_text: Column) -> Column:
@@ -72,9 +69,15 @@ def parse_cells(json_text: Column) -> Column:
     return _parse_whole(json_text, "{", "}")
 
 
-def parse_list(json_text: Column, element_type: str = "variant") -> Column:
+def parse_list(json_text: Column) -> Column:
     """The elements of one complete JSON array; null for any other text."""
-    return _parse_whole(json_text, "[", "]").cast(f"array<{element_type}>")
+    return _parse_whole(json_text, "[", "]").cast("array<variant>")
+
+
+def parse_cell(json_text: Column) -> Column:
+    """The cell that ``cell_json`` wrote."""
+    as_list = with_exact_numbers(F.concat(F.lit("["), json_text, F.lit("]")))
+    return F.variant_get(F.parse_json(as_list), "$[0]", "variant")
 
 
 def cell(name: str | Column) -> Column:
@@ -85,9 +88,13 @@ def cell(name: str | Column) -> Column:
     return all_cells()[name]
 
 
-def all_cells(value_type: str = "variant") -> Column:
-    """The cells as a map by field name. With ``string`` values, it holds their cell texts."""
-    return F.col("cells").cast(f"map<string,{value_type}>")
+def all_cells() -> Column:
+    """The cells as a map by field name."""
+    return F.col("cells").cast("map<string,variant>")
+
+
+def all_cell_texts() -> Column:
+    return F.transform_values(all_cells(), lambda _, value: cell_text(value))
 
 
 def only_cells(names: Iterable[str]) -> Column:
@@ -113,18 +120,29 @@ def filled(value: Column) -> Column:
 
 def cell_text(value: Column) -> Column:
     """A string as it is, any other value as compact JSON, null for a blank cell."""
-    return value.try_cast("string")
+    return unmarked(value.try_cast("string"))
 
 
 def cell_json(value: Column) -> Column:
     """Compact JSON with sorted members and plain numbers; null for a blank cell."""
-    return F.to_json(filled(value))
+    return compact_json(filled(value))
+
+
+def compact_json(cells: Column) -> Column:
+    """A cell, or a list or map of cells, as compact JSON."""
+    return unmarked(F.to_json(cells))
+
+
+def variant_type(value: Column) -> Column:
+    """The name of a cell's variant type, where a wide number counts as a ``DOUBLE``."""
+    is_wide = value.try_cast("string").startswith(WIDE_MARK)
+    return let(F.schema_of_variant(value), lambda name: F.when((name == "STRING") & is_wide, "DOUBLE").otherwise(name))
 
 
 def json_kind(value: Column) -> Column:
     """``array``, ``boolean``, ``number``, ``object`` or ``string``; null for a blank cell."""
     kinds = F.str_to_map(F.lit(",".join(f"{prefix}:{kind}" for prefix, kind in _JSON_KINDS.items())))
-    return kinds[F.substring(F.schema_of_variant(value), 1, 3)]
+    return kinds[F.substring(variant_type(value), 1, 3)]
 
 
 def is_object(value: Column) -> Column:
@@ -137,18 +155,18 @@ def is_real_day(text: Column) -> Column:
 
 
 def _has_shape(value: Column, kind: Kind) -> Column:
-    shape = F.schema_of_variant(value)
+    shape, text = F.schema_of_variant(value), value.try_cast("string")
     match kind:
         case Kind.TEXT:
-            return shape == "STRING"
+            return (shape == "STRING") & ~text.startswith(WIDE_MARK)
         case Kind.INTEGER:
-            return shape.rlike(r"\A(BIGINT|DECIMAL\(\d+,0\))")
+            return shape.rlike(r"\A(BIGINT|DECIMAL\(\d+,0\))") | text.rlike(rf"\A{WIDE_MARK}-?\d+\z")
         case Kind.NUMBER:
-            return shape.rlike(r"\A(BIGINT|DECIMAL|DOUBLE)")
+            return shape.rlike(r"\A(BIGINT|DECIMAL|DOUBLE)") | text.startswith(WIDE_MARK)
         case Kind.FLAG:
             return shape == "BOOLEAN"
         case Kind.DATE | Kind.INSTANT:
-            return cell_text(value).rlike(_TEXT_FORMS[kind])
+            return text.rlike(_TEXT_FORMS[kind])
         case Kind.TEXT_LIST:
             return shape.isin("ARRAY<STRING>", "ARRAY<VOID>")
         case Kind.USER_LIST | Kind.FILE_LIST:
@@ -162,14 +180,21 @@ def _has_shape(value: Column, kind: Kind) -> Column:
 def typed_cell(value: Column, kind: Kind) -> Column:
     """The cell in its kind's Spark type; null if it is blank or mistyped."""
     typed = value.try_cast(SPARK_TYPES[kind])
+    if kind is Kind.NUMBER:
+        typed = F.coalesce(typed, cell_text(value).try_cast("double"))
+    elif kind is Kind.ANY:
+        typed = unmarked(typed)
+    elif kind is Kind.ANY_LIST:
+        typed = F.transform(typed, unmarked)
     if kind.is_list:
-        typed = let(typed, lambda elements: F.when(F.forall(elements, F.isnotnull), elements))
+        is_element = (lambda text: ~text.startswith(WIDE_MARK)) if kind is Kind.TEXT_LIST else F.isnotnull
+        typed = let(typed, lambda elements: F.when(F.forall(elements, is_element), elements))
     return F.when(_has_shape(value, kind), typed)
 
 
 def fits(value: Column, kind: Kind) -> Column:
     """True if the cell is filled and has the shape of its kind; never null."""
-    if kind in _TEXT_FORMS:
+    if kind in _TEXT_FORMS or kind is Kind.TEXT_LIST:
         return typed_cell(value, kind).isNotNull()
     has_shape = _has_shape(value, kind).eqNullSafe(True)
     return has_shape & ~F.exists(coerce_array(value), F.is_variant_null) if kind.is_list else has_shape

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from linkloom.catalog import Field, Kind
 from linkloom.errors import SettingsError
-from linkloom.functions.cells import decimal_cell, fits, typed_cell
+from linkloom.functions.cells import cell_text, coerce_array, decimal_cell, fits, typed_cell
 from linkloom.functions.control import let
 from linkloom.functions.locales import CURRENCY_SIGN, Affixes, Locale, PatternPart, load_locale, pattern_parts
+from linkloom.functions.numbers import plain_decimal, rounded_decimal
 from linkloom.functions.text import empty_as_null, quote_if_needed
 
 # How the record store shows cells unless it is asked otherwise.
@@ -35,7 +36,8 @@ class Display:
     """A locale and a time zone.
 
     Plain display has bare numbers and unquoted lists. A ``decorated`` one is the record store's own:
-    it adds percent signs, gives money its symbol and digit grouping, and quotes ambiguous list elements.
+    it adds percent signs, gives money its symbol and digit grouping, shows looked-up values in their
+    own type's form, and quotes ambiguous list elements.
     """
 
     locale: Locale
@@ -58,6 +60,9 @@ class Display:
         """A JSON cell as display text; null if it is blank, mistyped, false or shows as nothing."""
         if field.kind.is_numeric:
             return F.when(fits(value, field.kind), self._show_number(value, field))
+        if self.decorated and field.element:
+            shown = F.transform(coerce_array(value), lambda each: self._show_element(each, field.element))
+            return F.when(fits(value, field.kind), self.join(shown))
         typed = typed_cell(value, field.kind)
         match field.kind:
             case Kind.FLAG:
@@ -109,13 +114,17 @@ class Display:
         return self.locale.percent if field.value_type == "percent" else self.locale.number
 
     def _show_number(self, value: Column, field: Field) -> Column:
-        number = decimal_cell(value, field.decimals)
+        shift = 2 if self.decorated and field.value_type == "percent" else 0
+        # Rounding the text digit by digit is the slow way, for percentages and what no decimal holds.
+        text = plain_decimal(cell_text(value), shift) if shift else cell_text(value)
+        rounded = let(text, lambda plain: rounded_decimal(plain, field.decimals))
+        number = rounded if shift else F.coalesce(decimal_cell(value, field.decimals).try_cast("string"), rounded)
         if not self.decorated:
-            return F.replace(number.try_cast("string"), F.lit("."), F.lit(self.locale.decimal_mark))
-        if field.value_type == "percent":
-            share = decimal_cell(value, field.decimals + 2).try_cast(f"decimal(30,{field.decimals + 2})")
-            number = (share * 100).try_cast(f"decimal(38,{field.decimals})")
-        return let(number.try_cast("string"), lambda plain: self._decorate(plain, field))
+            return F.replace(number, F.lit("."), F.lit(self.locale.decimal_mark))
+        return let(number, lambda plain: self._decorate(plain, field))
+
+    def _show_element(self, value: Column, element: Field) -> Column:
+        return F.when(fits(value, element.kind), self.show(value, element)).otherwise(cell_text(value))
 
     def _decorate(self, plain: Column, field: Field) -> Column:
         group, last_group = self.locale.group_sizes

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from linkloom.functions.cells import parse_list
+from linkloom.functions.cells import compact_json, parse_list
 from linkloom.functions.control import let, switch
 
 # Bare words of a literal and what they are in JSON.
@@ -40,4 +40,5 @@ def list_literal_to_json(literal: Column) -> Column:
     ``[nan]`` alone is how a record without links was written, so it becomes ``[]``.
     """
     json_text = F.array_join(F.transform(F.regexp_extract_all(literal, F.lit(_TOKEN), 0), _json_token), "")
-    return F.when(literal == _NO_LINKS, F.lit("[]")).otherwise(let(json_text, lambda text: F.to_json(parse_list(text))))
+    compact = let(json_text, lambda text: compact_json(parse_list(text)))
+    return F.when(literal == _NO_LINKS, F.lit("[]")).otherwise(compact)

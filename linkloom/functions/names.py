@@ -2,7 +2,8 @@
 
 import re
 from collections import defaultdict
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from zlib import crc32
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -49,3 +50,21 @@ def collisions(names: Iterable[str], naming: Naming) -> dict[str, list[str]]:
 def require_distinct(names: Iterable[str], naming: Naming) -> None:
     if found := collisions(names, naming):
         raise NameCollisionError(found)
+
+
+def distinct_names(names: Sequence[str], naming: Naming, earlier: Mapping[str, str] | None = None) -> dict[str, str]:
+    """The result of ``naming`` for each name, with a suffix from the name's checksum where that is taken.
+
+    Names keep what ``earlier`` gave them, and do not take what it gave to another spelling, unless
+    one of the two is that result itself.
+    """
+    require_distinct(names, str)
+    earlier, given = earlier or {}, {}
+    reserved = {result for name, result in earlier.items() if name != result}
+    for name in sorted(names, key=lambda name: (name not in earlier, name != naming(name), name)):
+        result = earlier.get(name, naming(name))
+        while result in given or result in reserved and result not in (name, earlier.get(name)):
+            result += f"_{crc32(name.encode()):08x}"
+        given[result] = name
+    by_name = {name: result for result, name in given.items()}
+    return {name: by_name[name] for name in names}

@@ -6,6 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from linkloom.functions.numbers import unmarked
+
 NESTED_TYPES = (T.ArrayType, T.MapType, T.StructType)
 
 # Spark cuts timestamps to milliseconds in text unless it is told otherwise.
@@ -28,7 +30,7 @@ def plain_number(value: Column) -> Column:
 
 def nested_text(value: Column) -> Column:
     """A list or object as compact JSON in which null elements and members stay visible."""
-    return F.to_json(value, JSON_OPTIONS)
+    return unmarked(F.to_json(value, JSON_OPTIONS))
 
 
 def value_text(value: Column, data_type: T.DataType) -> Column:
@@ -39,7 +41,7 @@ def value_text(value: Column, data_type: T.DataType) -> Column:
         return value.cast("variant").cast("string")
     if isinstance(data_type, T.FractionalType):
         return plain_number(value.cast("string").cast("double"))
-    return value.cast("string")
+    return unmarked(value.cast("string")) if isinstance(data_type, T.VariantType) else value.cast("string")
 
 
 def json_on_one_line(json_text: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.catalog import RECORD_ID
-from linkloom.functions.cells import all_cells, json_kind
+from linkloom.functions.cells import all_cell_texts, json_kind
 from linkloom.functions.text import empty_as_null
 from linkloom.operators.merge import union_by_name
 from linkloom.operators.records import explode_cells
@@ -54,8 +54,8 @@ def merge_preview(old: DataFrame, new: DataFrame, by: Sequence[str] = ()) -> Dat
     An upsert applies the changed and filled cells, insert-only none, and neither the cleared ones.
     """
     keys = [*by, RECORD_ID]
-    both = old.select(*keys, all_cells("string").alias("old")).join(
-        new.select(*keys, all_cells("string").alias("new")), keys
+    both = old.select(*keys, all_cell_texts().alias("old")).join(
+        new.select(*keys, all_cell_texts().alias("new")), keys
     )
 
     def compare(_, before, after):

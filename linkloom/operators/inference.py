@@ -1,16 +1,16 @@
 """Find the columns and types of sparse records when no schema is at hand."""
 
+import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from linkloom.functions.cells import all_cells, cell, cell_text, filled
-from linkloom.functions.names import require_distinct
-from linkloom.runtime.metadata import collect_bounded
-
-MAX_COLUMNS = 10_000
-MAX_DECIMAL_DIGITS = 38
+from linkloom.errors import TypeDriftError
+from linkloom.functions.cells import all_cells, cell, cell_text, filled, variant_type
+from linkloom.functions.names import distinct_names
+from linkloom.functions.numbers import MAX_DECIMAL_DIGITS
+from linkloom.runtime.metadata import MAX_COLUMNS
 
 
 def _describe_members(records: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -32,7 +32,7 @@ def _describe_members(records: DataFrame, by: Sequence[str]) -> DataFrame:
     )
     return (
         records.select(*by, F.posexplode_outer(all_cells()).alias("position", "field_name", "cell"))
-        .withColumn("shape", F.schema_of_variant(value))
+        .withColumn("shape", variant_type(value))
         .withColumn("digits", F.when(is_decimal, F.split(F.btrim(cell_text(value), F.lit("-")), r"\.")))
         .groupBy(*by, "field_name")
         .agg(
@@ -42,6 +42,7 @@ def _describe_members(records: DataFrame, by: Sequence[str]) -> DataFrame:
             F.max(F.length(F.get("digits", 0))).alias("integer_digits"),
             F.max(F.coalesce(F.length(F.get("digits", 1)), F.lit(0))).alias("fraction_digits"),
             always(is_decimal).alias("all_decimal"),
+            always(shape == "STRING").alias("all_text"),
             always(shape.isin("ARRAY<VOID>", "ARRAY<STRING>")).alias("all_text_lists"),
         )
     )
@@ -61,38 +62,49 @@ def infer_columns(records: DataFrame, by: str = "table_id") -> DataFrame:
     )
 
 
-def _exact_type(member: Row) -> str:
+def _exact_type(member: Row, mixed_to_text: bool) -> str:
     """The narrowest Spark type that holds every value of a member without loss."""
     if member.inferred_type == "double":
-        fits = member.all_decimal and member.integer_digits + member.fraction_digits <= MAX_DECIMAL_DIGITS
-        return f"decimal({MAX_DECIMAL_DIGITS},{member.fraction_digits})" if fits else "string"
+        if member.all_decimal and member.integer_digits + member.fraction_digits <= MAX_DECIMAL_DIGITS:
+            return f"decimal({MAX_DECIMAL_DIGITS},{member.fraction_digits})"
+        logging.getLogger(__name__).warning("%r becomes text, as no decimal holds all its numbers", member.field_name)
+        return "string"
     if member.inferred_type in ("array", "struct"):
         return "array<string>" if member.all_text_lists else "variant"
+    if member.inferred_type == "string" and member.all_text is False and not mixed_to_text:
+        raise TypeDriftError(f"{member.field_name!r} holds several kinds of values; ask for text to keep them all")
     return member.inferred_type
 
 
-def detect_types(records: DataFrame) -> dict[str, str]:
-    """The Spark type of every member of one table's records, by name, from a pass over all of them."""
-    members = _describe_members(records, []).where(F.isnotnull("field_name"))
-    found = collect_bounded(members, MAX_COLUMNS, "different member names")
-    return dict(sorted((member.field_name, _exact_type(member)) for member in found))
+def member_names(records: DataFrame) -> list[str]:
+    """The sorted names that occur in one table's records."""
+    return sorted(row[0] for row in MAX_COLUMNS.collect(records.select(F.explode(F.map_keys(all_cells()))).distinct()))
+
 
+def detect_columns(records: DataFrame, at_least: Sequence[str] = (), mixed_to_text: bool = True) -> dict[str, Column]:
+    """A typed column for every member of one table's records, by its exact name, from a pass over all of them.
 
-def member_names(records: DataFrame, by: str) -> dict[str, list[str]]:
-    """The sorted member names that occur in each table, where ``by`` tells the tables apart."""
-    pairs = records.select(by, F.explode(F.map_keys(all_cells()))).distinct()
-    names: dict[str, list[str]] = {}
-    for table, name in sorted(collect_bounded(pairs, MAX_COLUMNS, "different member names")):
-        names.setdefault(table, []).append(name)
-    return names
+    No value is lost. Fractions become decimals and irregular nested values variants. Numbers that no
+    decimal holds become text, with a warning. So do mixed kinds, or they fail without ``mixed_to_text``.
+    Members named in ``at_least`` get a column even if absent.
+    """
+    found = MAX_COLUMNS.collect(_describe_members(records, []).where(F.isnotnull("field_name")))
+    types = dict.fromkeys(at_least, "string")
+    types.update(sorted((member.field_name, _exact_type(member, mixed_to_text)) for member in found))
+    return {
+        name: cell_text(cell(name)) if as_type == "string" else filled(cell(name)).cast(as_type)
+        for name, as_type in types.items()
+    }
 
 
-def infer_table(records: DataFrame, keep: Sequence[str] = (), at_least: Sequence[str] = ()) -> DataFrame:
-    """One table's records with a column per member and nulls in the gaps. No value is lost.
+def infer_table(
+    records: DataFrame, keep: Sequence[str] = (), at_least: Sequence[str] = (), mixed_to_text: bool = True
+) -> DataFrame:
+    """The ``keep`` columns and those of ``detect_columns``, with nulls in the gaps.
 
-    Fractions become decimals, irregular nested values variants, and mixed kinds cell text. The
-    ``keep`` columns come first, and members named in ``at_least`` get a column even if absent.
+    Spark cannot tell names apart that differ only in case, so all but one of such members get a suffix.
     """
-    types = dict.fromkeys(at_least, "string") | detect_types(records)
-    require_distinct([*keep, *types], str.lower)
-    return records.select(*keep, *(filled(cell(name)).cast(as_type).alias(name) for name, as_type in types.items()))
+    columns = detect_columns(records, at_least, mixed_to_text)
+    lower_names = distinct_names([*keep, *columns], str.lower, {name: name.lower() for name in keep})
+    names = {name: name + lower_names[name].removeprefix(name.lower()) for name in columns}
+    return records.select(*keep, *(value.alias(names[name]) for name, value in columns.items()))

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from linkloom.catalog import FIELD_KEY, RECORD_ID, RECORD_KEY, Catalog, Field, FieldFilter, Kind, Table
 from linkloom.functions.cells import all_cells, cell, cell_text, fits, is_filled, parse_cells, typed_cell
 from linkloom.functions.control import pinned
+from linkloom.functions.dispatch import belongs_to
 from linkloom.functions.names import require_distinct
 from linkloom.functions.readers import CellReader, as_typed
 from linkloom.operators.keys import dedup_keep_first
-from linkloom.runtime.metadata import local_frame
+from linkloom.runtime.metadata import broadcast_if_small, local_frame
 
 
 def with_cells(rows: DataFrame, text_column: str = "fields_json") -> DataFrame:
@@ -37,9 +38,23 @@ def field_columns(fields: Sequence[Field], read: CellReader = as_typed) -> list[
     return [read(cell(field.name), field).alias(field.name) for field in fields]
 
 
-def named_columns(table: Table, read: CellReader = as_typed, **field_names: str) -> list[Column]:
-    """Columns for some of a table's fields, given as ``column_name="Field Name"``."""
-    return [read(cell(name), table.field(name)).alias(alias) for alias, name in field_names.items()]
+def columns_across_runs(history: Sequence[Table], names: Sequence[str], read: CellReader = as_typed) -> list[Column]:
+    """Like ``field_columns`` for the rows of several runs, in the types of the newest declaration.
+
+    Where a row's own run declares a field as another kind, its cell must fit that kind, and it is
+    taken as its text if the field has since become text.
+    """
+
+    def value(field: Field) -> Column:
+        landed = converted = cell(field.name)
+        declared = {table: table.field(field.name).kind for table in history if field.name in table.field_names}
+        for kind in set(declared.values()) - {field.kind}:
+            as_newest = cell_text(landed).cast("variant") if field.kind is Kind.TEXT else landed
+            in_its_runs = belongs_to([table for table, own_kind in declared.items() if own_kind is kind])
+            converted = F.when(in_its_runs, F.when(fits(landed, kind), as_newest)).otherwise(converted)
+        return converted
+
+    return [read(value(field), field).alias(field.name) for field in history[-1].fields_named(names)]
 
 
 def flatten_records(records: DataFrame, table: Table, read: CellReader = as_typed, key: str = RECORD_ID) -> DataFrame:
@@ -77,7 +92,7 @@ def explode_cells(records: DataFrame, *keep: str) -> DataFrame:
 
 
 def declared_fields(spark: SparkSession, catalog: Catalog, keep: FieldFilter | None = None) -> DataFrame:
-    """One row per run, table and declared field. The catalog's size is bounded when it is loaded."""
+    """One row per run, table and declared field."""
     return local_frame(
         spark,
         (
@@ -94,4 +109,4 @@ def declared_fields(spark: SparkSession, catalog: Catalog, keep: FieldFilter | N
 def declared_cells(records: DataFrame, catalog: Catalog, keep: FieldFilter | None = None) -> DataFrame:
     """One row per non-blank cell of a field that its run declares, with that field's description."""
     fields = declared_fields(records.sparkSession, catalog, keep)
-    return explode_cells(records, *RECORD_KEY, "line_id").join(F.broadcast(fields), FIELD_KEY)
+    return explode_cells(records, *RECORD_KEY, "line_id").join(broadcast_if_small(fields), FIELD_KEY)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.catalog import RECORD_ID, RECORD_KEY, TABLE_KEY, Catalog, Field, Table
-from linkloom.functions.cells import cell, coerce_array, fits, parse_list
+from linkloom.functions.cells import cell, cell_text, coerce_array, fits, parse_list
 from linkloom.functions.dispatch import per_table, read_by_format
 from linkloom.functions.names import column
 from linkloom.functions.readers import as_ids
@@ -41,7 +41,9 @@ def bridge_table(fact: DataFrame, table: Table, keys: Sequence[str] = (RECORD_ID
     narrow = bridge_columns(fact, table, keys)
     names = [field.name for field in table.lists]
     parsed = [
-        parse_list(column(name), "string").alias(name) if name in names and as_type == "string" else column(name)
+        F.transform(parse_list(column(name)), cell_text).alias(name)
+        if name in names and as_type == "string"
+        else column(name)
         for name, as_type in narrow.dtypes
     ]
     return explode_product(narrow.select(*parsed), names, keys)

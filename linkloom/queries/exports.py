@@ -66,8 +66,8 @@ def export_rendered(
 def export_strings_any_locale(
     spark: SparkSession, data_dir: str, audiences: Sequence[tuple[str, str]] = AUDIENCES
 ) -> DataFrame:
-    """Export the film base's last run once per ``(locale, time zone)``, as the record store would show it."""
-    film = film_base(spark, data_dir).last_run()
+    """Export all runs of the film base once per ``(locale, time zone)``, as the record store would show it."""
+    film = film_base(spark, data_dir)
 
     def export(audience: tuple[str, str]) -> DataFrame:
         locale, time_zone = audience

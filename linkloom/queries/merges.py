@@ -73,7 +73,7 @@ def merge_type_drift(spark: SparkSession, data_dir: str, drift_to_text: bool = T
     folder = DataFolder(spark, data_dir)
     year = typed_cell(cell("Release Year"), Kind.NUMBER).alias("Release Year")
     archived = stored(first_archived(folder.archive_lines(MOVIES_ARCHIVE), year, only_cells(["Reel Code"])))
-    old = infer_table(archived, keep=[RECORD_ID, "Release Year"], at_least=["Reel Code"])
+    old = infer_table(archived, keep=[RECORD_ID, "Release Year"], at_least=["Reel Code"], mixed_to_text=drift_to_text)
     movies = folder.json_landing().last_run().tables("Movies")
     new = movies.snapshot(year, cell_text(cell("Reel Code")).alias("Reel Code"))
     merged = merge.merge_upsert(old, new, drift_to_text=drift_to_text)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.catalog import RECORD_ID, Kind
-from linkloom.functions.cells import all_cells, cell, flat_cell, typed_cell
+from linkloom.functions.cells import all_cell_texts, cell, flat_cell, typed_cell
 from linkloom.functions.text import empty_as_null, json_on_one_line
 from linkloom.operators.keys import dedup_keep_first
 from linkloom.operators.records import with_cells
@@ -17,7 +17,7 @@ from linkloom.operators.records import with_cells
 
 def text_lines(records: DataFrame) -> DataFrame:
     """A ``line_text`` per record with its id and the cell texts of its non-blank cells."""
-    texts = F.map_filter(all_cells("string"), lambda name, text: text.isNotNull() & (name != RECORD_ID))
+    texts = F.map_filter(all_cell_texts(), lambda name, text: text.isNotNull() & (name != RECORD_ID))
     members = F.map_concat(texts, F.create_map(F.lit(RECORD_ID), RECORD_ID))
     return records.select(F.to_json(members).alias("line_text"))
 
@@ -31,17 +31,18 @@ def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     return spark.read.text(paths).toDF("line_text")
 
 
-def _parsed(lines: DataFrame, key: str) -> DataFrame:
+def parse_lines(lines: DataFrame, key: str = RECORD_ID) -> DataFrame:
+    """Add ``cells``, and a ``record_id`` that is null unless the line is sound."""
     return with_cells(lines, "line_text").withColumn(RECORD_ID, empty_as_null(typed_cell(cell(key), Kind.TEXT)))
 
 
 def sound_lines(lines: DataFrame, key: str = RECORD_ID) -> DataFrame:
     """The sound lines with their ``cells`` and ``record_id``."""
-    return _parsed(lines, key).where(F.isnotnull(RECORD_ID))
+    return parse_lines(lines, key).where(F.isnotnull(RECORD_ID))
 
 
 def unsound_lines(lines: DataFrame, key: str = RECORD_ID) -> DataFrame:
-    return _parsed(lines, key).where(F.isnull(RECORD_ID)).select(*lines.columns)
+    return parse_lines(lines, key).where(F.isnull(RECORD_ID)).select(*lines.columns)
 
 
 def typed_lines(lines: DataFrame, kinds: Mapping[str, Kind], lists_as_json: bool = False) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.catalog import RECORD_ID, TABLE_KEY, Catalog, Kind, Table
-from linkloom.functions.cells import cell, is_object, typed_cell
+from linkloom.functions.cells import cell, compact_json, is_object, typed_cell
 from linkloom.functions.control import pinned
 from linkloom.functions.dispatch import belongs_to
 from linkloom.functions.text import json_on_one_line
@@ -52,6 +52,6 @@ def read_envelopes(spark: SparkSession, folder: str, only: Sequence[Table] | Non
 def landing_from_files(spark: SparkSession, folder: str, catalog: Catalog) -> Landing:
     """A landing over envelope files, for any of the export jobs. Narrow the catalog to read less."""
     # A damaged line is kept as a JSON string: visible in the quarantine, but never taken for cells.
-    text = F.coalesce(F.to_json("cells"), F.to_json(F.col("line_text").cast("variant"))).alias("fields_json")
+    text = F.coalesce(compact_json(F.col("cells")), F.to_json(F.col("line_text").cast("variant"))).alias("fields_json")
     lines = read_envelopes(spark, folder, catalog.tables)
     return Landing(lines.select("line_id", *TABLE_KEY, RECORD_ID, text), catalog)

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from linkloom.functions.names import column
+from linkloom.functions.cells import cell, filled, parse_cells
+from linkloom.functions.control import pinned
+from linkloom.functions.names import column, quoted
 from linkloom.functions.text import JSON_OPTIONS, MICROSECOND_FORMATS, NESTED_TYPES, nested_text
 
 
@@ -40,17 +42,41 @@ class FileFormat:
         return spark.read.load(paths, self.name, stored, mode="FAILFAST", **self.options).select(*restored)
 
     def read_foreign(self, spark: SparkSession, paths: list[str], expected: T.StructType | None = None) -> DataFrame:
-        """Read another tool's files, whatever their line ends, without guessing at any type.
-
-        CSV is all text under its header. JSON members are variants unless their type is ``expected``.
-        """
+        """Read another tool's files, whatever their line ends. CSV is all text under its header."""
         options = {name: value for name, value in self.options.items() if name != "lineSep"}
-        rows = spark.read.load(paths, self.name, mode="FAILFAST", **options)
-        if self.name != "json":
-            return rows
+        return spark.read.load(paths, self.name, mode="FAILFAST", **options)
+
+
+class JsonLines(FileFormat):
+    """Spark's JSON source rounds wide numbers, so tables with cells are written and parsed as lines of text."""
+
+    def write(self, rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
+        if not _has_cells(rows.schema):
+            return super().write(rows, folder, partition_by)
+        members = F.struct("*").dropFields(*map(quoted, partition_by)) if partition_by else F.struct("*")
+        lines = rows.select(*map(column, partition_by), nested_text(members).alias("__line"))
+        lines.write.mode("append").partitionBy(*partition_by).text(folder)
+
+    def read(self, spark: SparkSession, paths: str | list[str], schema: T.StructType) -> DataFrame:
+        if not _has_cells(schema):
+            return super().read(spark, paths, schema)
+        in_paths = [schema[name] for name in spark.read.text(paths).columns[1:]]
+        lines = spark.read.schema(T.StructType([T.StructField("__line", T.StringType()), *in_paths])).text(paths)
+        cells = F.coalesce(parse_cells(F.col("__line")), F.raise_error("a line is not one complete JSON object"))
+        members = {each.name: filled(cell(each.name)).cast(each.dataType) for each in schema}
+        members |= {each.name: column(each.name) for each in in_paths}
+        parsed = lines.where(F.trim("__line") != "").withColumn("cells", pinned(cells))
+        return parsed.select(*(value.alias(name) for name, value in members.items()))
+
+    def read_foreign(self, spark: SparkSession, paths: list[str], expected: T.StructType | None = None) -> DataFrame:
+        """Read another tool's files without guessing: members are variants unless their type is ``expected``."""
         types = {each.name: each.dataType for each in expected or ()}
-        members = [T.StructField(name, types.get(name, T.VariantType())) for name in rows.columns or types]
-        return self.read(spark, paths, T.StructType(members))
+        names = super().read_foreign(spark, paths).columns or types
+        return self.read(spark, paths, T.StructType([T.StructField(n, types.get(n, T.VariantType())) for n in names]))
+
+
+def _has_cells(schema: T.StructType) -> bool:
+    return any(isinstance(each.dataType, T.VariantType) for each in schema)
 
 
 # Doubled quotes, nothing trimmed, line breaks kept within cells, and null written as an empty cell.
@@ -70,5 +96,5 @@ CSV = FileFormat(
     },
     is_flat=True,
 )
-JSON_LINES = FileFormat("json", JSON_OPTIONS)
+JSON_LINES = JsonLines("json", JSON_OPTIONS)
 PARQUET = FileFormat("parquet")

@@ -36,6 +36,11 @@ def sample():
     return Data(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
+@pytest.fixture(scope="session")
+def large_sample():
+    return Data(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"))
+
+
 @pytest.fixture(scope="session")
 def awkward(tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("awkward"))

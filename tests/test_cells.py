@@ -3,6 +3,7 @@
 import csv
 import io
 import json
+import zlib
 from datetime import date, datetime
 
 import pytest
@@ -11,8 +12,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from linkloom.catalog import Kind
-from linkloom.errors import NameCollisionError
-from linkloom.functions.cells import cell, cell_text, fits, parse_cells, typed_cell
+from linkloom.errors import NameCollisionError, TypeDriftError
+from linkloom.functions.cells import cell, cell_text, compact_json, fits, json_kind, parse_cells, typed_cell
 from linkloom.functions.literals import list_literal_to_json
 from linkloom.functions.names import header_name, path_segment, warehouse_name
 from linkloom.functions.text import plain_number, split_quoted
@@ -46,6 +47,8 @@ def test_only_one_complete_object_is_readable(spark):
         '"{}"',
         '{"a":1',
         '{"a":1}}',
+        '{"a":1},5]',
+        '{"a":1},0]}',
         "{}{}",
         "{},{}",
         "{} x",
@@ -156,3 +159,37 @@ def test_inferred_table_loses_no_value(spark):
     as_json = [row[0] for row in table.select(F.to_json(F.struct("*"))).collect()]
     first = {name: value for name, value in parse(texts[0]).items() if name != "none"}
     assert [*map(parse, as_json)] == [first | {"mixed": "7"}, parse(texts[1])]
+
+
+def test_no_number_loses_a_digit(spark):
+    numbers = ["9007199254740993e0", "1e40", "1234567890" * 4, "-1.50E-45", "0e5", "12.5e-1", "1." + "0" * 50, "9" * 38]
+    texts = [f'{{"a":{number},"b":[{number},"x"]}}' for number in numbers]
+
+    def described(text):
+        own = F.variant_get(parse_cells(text), "$.a", "variant")
+        typed = typed_cell(own, Kind.NUMBER), typed_cell(own, Kind.TEXT)
+        return F.struct(compact_json(parse_cells(text)), cell_text(own), json_kind(own), *typed)
+
+    expected = [(compact(cells), compact(cells["a"]), "number", float(cells["a"]), None) for cells in map(parse, texts)]
+    assert evaluate(spark, described, texts) == expected
+
+
+def test_a_record_too_large_to_parse_fails_instead_of_vanishing(spark):
+    def landed(ending):
+        text = F.concat(F.lit('{"a":"'), F.repeat(F.lit("x"), (F.col("id") + 21_000_000).cast("int")), F.lit(ending))
+        return readable(spark.range(1).select(text.alias("fields_json")))
+
+    assert landed("").count() == 0
+    with pytest.raises(Exception, match="too large"):
+        landed('"}').count()
+
+
+def test_members_that_differ_only_in_case_get_a_column_each(spark):
+    table = infer_table(readable(frame(spark, "fields_json string", ['{"Title":"a","title":"b"}'])))
+    assert table.first().asDict() == {f"Title_{zlib.crc32(b'Title'):08x}": "a", "title": "b"}
+
+
+def test_one_text_cell_cannot_hide_that_a_column_holds_numbers(spark):
+    records = readable(frame(spark, "fields_json string", ['{"code":7}'], ['{"code":"7"}']))
+    with pytest.raises(TypeDriftError, match="code"):
+        infer_table(records, mixed_to_text=False)

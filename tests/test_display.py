@@ -1,11 +1,13 @@
 import json
 from datetime import date, datetime
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from linkloom.catalog import Field
 from linkloom.errors import SettingsError
+from linkloom.functions.cells import parse_cell
 from linkloom.functions.display import Display
 from linkloom.functions.text import split_quoted
 from linkloom.queries import exports
@@ -13,7 +15,7 @@ from linkloom.sources.folder import SCHEMAS
 from linkloom.sources.schemas import load_catalog, parse_schemas
 from tests.model.data import grouped
 from tests.model.exports import export_rendered
-from tests.model.values import filled
+from tests.model.values import at_scale, filled
 from tests.support import evaluate, frame
 
 MONEY = Field("Fee", "currency", precision=2, symbol="€")
@@ -124,9 +126,32 @@ def test_a_decorated_export_differs_from_the_plain_one_only_by_its_decoration(sp
     by_locale = grouped(
         (row.locale, row[2:]) for row in exports.export_strings_any_locale(spark, sample.path).collect()
     )
-    last_run = [table for table in sample.film if table.run == sample.last]
-    assert stripped(by_locale["en-ie"]) == stripped(export_rendered(sample, last_run))
+    assert stripped(by_locale["en-ie"]) == stripped(export_rendered(sample))
     assert stripped(by_locale["en-ie"]).keys() == stripped(by_locale["de-DE"]).keys()
     irish, german = ({row[1]: row[3] for row in by_locale[tag] if row[2] == "budget"} for tag in ("en-ie", "de-DE"))
     assert german == {id_: text.translate(str.maketrans(",.", ".,", "€")) + "\xa0€" for id_, text in irish.items()}
     assert all("€" in text for text in irish.values())
+
+
+@pytest.mark.parametrize(
+    ("result_type", "elements", "expected"),
+    [
+        ("dateTime", '["2024-01-05T23:15:00Z","soon"]', "06.01.2024 00:15, soon"),
+        ("currency", "[1234.5]", '"1.234,50\xa0€"'),
+        ("checkbox", "[true,false]", "checked"),
+    ],
+)
+def test_looked_up_values_are_shown_in_their_own_form(spark, result_type, elements, expected):
+    display = Display.of(spark, "de-DE", "Europe/Berlin", decorated=True)
+    field = Field("", "multipleLookupValues", result_type=result_type)
+    assert evaluate(spark, lambda text: display.show(parse_cell(text), field), [elements]) == [expected]
+
+
+@pytest.mark.parametrize("decimals", [0, 2])
+def test_numbers_of_any_width_are_rounded_from_their_written_digits(spark, decimals):
+    numbers = ["9007199254740993e0", "1e40", "1234567890" * 4, "-" + "9" * 38]
+    if decimals:
+        numbers += ["9" * 40 + ".995", "-1" + "0" * 40 + ".005", "-1e-50", "0.125" + "0" * 40 + "1"]
+    display, field = Display.of(spark), Field("", "number", precision=decimals)
+    texts = evaluate(spark, lambda text: display.show(parse_cell(text), field), numbers)
+    assert texts == [format(at_scale(Decimal(number), decimals), "f") for number in numbers]

@@ -86,6 +86,7 @@ def test_field_types_are_recognised_from_text_alone(spark, data):
         assert gain_over_commonest(training, [row[2:] for row in rows]) >= 0.25
 
 
+@pytest.mark.parametrize("data", ["sample", "awkward", "large_sample"], indirect=True)
 def test_blank_statuses_get_suggestions_that_beat_the_commonest(spark, data):
     choices = [choice["name"] for choice in data.table("Movies").fields["Status"]["options"]["choices"]]
     known = {
@@ -97,7 +98,7 @@ def test_blank_statuses_get_suggestions_that_beat_the_commonest(spark, data):
     assert_rows([row[:2] for row in rows], known.items() - training.items())
     assert {row.predicted_status for row in rows} <= set(training.values() or [None])
     if len(labelled := [row[1:] for row in rows if row.known_status]) >= 50:
-        assert gain_over_commonest(training.values(), labelled) >= 0.05
+        assert gain_over_commonest(training.values(), labelled) >= (0.15 if len(labelled) >= 500 else 0.05)
 
 
 @pytest.mark.parametrize(("held_out", "suggestion"), [(["b", "c"], "Seen"), (["a", "b", "c"], None)])
