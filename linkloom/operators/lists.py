@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from linkloom.functions.aggregates import ordered_list
 from linkloom.functions.names import column
+from linkloom.runtime.splits import shuffle_partitions
 
 ROWS_PER_SLICE = 20_000
 ORDER_VALUES_PER_CHUNK = 1 << 16
@@ -43,7 +44,7 @@ def explode_product(rows: DataFrame, names: Sequence[str], keys: Sequence[str])
     slices = (
         rows.withColumns({"__size": product_size([*map(column, names)]), **strides})
         .withColumn("__start", F.explode(F.sequence(F.lit(0), last, F.lit(ROWS_PER_SLICE))))
-        .repartition(*map(column, keys), "__start")
+        .repartition(shuffle_partitions(rows), *map(column, keys), "__start")
     )
     numbers = F.sequence("__start", F.least(F.col("__start") + (ROWS_PER_SLICE - 1), last))
     elements = {

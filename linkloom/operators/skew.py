@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.names import column
-from linkloom.runtime.splits import estimated_bytes
+from linkloom.runtime.splits import estimated_bytes, shuffle_partitions
 
 MAX_HOT_KEYS = 1000
 MAX_SALTS = 4096
@@ -32,7 +32,7 @@ def lookup_join(
     if _is_broadcast_size(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
 
-    salts = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
+    salts = min(shuffle_partitions(rows), MAX_SALTS)
     hashes = _frequent_key_hashes(rows if key_source is None else key_source, on, min(4 * salts, MAX_HOT_KEYS))
     is_hot = F.xxhash64(*map(column, on)).isin(hashes)
     own_salt = F.when(is_hot, F.pmod(F.hash(*map(column, spread_by)), F.lit(salts))).otherwise(0)
