@@ -5,13 +5,16 @@ the loss of an executor, and is released as soon as the next one is complete.
 """
 
 from collections.abc import Iterator, Sequence
+from functools import reduce
 from itertools import count
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.operators.skew import lookup_join
 from linkloom.runtime.scratch import Scratch
+from linkloom.runtime.splits import first_of_full_tier, shuffle_partitions
 
 PLAIN_SEARCH_PASSES = 12
 
@@ -165,34 +168,43 @@ def shortest_hops(starts: DataFrame, edges: DataFrame) -> DataFrame:
     Edges are ``(source, target, preference)``. The search is breadth first. If it outlasts a dozen
     passes it is following long chains, so each further pass adds shortcuts of twice the length
     along every node's edge of lowest ``preference``. Shortcuts are real paths, so hops stay exact.
+
+    Edges are partitioned by source once. A pass stores only the nodes that it reaches for the first
+    time or by fewer hops, and these tables are merged in size tiers.
     """
     scratch = Scratch(starts.sparkSession)
     edges = scratch.store(edges.withColumn("length", F.lit(1).cast("bigint")))
-    steps = edges.select("source", "target", "length")
-    is_new = F.col("is_new")
-    reached = starts.select("node", F.lit(0).cast("bigint").alias("hops"), F.lit(True).alias("is_new"))
-    shortcuts = iter(())
-    for number in count(1):
-        offers = steps.join(reached.where(is_new).withColumnRenamed("node", "source"), "source").select(
-            F.col("target").alias("node"), (F.col("hops") + F.col("length")).alias("offer")
-        )
-        best = (
-            reached.drop("is_new")
-            .unionByName(offers, allowMissingColumns=True)
-            .groupBy("node")
-            .agg(F.min("hops").alias("known"), F.min(F.least("hops", "offer")).alias("hops"))
-            .select("node", "hops", (~F.col("hops").eqNullSafe(F.col("known"))).alias("is_new"))
-        )
-        earlier = reached
-        reached, counts = scratch.store_and_measure(best, n_new=F.count_if(is_new))
-        scratch.release(earlier)
-        if not counts["n_new"]:
-            scratch.release(edges)
-            return reached.drop("is_new")
-        if number == PLAIN_SEARCH_PASSES:
-            shortcuts = _shortcuts(scratch, edges.join(reached.select(F.col("node").alias("target")), "target", "anti"))
-        if (longer := next(shortcuts, None)) is not None:
-            steps = steps.unionByName(longer)
+    by_source = edges.drop("preference").repartition(shuffle_partitions(edges), "source").sortWithinPartitions("source")
+    steps, shortcuts = [by_source.persist(StorageLevel.DISK_ONLY)], iter(())
+    found = starts.select("node", F.lit(0).cast("bigint").alias("hops")).distinct()
+    tables, sizes = [], []
+    try:
+        for number in count():
+            frontier, counts = scratch.store_and_measure(found, n_nodes=F.count("*"))
+            if (start := first_of_full_tier(sizes)) is not None:
+                merged = scratch.store(_fewest_hops(tables[start:]))
+                scratch.release(*tables[start:])
+                tables[start:], sizes[start:] = [merged], [sum(sizes[start:])]
+            tables.append(frontier)
+            sizes.append(counts["n_nodes"])
+            if not counts["n_nodes"]:
+                return _fewest_hops(tables)
+
+            reached = reduce(DataFrame.union, tables).toDF("reached", "known")
+            if number == PLAIN_SEARCH_PASSES:
+                shortcuts = _shortcuts(scratch, edges.join(reached, F.col("target") == F.col("reached"), "anti"))
+            if (longer := next(shortcuts, None)) is not None:
+                steps[1:] = [reduce(DataFrame.union, steps[1:], longer)]
+            walked = [each.join(frontier.toDF("source", "hops"), "source") for each in steps]
+            offers = _fewest_hops([each.selectExpr("target AS node", "hops + length AS hops") for each in walked])
+            found = offers.join(reached, F.expr("node = reached AND known <= hops"), "anti")
+    finally:
+        by_source.unpersist()
+        scratch.release(edges)
+
+
+def _fewest_hops(tables: Sequence[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.union, tables).groupBy("node").agg(F.min("hops").alias("hops"))
 
 
 def _shortcuts(scratch: Scratch, edges: DataFrame) -> Iterator[DataFrame]:

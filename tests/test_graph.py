@@ -78,3 +78,18 @@ def test_hops_stay_exact_when_shortcuts_overtake_the_search(spark, parents):
     edge_rows = frame(spark, "source string, target string, preference int", *edges)
     found = graph.shortest_hops(frame(spark, "node string", *zip(starts)), edge_rows)
     assert_rows(found, breadth_first(starts, grouped(edge[:2] for edge in edges)).items())
+
+
+def test_a_search_stores_each_node_a_few_times_at_most(spark, monkeypatch):
+    depth, width, counts, store = 11, 8, [], Scratch.store
+    edges = [(f"{n}/{a}", f"{n + 1}/{b}", 0) for n in range(depth) for a in range(width) for b in range(width)]
+
+    def counting_store(*args):
+        table = store(*args)
+        counts.append(table.count() if "hops" in table.columns else 0)
+        return table
+
+    monkeypatch.setattr(Scratch, "store", counting_store)
+    edge_rows = frame(spark, "source string, target string, preference int", *edges)
+    assert graph.shortest_hops(frame(spark, "node string", ["0/0"]), edge_rows).count() == 1 + depth * width
+    assert sum(counts) < 3 * depth * width
