@@ -1,46 +1,44 @@
 """Rehearse recovery: stop a sync at both of its weak points, and start it again each time.
 
-Recovery relies on how the storage creates and renames files, so run this once on a new kind of
-destination before trusting it with an export.
+Like a killed process, a stopped attempt tidies nothing up. Recovery relies on how the storage creates
+and renames files, so run this once on a new kind of destination before trusting it with an export.
 """
 
-from collections.abc import Sequence
 from contextlib import suppress
-from dataclasses import asdict
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.operators.merge import MergeMode
 from linkloom.plans.sync import SyncResult, sync_table
-from linkloom.sources.exports import Export, Version
-from linkloom.sources.formats import FileFormat
+from linkloom.runtime.files import OwnFolder
+from linkloom.sources.exports import Export
 
 
 class _Stop(Exception):
     pass
 
 
-class _StoppedWhileWriting(FileFormat):
-    """Stops when only the first task has delivered its file."""
+class _StoppedWhileWriting(Export):
+    """Stops when only the first task has delivered its file, which stays behind."""
 
-    def write(self, rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
-        super().write(rows.where(F.spark_partition_id() == 0), folder, partition_by)
+    def _fill(self, folder: OwnFolder, rows: DataFrame) -> None:
+        super()._fill(folder, rows.where(F.spark_partition_id() == 0))
         raise _Stop
 
 
 class _StoppedWhileReplacing(Export):
-    """Stops when the new version is complete but has not yet taken the old one's place."""
+    """Stops after the first rename: the old version has left the path, or some new files have reached it."""
 
-    def commit(self, version: Version) -> None:
+    def _move(self, source: str, target: str) -> None:
+        super()._move(source, target)
         raise _Stop
 
 
 def sync_with_two_stops(export: Export, rows: DataFrame, mode: MergeMode, **options) -> SyncResult:
-    """Like ``sync_table``, and with the same rows in the end. The attempts share nothing but the storage."""
-    spark, path, file_format = export.spark, export.path, export.file_format
-    with suppress(_Stop):
-        sync_table(Export(spark, path, _StoppedWhileWriting(**asdict(file_format))), rows, mode, **options)
-    with suppress(_Stop):
-        sync_table(_StoppedWhileReplacing(spark, path, file_format), rows, mode, **options)
+    """Like ``sync_table``, and with the same rows in the end. The attempts share only the storage and the run id."""
+    for stopping in (_StoppedWhileWriting, _StoppedWhileReplacing):
+        attempt = stopping(export.spark, export.path, export.file_format, export.partition_by, export.run_id)
+        with suppress(_Stop):
+            sync_table(attempt, rows, mode, **options)
     return sync_table(export, rows, mode, **options)

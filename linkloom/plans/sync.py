@@ -12,8 +12,8 @@ from linkloom.operators.keys import require_unique_keys
 from linkloom.operators.merge import OUTCOME, MergeMode, Outcome, merge_with_outcome, unseen_with_outcome
 from linkloom.sources.exports import Export
 
-# An export that has grown to this many folders is rewritten as one.
-MAX_FOLDERS = 32
+# An export that consists of the files of this many writes is rewritten as one.
+MAX_WRITES = 32
 _IN_RESULT = tuple(each for each in Outcome if each is not Outcome.IGNORED)
 
 
@@ -55,7 +55,7 @@ def sync_table(
     version, earlier = export.current(), export.read(rows.schema)
     if version is None or version.unique_key != key:
         require_unique_keys(earlier, key, export.path)
-    keeps_its_files = version and len(version.folders) < MAX_FOLDERS and set(rows.dtypes) <= set(earlier.dtypes)
+    keeps_its_files = version and version.n_writes < MAX_WRITES and set(rows.dtypes) <= set(earlier.dtypes)
     if MergeMode(mode) is MergeMode.INSERT_ONLY and keeps_its_files:
         return _write_counted("merged", export.append, unseen_with_outcome(earlier, rows, key), key, [Outcome.INSERTED])
     if export.file_format.is_flat:

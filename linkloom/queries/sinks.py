@@ -22,6 +22,7 @@ from linkloom.runtime.parallel import run_each
 from linkloom.runtime.scratch import Scratch
 from linkloom.sources import archives
 from linkloom.sources.destination import ARCHIVE, BY_BASE, layout_path
+from linkloom.sources.exports import Export
 from linkloom.sources.folder import DataFolder
 from linkloom.sources.landing import Landing
 from linkloom.sources.workbook import Workbook
@@ -35,18 +36,24 @@ def _people_by_run(film: Landing, scratch: Scratch) -> dict[int, DataFrame]:
     return split_by_run(snapshot.select("run_no", *_PERSON_FIELDS.values(), RECORD_ID), scratch)
 
 
+def _publish_twice(export: Export, folder: DataFolder) -> DataFrame:
+    """The second write replaces the first, as a repeated job would."""
+    movies = folder.table("warehouse_movies").drop("loaded_at")
+    for _ in range(2):
+        export.publish(movies)
+    return nested_to_text(export.read())
+
+
 def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the typed warehouse table as headed CSV, and read it back under the stored schema."""
+    """Publish the typed warehouse table as headed CSV over an earlier copy, and read it under the stored schema."""
     export = trial_destination(spark).csv(layout_path(BY_BASE, "warehouse", "movies", "Movies"))
-    export.publish(DataFolder(spark, data_dir).table("warehouse_movies").drop("loaded_at"))
-    return nested_to_text(export.read())
+    return _publish_twice(export, DataFolder(spark, data_dir))
 
 
 def jsonl_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the typed warehouse table as JSON lines with nested values, and read it back."""
+    """Publish the typed warehouse table as nested JSON lines over an earlier copy, and read it back."""
     export = trial_destination(spark).json_lines(layout_path(ARCHIVE, "warehouse", "movies", "Movies"))
-    export.publish(DataFolder(spark, data_dir).table("warehouse_movies").drop("loaded_at"))
-    return nested_to_text(export.read())
+    return _publish_twice(export, DataFolder(spark, data_dir))
 
 
 def workbook_sink(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """A root folder or bucket prefix, and where each table goes within it."""
 
+from threading import Lock
+
 from pyspark.sql import DataFrame, SparkSession
 
 from linkloom.catalog import Table
@@ -7,6 +9,7 @@ from linkloom.errors import SettingsError
 from linkloom.functions.names import path_segment
 from linkloom.sources.exports import Export
 from linkloom.sources.formats import CSV, JSON_LINES, PARQUET, FileFormat
+from linkloom.sources.versions import VersionedTable
 
 # Path templates for exports. The first keeps a folder per table name, the second survives renames.
 BY_NAME_AND_ID = "Tables/{table_name}/{table_id}.csv"
@@ -14,6 +17,8 @@ BY_ID = "Tables/{table_id}.csv"
 BY_BASE = "Bases/{base_id}/Tables/{table_name}.csv"
 ARCHIVE = "JSON/{table_slug}.json"
 
+QUARANTINE = "Quarantine"
+
 
 def layout_path(layout: str, base_id: str, table_id: str, table_name: str) -> str:
     """Fill a path template. ``table_slug`` is the table's name with underscores for spaces."""
@@ -40,18 +45,24 @@ def table_path(layout: str, table: Table) -> str:
 
 
 class Destination:
-    """Any URI that Spark can write to: a folder, ``s3a://…``, ``abfss://…``, ``gs://…``."""
+    """Any URI that Spark can write to: a folder, ``s3a://…``, ``abfss://…``, ``gs://…``.
+
+    Give every attempt at one run the same ``run_id``, and a restart clears what the run left half written.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, run_id: str | None = None):
         if not root or not root.strip():
             raise SettingsError("a destination is required")
         self.spark = spark
         self.root = root.rstrip("/")
+        self.run_id = run_id
+        self._quarantine_lock = Lock()
 
     def export(self, path: str, file_format: FileFormat, *partition_by: str) -> Export:
-        if ".." in path.split("/"):
-            raise SettingsError(f"the path {path!r} leads out of the destination")
-        return Export(self.spark, f"{self.root}/{path}", file_format, partition_by)
+        return Export(self.spark, self._within(path), file_format, partition_by, self.run_id)
+
+    def versioned(self, path: str, file_format: FileFormat = PARQUET, *partition_by: str) -> VersionedTable:
+        return VersionedTable(self.spark, self._within(path), file_format, partition_by)
 
     def csv(self, path: str) -> Export:
         return self.export(path, CSV)
@@ -64,8 +75,14 @@ class Destination:
 
     def set_aside(self, name: str, rows: DataFrame) -> None:
         """Add damaged input to the quarantine of that name, where it can be inspected and repaired."""
-        self.json_lines(f"Quarantine/{name}").append(rows)
+        with self._quarantine_lock:
+            self.json_lines(f"{QUARANTINE}/{name}").append(rows)
 
     def quarantined(self, name: str) -> DataFrame:
         """What has been set aside under a name, once each however often jobs were repeated."""
-        return self.json_lines(f"Quarantine/{name}").read().distinct()
+        return self.json_lines(f"{QUARANTINE}/{name}").read().distinct()
+
+    def _within(self, path: str) -> str:
+        if ".." in path.split("/"):
+            raise SettingsError(f"the path {path!r} leads out of the destination")
+        return f"{self.root}/{path}"

@@ -1,171 +1,193 @@
-"""A published table that can be replaced while it is being read.
+"""A published table, which any reader of its format finds at its path::
 
-Every write goes to a new folder and becomes current when its small manifest is moved into place::
+    Movies.csv/part-*.csv                    the current rows
+    Movies.csv/_manifest-00000002            their schema
+    _linkloom/Movies.csv/staged/v00000003-…  a version that is being written
+    _linkloom/Movies.csv/history/v00000001-… whatever lay at the path before, until it is expired
 
-    Movies.csv/v00000001-3f…/part-*.csv
-    Movies.csv/v00000002-9a…/part-*.csv
-    Movies.csv/_versions/00000001.json
-    Movies.csv/_versions/00000002.json    the current version: its folders and its schema
-
-No data is renamed, which on an object store would mean copying it, and no earlier run's files are
-removed. An export has one writer at a time.
+A version is written completely beside the path. Two renames then take the old one away and put the
+new one in place, and a writer that stopped between them is finished by the next. On an object store,
+renames are copies. An export has one writer at a time.
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
-import re
 from collections.abc import Sequence
+from contextlib import suppress
 from dataclasses import asdict, dataclass
-from functools import reduce
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from linkloom.errors import NotFoundError, PublishError, SettingsError
-from linkloom.runtime.files import OwnFolder, Storage
+from linkloom.errors import NotFoundError, PublishError
+from linkloom.runtime.files import OwnFolder, Storage, require_plain_path
 from linkloom.sources.formats import FileFormat
 
-_VERSIONS = "_versions"
-_PENDING_MANIFEST = "_pending.json"
-_DATA_FOLDER_NAME = re.compile(r"v(\d{8})-[0-9a-f]{32}")
+_MANIFESTS = "_manifest-[0-9]*"
 
 
 @dataclass(frozen=True)
 class Version:
-    """A manifest. ``unique_key`` names a column known to be unique, ``batch_id`` the last stream batch."""
+    """A manifest. ``n_writes`` counts the writes whose files make it up; ``unique_key`` names a unique column."""
 
     number: int
-    folders: list[str]
+    staged_as: str
     schema: dict
+    n_writes: int = 1
     unique_key: str | None = None
-    batch_id: int | None = None
+
+    @property
+    def file_name(self) -> str:
+        return f"_manifest-{self.number:08d}"
 
 
 class Export:
-    """The table published at exactly ``path``.
+    """The table published at exactly ``path``. A plain file or folder there is the version before the first.
 
-    Plain files that another tool left at the path are read as the version before the first. If
-    the path is itself a file, later versions go to the folder ``<path>.versions`` beside it.
+    All attempts at one run share a ``run_id``, by which a restarted attempt recognises and clears
+    what the run left half written. Without one, each object is a run of its own.
     """
 
-    def __init__(self, spark: SparkSession, path: str, file_format: FileFormat, partition_by: Sequence[str] = ()):
-        if re.search(r"[*?\[\]{}\\]", path):
-            raise SettingsError(f"Spark would take the path {path!r} for a glob")
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        file_format: FileFormat,
+        partition_by: Sequence[str] = (),
+        run_id: str | None = None,
+    ):
+        require_plain_path(path)
         self.spark = spark
         self.path = path.rstrip("/")
         self.file_format = file_format
-        self._partition_by = partition_by
+        self.partition_by = partition_by
+        self.run_id = run_id or uuid4().hex
         self._storage = Storage(spark, path)
-        self._root = f"{self.path}.versions" if self._storage.is_file(self.path) else self.path
-        self._own_folders: dict[str, OwnFolder] = {}
+        parent, slash, name = self.path.rpartition("/")
+        self._staged, self._history = (f"{parent}{slash}_linkloom/{name}/{part}" for part in ("staged", "history"))
 
     def current(self) -> Version | None:
-        name = self._storage.last_name(f"{self._root}/{_VERSIONS}", "[0-9]*.json")
-        return self._read_manifest(f"{self._root}/{_VERSIONS}/{name}") if name else None
-
-    def data_paths(self) -> list[str]:
-        """Where the current rows lie, for tools that read the files themselves; none if absent."""
-        if version := self.current():
-            return self._paths_of(version)
-        if self._root != self.path:
-            return [self.path]
-        names = self._storage.names(self.path)
-        return [
-            f"{self.path}/{name}" for name in names if name[0] not in "._" and not _DATA_FOLDER_NAME.fullmatch(name)
-        ]
+        return self._manifest_in(self._home())
 
     def exists(self) -> bool:
-        return bool(self.data_paths())
+        home = self._home()
+        return bool(self._manifest_in(home)) or next(self._storage.visible_files(home), None) is not None
+
+    def is_plain(self) -> bool:
+        """Whether the path holds files that another tool wrote."""
+        return self.current() is None and self.exists()
 
     def read(self, expected: StructType | None = None) -> DataFrame:
-        """The current version under its stored schema. The DataFrame outlives later replacements.
+        """The current version under its stored schema; the DataFrame is good until that is replaced.
 
         Plain files have no stored schema; if they are JSON, ``expected`` types their known members.
         """
-        version = self.current()
-        if version is None:
-            if not self.exists():
-                raise NotFoundError(f"nothing is published at {self.path}")
-            return self.file_format.read_foreign(self.spark, self.data_paths(), expected)
-        schema, paths = StructType.fromJson(version.schema), self._paths_of(version)
-        # Spark discovers partition folders under one root at a time.
-        roots = paths if self._partition_by else [paths]
-        return reduce(DataFrame.union, (self.file_format.read(self.spark, root, schema) for root in roots))
-
-    def publish(self, rows: DataFrame, unique_key: str | None = None, batch_id: int | None = None) -> None:
+        home = self._home()
+        if version := self._manifest_in(home):
+            return self.file_format.read(self.spark, home, StructType.fromJson(version.schema))
+        if not self.exists():
+            raise NotFoundError(f"nothing is published at {self.path}")
+        return self.file_format.read_foreign(self.spark, [home], expected)
+
+    def publish(self, rows: DataFrame, unique_key: str | None = None) -> None:
         """Replace the content. ``rows`` may be derived from the version that they replace."""
-        self.commit(self.prepare(rows, unique_key, batch_id))
+        self.commit(self.prepare(rows, unique_key))
 
-    def append(self, rows: DataFrame, unique_key: str | None = None, batch_id: int | None = None) -> None:
+    def append(self, rows: DataFrame, unique_key: str | None = None) -> None:
         """Add rows without rewriting the earlier ones, whose columns they must all have."""
-        self.commit(self.prepare(rows, unique_key, batch_id, keep_earlier=True))
+        self.commit(self.prepare(rows, unique_key, keep_earlier=True))
 
-    def prepare(
-        self, rows: DataFrame, unique_key: str | None = None, batch_id: int | None = None, keep_earlier: bool = False
-    ) -> Version:
-        """Write the next version without making it current. A write that fails removes its files."""
+    def prepare(self, rows: DataFrame, unique_key: str | None = None, keep_earlier: bool = False) -> Version:
+        """Write the next version without making it current. Its manifest comes last, and marks it as complete."""
         self.recover()
-        earlier = self.current()
-        number = earlier.number + 1 if earlier else 1
-        kept = earlier.folders if earlier and keep_earlier else []
-        if keep_earlier and not earlier and self.exists():
-            raise PublishError(f"cannot append to the plain files at {self.path}; publish them as a version first")
-        if kept:
+        earlier = self._manifest_in(self.path)
+        if keep_earlier and earlier:
             self._require_appendable(StructType.fromJson(earlier.schema), rows)
-        folder = self._storage.new_folder(self._root, f"v{number:08d}")
-        version = Version(number, [*kept, folder.name], rows.schema.toNullable().jsonValue(), unique_key, batch_id)
-        with folder.removed_on_failure():
-            self.file_format.write(rows, folder.path, self._partition_by)
-            self._storage.create_text(f"{folder.path}/{_PENDING_MANIFEST}", json.dumps(asdict(version)))
-        self._own_folders[folder.name] = folder
+        elif keep_earlier and self.exists():
+            raise PublishError(f"cannot append to the plain files at {self.path}; publish them as a version first")
+        number = earlier.number + 1 if earlier else 1
+        n_writes = earlier.n_writes + 1 if keep_earlier and earlier else 1
+        folder = self._storage.new_folder(self._staged, f"v{number:08d}-{self._run_token}")
+        version = Version(number, folder.name, rows.schema.toNullable().jsonValue(), n_writes, unique_key)
+        self._fill(folder, rows)
+        self._storage.create_text(f"{folder.path}/{version.file_name}", json.dumps(asdict(version)))
         return version
 
     def commit(self, version: Version) -> None:
-        """Make a prepared version the current one."""
-        self._storage.make_folder(f"{self._root}/{_VERSIONS}")
-        pending = f"{self._root}/{version.folders[-1]}/{_PENDING_MANIFEST}"
-        if not self._storage.rename(pending, f"{self._root}/{_VERSIONS}/{version.number:08d}.json"):
+        """Put a prepared version at the path."""
+        staged, earlier = f"{self._staged}/{version.staged_as}", self._manifest_in(self.path)
+        if earlier and earlier.number >= version.number or not self._storage.exists(f"{staged}/{version.file_name}"):
             raise PublishError(f"another writer has published version {version.number} of {self.path}")
+        if version.n_writes == 1:
+            self._retire(version)
+            self._move(staged, self.path)
+            return
+        for name in [*self._storage.visible_files(staged), f"/{version.file_name}"]:
+            self._move(staged + name, self.path + name)
+        self._clear_own_staged()
 
     def recover(self) -> None:
-        """Commit the version, if any, that a stopped writer had written completely."""
-        for name in self._storage.names(self._root, f"v{self._current_number() + 1:08d}-*"):
-            pending = f"{self._root}/{name}/{_PENDING_MANIFEST}"
-            if self._storage.exists(pending):
-                try:
-                    return self.commit(self._read_manifest(pending))
-                except json.JSONDecodeError:
-                    continue
+        """Commit the version that a stopped writer had completed, and clear this run's unfinished ones."""
+        if version := self._awaiting_commit():
+            self.commit(version)
+        self._clear_own_staged()
 
     def stale_folders(self) -> list[str]:
-        """Superseded versions and what killed writers left: safe to expire once nothing reads them."""
-        version = self.current()
-        matches = filter(None, map(_DATA_FOLDER_NAME.fullmatch, self._storage.names(self._root))) if version else []
-        return [
-            f"{self._root}/{match[0]}"
-            for match in matches
-            if match[0] not in version.folders and int(match[1]) <= version.number
-        ]
-
-    def remove_own_superseded(self) -> None:
-        """Remove the folders that this very object wrote and has replaced since."""
-        for name in [path.rpartition("/")[2] for path in self.stale_folders()]:
-            if name in self._own_folders:
-                self._own_folders.pop(name).remove()
+        """Replaced versions, oldest first, and what other runs left unfinished: all are safe to expire."""
+        version = self._manifest_in(self.path)
+        if version is None:
+            return []
+        abandoned = [name for name in self._storage.names(self._staged, "v*") if name < f"v{version.number + 1:08d}"]
+        replaced = self._storage.names(self._history, "v*")
+        return [*(f"{self._history}/{name}" for name in replaced), *(f"{self._staged}/{name}" for name in abandoned)]
+
+    @property
+    def _run_token(self) -> str:
+        return hashlib.sha256(self.run_id.encode()).hexdigest()[:16]
+
+    def _fill(self, folder: OwnFolder, rows: DataFrame) -> None:
+        with folder.removed_on_failure():
+            self.file_format.write(rows, folder.path, self.partition_by)
+
+    def _retire(self, successor: Version) -> None:
+        if self._storage.exists(self.path):
+            self._move(self.path, f"{self._history}/v{successor.number - 1:08d}-{uuid4().hex}")
+
+    def _move(self, source: str, target: str) -> None:
+        self._storage.make_parent(target)
+        if not self._storage.rename(source, target):
+            raise PublishError(f"could not move {source} to {target}")
+
+    def _clear_own_staged(self) -> None:
+        for folder in self._storage.folders_of_run(self._staged, self._run_token):
+            folder.remove()
+
+    def _home(self) -> str:
+        """The path; or, while a swap has emptied that, the complete version that is about to take it."""
+        if not self._storage.exists(self.path) and self._storage.exists(self._history):
+            if version := self._awaiting_commit():
+                return f"{self._staged}/{version.staged_as}"
+        return self.path
+
+    def _awaiting_commit(self) -> Version | None:
+        for name in reversed(self._storage.names(self._staged, "v*")):
+            if version := self._manifest_in(f"{self._staged}/{name}"):
+                earlier = self._manifest_in(self.path)
+                return version if (version.number > earlier.number if earlier else version.n_writes == 1) else None
+        return None
+
+    def _manifest_in(self, folder: str) -> Version | None:
+        if name := self._storage.last_name(folder, _MANIFESTS):
+            # A writer may have been killed halfway through a manifest.
+            with suppress(json.JSONDecodeError):
+                return Version(**json.loads(self._storage.read_text(f"{folder}/{name}")))
+        return None
 
     def _require_appendable(self, stored: StructType, rows: DataFrame) -> None:
         """Earlier files will be read under the new schema: by position if flat, else by name."""
         before = [(field.name, field.dataType.simpleString()) for field in stored]
         if not (before == rows.dtypes if self.file_format.is_flat else set(before) <= set(rows.dtypes)):
             raise PublishError(f"cannot append {rows.dtypes} to {self.path}, which holds {before}")
-
-    def _current_number(self) -> int:
-        version = self.current()
-        return version.number if version else 0
-
-    def _paths_of(self, version: Version) -> list[str]:
-        return [f"{self._root}/{name}" for name in version.folders]
-
-    def _read_manifest(self, path: str) -> Version:
-        return Version(**json.loads(self._storage.read_text(path)))

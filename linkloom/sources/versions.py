@@ -1,4 +1,4 @@
-"""A job's own Parquet table, which changes in atomic steps while it is being read.
+"""A job's own table, which changes in atomic steps while it is being read.
 
 Every write goes to a new folder and becomes current when its small manifest is moved into place::
 
@@ -14,14 +14,16 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from linkloom.errors import NotFoundError, PublishError
 from linkloom.runtime.files import OwnFolder, Storage, require_plain_path
+from linkloom.sources.formats import PARQUET, FileFormat
 
 _VERSIONS = "_versions"
 _PENDING_MANIFEST = "_pending.json"
@@ -30,19 +32,24 @@ _DATA_FOLDER_NAME = re.compile(r"v(\d{8})-[0-9a-f]{32}")
 
 @dataclass(frozen=True)
 class Version:
-    """A manifest. ``properties`` are the writer's own, and change together with the rows."""
+    """A manifest: the ``folders`` with their bytes, oldest first, and ``properties`` that are the writer's own."""
 
     number: int
-    folders: list[str]
+    folders: dict[str, int]
     schema: dict
     properties: dict
 
 
 class VersionedTable:
-    def __init__(self, spark: SparkSession, path: str):
+    """The versions of the table at ``path``."""
+
+    def __init__(
+        self, spark: SparkSession, path: str, file_format: FileFormat = PARQUET, partition_by: Sequence[str] = ()
+    ):
         require_plain_path(path)
         self.spark = spark
         self.path = path.rstrip("/")
+        self._format, self._partition_by = file_format, partition_by
         self._storage = Storage(spark, path)
         self._own_folders: dict[str, OwnFolder] = {}
 
@@ -55,20 +62,23 @@ class VersionedTable:
         version = version or self.current()
         if version is None:
             raise NotFoundError(f"nothing is published at {self.path}")
-        paths = [f"{self.path}/{name}" for name in version.folders]
-        return self.spark.read.schema(StructType.fromJson(version.schema)).parquet(*paths)
+        schema, paths = StructType.fromJson(version.schema), [f"{self.path}/{name}" for name in version.folders]
+        # Spark discovers partition folders under one root at a time.
+        roots = paths if self._partition_by else [paths]
+        return reduce(DataFrame.union, (self._format.read(self.spark, root, schema) for root in roots))
 
-    def commit(self, rows: DataFrame, after: Version | None, kept: Sequence[str] = (), **properties) -> Version:
+    def commit(self, rows: DataFrame, after: Version | None, kept: Iterable[str] = (), **properties) -> Version:
         """Make ``rows`` and the ``kept`` folders the version that follows ``after``.
 
         If another writer has followed ``after`` meanwhile, this fails and leaves no files.
         """
         number = after.number + 1 if after else 1
         folder = self._storage.new_folder(self.path, f"v{number:08d}")
-        version = Version(number, [*kept, folder.name], rows.schema.toNullable().jsonValue(), properties)
         pending = f"{folder.path}/{_PENDING_MANIFEST}"
         with folder.removed_on_failure():
-            rows.write.mode("append").parquet(folder.path)
+            self._format.write(rows, folder.path, self._partition_by)
+            sizes = {name: after.folders[name] for name in kept} | {folder.name: self._storage.size(folder.path)}
+            version = Version(number, sizes, rows.schema.toNullable().jsonValue(), properties)
             self._storage.create_text(pending, json.dumps(asdict(version)))
             self._storage.make_folder(f"{self.path}/{_VERSIONS}")
         if not self._storage.rename(pending, f"{self.path}/{_VERSIONS}/{number:08d}.json"):

@@ -10,11 +10,16 @@ from pyspark.sql import functions as F
 
 from linkloom.errors import BadKeyError, NotFoundError, PublishError, SettingsError, TooLargeError
 from linkloom.operators.merge import MergeMode
+from linkloom.plans import drill
 from linkloom.plans.drill import sync_with_two_stops
 from linkloom.plans.sync import SyncResult, sync_table
 from linkloom.runtime.metadata import collect_bounded
-from linkloom.runtime.scratch import Scratch, shared_folder
+from linkloom.runtime.parallel import run_each
+from linkloom.runtime.scratch import Scratch, scratch_scope, shared_folder, stored
 from linkloom.sources.destination import layout_path
+from linkloom.sources.exports import Export
+from linkloom.sources.formats import CSV
+from linkloom.sources.schemas import load_catalog, parse_schemas
 from linkloom.sources.workbook import Workbook
 from tests.support import assert_rows, frame
 
@@ -25,11 +30,11 @@ def notes(spark):
 
 
 def part_files(export):
-    return [file for folder in export.data_paths() for file in Path(folder).glob("part-*")]
+    return sorted(Path(export.path).glob("part-*"))
 
 
-def data_folders(export):
-    return sorted(map(str, Path(export.path).glob("v*")))
+def staging(export):
+    return Path(export.path).parent / "_linkloom" / Path(export.path).name / "staged"
 
 
 def test_csv_files_are_plain_headed_csv(spark, destination):
@@ -46,15 +51,15 @@ def test_json_lines_keep_nesting_and_explicit_nulls(spark, destination):
     assert lines == [{"none": None, "owners": [{"id": "u", "name": None}]}]
 
 
-def test_publishing_replaces_the_content_while_earlier_readers_go_on(destination, notes):
+def test_a_plain_read_of_the_path_gives_one_current_copy(spark, destination, notes):
     export = destination.csv("t.csv")
     export.publish(notes(("a", "old")))
-    earlier = export.read()
     export.publish(notes(("b", "new")))
     export.publish(export.read())
     assert_rows(export.read(), [("b", "new")])
-    assert_rows(earlier, [("a", "old")])
-    assert export.stale_folders() == data_folders(export)[:2]
+    assert_rows(spark.read.csv(export.path, header=True, recursiveFileLookup=True), [("b", "new")])
+    oldest, _ = export.stale_folders()
+    assert_rows(spark.read.csv(oldest, header=True), [("a", "old")])
 
 
 def test_only_the_exact_path_counts(destination, notes):
@@ -71,7 +76,7 @@ def test_a_failed_write_raises_and_leaves_nothing_behind(destination, notes):
     with pytest.raises(Exception, match="boom"):
         sync_table(export, failing, MergeMode.UPSERT, known_unique=True)
     assert_rows(export.read(), [("a", "x")])
-    assert data_folders(export) == export.data_paths()
+    assert not list(staging(export).iterdir())
 
 
 def test_a_version_that_was_complete_is_committed_on_restart(destination, notes):
@@ -79,25 +84,24 @@ def test_a_version_that_was_complete_is_committed_on_restart(destination, notes)
     restarted = destination.csv("t.csv")
     assert not restarted.exists()
     assert sync_table(restarted, notes(("b", "y")), MergeMode.UPSERT) == SyncResult("merged", 1, 1, 0, 2)
-    assert not list(Path(restarted.path).rglob("_pending*"))
+    assert not list(staging(restarted).iterdir())
 
 
 @pytest.mark.parametrize("manifest", [None, '{"number": 2, "fol'])
 @pytest.mark.parametrize(("mode", "n_stale"), [(MergeMode.UPSERT, 2), (MergeMode.INSERT_ONLY, 1)])
-def test_what_a_killed_writer_left_is_never_read_and_never_removed(destination, notes, manifest, mode, n_stale):
+def test_what_another_run_left_is_never_read_and_never_removed(destination, notes, manifest, mode, n_stale):
     export = destination.csv("t.csv")
     export.publish(notes(("a", "x")))
     # Half-written files, made up for the test.
-    debris = Path(export.path, "v00000002-" + "0" * 32)
+    debris = staging(export) / f"v00000002-{'0' * 16}-{'0' * 32}"
     debris.mkdir()
     (debris / "part-0.csv").write_text('record_id,note\nz,"cut')
     if manifest:
-        (debris / "_pending.json").write_text(manifest)
+        (debris / "_manifest-00000002").write_text(manifest)
     restarted = destination.csv("t.csv")
     assert sync_table(restarted, notes(("b", "y")), mode).action == "merged"
-    restarted.remove_own_superseded()
     assert_rows(restarted.read(), [("a", "x"), ("b", "y")])
-    assert len(data_folders(restarted)) == 3
+    assert (debris / "part-0.csv").exists()
     assert len(restarted.stale_folders()) == n_stale
     assert str(debris) in restarted.stale_folders()
 
@@ -109,8 +113,28 @@ def test_a_twice_stopped_sync_doubles_nothing_and_leaves_no_unfinished_files(des
     later = [(f"r{number}", "y") for number in range(20)]
     sync_with_two_stops(export, notes(*later), mode)
     assert_rows(export.read(), [("a", "x"), *later])
-    assert len(data_folders(export)) == export.current().number == 3
-    assert not [*Path(export.path).rglob("_pending*"), *Path(export.path).rglob("_temporary")]
+    assert export.current().number == 3
+    assert not [*staging(export).iterdir(), *Path(destination.root).rglob("_temporary")]
+
+
+def test_a_restarted_run_meets_and_clears_its_own_half_written_version(spark, destination, notes):
+    path = f"{destination.root}/t.csv"
+    stopped = drill._StoppedWhileWriting(spark, path, CSV, run_id="monday")
+    with pytest.raises(drill._Stop):
+        stopped.publish(notes(("a", "x")))
+    assert list(staging(stopped).glob("*/part-*")) and not stopped.exists()
+    assert sync_table(Export(spark, path, CSV, run_id="monday"), notes(("b", "y")), "upsert").action == "created"
+    assert not list(staging(stopped).iterdir())
+
+
+def test_an_export_stopped_between_its_renames_is_still_there(spark, destination, notes):
+    export = destination.csv("t.csv")
+    export.publish(notes(("a", "x")))
+    with pytest.raises(drill._Stop):
+        sync_table(drill._StoppedWhileReplacing(spark, export.path, CSV), notes(("b", "y")), "upsert")
+    assert not Path(export.path).exists()
+    assert_rows(export.read(), [("a", "x"), ("b", "y")])
+    assert sync_table(export, notes(("c", "z")), "upsert") == SyncResult("merged", 1, 1, 0, 3)
 
 
 def test_a_version_cannot_be_committed_twice(destination, notes):
@@ -132,13 +156,15 @@ def test_appending_needs_the_stored_columns(spark, destination, notes):
 
 @pytest.mark.parametrize("name", ["t.csv", "t.csv/part-0.csv"])
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_plain_files_at_the_path_are_merged_as_text_and_left_in_place(destination, notes, name, line_end):
+def test_plain_files_at_the_path_are_merged_as_text_and_kept_in_the_history(spark, destination, notes, name, line_end):
     plain, content = Path(destination.root, name), line_end.join(["code,record_id", "007,a", "NA,b", '"x\ry\n",c', ""])
     plain.parent.mkdir(parents=True)
     plain.write_bytes(content.encode())
     sync_table(destination.csv("t.csv"), notes(("a", "x")), MergeMode.UPSERT)
     assert_rows(destination.csv("t.csv").read(), [("007", "a", "x"), ("NA", "b", None), ("x\ry\n", "c", None)])
-    assert plain.read_bytes() == content.encode()
+    assert spark.read.csv(f"{destination.root}/t.csv", header=True).where("note = 'x'").count() == 1
+    [replaced] = destination.csv("t.csv").stale_folders()
+    assert Path(replaced + name.removeprefix("t.csv")).read_bytes() == content.encode()
 
 
 @pytest.mark.parametrize("bad_rows", [[("a", "x"), ("a", "y")], [(None, "x")]])
@@ -176,13 +202,13 @@ def test_a_table_of_nothing_but_keys_can_be_synced(spark, destination):
 def test_insert_only_writes_just_the_unseen_rows_until_a_column_is_added(spark, destination, notes):
     export = destination.csv("t.csv")
     sync_table(export, notes(("a", "x"), ("b", "y")), MergeMode.INSERT_ONLY)
-    [first_folder] = export.data_paths()
+    first_files = set(part_files(export))
     keys_only = frame(spark, "record_id string", ["b"], ["c"])
     assert sync_table(export, keys_only, MergeMode.INSERT_ONLY) == SyncResult("merged", 2, 1, 0, 3)
-    assert export.data_paths()[0] == first_folder
+    assert first_files < set(part_files(export))
     wider = notes(("c", "z"), ("d", "w")).withColumn("more", F.lit(1))
     assert sync_table(export, wider, MergeMode.INSERT_ONLY) == SyncResult("merged", 2, 1, 0, 4)
-    assert first_folder not in export.data_paths()
+    assert first_files.isdisjoint(part_files(export))
     assert_rows(export.read(), [("a", "x", None), ("b", "y", None), ("c", None, None), ("d", "w", 1)])
 
 
@@ -209,6 +235,8 @@ def test_scratch_lives_in_the_shared_folder_and_removes_only_itself(spark, tmp_p
     (tmp_path / "other").mkdir()
     with Scratch(session) as scratch:
         assert all(str(tmp_path) in file for file in scratch.store(session.range(3)).inputFiles())
+    with scratch_scope():
+        assert run_each(session, lambda size: stored(session.range(size)).count(), [1, 2]) == [1, 2]
     assert [path.name for path in tmp_path.iterdir()] == ["other"]
 
 
@@ -222,3 +250,15 @@ def test_metadata_beyond_its_bound_raises_instead_of_being_cut(spark):
     assert len(collect_bounded(spark.range(3), 3, "things")) == 3
     with pytest.raises(TooLargeError):
         collect_bounded(spark.range(4), 3, "things")
+
+
+def test_a_long_history_of_equal_schemas_counts_once_against_the_bound(spark):
+    session, fields = spark.newSession(), [{"name": f"f{number}", "type": "url"} for number in range(2000)]
+    document = json.dumps({"tables": [{"id": "t", "name": "T", "fields": fields}]})
+    columns = {"base_id": F.lit("base"), "cell_format": F.lit("json"), "schema_json": F.lit(document)}
+    documents = parse_schemas(session.range(120).toDF("run_no").withColumns(columns))
+    catalog = load_catalog(documents)
+    assert [(table.run_no, len(table.fields)) for table in catalog.tables] == [(run, 2000) for run in range(120)]
+    session.conf.set("spark.linkloom.maxDeclaredFields", 1999)
+    with pytest.raises(TooLargeError, match="spark.linkloom.maxDeclaredFields"):
+        load_catalog(documents)
