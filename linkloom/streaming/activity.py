@@ -1,7 +1,6 @@
 """Jobs that measure the stream of edits: how much is edited, how late it lands, and in which bursts.
 
-Counts must not see an edit twice, so the ids seen so far are kept in Spark's state store. Use its
-RocksDB provider once they outgrow the executors' memory.
+Counts must not see an edit twice, so the ids seen so far are kept in Spark's state store, on disk.
 """
 
 from datetime import timedelta
@@ -34,7 +33,7 @@ class ChangeCounts(StreamJob):
     def __init__(self, destination: Destination, late_after: timedelta = timedelta(hours=1)):
         super().__init__(destination)
         self._late_after = late_after
-        self._hours = RunningTable(destination.parquet("Hours"), _add_up_hours)
+        self._hours = RunningTable(destination.versioned("Hours"), _add_up_hours)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(
@@ -76,7 +75,7 @@ class EditBursts(StreamJob):
     def __init__(self, destination: Destination, gap: timedelta = timedelta(minutes=10)):
         super().__init__(destination)
         self._gap = gap
-        self._slots = RunningTable(destination.parquet("Slots"), lambda rows: _span(rows, "slot"))
+        self._slots = RunningTable(destination.versioned("Slots"), lambda rows: _span(rows, "slot"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select("change_id", *_RECORD, "changed_at").dropDuplicates(["change_id"])

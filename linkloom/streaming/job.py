@@ -6,6 +6,7 @@ however late it is, and batch boundaries and arrival order cannot change a resul
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -14,36 +15,43 @@ from pyspark.sql.types import StructType
 from linkloom.errors import PublishError
 from linkloom.operators.merge import convert_columns
 from linkloom.runtime.metadata import local_frame
+from linkloom.runtime.session import session_settings
+from linkloom.runtime.splits import first_of_full_tier
 from linkloom.sources.destination import Destination
-from linkloom.sources.exports import Export
+from linkloom.sources.versions import Version, VersionedTable
 
-MAX_UNMERGED_BATCHES = 16
 BEFORE_FIRST_BATCH = -1
 
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 class RunningTable:
-    """An export that grows by micro-batches, each of which takes effect exactly once.
+    """A table that grows by micro-batches, each of which takes effect exactly once.
 
-    A batch is appended, so its cost does not grow with the table. ``combine`` merges the rows of
-    several batches: on reading, and for good once enough have piled up. Without it, rows only add up.
+    A batch is appended, so its cost does not grow with the table, and folders are merged in size
+    tiers. ``combine`` merges the rows of several batches, then and on reading. Without it, rows only add up.
     """
 
-    def __init__(self, export: Export, combine: Callable[[DataFrame], DataFrame] | None = None):
-        self.export = export
+    def __init__(self, stored: VersionedTable, combine: Callable[[DataFrame], DataFrame] = lambda rows: rows):
+        self.stored = stored
         self._combine = combine
 
-    def absorb(self, batch_id: int, rows: Callable[[], DataFrame]) -> bool:
-        """Add a batch's ``rows``, combined among themselves, unless it is in already; tell which."""
-        self.export.recover()
-        version = self.export.current()
-        if version and version.batch_id > batch_id > BEFORE_FIRST_BATCH:
-            raise PublishError(f"{self.export.path} is ahead of the stream; restore its checkpoint or start afresh")
-        if version and version.batch_id >= batch_id:
+    def exists(self) -> bool:
+        return self.stored.current() is not None
+
+    def absorb(self, batch_id: int, rows: Callable[[], DataFrame | None]) -> bool:
+        """Add a batch's ``rows``, if it has any, combined among themselves. Tell whether the batch was new."""
+        version = self.stored.current()
+        if version and version.properties["batch_id"] > batch_id > BEFORE_FIRST_BATCH:
+            raise PublishError(f"{self.stored.path} is ahead of the stream; restore its checkpoint or start afresh")
+        if version and version.properties["batch_id"] >= batch_id:
             return False
-        self.export.remove_own_superseded()
-        self.export.append(rows(), batch_id=batch_id)
-        if version and len(version.folders) >= MAX_UNMERGED_BATCHES:
-            self.compact()
+        self.stored.remove_own_superseded()
+        if (added := rows()) is not None:
+            version = self.stored.commit(added, version, kept=version.folders if version else (), batch_id=batch_id)
+            if (start := first_of_full_tier([*version.folders.values()])) is not None:
+                self._merge_from(version, start)
         return True
 
     def absorb_stateful(self, batch_id: int, rows: DataFrame) -> None:
@@ -51,30 +59,30 @@ class RunningTable:
         if not self.absorb(batch_id, lambda: rows):
             rows.write.format("noop").mode("append").save()
 
-    def read(self) -> DataFrame:
-        return self._combine(self.export.read()) if self._is_unmerged() else self.export.read()
-
-    def read_some(self, keys: DataFrame) -> DataFrame:
-        """The rows that have one of the distinct ``keys``. Only those are combined."""
-        rows = self.export.read().join(keys, keys.columns, "semi")
-        return self._combine(rows) if self._is_unmerged() else rows
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """All rows, or those that have one of the distinct ``keys``. Only those are combined."""
+        version = self.stored.current()
+        rows = self.stored.read(version)
+        rows = rows if keys is None else rows.join(keys, keys.columns, "semi")
+        return self._combine(rows) if len(version.folders) > 1 else rows
 
     def compact(self) -> None:
-        """Merge for good, so that the files can be read without ``combine``."""
-        if self._is_unmerged():
-            self.export.publish(self.read(), batch_id=self.export.current().batch_id)
+        """Rewrite the table as one folder, whose files can be read without ``combine``."""
+        if len((version := self.stored.current()).folders) > 1:
+            self._merge_from(version, 0)
 
     def retype(self, schema: StructType) -> None:
         """Rewrite the stored rows if, and only if, a column of theirs has another type in ``schema``."""
-        self.export.recover()
-        if version := self.export.current():
-            stored = self.read()
-            converted = convert_columns(stored, {field.name: field.dataType for field in schema})
-            if converted.dtypes != stored.dtypes:
-                self.export.publish(converted, batch_id=version.batch_id)
+        if version := self.stored.current():
+            rows = self.read()
+            converted = convert_columns(rows, {field.name: field.dataType for field in schema})
+            if converted.dtypes != rows.dtypes:
+                self.stored.commit(converted, version, **version.properties)
 
-    def _is_unmerged(self) -> bool:
-        return self._combine is not None and len(self.export.data_paths()) > 1
+    def _merge_from(self, version: Version, start: int) -> None:
+        tier = replace(version, folders=dict([*version.folders.items()][start:]))
+        merged = self._combine(self.stored.read(tier))
+        self.stored.commit(merged, version, kept=[*version.folders][:start], **version.properties)
 
 
 class StreamJob(ABC):
@@ -94,14 +102,16 @@ class StreamJob(ABC):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Bring the tables up to date with one prepared micro-batch, which may be a replay."""
 
-    def settle(self) -> None:
-        """Leave the tables in their final form once the input is used up."""
-
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
-        """Run in the background, with a trigger such as ``processingTime="5 minutes"``."""
+        """Run in the background, with a trigger such as ``processingTime="5 minutes"``.
+
+        Any state is kept off the heap, in RocksDB, unless the session names another state store.
+        """
+        spark = stream.sparkSession
         writer = self.prepare(stream).writeStream.foreachBatch(self.apply)
         writer = writer.option("checkpointLocation", f"{self.destination.root}/_checkpoint")
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        with session_settings(spark, {STATE_STORE_SETTING: spark.conf.get(STATE_STORE_SETTING, ROCKSDB)}):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def drain(self, stream: DataFrame) -> None:
         """Apply all the input that is available now, then stop. The tables exist even if there is none."""
@@ -112,4 +122,3 @@ class StreamJob(ABC):
             query.stop()
         if not any(progress.numInputRows for progress in query.recentProgress):
             self.apply(self.prepare(local_frame(self.destination.spark, [], stream.schema.toDDL())), BEFORE_FIRST_BATCH)
-        self.settle()

@@ -8,11 +8,12 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from linkloom.errors import PublishError
-from linkloom.sources.exports import Export
+from linkloom.runtime.splits import first_of_full_tier
 from linkloom.sources.folder import DataFolder
-from linkloom.streaming import job as stream_job
+from linkloom.sources.versions import VersionedTable
 from linkloom.streaming.activity import ChangeCounts, EditBursts
 from linkloom.streaming.edits import BridgeRefresh, CellUpsert, ResolvedLinks
+from linkloom.streaming.job import RunningTable
 from linkloom.streaming.landing import InsertOnlyArchive, LandingRouter
 from tests.awkward import write_table
 from tests.model import streams as model
@@ -22,7 +23,7 @@ JOBS = {
     "stream_insert_only": (
         "json_records",
         lambda destination, _: InsertOnlyArchive(destination),
-        lambda job: job.archive.export.read().withColumn("cells", F.to_json("cells")),
+        lambda job: job.archive.read().withColumn("cells", F.to_json("cells")),
     ),
     "stream_flatten_landing": (
         "json_records",
@@ -32,7 +33,7 @@ JOBS = {
     "stream_upsert": (
         "record_changes",
         lambda destination, _: CellUpsert(destination),
-        lambda job: job.cells.export.read().select("table_id", "record_id", "field_name", "cell_text", "changed_at"),
+        lambda job: job.cells.read().select("table_id", "record_id", "field_name", "cell_text", "changed_at"),
     ),
     "stream_resolved_links": (
         "record_changes",
@@ -73,8 +74,8 @@ def test_order_batches_and_restarts_do_not_change_the_result(spark, awkward, inb
         job.drain(inbox.stream(source, batch_bytes=1))
         return job
 
-    def commit_and_crash(export, version, commit=Export.commit):
-        commit(export, version)
+    def commit_and_crash(*args, commit=VersionedTable.commit, **properties):
+        commit(*args, **properties)
         raise OSError("crash after a table took the batch")
 
     deliver(inbox, source, rows[0::3])
@@ -82,7 +83,7 @@ def test_order_batches_and_restarts_do_not_change_the_result(spark, awkward, inb
     deliver(inbox, source, rows[1::3])
     deliver(inbox, source, rows[2::3])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="crash"):
-        patch.setattr(Export, "commit", commit_and_crash)
+        patch.setattr(VersionedTable, "commit", commit_and_crash)
         run_afresh()
     assert_rows(read(run_afresh()), getattr(model, name)(awkward))
     assert_rows(read(run_afresh()), getattr(model, name)(awkward))
@@ -102,7 +103,7 @@ def test_a_running_job_can_be_read_between_its_batches(awkward, inbox, destinati
         query.stop()
 
 
-def test_renaming_a_person_rewrites_exactly_their_movies(spark, sample, inbox, destination):
+def test_renaming_a_person_rewrites_exactly_their_movies(spark, sample, inbox, destination, monkeypatch):
     landing, movies = DataFolder(spark, sample.path).json_landing(), sample.named("Movies")
     person = next(cells["Actors"][0] for cells in movies.values() if cells.get("Actors"))
     theirs = [[id_] for id_, cells in movies.items() if person in model.strings(cells.get("Actors"))]
@@ -114,7 +115,13 @@ def test_renaming_a_person_rewrites_exactly_their_movies(spark, sample, inbox, d
     job.drain(inbox.stream("record_changes"))
     assert job.read().count() == len(movies)
     assert_rows(job.read().where(F.col("Actors").contains("A New Name")).select("record_id"), theirs)
-    assert_rows(destination.parquet("Resolved").read().where("batch_id = 1").select("record_id"), theirs)
+    assert_rows(destination.versioned("Resolved").read().where("batch_id = 1").select("record_id"), theirs)
+
+    # An edit that sets no name reads none of the stored tables.
+    deliver(inbox, "record_changes", [(2, sample.table("People").id, person, at, at, '{"Country":"Elsewhere"}')])
+    monkeypatch.setattr(VersionedTable, "read", lambda table, *_: pytest.fail(f"{table.path} was read"))
+    job.drain(inbox.stream("record_changes"))
+    assert destination.versioned("Targets").current().properties == {"batch_id": 2}
 
 
 def test_routed_tables_follow_the_schema_from_run_to_run(spark, awkward, inbox, destination):
@@ -137,13 +144,37 @@ def test_routed_tables_follow_the_schema_from_run_to_run(spark, awkward, inbox,
     assert_rows(job.quarantine.read().select("line_id", "fields_json"), rejected)
 
 
-def test_a_running_table_compacts_and_frees_its_own_files(spark, destination, monkeypatch):
-    monkeypatch.setattr(stream_job, "MAX_UNMERGED_BATCHES", 2)
-    table = stream_job.RunningTable(destination.parquet("t"), lambda rows: rows.agg(F.sum("n").alias("n")))
-    for batch_id in (0, 1, 1, 2, 2, 3):
-        table.absorb(batch_id, lambda: frame(spark, "n bigint", [1]))
-    assert_rows(table.read(), [[4]])
-    assert len(table.export.data_paths()) == 2
-    assert table.export.stale_folders() == []
+def test_a_route_without_rows_writes_nothing(spark, awkward, inbox, destination):
+    catalog = DataFolder(spark, awkward.path).json_landing().catalog
+    for row in awkward.records("Studios")[:3]:
+        deliver(inbox, "json_records", [[value for name, value in vars(row).items() if name != "cells"]])
+    job = LandingRouter(destination, lambda: catalog)
+    job.drain(inbox.stream("json_records", batch_bytes=1))
+    tables = job.table("stu"), job.table("mov"), job.quarantine
+    assert [table.stored.current().number for table in tables] == [3, 1, 1]
+
+
+def test_a_running_table_merges_its_small_folders_and_frees_its_own_files(spark, destination):
+    table = RunningTable(destination.versioned("t"), lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")))
+    table.absorb(0, lambda: spark.range(50_000).select(F.xxhash64("id").alias("id"), F.lit(0).cast("long").alias("n")))
+    [large_folder] = table.stored.current().folders
+    for batch_id in (1, 2, 2, 3, 3, 4, 5):
+        table.absorb(batch_id, lambda: frame(spark, "id bigint, n bigint", (7, 1)))
+    assert_rows(table.read().where("n > 0"), [(7, 5)])
+    assert [name == large_folder for name in table.stored.current().folders] == [True, False, False]
+    assert table.stored.stale_folders() == []
     with pytest.raises(PublishError, match="checkpoint"):
-        table.absorb(0, lambda: frame(spark, "n bigint", [1]))
+        table.absorb(0, lambda: None)
+    table.compact()
+    assert_rows(table.stored.read().where("n > 0"), [(7, 5)])
+
+
+def test_size_tiers_keep_both_the_folders_and_the_rewrites_few():
+    sizes, rewritten, choose = [], 0, random.Random(0).randint
+    for _ in range(4096):
+        sizes.append(choose(50, 150))
+        if (start := first_of_full_tier(sizes)) is not None:
+            sizes[start:] = [sum(sizes[start:])]
+            rewritten += sizes[-1]
+        assert len(sizes) < 30
+    assert rewritten < 7 * sum(sizes)
