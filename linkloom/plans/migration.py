@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
-from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import Column, Observation
@@ -12,11 +11,11 @@ from pyspark.sql import types as T
 from linkloom.catalog import Field, Table
 from linkloom.errors import SettingsError
 from linkloom.functions.cells import SPARK_TYPES
-from linkloom.functions.names import column, require_distinct, warehouse_name
+from linkloom.functions.names import column, distinct_names, require_distinct, warehouse_name
 from linkloom.functions.text import value_text
 from linkloom.operators.records import flatten_records
 from linkloom.sources.landing import Landing
-from linkloom.sources.warehouse import Warehouse
+from linkloom.sources.warehouse import Layout, Warehouse
 
 SUPERSEDED_SUFFIX = "_until_run_{run_no}"
 
@@ -47,10 +46,6 @@ def _converted(value: Column, source: T.DataType, target: T.DataType) -> Column:
     return F.when(value_text(candidate, target) == text, candidate)
 
 
-def _or_default(value: Column, data_type: T.DataType, default: object) -> Column:
-    return F.coalesce(value, F.lit(default).cast(data_type))
-
-
 class _Column(NamedTuple):
     value: Column
     data_type: T.DataType
@@ -65,8 +60,8 @@ class _Rewrite:
         self.touches: list[Column] = []
         self._suffix = SUPERSEDED_SUFFIX.format(run_no=run_no)
 
-    def rename(self, new_names: Mapping[str, str], claimed: set[str]) -> None:
-        """Rename all at once, so that names may be swapped. A column whose name is claimed makes way."""
+    def rename(self, new_names: Mapping[str, str], claimed: set[str]) -> dict[str, str]:
+        """Rename all at once, so that names may be swapped, and return the moves. A claimed name's column makes way."""
         displaced = {name: name + self._suffix for name in self.columns if name in claimed and name not in new_names}
         moves = {old: new for old, new in (displaced | dict(new_names)).items() if old in self.columns and old != new}
         require_distinct(self.columns, lambda name: moves.get(name, name))
@@ -74,6 +69,7 @@ class _Rewrite:
             action = "set_aside" if old in displaced else "renamed"
             self._record(new, action, f"from {old}", self.columns[old].value.isNotNull())
         self.columns = {moves.get(name, name): content for name, content in self.columns.items()}
+        return moves
 
     def give_type(self, name: str, target: T.DataType) -> None:
         """Add or convert a column. Values that the new type cannot hold move to a column beside it."""
@@ -96,7 +92,7 @@ class _Rewrite:
         if name not in self.columns or default is None:
             raise SettingsError(f"the required column {name!r} must exist and have a default")
         value, data_type = self.columns[name]
-        self.columns[name] = _Column(_or_default(value, data_type, default), data_type)
+        self.columns[name] = _Column(F.coalesce(value, F.lit(default).cast(data_type)), data_type)
         self._record(name, "required", f"default {default}", value.isNull())
 
     def _record(self, name: str, action: str, detail: str, touches: Column) -> None:
@@ -111,45 +107,69 @@ def migrate_table(
 
     Fields are matched by id. No value is lost: dropped fields keep their columns, and whatever is
     in the way moves to ``<column>_until_run_<n>``. ``required`` maps field names to the defaults
-    that fill their blanks. All steps share one rewrite, and without steps nothing is written.
+    that fill their blanks, now and in later loads. All steps share one rewrite.
+
+    The table remembers its run and its fields' columns, which then take the place of ``before``. So
+    a migration to a run that it has reached already renames and retypes nothing.
     """
-    rows = warehouse.read(name)
-    rewrite = _Rewrite(rows.schema, before.run_no)
-    surviving = {
-        warehouse_name(old.name): warehouse_name(new.name)
-        for old in before.fields
-        if (new := after.field_by_id(old.id))
-    }
-    dropped = {warehouse_name(field.name) for field in before.fields} - set(surviving)
-    moved_to = {new for old, new in surviving.items() if old in rows.columns}
-    rewrite.rename(surviving, moved_to | (dropped & set(map(warehouse_name, after.field_names))))
-    for field in after.fields:
-        rewrite.give_type(warehouse_name(field.name), _spark_type(field))
+    rows, layout = warehouse.read(name), warehouse.layout(name)
+    if layout.run_no is None:
+        columns = distinct_names(before.field_names, warehouse_name, layout.columns)
+        layout = _following(before, layout.columns | columns, layout.defaults)
+    rewrite = _Rewrite(rows.schema, layout.run_no)
+    if layout.run_no <= after.run_no:
+        layout = _follow_fields(rewrite, layout, after)
     for field_name, default in (required or {}).items():
-        rewrite.require(warehouse_name(field_name), default)
+        column_name = layout.columns.get(field_name, warehouse_name(field_name))
+        if column_name not in layout.defaults:
+            rewrite.require(column_name, default)
+        layout = replace(layout, defaults=layout.defaults | {column_name: default})
     if not rewrite.steps:
+        warehouse.set_layout(name, layout)
         return []
 
     observation = Observation()
     counted = rows.observe(observation, F.array(*map(F.count_if, rewrite.touches)).alias("counts"))
-    warehouse.overwrite(name, counted.select(*(content.value.alias(each) for each, content in rewrite.columns.items())))
+    migrated = counted.select(*(content.value.alias(each) for each, content in rewrite.columns.items()))
+    warehouse.rewrite(name, migrated, layout)
     return [replace(step, n_cells=count) for step, count in zip(rewrite.steps, observation.get["counts"], strict=True)]
 
 
+def _following(table: Table, columns: dict[str, str], defaults: dict[str, object]) -> Layout:
+    field_ids = {field.id or field.name: columns[field.name] for field in table.fields}
+    return Layout(columns, defaults, table.run_no, field_ids)
+
+
+def _follow_fields(rewrite: _Rewrite, layout: Layout, after: Table) -> Layout:
+    """Plan the renames and new types that lead from a layout to a declaration, and return the new layout."""
+    columns = distinct_names(after.field_names, warehouse_name)
+    new_ids = _following(after, columns, {}).field_ids
+    surviving = {old: new_ids[field_id] for field_id, old in layout.field_ids.items() if field_id in new_ids}
+    dropped = set(layout.field_ids.values()) - set(surviving)
+    moved_to = {new for old, new in surviving.items() if old in rewrite.columns}
+    moves = rewrite.rename(surviving, moved_to | (dropped & set(columns.values())))
+    for field in after.fields:
+        rewrite.give_type(columns[field.name], _spark_type(field))
+    earlier_names = {loaded: moves.get(old, old) for loaded, old in layout.columns.items()}
+    defaults = {moves.get(old, old): default for old, default in layout.defaults.items() if old not in dropped}
+    return _following(after, earlier_names | columns, defaults)
+
+
 def load_across_changes(
     landing: Landing, warehouse: Warehouse, name: str, loaded_under: Table, required: Mapping[str, object] | None = None
 ) -> list[MigrationStep]:
     """Append every run of a table with its ``run_no``, migrating the stored rows first where needed.
 
-    ``loaded_under`` is the declaration that the stored rows follow. The ``required`` fields hold
-    from the last run on, for stored and new rows alike.
+    ``loaded_under`` is the declaration that the stored rows followed before the first migration. The
+    ``required`` fields hold from the last run on. Runs that are in already are skipped, so a retry is safe.
     """
     history, steps = landing.catalog.history(loaded_under.id), []
     own_rows = landing.declared(lambda table: table.id == loaded_under.id)
-    for before, after in pairwise([loaded_under, *history]):
-        defaults = required if required and after is history[-1] else {}
-        steps += migrate_table(warehouse, name, before, after, defaults)
-        rows = flatten_records(own_rows.runs(after.run_no).snapshot(), after)
-        filled = {each: _or_default(column(each), rows.schema[each].dataType, defaults[each]) for each in defaults}
-        warehouse.append(name, rows.withColumns({**filled, "run_no": F.lit(after.run_no).cast("bigint")}))
+    reached = warehouse.layout(name).run_no
+    for table in (table for table in history if reached is None or table.run_no >= reached):
+        steps += migrate_table(warehouse, name, loaded_under, table, required if table is history[-1] else None)
+        stored = warehouse.read(name)
+        if "run_no" not in stored.columns or stored.where(F.col("run_no") == table.run_no).isEmpty():
+            rows = flatten_records(own_rows.runs(table.run_no).snapshot(), table)
+            warehouse.append(name, rows.withColumn("run_no", F.lit(table.run_no).cast("bigint")))
     return steps

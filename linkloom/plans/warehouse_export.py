@@ -4,9 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkloom.catalog import RECORD_ID, Table
+from linkloom.catalog import RECORD_ID
 from linkloom.functions.names import require_distinct, warehouse_name
-from linkloom.operators.inference import infer_table
+from linkloom.operators.inference import detect_columns
 from linkloom.operators.merge import MergeMode
 from linkloom.plans.staging import UNCHANGED, StagedRuns
 from linkloom.plans.tables import TableReport, TableSync, written
@@ -25,13 +25,8 @@ def detect_table(
 
     The columns in ``at_least`` exist even if no line has them, as in an empty archive.
     """
-    return infer_table(sound_lines(read_lines(spark, paths), key), at_least=[key, *at_least])
-
-
-def _if_loadable(rows: DataFrame, _: Table) -> DataFrame:
-    """Refuse a table before it is archived if its columns would collide in the warehouse."""
-    require_distinct(rows.columns, warehouse_name)
-    return rows
+    records = sound_lines(read_lines(spark, paths), key)
+    return records.select(*(value.alias(name) for name, value in detect_columns(records, [key, *at_least]).items()))
 
 
 def export_warehouse(
@@ -47,12 +42,12 @@ def export_warehouse(
     the table is replaced rather than appended to, and repeating the job adds no rows.
     """
     require_distinct({table.name for table in landing.catalog.tables}, warehouse_name)
-    sync = TableSync(lambda table: destination.json_lines(table_path(ARCHIVE, table)), _if_loadable, mode, key)
+    sync = TableSync(lambda table: destination.json_lines(table_path(ARCHIVE, table)), lambda rows, _: rows, mode, key)
     with Scratch(landing.spark) as scratch:
         reports = sync.run(StagedRuns(landing.declared(), scratch, UNCHANGED), landing.catalog.tables, destination)
 
     def load(archived: TableReport) -> Load:
-        rows = detect_table(landing.spark, archived.export.data_paths(), key, archived.table.field_names)
+        rows = detect_table(landing.spark, [archived.export.path], key, archived.table.field_names)
         return warehouse.overwrite(archived.table.name, rows)
 
     return reports, run_each(landing.spark, load, written(reports))

@@ -1,19 +1,22 @@
 """Tables in a namespace of the Spark catalog."""
 
+import json
 import logging
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, field, replace
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from linkloom.errors import PublishError, SettingsError
-from linkloom.functions.names import column, quoted, warehouse_name
-from linkloom.operators.columns import rename_columns
+from linkloom.errors import SettingsError
+from linkloom.functions.names import column, distinct_names, quoted, warehouse_name
 from linkloom.operators.merge import align_types, union_by_name
 from linkloom.runtime.files import Storage
 from linkloom.sources.formats import PARQUET
 
-_OWN_TABLE = "Loaded by linkloom"
+_LAYOUT_PROPERTY = "linkloom.layout"
+_PENDING, _INSTALLED = "_pending", "_installed"
 
 
 @dataclass(frozen=True)
@@ -31,11 +34,25 @@ class Load:
         return f"{self.table}: {self.action}; {self.rows_loaded} rows loaded, {self.rows_total} in all"
 
 
+@dataclass(frozen=True)
+class Layout:
+    """What a table remembers in its properties, so that later loads and migrations agree with earlier ones.
+
+    ``columns`` maps loaded names to columns, and ``defaults`` required columns to what fills their
+    blanks. After a migration, ``run_no`` is the run that the rows follow, and ``field_ids`` its fields' columns.
+    """
+
+    columns: dict[str, str] = field(default_factory=dict)
+    defaults: dict[str, object] = field(default_factory=dict)
+    run_no: int | None = None
+    field_ids: dict[str, str] = field(default_factory=dict)
+
+
 class Warehouse:
     """A namespace, created if absent. Table and column names are reduced to a-z, 0-9 and ``_``.
 
-    Tables are external. Replacing one writes a new folder first and then points the name at it,
-    so a failed load leaves the table as it was and a table can be rewritten from its own rows.
+    Tables are external. Replacing one writes a new folder first and then points the name at it, so a
+    failed load leaves the table as it was, and one that stops while pointing is finished on the next use.
     """
 
     def __init__(self, spark: SparkSession, namespace: str, location: str | None = None):
@@ -49,60 +66,105 @@ class Warehouse:
         else:
             spark.sql(create)
         self._location = location or spark.catalog.getDatabase(quoted(self.namespace)).locationUri
+        self._storage = Storage(spark, self._location)
 
     def identifier(self, name: str) -> str:
         return f"{quoted(self.namespace)}.{quoted(warehouse_name(name))}"
 
     def exists(self, name: str) -> bool:
+        self._install_pending(name)
         return self.spark.catalog.tableExists(self.identifier(name))
 
     def read(self, name: str) -> DataFrame:
+        self._install_pending(name)
         return self.spark.table(self.identifier(name))
 
+    def layout(self, name: str) -> Layout:
+        return (self._stored_layout(name) if self.exists(name) else None) or Layout()
+
     def overwrite(self, name: str, rows: DataFrame) -> Load:
-        """Create the table, or replace its rows and columns."""
-        rows, table = rename_columns(rows, warehouse_name), self.identifier(name)
-        earlier = self.spark.catalog.getTable(table) if self.exists(name) else None
-        earlier_types = self.read(name).dtypes if earlier else []
-        if earlier and earlier.tableType != "EXTERNAL":
-            raise PublishError(f"{table} is not external, so replacing it would destroy its data")
-
-        folder = self._write_new_folder(name, rows)
-        if earlier_types == rows.dtypes and earlier.description == _OWN_TABLE:
-            self.spark.sql(f"ALTER TABLE {table} SET LOCATION {{folder}}", folder=folder)
-        else:
-            self.spark.sql(f"DROP TABLE IF EXISTS {table}")
-            self.spark.catalog.createTable(table, folder, PARQUET.name, rows.schema, _OWN_TABLE)
-        total, added = self.read(name).count(), len(set(rows.columns) - set(dict(earlier_types)))
-        action = "replaced" if earlier_types else "created"
+        """Create the table, or replace its rows and columns. Loaded names keep the columns that they had.
+
+        A managed table is not dropped, which would delete its data, but renamed to ``<name>_replaced_…``.
+        """
+        columns = distinct_names(rows.columns, warehouse_name, self.layout(name).columns)
+        return self.rewrite(name, rows.toDF(*columns.values()), Layout(columns))
+
+    def rewrite(self, name: str, rows: DataFrame, layout: Layout) -> Load:
+        """Replace the rows, whose columns have their final names, and the layout in one step."""
+        earlier_columns = self.read(name).columns if self.exists(name) else []
+        folder = self._storage.new_folder(self._loads_of(name), "load")
+        with folder.removed_on_failure():
+            PARQUET.write(rows, folder.path)
+            description = {"schema": rows.schema.toNullable().jsonValue(), "layout": asdict(layout)}
+            self._storage.create_text(f"{folder.path}/{_PENDING}.new", json.dumps(description, default=str))
+        self._storage.rename(f"{folder.path}/{_PENDING}.new", f"{folder.path}/{_PENDING}")
+        total, added = self.read(name).count(), len(set(rows.columns) - set(earlier_columns))
+        action = "replaced" if earlier_columns else "created"
         return _logged(Load(warehouse_name(name), action, total, total, added, len(rows.columns)))
 
     def append(self, name: str, rows: DataFrame, drift_to_text: bool = False) -> Load:
         """Add rows, creating the table or its missing columns first. Repeated keys all stay.
 
-        Stored rows are only rewritten if a column has to widen, or to become text on request.
+        Blanks in required columns get their defaults. Stored rows are only rewritten if a column has to
+        widen, or to become text on request.
         """
         if not self.exists(name):
             return self.overwrite(name, rows)
-        table = self.read(name)
-        rows_before = table.count()
-        aligned, rows = align_types([table, rename_columns(rows, warehouse_name)], drift_to_text)
+        table, layout = self.read(name), self.layout(name)
+        rows_before, columns = table.count(), distinct_names(rows.columns, warehouse_name, layout.columns)
+        layout = replace(layout, columns=layout.columns | columns)
+        aligned, rows = align_types([table, rows.toDF(*columns.values())], drift_to_text)
         added = rows.drop(*table.columns).schema.toNullable()
+
+        def value(each: str) -> Column:
+            default = F.lit(layout.defaults.get(each)).cast(aligned.schema[each].dataType)
+            return (F.coalesce(column(each), default) if each in rows.columns else default).alias(each)
+
+        rows = rows.select(*map(value, table.columns), *map(column, added.names))
         if aligned.dtypes != table.dtypes:
-            self.overwrite(name, union_by_name(aligned, rows))
+            self.rewrite(name, union_by_name(aligned, rows), layout)
         else:
+            self.set_layout(name, layout)
             if added.fields:
                 self.spark.sql(f"ALTER TABLE {self.identifier(name)} ADD COLUMNS ({added.toDDL()})")
-            in_order = [column(each) if each in rows.columns else F.lit(None) for each in table.columns + added.names]
-            rows.select(*in_order).write.insertInto(self.identifier(name))
-        total, n_columns = self.read(name).count(), len(table.columns) + len(added)
+            rows.write.insertInto(self.identifier(name))
+        total, n_columns = self.read(name).count(), len(rows.columns)
         return _logged(Load(warehouse_name(name), "appended", total - rows_before, total, len(added), n_columns))
 
-    def _write_new_folder(self, name: str, rows: DataFrame) -> str:
-        folder = Storage(self.spark, self._location).new_folder(f"{self._location}/{warehouse_name(name)}", "load")
-        with folder.removed_on_failure():
-            PARQUET.write(rows, folder.path)
-        return folder.path
+    def set_layout(self, name: str, layout: Layout) -> None:
+        # As plain text, Spark would redact a layout in which a field is named like "URL" or "Password".
+        text = json.dumps(asdict(layout), default=str).encode().hex()
+        self.spark.sql(f"ALTER TABLE {self.identifier(name)} SET TBLPROPERTIES ('{_LAYOUT_PROPERTY}' = '{text}')")
+
+    def _loads_of(self, name: str) -> str:
+        return f"{self._location}/{warehouse_name(name)}.loads"
+
+    def _stored_layout(self, name: str) -> Layout | None:
+        text = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.identifier(name)}").collect()).get(_LAYOUT_PROPERTY)
+        return Layout(**json.loads(bytes.fromhex(text))) if text else None
+
+    def _install_pending(self, name: str) -> None:
+        """Point the table at the folder that is complete but not yet marked as installed, if there is one."""
+        for folder in self._storage.folders_with(self._loads_of(name), _PENDING):
+            description = json.loads(self._storage.read_text(f"{folder}/{_PENDING}"))
+            self._point_at(name, folder, StructType.fromJson(description["schema"]))
+            self.set_layout(name, Layout(**description["layout"]))
+            self._storage.rename(f"{folder}/{_PENDING}", f"{folder}/{_INSTALLED}")
+
+    def _point_at(self, name: str, folder: str, schema: StructType) -> None:
+        table = self.identifier(name)
+        if self.spark.catalog.tableExists(table):
+            facts = {row[0]: row[1] for row in self.spark.sql(f"DESCRIBE EXTENDED {table}").collect()}
+            has_same_columns = self.spark.table(table).schema.simpleString() == schema.simpleString()
+            if facts["Type"] != "EXTERNAL":
+                self.spark.sql(f"ALTER TABLE {table} RENAME TO {self.identifier(f'{name}_replaced_{uuid4().hex[:8]}')}")
+            elif has_same_columns and facts["Provider"] == PARQUET.name and "# Partition Information" not in facts:
+                self.spark.sql(f"ALTER TABLE {table} SET LOCATION {{folder}}", folder=folder)
+                return
+            else:
+                self.spark.sql(f"DROP TABLE {table}")
+        self.spark.catalog.createTable(table, folder, PARQUET.name, schema)
 
 
 def _logged(load: Load) -> Load:

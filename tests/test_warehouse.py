@@ -4,11 +4,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from linkloom.catalog import Field, Table
-from linkloom.errors import NameCollisionError, PublishError, SettingsError, TypeDriftError
+from linkloom.errors import NameCollisionError, SettingsError, TypeDriftError
 from linkloom.operators.columns import nested_to_text
-from linkloom.plans.migration import migrate_table
+from linkloom.plans.migration import load_across_changes, migrate_table
 from linkloom.sources.warehouse import Load, Warehouse
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, landing_of
 
 
 def test_a_namespace_is_required(spark):
@@ -38,15 +38,34 @@ def test_a_failed_reload_leaves_the_table_as_it_was(spark, warehouse):
     with pytest.raises(Exception, match="boom"):
         warehouse.overwrite("t", spark.range(2).where(F.raise_error("boom").isNull()))
     with pytest.raises(NameCollisionError):
-        warehouse.overwrite("t", frame(spark, "`a b` int, `a.b` int"))
+        warehouse.overwrite("t", frame(spark, "a int, a int"))
     assert_rows(warehouse.read("t"), [[0], [1]])
 
 
-def test_a_managed_table_is_never_dropped(spark, warehouse):
+def test_a_managed_table_is_replaced_but_never_dropped(spark, warehouse):
     spark.range(1).write.saveAsTable(warehouse.identifier("t"))
-    with pytest.raises(PublishError):
-        warehouse.overwrite("t", spark.range(5))
-    assert_rows(warehouse.read("t"), [[0]])
+    assert warehouse.overwrite("t", warehouse.read("t").union(spark.range(5, 6))).action == "replaced"
+    assert_rows(warehouse.read("t"), [[0], [5]])
+    [kept] = [table.name for table in spark.catalog.listTables(warehouse.namespace) if "replaced" in table.name]
+    assert_rows(warehouse.read(kept), [[0]])
+
+
+def test_colliding_names_get_columns_of_their_own_that_later_loads_find(spark, warehouse):
+    warehouse.append("t", frame(spark, "Title string, `名前` string", ("upper", "name")))
+    warehouse.append("t", frame(spark, "a string, b string", ("lower", "upper")).toDF("title", "Title"))
+    load = warehouse.append("t", frame(spark, "title string, `住所` string", ("lower", "address")))
+    assert (load.columns_added, load.columns_total) == (1, 4)
+    columns = [warehouse.layout("t").columns[name] for name in ("Title", "title", "名前", "住所")]
+    expected = [("upper", None, "name", None), ("upper", "lower", None, None), (None, "lower", None, "address")]
+    assert_rows(warehouse.read("t").select(columns), expected)
+
+
+def test_a_stop_between_dropping_and_creating_loses_no_rows(spark, warehouse, monkeypatch):
+    warehouse.overwrite("t", spark.range(100))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(spark.catalog, "createTable", lambda *_: 1 / 0)
+        warehouse.overwrite("t", warehouse.read("t").withColumn("more", F.lit(1)))
+    assert warehouse.append("t", spark.range(1)) == Load("t", "appended", 1, 101, 0, 2)
 
 
 def test_an_external_table_in_another_format_is_replaced_and_its_files_stay(spark, warehouse, tmp_path):
@@ -86,3 +105,19 @@ def test_migration_retypes_and_fills_required_fields_without_losing_a_value(spar
     warehouse.append("t", frame(spark, "Code bigint, Tags array<string>, Size string", (8, [], "XL")))
     migrated = nested_to_text(warehouse.read("t").select("code", "code_until_run_1", "tags", "size"))
     assert_rows(migrated, [(7, None, '["x"]', "3"), (None, "007", None, "unknown"), (8, None, "[]", "XL")])
+
+
+def test_repeating_a_load_across_changes_changes_nothing_and_defaults_hold(spark, warehouse):
+    first = declared(1, f1=("Tagline", "url"), f2=("Code", "autoNumber"), f3=("Status", "url"))
+    second = declared(2, f1=("Slogan", "url"), f2=("Code", "url"), f3=("Status", "url"))
+    records = (first, "a", {"Tagline": "x", "Code": 7}), (second, "b", {"Slogan": "y", "Code": "007", "Status": "Done"})
+    landing = landing_of(spark, [first, second], *records)
+    warehouse.overwrite("t", frame(spark, "record_id string"))
+    assert load_across_changes(landing, warehouse, "t", first, required={"Status": "Idea"})
+    columns = warehouse.read("t").columns
+    assert load_across_changes(landing, warehouse, "t", first, required={"Status": "Idea"}) == []
+    warehouse.append("t", frame(spark, "record_id string, Status string", ("c", None)))
+    warehouse.append("t", frame(spark, "record_id string", ["d"]))
+    assert warehouse.read("t").columns == columns == ["record_id", "slogan", "code", "status", "run_no"]
+    later = [(record_id, None, None, "Idea", None) for record_id in "cd"]
+    assert_rows(warehouse.read("t"), [("a", "x", "7", "Idea", 1), ("b", "y", "007", "Done", 2), *later])
