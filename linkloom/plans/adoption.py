@@ -16,10 +16,10 @@ from linkloom.functions.cells import cell, filled
 from linkloom.functions.names import column, path_segment
 from linkloom.operators.inference import member_names
 from linkloom.operators.keys import dedup_keep_first
-from linkloom.runtime.metadata import local_frame
+from linkloom.runtime.metadata import MAX_FILES, local_frame
 from linkloom.runtime.parallel import run_all, run_each
 from linkloom.runtime.scratch import Scratch
-from linkloom.sources.archives import first_archived, sound_lines, unsound_lines
+from linkloom.sources.archives import parse_lines
 from linkloom.sources.destination import BY_BASE, BY_ID, BY_NAME_AND_ID, Destination, layout_path
 from linkloom.sources.exports import Export
 from linkloom.sources.legacy import Grids, LegacyFile, spread_cells
@@ -32,7 +32,7 @@ def _publish_if_absent(export: Export, rows: Callable[[], DataFrame], unique_key
         export.publish(rows(), unique_key)
 
 
-def _escaped_csv_path(file: LegacyFile) -> str:
+def escaped_path(file: LegacyFile) -> str:
     """The scripts put table names into paths as they were, slashes included."""
     for layout in (BY_BASE, BY_NAME_AND_ID):
         before, after = (
@@ -46,52 +46,76 @@ def _escaped_csv_path(file: LegacyFile) -> str:
 def adopt_csv_files(files: Grids, destination: Destination, base_ids: Sequence[str]) -> None:
     """Adopt the CSV files of the given bases."""
     wanted = [file for file in files.files.values() if file.base_id in base_ids]
-    run_all(
-        destination.spark,
-        lambda: destination.set_aside("csv_lines", files.unsound([file.path for file in wanted]).drop("cells")),
-        *(
-            partial(_publish_if_absent, destination.csv(_escaped_csv_path(file)), partial(files.table, file.path))
-            for file in wanted
-        ),
-    )
+    with Scratch(destination.spark) as scratch:
+        files = files.stored(scratch, [file.path for file in wanted])
+
+        def adopt(file: LegacyFile) -> None:
+            _publish_if_absent(destination.csv(escaped_path(file)), partial(files.table, file.path))
+
+        run_all(
+            destination.spark,
+            lambda: destination.set_aside("csv_lines", files.unsound(list(files.files)).drop("cells")),
+            *(partial(adopt, file) for file in wanted),
+        )
 
 
 def adopt_sheets(
-    sheets: Grids, workbook: Workbook, all_rows_of: Sequence[str] = (), row_id_as: str | None = None
+    sheets: Grids,
+    workbook: Workbook,
+    all_rows_of: Sequence[str] = (),
+    row_id_as: str | None = None,
+    leave_out: Sequence[str] = (),
 ) -> None:
-    """Adopt every sheet. Those titled in ``all_rows_of``, such as bridges, keep their repeated keys."""
-
-    def adopt(path: str) -> None:
-        title = path.removeprefix(f"{WORKBOOK_FOLDER}/")
-        if title in all_rows_of:
-            _publish_if_absent(workbook.sheet(title), lambda: sheets.all_rows(path, row_id_as), unique_key=None)
-        else:
-            _publish_if_absent(workbook.sheet(title), lambda: sheets.table(path))
-
-    run_all(
-        workbook.destination.spark,
-        lambda: workbook.destination.set_aside("sheet_rows", sheets.unsound(list(sheets.files))),
-        *(partial(adopt, path) for path in sheets.files),
-    )
+    """Adopt every sheet whose title is not in ``leave_out``. Those in ``all_rows_of`` keep their repeated keys."""
+    titles = {path: title for path in sheets.files if (title := sheet_title(path)) not in leave_out}
+    with Scratch(workbook.destination.spark) as scratch:
+        sheets = sheets.stored(scratch, list(titles))
+
+        def adopt(path: str, title: str) -> None:
+            if title in all_rows_of:
+                _publish_if_absent(workbook.sheet(title), lambda: sheets.all_rows(path, row_id_as), unique_key=None)
+            else:
+                _publish_if_absent(workbook.sheet(title), lambda: sheets.table(path))
+
+        run_all(
+            workbook.destination.spark,
+            lambda: workbook.destination.set_aside("sheet_rows", sheets.unsound(list(titles))),
+            *(partial(adopt, path, title) for path, title in titles.items()),
+        )
+
+
+def sheet_title(path: str) -> str:
+    return path.removeprefix(f"{WORKBOOK_FOLDER}/")
+
+
+def archive_table(records: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Archived records with a column per member, values unchanged, and then the record id."""
+    return records.select(*(filled(cell(name)).alias(name) for name in names if name != RECORD_ID), RECORD_ID)
 
 
 def adopt_archives(lines: DataFrame, destination: Destination) -> None:
-    """Adopt every archive among the ``lines``, with all of its members and their values unchanged."""
-    members = member_names(sound_lines(lines), by="file_path")
-
-    def adopt(path: str) -> None:
-        folder, _, name = path.partition("/")
-        first = first_archived(lines.where(F.col("file_path") == path))
-        columns = [filled(cell(member)).alias(member) for member in members[path] if member != RECORD_ID]
-        _publish_if_absent(
-            destination.json_lines(f"{folder}/{path_segment(name)}"), lambda: first.select(*columns, RECORD_ID)
-        )
+    """Adopt every archive among the ``lines``, with all of its members and their values unchanged.
 
-    run_all(
-        destination.spark,
-        lambda: destination.set_aside("archive_lines", unsound_lines(lines)),
-        *(partial(adopt, path) for path in members),
-    )
+    One pass parses all lines, keeps the first per record and every unsound one, and splits them by file.
+    """
+    damage = F.when(F.isnull(RECORD_ID), F.struct("line_id", "line_text")).alias("damage")
+    parsed = parse_lines(lines).select("file_path", RECORD_ID, "line_id", "cells", damage)
+    with Scratch(destination.spark) as scratch:
+        split = scratch.store(dedup_keep_first(parsed, ["file_path", RECORD_ID, "damage"], ["line_id"]), ["file_path"])
+        sound = split.where(F.isnull("damage"))
+        unsound = split.where(F.isnotnull("damage")).select("damage.line_id", "file_path", "damage.line_text")
+
+        def adopt(path: str) -> None:
+            folder, _, name = path.partition("/")
+            first = sound.where(F.col("file_path") == path)
+            export = destination.json_lines(f"{folder}/{path_segment(name)}")
+            _publish_if_absent(export, lambda: archive_table(first, member_names(first)))
+
+        run_all(
+            destination.spark,
+            lambda: destination.set_aside("archive_lines", unsound),
+            *(partial(adopt, row.file_path) for row in MAX_FILES.collect(sound.select("file_path").distinct())),
+        )
 
 
 def reunite_renamed_exports(files: Grids, destination: Destination) -> DataFrame:

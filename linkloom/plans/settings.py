@@ -30,6 +30,7 @@ class ExportSettings:
     merge_mode: MergeMode | None = None
     key_column: str = RECORD_ID
     layout: str | None = None
+    run_id: str | None = None
 
     @classmethod
     def parse(cls, values: Mapping[str, str | None]) -> ExportSettings:
@@ -46,16 +47,17 @@ class ExportSettings:
             raise SettingsError(f"the key column must be a normalised header, such as {header_name(key)!r}")
         if layout := given.get("layout"):
             require_valid_layout(layout)
-        return cls(tuple(split_list(given["base_ids"])), given["destination"], mode and MergeMode(mode), key, layout)
+        base_ids = tuple(split_list(given["base_ids"]))
+        return cls(base_ids, given["destination"], mode and MergeMode(mode), key, layout, given.get("run_id"))
 
 
 def export_from_settings(landing: Landing, settings: ExportSettings, earlier: Grids | None = None) -> list[TableReport]:
-    """Export the last run of the configured bases, each in the way that suits its cell format.
+    """Export the configured bases, each from its own newest run and in the way that suits its cell format.
 
     The ``earlier`` CSV files, if given, are adopted first. An unknown base fails before any write.
     """
-    landing = landing.bases(settings.base_ids).last_run()
-    destination = Destination(landing.spark, settings.destination)
+    landing = landing.bases(settings.base_ids).newest_runs()
+    destination = Destination(landing.spark, settings.destination, settings.run_id)
     if earlier:
         adopt_csv_files(earlier, destination, settings.base_ids)
     chosen = {"key": settings.key_column, "mode": settings.merge_mode, "layout": settings.layout}

@@ -5,6 +5,7 @@ from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,26 +14,42 @@ from linkloom.errors import NameCollisionError
 from linkloom.operators.merge import MergeMode, fold_snapshots
 from linkloom.plans.staging import StagedRuns
 from linkloom.plans.sync import SyncResult, sync_table
+from linkloom.plans.takeover import adopt_plain_files
 from linkloom.runtime.metadata import local_frame
-from linkloom.runtime.parallel import run_all
+from linkloom.runtime.parallel import run_all, run_each
+from linkloom.runtime.scratch import Scratch
 from linkloom.sources.destination import Destination
 from linkloom.sources.exports import Export
 
 
 @dataclass(frozen=True)
 class TableReport:
-    """What happened to a table: the ``result`` of its sync, or the ``refusal`` that prevented it."""
+    """What happened to a table: the ``result`` of its sync, or the ``refusal`` that prevented it.
+
+    ``lags`` tells that the table's base missed the last run.
+    """
 
     table: Table
     export: Export
     result: SyncResult | None = None
     refusal: str | None = None
+    lags: bool = False
 
     def __str__(self) -> str:
         if (result := self.result) is None:
             return f"{self.table.name}: refused, as {self.refusal}"
         counts = f"{result.rows_inserted} rows added, {result.rows_updated} updated, {result.rows_total} in all"
-        return f"{self.table.name}: {result.action} at {self.export.path}; {counts}"
+        note = f"; from run {self.table.run_no}, as {self.table.base_id} missed the last run" if self.lags else ""
+        return f"{self.table.name}: {result.action} at {self.export.path}; {counts}{note}"
+
+
+class _Plan(NamedTuple):
+    """An export's refused runs and, if any run is accepted, the newest of them and their folded rows."""
+
+    export: Export
+    refused: list[TableReport]
+    table: Table | None = None
+    rows: DataFrame | None = None
 
 
 @dataclass(frozen=True)
@@ -52,24 +69,37 @@ class TableSync:
         """Sync tables, given by ascending run, into their exports, and set unreadable rows aside.
 
         Exports are written side by side. Several runs for one export are folded, so it is written once.
+        A plain file at an export's path is taken over first, with its repeated and damaged lines set aside.
         """
         exports, backlogs = {}, defaultdict(list)
         for table in tables:
             export = self.export_of(table)
             exports[export.path] = export
             backlogs[export.path].append(table)
+        planned = run_each(staged.spark, lambda path: self._plan(staged, backlogs[path], exports[path]), exports)
+        with Scratch(staged.spark) as scratch:
+            adopt_plain_files(destination, [plan.export for plan in planned if plan.table], scratch, self.key)
+
+        def work_off(plan: _Plan) -> list[TableReport]:
+            if plan.table is None:
+                return plan.refused
+            result = sync_table(plan.export, plan.rows, self.mode, self.key, known_unique=True)
+            return [*plan.refused, TableReport(plan.table, plan.export, result, lags=plan.table.base_id in lagging)]
+
+        lagging = staged.catalog.lagging_bases
         cell_formats = sorted({table.cell_format for table in staged.catalog.tables})
         _, *outcomes = run_all(
             staged.spark,
             lambda: destination.set_aside("_".join([*cell_formats, "records"]), staged.unreadable()),
-            *(partial(self._work_off, staged, backlogs[path], export) for path, export in exports.items()),
+            *(partial(work_off, plan) for plan in planned),
         )
         reports = [report for reports in outcomes for report in reports]
         for report in reports:
-            logging.getLogger(__name__).log(logging.WARNING if report.refusal else logging.INFO, "%s", report)
+            level = logging.WARNING if report.refusal or report.lags else logging.INFO
+            logging.getLogger(__name__).log(level, "%s", report)
         return reports
 
-    def _work_off(self, staged: StagedRuns, backlog: list[Table], export: Export) -> list[TableReport]:
+    def _plan(self, staged: StagedRuns, backlog: list[Table], export: Export) -> _Plan:
         accepted, snapshots, refused = [], [], []
         for table in backlog:
             rivals = [other.name for other in backlog if other.run_no == table.run_no]
@@ -83,10 +113,8 @@ class TableSync:
             except NameCollisionError as collision:
                 refused.append(TableReport(table, export, refusal=str(collision)))
         if not accepted:
-            return refused
-        rows = fold_snapshots(snapshots, self.mode, self.key)
-        result = sync_table(export, rows, self.mode, self.key, known_unique=True)
-        return [*refused, TableReport(accepted[-1], export, result)]
+            return _Plan(export, refused)
+        return _Plan(export, refused, accepted[-1], fold_snapshots(snapshots, self.mode, self.key))
 
 
 def written(reports: Iterable[TableReport]) -> list[TableReport]:

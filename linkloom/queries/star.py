@@ -11,7 +11,7 @@ from linkloom.functions.readers import CellReader, as_ids, as_text, as_typed
 from linkloom.operators import embedded, rollups, star
 from linkloom.operators.columns import normalize_headers
 from linkloom.operators.merge import MergeMode, union_by_name
-from linkloom.operators.records import field_columns
+from linkloom.operators.records import columns_across_runs
 from linkloom.plans import star_export
 from linkloom.plans.adoption import adopt_sheets
 from linkloom.queries.shared import (
@@ -31,7 +31,10 @@ _RUN_AND_RECORD = ["run_no", RECORD_ID]
 
 
 def _flat_snapshots(film: Landing, name: str, read: CellReader) -> DataFrame:
-    return film.tables(name).snapshot().select(*_RUN_AND_RECORD, *field_columns(film.catalog.table(name).fields, read))
+    landing, newest = film.tables(name), film.catalog.table(name)
+    # Cell text does not depend on any declared type.
+    history = [newest] if read is as_text else landing.catalog.tables
+    return landing.snapshot().select(*_RUN_AND_RECORD, *columns_across_runs(history, newest.field_names, read))
 
 
 def dimension_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +94,7 @@ def list_bridges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _publish_star(folder: DataFolder, fact_tables: Sequence[str], mode: MergeMode) -> DataFrame:
     workbook = Workbook(trial_destination(folder.spark))
-    adopt_sheets(folder.sheets(), workbook, all_rows_of=[*map(star.bridge_name, fact_tables)])
+    adopt_sheets(folder.sheets(), workbook, leave_out=[*map(star.bridge_name, fact_tables)])
     star_export.export_star(folder.json_landing().last_run(), workbook, fact_tables, mode)
     sheets = [((title,), workbook.read(title)) for title in workbook.titles()]
     cells = stacked_cells(folder.spark, ["sheet_title"], sheets)
