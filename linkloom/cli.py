@@ -12,12 +12,15 @@ from linkloom.functions.display import DEFAULT_LOCALE, DEFAULT_TIME_ZONE, Displa
 from linkloom.operators.merge import MergeMode
 from linkloom.operators.star import bridge_name
 from linkloom.plans import adoption
+from linkloom.plans.consolidation import consolidate_bases
 from linkloom.plans.csv_export import export_rendered, split_list
 from linkloom.plans.settings import ExportSettings, export_from_settings
 from linkloom.plans.star_export import export_star
 from linkloom.plans.tables import TableReport
+from linkloom.plans.takeover import adopt_plain_files, find_exports
 from linkloom.plans.warehouse_export import export_warehouse
 from linkloom.queries.index import all_queries
+from linkloom.runtime.scratch import Scratch
 from linkloom.runtime.session import build_session
 from linkloom.sources.destination import BY_ID, Destination
 from linkloom.sources.envelopes import landing_from_files
@@ -26,6 +29,7 @@ from linkloom.sources.folder import DataFolder
 from linkloom.sources.formats import CSV, PARQUET
 from linkloom.sources.landing import Landing
 from linkloom.sources.schemas import load_catalog, read_schema_files
+from linkloom.sources.versions import VersionedTable
 from linkloom.sources.warehouse import Warehouse
 from linkloom.sources.workbook import Workbook
 
@@ -33,12 +37,12 @@ SUCCESS, FAILURE, SOME_TABLES_REFUSED = 0, 2, 3
 _SHEET_FORMATS = {"parquet": PARQUET, "csv": CSV}
 
 
-def _last_run(spark: SparkSession, args: argparse.Namespace) -> Landing:
+def _newest_runs(spark: SparkSession, args: argparse.Namespace) -> Landing:
     base_ids = split_list(args.bases)
     if not args.schemas:
-        return DataFolder(spark, args.source).landing().bases(base_ids).last_run()
+        return DataFolder(spark, args.source).landing().bases(base_ids).newest_runs()
     catalog = load_catalog(read_schema_files(spark, args.schemas))
-    wanted = catalog.where(lambda table: table.base_id in base_ids and table.run_no == catalog.last_run)
+    wanted = catalog.newest().where(lambda table: table.base_id in base_ids)
     return landing_from_files(spark, args.source, wanted).bases(base_ids)
 
 
@@ -49,29 +53,30 @@ def _print_reports(reports: Sequence[TableReport]) -> int:
 
 
 def _csv(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Export the last run as CSV: JSON bases with links as names, display-text bases verbatim."""
+    """Export the newest run as CSV: JSON bases with links as names, display-text bases verbatim."""
     required = {"base_ids": args.bases, "destination": args.destination}
-    settings = ExportSettings.parse(required | {"merge_mode": args.mode, "key_column": args.key, "layout": args.layout})
-    return _print_reports(export_from_settings(_last_run(spark, args), settings))
+    optional = {"merge_mode": args.mode, "key_column": args.key, "layout": args.layout, "run_id": args.run_id}
+    settings = ExportSettings.parse(required | optional)
+    return _print_reports(export_from_settings(_newest_runs(spark, args), settings))
 
 
 def _rendered(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Export the last run of JSON bases as display-text CSV."""
+    """Export the newest run of JSON bases as display-text CSV."""
     display = Display.of(spark, args.locale, args.time_zone, args.decorated)
-    landing, destination = _last_run(spark, args), Destination(spark, args.destination)
+    landing, destination = _newest_runs(spark, args), Destination(spark, args.destination, args.run_id)
     reports = export_rendered(landing, destination, display, layout=args.layout or BY_ID, mode=args.mode, key=args.key)
     return _print_reports(reports)
 
 
 def _star(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Publish the last run as a star schema in a workbook."""
-    workbook = Workbook(Destination(spark, args.destination), _SHEET_FORMATS[args.format])
-    return _print_reports(export_star(_last_run(spark, args), workbook, split_list(args.facts), args.mode, args.key))
+    """Publish the newest run as a star schema in a workbook."""
+    workbook = Workbook(Destination(spark, args.destination, args.run_id), _SHEET_FORMATS[args.format])
+    return _print_reports(export_star(_newest_runs(spark, args), workbook, split_list(args.facts), args.mode, args.key))
 
 
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Archive the last run as JSON lines, and load each archive as a warehouse table."""
-    landing, destination = _last_run(spark, args), Destination(spark, args.destination)
+    """Archive the newest run as JSON lines, and load each archive as a warehouse table."""
+    landing, destination = _newest_runs(spark, args), Destination(spark, args.destination, args.run_id)
     warehouse = Warehouse(spark, args.namespace, args.location)
     reports, loads = export_warehouse(landing, destination, warehouse, args.mode, args.key)
     for load in loads:
@@ -99,11 +104,30 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> int:
     return SUCCESS
 
 
-def _paths(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Print the folders that hold an export's current rows, or those that may be expired."""
-    export = Export(spark, args.export, PARQUET)
-    for path in export.stale_folders() if args.stale else export.data_paths():
-        print(path)
+def _take_over(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Turn the plain CSV and JSON files at a destination into exports, setting repeated and damaged lines aside."""
+    destination = Destination(spark, args.destination)
+    with Scratch(spark) as scratch:
+        lines = adopt_plain_files(destination, find_exports(destination), scratch, args.key)
+        for status, n_lines in sorted(lines.groupBy("line_status").count().collect()):
+            print(f"{status}: {n_lines} lines")
+    return SUCCESS
+
+
+def _consolidate(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Combine the same-named tables of the bases into one warehouse table each."""
+    warehouse = Warehouse(spark, args.namespace, args.location)
+    result = consolidate_bases(DataFolder(spark, args.source).landing(), warehouse, split_list(args.bases))
+    for line in [*result.loads.values(), *result.problems()]:
+        print(line)
+    return SOME_TABLES_REFUSED if result.refused or result.unfetched else SUCCESS
+
+
+def _stale(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Print a table's replaced and abandoned versions, which may be expired."""
+    for table in (Export(spark, args.table, PARQUET), VersionedTable(spark, args.table)):
+        for path in table.stale_folders():
+            print(path)
     return SUCCESS
 
 
@@ -124,6 +148,7 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument("--destination", required=True, help="a folder or bucket URI")
         options.add_argument("--mode", choices=[each.value for each in MergeMode], default=mode)
         options.add_argument("--key", default=RECORD_ID, help="the name of the exported id column")
+        options.add_argument("--run-id", help="shared by all attempts at a run, so that a retry clears up after them")
         return options
 
     csv = export_command("csv", _csv, None)
@@ -135,8 +160,6 @@ def _parser() -> argparse.ArgumentParser:
     rendered.add_argument("--decorated", action="store_true", help="add currency and percent signs, and list quoting")
     star = export_command("star", _star, MergeMode.INSERT_ONLY)
     warehouse = export_command("warehouse", _warehouse, MergeMode.INSERT_ONLY)
-    warehouse.add_argument("--namespace", required=True)
-    warehouse.add_argument("--location", help="where the tables' files go, if not the catalog's default")
 
     adopt = command("adopt", _adopt)
     adopt.add_argument("--source", required=True, help="a data folder")
@@ -151,9 +174,17 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=list(all_queries()), metavar="name", help="one of: %(choices)s")
     query.add_argument("--source", required=True, help="a data folder")
     query.add_argument("--output", help="a new folder for the result, as Parquet")
-    paths = command("paths", _paths)
-    paths.add_argument("export", help="the path of an export")
-    paths.add_argument("--stale", action="store_true")
+
+    take_over = command("take-over", _take_over)
+    take_over.add_argument("--destination", required=True, help="a folder or bucket URI")
+    take_over.add_argument("--key", default=RECORD_ID, help="the name of the files' id column")
+    consolidate = command("consolidate", _consolidate)
+    consolidate.add_argument("--source", required=True, help="a data folder")
+    consolidate.add_argument("--bases", required=True, help="comma-separated base ids")
+    for options in (warehouse, consolidate):
+        options.add_argument("--namespace", required=True)
+        options.add_argument("--location", help="where the tables' files go, if not the catalog's default")
+    command("stale", _stale).add_argument("table", help="the path of an export or of a stream's table")
     return parser
 
 

@@ -1,29 +1,36 @@
 """The export jobs on a small library of books, made up for the tests: first, changed and repeated runs."""
 
+import csv
+import io
 import json
 from dataclasses import replace
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
 
 from linkloom import cli
-from linkloom.catalog import Field
+from linkloom.catalog import Field, Table
 from linkloom.errors import NameCollisionError, NotFoundError, SettingsError
 from linkloom.operators.columns import melt
 from linkloom.operators.merge import MergeMode
+from linkloom.operators.records import columns_across_runs
 from linkloom.plans.adoption import adopt_csv_files, reunite_renamed_exports
+from linkloom.plans.consolidation import consolidate_bases
 from linkloom.plans.csv_export import export_resolved
 from linkloom.plans.extract import Selection, export_link_closure
 from linkloom.plans.intake import validate_landing
+from linkloom.plans.purge import export_copy, purge_deleted_records
 from linkloom.plans.settings import ExportSettings, export_from_settings
 from linkloom.plans.star_export import export_star, export_star_warehouse
 from linkloom.plans.sync import SyncResult
 from linkloom.plans.warehouse_export import export_warehouse
+from linkloom.runtime.session import session_settings
 from linkloom.sources.folder import DataFolder
 from linkloom.sources.formats import CSV, PARQUET
 from linkloom.sources.workbook import Workbook
 from tests.model.legacy import renamed_export_merge
-from tests.support import AUTHORS, BOOKS, assert_rows, landing_of
+from tests.support import AUTHORS, BOOKS, assert_rows, frame, landing_of
 
 LATER_BOOKS, LATER_AUTHORS = replace(BOOKS, run_no=2), replace(AUTHORS, run_no=2)
 
@@ -69,7 +76,7 @@ def test_a_table_with_colliding_headers_is_refused_and_the_others_go_on(spark, d
     refused, done = export_resolved(landing_of(spark, [clashing, AUTHORS], (clashing, "b1", {})), destination)
     assert "'Record ID', 'record_id'" in refused.refusal
     assert not refused.export.exists()
-    [empty_file] = Path(done.export.data_paths()[0]).glob("part-*")
+    [empty_file] = Path(done.export.path).glob("part-*")
     assert empty_file.read_text() == "author,born,record_id\n"
 
 
@@ -157,7 +164,7 @@ def test_every_row_is_either_accepted_or_quarantined(spark, awkward, destination
 
 def test_an_extract_holds_its_records_with_their_cells_split_by_table(library, destination):
     export = export_link_closure(library, Selection("Books", "Name", "Reefs"), destination)
-    [file] = Path(export.data_paths()[0]).glob("table_id=authors/part-*")
+    [file] = Path(export.path).glob("table_id=authors/part-*")
     assert json.loads(file.read_text()) == {"record_id": "a1", "hops": 1, "cells": {"Author": "Ada L."}}
 
 
@@ -212,6 +219,91 @@ def test_command_line_runs_every_job_on_a_data_folder(awkward, destination, tmp_
     assert run("warehouse", "--bases", "film", "--namespace", tmp_path.name, "--mode", "upsert") == cli.SUCCESS
     assert run("csv", "--bases", "film", source=str(tmp_path / "nowhere")) == cli.FAILURE
     assert capsys.readouterr().out.count("Movies: merged") == 2
-    sheet = Workbook(destination).sheet("Movies")
-    assert cli.main(["paths", sheet.path]) == cli.SUCCESS
-    assert capsys.readouterr().out.splitlines() == sheet.data_paths()
+    archive = destination.json_lines("JSON/Movies.json")
+    assert cli.main(["stale", archive.path]) == cli.SUCCESS
+    assert capsys.readouterr().out.splitlines() == archive.stale_folders() != []
+
+
+def plain_file(destination, path, text):
+    file = Path(destination.root, path)
+    file.parent.mkdir(parents=True, exist_ok=True)
+    file.write_bytes(text.encode())
+
+
+def test_jobs_merge_into_plain_files_with_repeated_keys_and_damaged_lines(library, destination, warehouse):
+    # The damaged lines are made up for the test.
+    lines = ["name,record_id", '"Two\r\nlines",b0', "Again,b0", "Too,long,b8", "Keyless,", '"Cut,b9', "Last,b7", ""]
+    plain_file(destination, "Tables/Books/books.csv", "\r\n".join(lines))
+    plain_file(destination, "JSON/Books.json", '{"record_id":"b0","Name":"First"}\n{"record_id":"b0"}\n{"rec\n')
+    export_resolved(library.runs(1), destination)
+    export_warehouse(library.runs(1), destination, warehouse)
+    landed = [("b1", "Tides"), ("b2", "Dunes")]
+    books = destination.csv("Tables/Books/books.csv").read()
+    assert_rows(books.select("record_id", "name"), [("b0", "Two\r\nlines"), ("b7", "Last"), *landed])
+    assert_rows(warehouse.read("Books").select("record_id", "name"), [("b0", "First"), *landed])
+    unsound = [("unsound", text) for text in [*lines[3:6], '{"rec']]
+    repeated = [("repeated", "Again,b0"), ("repeated", '{"record_id":"b0"}')]
+    assert_rows(destination.quarantined("plain_lines").select("line_status", "line_text"), unsound + repeated)
+
+
+def test_one_csv_file_with_line_breaks_in_its_cells_is_read_in_many_blocks(spark, destination, capsys):
+    rows = [(f"r{number}", 'a "b",\n' * (number % 7 * 20) or None) for number in range(200)]
+    csv.writer(text := io.StringIO(), lineterminator="\n").writerows([("record_id", "note"), *rows])
+    plain_file(destination, "t.csv", text.getvalue())
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
+        assert cli.main(["take-over", "--destination", destination.root]) == cli.SUCCESS
+    assert cli.main(["take-over", "--destination", destination.root]) == cli.SUCCESS
+    assert capsys.readouterr().out == "kept: 200 lines\n"
+    assert_rows(destination.csv("t.csv").read(), rows)
+
+
+def test_wide_numbers_reach_the_archive_and_the_warehouse_unchanged(spark, destination, warehouse, caplog):
+    numbers = {"b1": "9007199254740993e0", "b2": "1e40", "b3": "1234567890" * 4}
+    landing = landing_of(spark, [BOOKS], *((BOOKS, id_, f'{{"Page Count":{n}}}') for id_, n in numbers.items()))
+    for _ in range(2):
+        [report], _ = export_warehouse(landing, destination, warehouse, MergeMode.UPSERT)
+    exact = {record_id: int(Decimal(number)) for record_id, number in numbers.items()}
+    lines = [json.loads(line) for file in Path(report.export.path).glob("part-*") for line in file.open()]
+    assert {line["record_id"]: line["Page Count"] for line in lines} == exact
+    assert_rows(warehouse.read("Books").select("record_id", "page_count"), [(id_, str(n)) for id_, n in exact.items()])
+    assert "'Page Count' becomes text" in caplog.text
+
+
+def test_a_base_that_missed_the_last_run_is_exported_from_its_own_newest(spark, destination):
+    elsewhere = replace(LATER_AUTHORS, base_id="museum")
+    landing = landing_of(spark, [BOOKS, elsewhere], (BOOKS, "b1", {"Name": "Tides"}))
+    settings = ExportSettings.parse({"base_ids": "library", "destination": destination.root})
+    [report] = export_from_settings(landing, settings)
+    assert report.result.rows_total == 1
+    assert "from run 1, as library missed the last run" in str(report)
+
+
+def test_consolidation_keeps_bases_apart_and_reports_their_problems(spark, warehouse):
+    north = Table("north", 1, "n", "Gear", (Field("Name", "url"), Field("Source Base", "url")))
+    south = Table("south", 2, "s", "Gear", (Field("name", "url"),))
+    clashing = Table("south", 2, "c", "Notes", (Field("Record ID", "url"),))
+    records = (north, "r1", {"Name": "", "Source Base": "shed"}), (south, "r1", {"name": "Tent"})
+    landing = landing_of(spark, [north, south, clashing], *records)
+    result = consolidate_bases(landing, warehouse, ["north", "south", "west"])
+    assert (result.lagging, result.unfetched, list(result.refused)) == ({"north": 1}, ["west"], [clashing])
+    assert_rows(warehouse.read("Gear"), [("", "shed", "r1", "north", 1), ("Tent", None, "r1", "south", 2)])
+
+
+def test_purging_spares_damaged_records_and_tables_without_rows(spark, destination):
+    tables = [BOOKS, AUTHORS, LATER_BOOKS, LATER_AUTHORS]
+    landing = landing_of(spark, tables, (BOOKS, "gone", {}), (LATER_BOOKS, "kept", {}), (LATER_BOOKS, "damaged", "{"))
+    copies = [export_copy("library", table_id, destination.csv(f"{table_id}.csv")) for table_id in ("books", "authors")]
+    for copy in copies:
+        copy.replace(frame(spark, "record_id string", ["gone"], ["gone"], ["kept"], ["kept"], ["damaged"]))
+    assert [purge_deleted_records(landing, copies) for _ in range(2)] == [[2, 0], [0, 0]]
+    assert_rows(copies[0].read(), [["kept"], ["kept"], ["damaged"]])
+    assert [destination.csv(f"{copy.table_id}.csv").current().number for copy in copies] == [2, 1]
+
+
+def test_a_cell_is_judged_by_the_declaration_of_its_own_run(spark):
+    first, second = (Table("base", run, "t", "T", (Field("Code", kind),)) for run, kind in ((1, "number"), (2, "url")))
+    records = [(table, f"{table.run_no}:{value}", {"Code": value}) for table in (first, second) for value in (7, "x")]
+    typed = landing_of(spark, [first, second], *records).records().select(
+        "record_id", *columns_across_runs([first, second], ["Code"])
+    )
+    assert_rows(typed, [("1:7", "7"), ("1:x", None), ("2:7", None), ("2:x", "x")])
