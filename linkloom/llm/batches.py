@@ -25,11 +25,6 @@ def id_and_text(docs: DataFrame, *more: Column) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), whole_text().alias("text"), *more)
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    """The session's partition count. Stating it keeps Spark from merging partitions that are small but costly."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def slices(batches: Iterable[pa.RecordBatch], name: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into even slices with at most about ``size`` bytes in one column. No row is split."""
     for batch in batches:

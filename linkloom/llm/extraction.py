@@ -25,8 +25,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from linkloom.llm.alignment import common_positions
-from linkloom.llm.batches import shuffle_partitions, slices, whole_text
+from linkloom.llm.batches import slices, whole_text
 from linkloom.llm.markup import PROSE, Element, Page
+from linkloom.runtime.splits import shuffle_partitions
 
 NEIGHBOURS = 3
 URL_PATTERN = r"^\s*(?:(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:]*)[^/?#]*([^?#]*)"

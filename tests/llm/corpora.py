@@ -12,8 +12,8 @@ ODD_TEXTS = [
     "one",
     "One  two\tthree\r\nfour ",
     "\n\nsame line\nsame line\n same line\nsame line\n",
-    "no break or　wide space \x1c\x85 \x00 here",
-    "Ünï ÇÖDÉ İıß 日本語のテキスト 🙂🙂 é ½ ٣",
+    "no\u00a0break\u2003or\u3000wide\u2028space \x1c\x85 \x00 here",
+    "Ünï ÇÖDÉ İıß 日本語のテキスト 🙂🙂 e\u0301 ½ ٣",
     "it's they'RE we'll 'd ''s <|endoftext|> #*$%&|<>",
     "x" * 3000,
     "ab " * 400,
