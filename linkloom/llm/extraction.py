@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 
 from linkloom.llm.alignment import common_positions
 from linkloom.llm.batches import slices, whole_text
-from linkloom.llm.markup import PROSE, Element, Page
+from linkloom.llm.markup import CHROME_CAPTION, PROSE, Element, Page
 from linkloom.runtime.splits import shuffle_partitions
 
 NEIGHBOURS = 3
@@ -181,12 +181,10 @@ def _roles(page: Page) -> list[int]:
 
 
 def _chrome(page: Page) -> list[Element]:
-    """The elements named as chrome, but for an article's own header and for wrappers such as "has-sidebar"."""
+    """The elements named or captioned as chrome, but for an article's header and wrappers like "has-sidebar"."""
     articles = [element for element in page.elements if element.is_article or element.tag == "main"]
     in_article = _in_any(page, articles)
-    n_headlines, n_paragraphs = (
-        [0, *accumulate(line.element.block == tag and not line.is_link for line in page.lines)] for tag in ("h1", "p")
-    )
+    n_headlines, n_paragraphs = _running_count(page, "h1"), _running_count(page, "p")
     mains = {element.first for element in articles if element.tag == "main"}
     n_mains = [0, *accumulate(number in mains for number in range(len(page.lines)))]
 
@@ -195,12 +193,16 @@ def _chrome(page: Page) -> list[Element]:
         is_wrapper = element.tag in ("html", "body") or main or headlines and 2 * paragraphs > n_paragraphs[-1]
         return bool(is_wrapper or headlines and in_article[element.first])
 
-    return [element for element in page.elements if element.is_chrome and not holds_article(element)]
+    def has_caption(element: Element) -> bool:
+        is_box = element.end > element.first and n_headlines[element.end] == n_headlines[element.first]
+        return is_box and n_headlines[-1] > 0 and bool(CHROME_CAPTION.fullmatch(page.lines[element.first].text))
+
+    return [each for each in page.elements if (each.is_chrome or has_caption(each)) and not holds_article(each)]
 
 
 def _article_region(page: Page, weights: list[int]) -> Element | None:
     """The declared article with the most text; else the closest element around the headline with a body of text."""
-    before = [0, *accumulate(weights)]
+    before, n_paragraphs = [0, *accumulate(weights)], _running_count(page, "p")
     headlines = [n for n, line in enumerate(page.lines) if line.element.block == "h1" and weights[n]]
 
     def weight(element: Element) -> int:
@@ -212,13 +214,25 @@ def _article_region(page: Page, weights: list[int]) -> Element | None:
     declared = [e for e in page.elements if e.is_article and (is_headed(e) or 5 * weight(e) > before[-1])]
     if declared:
         return max(declared, key=lambda element: (is_headed(element), weight(element)))
-    region = page.lines[headlines[0]].element if headlines else next((e for e in page.elements if e.tag == "main"), None)
+    mains = (element for element in page.elements if element.tag == "main")
+    region = page.lines[headlines[0]].element if headlines else next(mains, None)
     headline_weight = weights[headlines[0]] if headlines else 0
-    while region and 3 * (weight(region) - headline_weight) <= before[-1] - headline_weight:
+
+    def has_body(element: Element) -> bool:
+        """A headline's own box may hold a summary, so a single paragraph has to be a larger share of the page."""
+        least_share = 1 / 6 if n_paragraphs[element.end] - n_paragraphs[element.first] > 1 else 1 / 2
+        return weight(element) - headline_weight > least_share * (before[-1] - headline_weight)
+
+    while region and not has_body(region):
         region = region.parent
     return region if region and region.parent else None
 
 
+def _running_count(page: Page, tag: str) -> list[int]:
+    """How many blocks of a kind, other than links, come before each line."""
+    return [0, *accumulate(line.element.block == tag and not line.is_link for line in page.lines)]
+
+
 def _in_any(page: Page, elements: Iterable[Element]) -> list[bool]:
     """Whether each line lies in one of the elements."""
     changes = [0] * (len(page.lines) + 1)

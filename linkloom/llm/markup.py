@@ -14,16 +14,23 @@ BLOCKS = PROSE | frozenset(
     "hgroup hr html legend main menu nav ol section summary table tbody tfoot thead tr ul".split()
 )
 # The elements whose end tag may be left out before a start tag.
-ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
+ENDS = {"li": {"li"}, "tr": {"td", "th", "tr"}} | {tag: pair for pair in ({"dd", "dt"}, {"td", "th"}) for tag in pair}
 
-# The elements, ARIA roles and words in classes and ids by which a page marks what surrounds its article.
+# The elements, ARIA roles, words in classes and ids, and captions by which a page marks what surrounds its article.
 CHROME_TAGS = frozenset("aside button dialog footer form header menu nav select svg template".split())
-CHROME_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split())
+CHROME_ROLES = frozenset(
+    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split()
+)
 CHROME_WORDS = frozenset(
     "ad ads advert advertisement adverts aside banner breadcrumb breadcrumbs comment comments consent cookie cookies "
     "footer header masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies "
     "reply share sharing sidebar signup social sponsor sponsored subscribe widget".split()
 )
+CHROME_CAPTION = re.compile(
+    r"(\d+ |reader )?(comments?|replies|responses)( \(\d+\))?:?|leave a (comment|reply)|advertisement|sponsored"
+    r"|related (articles|posts|stories)",
+    re.IGNORECASE,
+)
 
 TOKEN = re.compile(
     r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>=]++|=)*+)>?|!--.*?(?:-->|\Z)|[!?/][^>]*+>?)""",

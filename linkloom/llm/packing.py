@@ -107,5 +107,5 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     """A row per sequence: its ``token_ids`` without padding, the ``lengths`` of its pieces, and its ``cost``."""
     ordered = F.array_sort(F.collect_list(F.struct("offset", "length", "token_ids")))
     sequences = pieces.groupBy("sequence_id").agg(ordered.alias("pieces"), F.sum("cost").alias("cost"))
-    token_ids = F.aggregate("pieces.token_ids", F.lit(b""), lambda head, ids: F.concat(head, ids))
-    return sequences.select("sequence_id", token_ids.alias("token_ids"), F.col("pieces.length").alias("lengths"), "cost")
+    token_ids = F.aggregate("pieces.token_ids", F.lit(b""), lambda head, ids: F.concat(head, ids)).alias("token_ids")
+    return sequences.select("sequence_id", token_ids, F.col("pieces.length").alias("lengths"), "cost")

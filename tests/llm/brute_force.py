@@ -4,8 +4,11 @@ import math
 import re
 from collections import Counter
 from fractions import Fraction
+from functools import reduce
 from itertools import combinations
 
+from xxhash import xxh64_intdigest
+
 
 def words(text, lower=False):
     text = (text or "").encode().lower().decode() if lower else text or ""
@@ -16,13 +19,20 @@ def windows(items, width):
     return [tuple(items[start : start + width]) for start in range(len(items) - width + 1)]
 
 
+def shingles(own, width):
+    return set(windows(own, min(width, len(own)))) if own else set()
+
+
 def repeated_places(texts, width):
     """For each text, the places of the words in a window that the texts have twice."""
     counts = Counter(window for text in texts for window in windows(words(text), width))
-    return [
-        {start + step for start, window in enumerate(windows(words(text), width)) if counts[window] > 1 for step in range(width)}
-        for text in texts
-    ]
+    starts = ([n for n, window in enumerate(windows(words(text), width)) if counts[window] > 1] for text in texts)
+    return [{start + step for start in repeated for step in range(width)} for repeated in starts]
+
+
+def unrepeated_words(texts, width):
+    pairs = zip(texts, repeated_places(texts, width))
+    return [[word for place, word in enumerate(words(text)) if place not in places] for text, places in pairs]
 
 
 def base_quality(text):
@@ -35,7 +45,7 @@ def base_quality(text):
 
 def similar_groups(rows, width=5, similarity=Fraction(3, 4)):
     """``(doc_id, n_shingles, component_id, n_links)`` per row."""
-    sets = [set(windows(own, min(width, len(own)))) if own else set() for own in (words(text, True) for _, text in rows)]
+    sets = [shingles(words(text, lower=True), width) for _, text in rows]
     groups, n_links = [{number} for number in range(len(rows))], Counter()
     for one, other in combinations(range(len(rows)), 2):
         if (shared := len(sets[one] & sets[other])) and shared >= similarity * len(sets[one] | sets[other]):
@@ -64,3 +74,10 @@ def base_scores(rows, is_held_out):
         )
         for (doc_id, _), own in zip(rows, tokens)
     ]
+
+
+def sketch(text):
+    """Spark hashes a list of words by seeding each word's hash with that of the words before it."""
+    own = shingles(words((text or "").lower()), 5)
+    hashes = sorted(reduce(lambda seed, word: xxh64_intdigest(word.encode(), seed), each, 42) >> 1 for each in own)
+    return tuple([value for value in hashes if value < 2**60] or hashes[:1])

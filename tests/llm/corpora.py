@@ -41,7 +41,7 @@ def edited(rng: random.Random, words: list[str], n_edits: int) -> list[str]:
 def with_odd_rows(texts: list[str | None]) -> list[tuple[int | None, str | None]]:
     """Numbered texts, then the odd ones, a repeated row, a repeated id, null ids and extreme ids."""
     rows = list(enumerate([*texts, *ODD_TEXTS]))
-    return [*rows, rows[0], (1, "another text under a used id"), (None, "no id"), (None, None), (-(2**63), "low"), (2**63 - 1, "")]
+    return [*rows, rows[0], (1, "a used id"), (None, "no id"), (None, None), (-(2**63), "low"), (2**63 - 1, "")]
 
 
 def documents(spark, rows, partitions: int = 3):

@@ -82,7 +82,8 @@ SETS = st.lists(st.frozensets(st.integers(-9, 9), min_size=1), min_size=1, max_s
 def test_overlaps_derived_from_the_pivots_are_exact(sets, others):
     def family(members):
         changes = [sorted(member ^ members[0]) for member in members]
-        parts = [range(len(members)), map(len, members), [1] * len(members), map(len, changes), sorted(members[0]), sum(changes, [])]
+        per_set = [range(len(members)), map(len, members), [1] * len(members), map(len, changes)]
+        parts = [*per_set, sorted(members[0]), sum(changes, [])]
         return Family.from_bytes(Family(*(np.fromiter(part, np.int64) for part in parts)).to_bytes())
 
     assert family(sets).overlaps(family(others)).tolist() == [[len(one & other) for other in others] for one in sets]

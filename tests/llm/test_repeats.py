@@ -15,7 +15,8 @@ def planted_repeats(seed):
     for length in (33, 34, 35, 36, 70):
         for n_texts in (2, MAX_JOINED_OCCURRENCES, MAX_JOINED_OCCURRENCES + 1):
             passage = prose(rng, length)
-            texts += [prose(rng, rng.randrange(25), 3) + passage + prose(rng, rng.randrange(25), 3) for _ in range(n_texts)]
+            for _ in range(n_texts):
+                texts.append(prose(rng, rng.randrange(25), 3) + passage + prose(rng, rng.randrange(25), 3))
     original, passage = prose(rng, 300), prose(rng, 40)
     texts += [edited(rng, original, 8) for _ in range(30)]
     texts += [passage + prose(rng, 30_000) + passage, prose(rng, 7) * 6, ["la"] * 35, ["lo"] * 36, prose(rng, 500, 2)]
@@ -31,7 +32,8 @@ def test_removed_words_equal_brute_force(spark, min_words):
     for (doc_id, text), places in zip(rows, brute_force.repeated_places([text for _, text in rows], min_words)):
         words = brute_force.words(text)
         kept = tuple(word for place, word in enumerate(words) if place not in places)
-        spans = zip(sorted(p for p in places if p - 1 not in places), sorted(p + 1 for p in places if p + 1 not in places))
+        following = {place + 1 for place in places}
+        spans = zip(sorted(places - following), sorted(following - places))
         expected.append((doc_id, kept, len(words), len(places), tuple(spans)))
     result = remove_repeats(documents(spark, rows), min_words).collect()
     found = [(r.doc_id, tuple(brute_force.words(r.text)), r.n_words, r.n_removed, tuple(r.removed)) for r in result]
@@ -44,10 +46,9 @@ def test_documents_keep_their_columns_and_layout(spark):
     docs = documents(spark, rows).selectExpr("-1L AS n_chars", "*")
     result = without_repeats(docs)
     assert result.dtypes == docs.dtypes
-    assert_rows(
-        result.select("doc_id", "text", "n_chars", "n_removed", "`a.b`"),
-        [(*row, "n_removed", "a.b") for row in [(1, " Head\ntail é\n", 13), (3, " clean\ttext ", -1), (4, None, -1), (5, "", -1)]],
-    )
+    expected = [(1, " Head\ntail é\n", 13), (3, " clean\ttext ", -1), (4, None, -1), (5, "", -1)]
+    found = result.select("doc_id", "text", "n_chars", "n_removed", "`a.b`")
+    assert_rows(found, [(*row, "n_removed", "a.b") for row in expected])
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
