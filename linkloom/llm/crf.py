@@ -52,8 +52,8 @@ class ChainModel:
         return posterior[:, 1], n_moves
 
 
-def fit_chain(features: np.ndarray, labels: np.ndarray, prior: ChainModel, steps: int = 150) -> ChainModel:
-    """Maximise the likelihood of equally long sequences, under a unit Gaussian around ``prior``.
+def fit_chain(features: np.ndarray, labels: np.ndarray, prior: ChainModel, pull: float, steps: int = 80) -> ChainModel:
+    """Maximise the mean log-likelihood per label, less ``pull / 2`` times the squared distance from ``prior``.
 
     Both arrays are indexed by step and sequence. Each parameter has its own stride, which grows while
     its gradient keeps its sign (resilient propagation), so there is no learning rate to tune.
@@ -65,7 +65,7 @@ def fit_chain(features: np.ndarray, labels: np.ndarray, prior: ChainModel, steps
     for _ in range(steps):
         chances, expected_moves = model.expectations(features)
         gradient = np.concatenate([np.tensordot(labels - chances, features, 2), seen_moves - expected_moves.ravel()])
-        signs = np.sign(gradient - (parameters - centre))
+        signs = np.sign(gradient / labels.size - pull * (parameters - centre))
         has_turned = signs * last_signs < 0
         strides = np.minimum(strides * np.where(has_turned, 0.5, 1.2), 1.0)
         last_signs = np.where(has_turned, 0, signs)

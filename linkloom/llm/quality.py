@@ -32,6 +32,8 @@ PRIOR_WEIGHTS = {
 }
 PRIOR = ChainModel(np.array(list(PRIOR_WEIGHTS.values())), np.array([[0.5, -0.5], [-0.5, 0.5]]))
 
+# Lines only inherit their labels, so a free fit would learn a sample's habits, such as a full stop on every line.
+PULL_OF_PRIOR = 0.01
 TRAINING_SEQUENCE_LINES = 24
 LINE_SLICE_BYTES = 1 << 20
 
@@ -127,7 +129,7 @@ def fit_line_model(docs: DataFrame, labels: DataFrame, max_documents: int = 4000
     steps = np.arange(len(features) - len(features) % TRAINING_SEQUENCE_LINES).reshape(-1, TRAINING_SEQUENCE_LINES).T
     if len(np.unique(is_content[steps])) < 2:
         return PRIOR
-    return fit_chain(np.ascontiguousarray(features[steps]), is_content[steps], PRIOR)
+    return fit_chain(np.ascontiguousarray(features[steps]), is_content[steps], PRIOR, PULL_OF_PRIOR)
 
 
 def _feature_matrix(lines: Lines) -> np.ndarray:

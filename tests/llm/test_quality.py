@@ -1,4 +1,5 @@
 import random
+import textwrap
 from itertools import pairwise, product
 
 import numpy as np
@@ -65,6 +66,7 @@ def test_a_fitted_model_is_right_on_held_out_documents(spark, data_dir):
     judged = judge_documents(docs, QualityRules(model, 0, 100)).join(labels.where("doc_id % 2 = 1"), "doc_id")
     accuracies = judged.groupBy("quality").agg(F.avg((F.col("kept") == (F.col("quality") == 1)).cast("int")))
     assert [accuracy > 0.9 for _, accuracy in accuracies.collect()] == [True, True]
+    assert QualityRules(model).judge(pa.array([textwrap.fill(sentences(0, 20), 70)]))["kept"].all()
 
 
 @pytest.mark.parametrize("labels", [[], [(0, 1), (1, None), (2, 0), (2, 1), (None, 0), (3, 0)]])
