@@ -69,7 +69,8 @@ class Lines:
             "markup_share": counts["markup"] / counts["chars"],
             "symbols_per_word": np.minimum(counts["symbols"] / counts["words"], 1),
             "exclamations_per_word": np.minimum(counts["exclamations"] / counts["words"], 1),
-            "repeated_share": counts["repeated_words"] / counts["words"],
+            # Any long text repeats some phrases, so only a high share should count.
+            "repetition": np.square(counts["repeated_words"] / counts["words"]),
             "is_duplicate": counts["duplicates"],
         }
 

@@ -27,13 +27,13 @@ PRIOR_WEIGHTS = {
     "markup_share": -8.0,
     "symbols_per_word": -12.0,
     "exclamations_per_word": -4.0,
-    "repeated_share": -2.0,
+    "repetition": -6.0,
     "is_duplicate": -3.0,
 }
 PRIOR = ChainModel(np.array(list(PRIOR_WEIGHTS.values())), np.array([[0.5, -0.5], [-0.5, 0.5]]))
 
 # Lines only inherit their labels, so a free fit would learn a sample's habits, such as a full stop on every line.
-PULL_OF_PRIOR = 0.01
+PULL_OF_PRIOR = 0.003
 TRAINING_SEQUENCE_LINES = 24
 LINE_SLICE_BYTES = 1 << 20
 

@@ -23,7 +23,7 @@ FRAGMENTS = [*"'''   stmdS7²é語🙂.,\n\t\x1c\x85\xa0\x00", "re", "ve", "ll",
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join) | st.text(), max_size=8)
 
 
-@settings(max_examples=500, deadline=None)
+@settings(max_examples=500)
 @given(TEXTS)
 def test_pieces_are_the_matches_of_the_split_pattern(texts):
     data, bounds = unpack(pa.array(texts, pa.string()))

@@ -69,6 +69,14 @@ def test_a_fitted_model_is_right_on_held_out_documents(spark, data_dir):
     assert QualityRules(model).judge(pa.array([textwrap.fill(sentences(0, 20), 70)]))["kept"].all()
 
 
+def test_labels_overturn_the_prior(spark):
+    texts = [sentences(number, 6, (" ", " | ")[number % 2]) for number in range(42)]
+    labels = frame(spark, "doc_id bigint, quality int", *((number, number % 2) for number in range(40)))
+    fitted = fit_line_model(documents(spark, enumerate(texts)), labels)
+    verdicts = [QualityRules(model).judge(pa.array(texts[40:]))["kept"].tolist() for model in (PRIOR, fitted)]
+    assert verdicts == [[True, False], [False, True]]
+
+
 @pytest.mark.parametrize("labels", [[], [(0, 1), (1, None), (2, 0), (2, 1), (None, 0), (3, 0)]])
 def test_without_examples_of_both_kinds_the_prior_stays(spark, labels):
     docs = documents(spark, [*((number, sentences(number, 50)) for number in range(3)), (3, None)])
