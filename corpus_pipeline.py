@@ -11,6 +11,7 @@ from linkloom.llm.jaccard import keep_one_per_group
 from linkloom.llm.quality import keep_content_documents
 from linkloom.llm.queries import fitted_rules, read_table, training_pieces
 from linkloom.llm.repeats import without_repeats
+from linkloom.runtime.scratch import scratch_scope
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,6 +47,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     scratch = CorpusScratch(spark)
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        earlier, docs = docs, scratch.store(stage(spark, docs, sf_dir))
+        with scratch_scope():
+            earlier, docs = docs, scratch.store(stage(spark, docs, sf_dir))
         scratch.release(earlier)
     return docs
