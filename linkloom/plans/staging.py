@@ -58,8 +58,8 @@ def split_by_run(snapshot: DataFrame, scratch: Scratch) -> dict[int, DataFrame]:
 class StagedRuns:
     """A landing's snapshots and resolved links in scratch, split by run and table.
 
-    Each table's export then reads its own folder instead of scanning the landing again. Links are
-    resolved if the style asks for it, for the tables in ``resolve`` or else for all.
+    Each table's export then reads its own folder instead of scanning and parsing the landing again.
+    Links are resolved if the style asks for it, for the tables in ``resolve`` or else for all.
     """
 
     def __init__(self, landing: Landing, scratch: Scratch, style: CellStyle, resolve: Sequence[Table] | None = None):
@@ -71,12 +71,12 @@ class StagedRuns:
         if self._resolved_tables:
             sources_only = self.catalog.narrowed(lambda table, _: table in self._resolved_tables)
             rows, link_columns = with_links(rows, sources_only, style.read_name), ["name", "links"]
-        is_readable = F.isnotnull("cells")
         sorted_out = rows.select(
             *RECORD_KEY,
             "line_id",
-            F.when(is_readable, F.col("fields_json")).alias("fields_json"),
-            F.when(~is_readable, F.struct("line_id", "fields_json")).alias("damage"),
+            # Within a list, Parquet stores a variant as it is instead of splitting it into columns.
+            F.array("cells").alias("cells"),
+            F.when(F.isnull("cells"), F.struct("line_id", "fields_json")).alias("damage"),
             *link_columns,
         )
         # As part of the key, damage keeps every unreadable row and never lets it hide a readable one.
@@ -91,11 +91,11 @@ class StagedRuns:
 
         Records that the snapshot of a table in ``unless_in`` holds are left out before any cell is read.
         """
-        records = self._snapshot.where(belongs_to([table])).select(RECORD_ID, "fields_json")
+        records = self._snapshot.where(belongs_to([table])).select(RECORD_ID, F.explode("cells").alias("cells"))
         if unless_in:
             records = records.join(self._snapshot.where(belongs_to(unless_in)), RECORD_ID, "anti")
         if table not in self._resolved_tables:
-            return flatten_records(with_cells(records), table, self._style.read, key)
+            return flatten_records(records, table, self._style.read, key)
 
         def read(value: Column, field: Field) -> Column:
             if not field.is_link:
@@ -104,7 +104,7 @@ class StagedRuns:
             return self._style.join_names(linked_names(field.name), target.primary.kind if target else Kind.TEXT)
 
         resolved = self._resolved.where(belongs_to([table])).select(RECORD_ID, "resolved")
-        return flatten_records(with_cells(records.join(resolved, RECORD_ID, "left")), table, read, key)
+        return flatten_records(records.join(resolved, RECORD_ID, "left"), table, read, key)
 
     def unreadable(self) -> DataFrame:
         """The rows that are no JSON object, with their raw text. Line ids are text, whatever their source."""
