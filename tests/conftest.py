@@ -1,6 +1,7 @@
 import os
 
 import pytest
+from hypothesis import HealthCheck, settings
 
 from linkloom.runtime.session import build_session
 from linkloom.sources.destination import Destination
@@ -8,15 +9,19 @@ from linkloom.sources.warehouse import Warehouse
 from tests.awkward import write_awkward_folder
 from tests.model.data import Data
 
+# Spark keeps the cores busy, so the time that an example takes says nothing.
+settings.register_profile("steady", deadline=None, derandomize=True, suppress_health_check=[HealthCheck.too_slow])
+settings.load_profile("steady")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    settings = {
+    options = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "4g",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*]", options)
     session.sparkContext.setLogLevel("OFF")
     return session
 

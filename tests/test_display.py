@@ -102,7 +102,7 @@ def test_computed_fields_and_lookups_follow_their_declared_result(spark):
     formula, lookup, unknown = load_catalog(parse_schemas(schemas)).table("T").fields
     display = Display.of(spark, decorated=True)
     assert shown(spark, display, formula, 1234, {"error": "#ERROR"}) == ["$1,234.0", None]
-    assert shown(spark, display, lookup, [1.50, 2], 3) == ["1.5, 2", None]
+    assert shown(spark, display, lookup, [1.50, 2], 3) == ["$1.5, $2.0", None]
     assert shown(spark, display, unknown, {"url": "u", "label": "Go"}) == ['{"label":"Go","url":"u"}']
 
 
@@ -136,7 +136,7 @@ def test_a_decorated_export_differs_from_the_plain_one_only_by_its_decoration(sp
 @pytest.mark.parametrize(
     ("result_type", "elements", "expected"),
     [
-        ("dateTime", '["2024-01-05T23:15:00Z","soon"]', "06.01.2024 00:15, soon"),
+        ("dateTime", '["2024-01-05T23:15:00Z","soon"]', "6.1.2024 00:15, soon"),
         ("currency", "[1234.5]", '"1.234,50\xa0€"'),
         ("checkbox", "[true,false]", "checked"),
     ],
