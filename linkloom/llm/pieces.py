@@ -3,8 +3,10 @@
 import sys
 
 import numpy as np
-import regex
+import pyarrow as pa
+import pyarrow.compute as pc
 
+from linkloom.llm.batches import bounds_of, pack
 from linkloom.llm.words import LOW_BYTES, octets
 
 # The split pattern of the byte-level vocabularies, and the endings that it keeps with an apostrophe.
@@ -15,12 +17,15 @@ OTHER, LETTER, NUMBER, SPACE = range(4)
 
 
 def character_kinds() -> np.ndarray:
-    """The kind of every Unicode code point."""
-    characters = "".join(map(chr, range(sys.maxunicode + 1)))
-    kinds = np.full(len(characters), OTHER, np.uint8)
-    for kind, pattern in ((LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+"), (SPACE, r"\p{White_Space}+")):
-        for run in regex.finditer(pattern, characters):
-            kinds[run.start() : run.end()] = kind
+    """The kind of every Unicode code point, by Arrow's character tables."""
+    points = np.r_[:0xD800, 0xE000 : sys.maxunicode + 1].astype("<u4")
+    data = np.frombuffer(points.tobytes().decode("utf-32-le").encode(), np.uint8)
+    characters = pack(data, bounds_of(_utf8_lengths(points))).view(pa.string())
+    kinds = np.full(sys.maxunicode + 1, OTHER, np.uint8)
+    for kind, is_of_kind in ((LETTER, pc.utf8_is_alpha), (NUMBER, pc.utf8_is_numeric), (SPACE, pc.utf8_is_space)):
+        kinds[points[is_of_kind(characters).to_numpy(zero_copy_only=False)]] = kind
+    # Unlike the pattern, Arrow counts the four information separators as white space.
+    kinds[0x1C:0x20] = OTHER
     return kinds
 
 
@@ -62,5 +67,9 @@ def _byte_kinds(data: np.ndarray, kind_of: np.ndarray) -> np.ndarray:
     kinds = np.frombuffer(bytearray(data).translate(kind_of[:256].tobytes()), np.uint8)
     wide = np.flatnonzero(data >= 0x80)
     points = np.frombuffer(data[wide].tobytes().decode().encode("utf-32-le"), "<u4")
-    kinds[wide] = np.repeat(kind_of[points], 2 + (points >= 0x800) + (points >= 0x10000))
+    kinds[wide] = np.repeat(kind_of[points], _utf8_lengths(points))
     return kinds
+
+
+def _utf8_lengths(points: np.ndarray) -> np.ndarray:
+    return 1 + (points >= 0x80) + (points >= 0x800) + (points >= 0x10000)

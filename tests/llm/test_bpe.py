@@ -20,7 +20,8 @@ from tests.support import assert_rows, frame
 
 KINDS = character_kinds()
 FRAGMENTS = [*"'''   stmdS7²é語🙂.,\n\t\x1c\x85\xa0\x00", "re", "ve", "ll", "\N{IDEOGRAPHIC SPACE}", "the", "ing"]
-TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join) | st.text(), max_size=8)
+ASSIGNED = st.characters(exclude_categories=["Cn", "Cs"])
+TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join) | st.text(ASSIGNED), max_size=8)
 
 
 @settings(max_examples=500)
@@ -35,6 +36,7 @@ def test_pieces_are_the_matches_of_the_split_pattern(texts):
 def test_ids_equal_those_of_the_public_libraries(request, name, expected):
     rng = random.Random(0)
     texts = [*filter(None, ODD_TEXTS), *("".join(rng.choices(FRAGMENTS, k=40)) for _ in range(500))]
+    texts += [f"{chr(point)}'s 1{chr(point)}" for point in range(0, 0x40000, 13) if not 0xD800 <= point < 0xE000]
     for length in (width + extra for width in BUCKET_WIDTHS for extra in (0, 1)):
         texts += ["".join(prose(rng, length))[:length], "a" * length, " " * length, "=" * length]
     ids, bounds = Codec(request.getfixturevalue(f"{name}_vocabulary")).encode(pa.array(texts))
