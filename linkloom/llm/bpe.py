@@ -1,7 +1,7 @@
 """Byte-level BPE encoding and decoding on padded numpy matrices.
 
 A task cuts a slice of texts into pieces and encodes each distinct piece once. Pieces of similar
-length are the rows of one padded matrix. In every round each row merges its leftmost pair of lowest
+length are the rows of one padded matrix. In every step each row merges its leftmost pair of lowest
 rank, the matrix closes the gap and loses its finished rows, and only the two new pairs of a row are
 looked up. Nothing is shuffled.
 """

@@ -5,12 +5,13 @@ import html
 import re
 import zlib
 
+import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from linkloom.llm import queries
+from linkloom.llm import queries, sql
 from linkloom.runtime.scratch import stored
 from tests.llm import brute_force
 from tests.llm.corpora import documents, with_odd_rows
@@ -30,6 +31,12 @@ def table(data_dir, name, *columns):
     return list(zip(*pq.read_table(f"{data_dir}/{name}.parquet", columns=list(columns)).to_pydict().values()))
 
 
+def stated(data_dir, statement):
+    with duckdb.connect() as database:
+        database.execute(f"CREATE VIEW documents AS FROM '{data_dir}/documents.parquet'")
+        return database.sql(statement).fetchall()
+
+
 def sha256(data):
     return hashlib.sha256(data).hexdigest()
 
@@ -86,7 +93,9 @@ def test_repeat_removals(spark, data_dir, rows):
         for (doc_id, text), kept in zip(rows, brute_force.unrepeated_words([text for _, text in rows], 35))
         for words in [brute_force.words(text)]
     ]
-    assert_rows(queries.repeat_removals(spark, data_dir), expected)
+    result = queries.repeat_removals(spark, data_dir).collect()
+    assert_rows(result, expected)
+    assert_rows(result, stated(data_dir, sql.REPEAT_REMOVALS))
 
 
 def test_bpe_round_trip(spark, data_dir, rows):
@@ -96,7 +105,9 @@ def test_bpe_round_trip(spark, data_dir, rows):
 
 
 def test_near_duplicate_groups(spark, data_dir, rows):
-    assert_rows(queries.near_duplicate_groups(spark, data_dir), brute_force.similar_groups(rows))
+    result = queries.near_duplicate_groups(spark, data_dir).collect()
+    assert_rows(result, brute_force.similar_groups(rows))
+    assert_rows(result, stated(data_dir, sql.NEAR_DUPLICATE_GROUPS))
 
 
 def test_each_stage_of_the_pipeline_acts_on_what_the_last_one_kept(spark, data_dir, rows):
