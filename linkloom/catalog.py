@@ -170,6 +170,9 @@ class Table:
     def lists(self) -> list[Field]:
         return [field for field in self.fields if field.is_list]
 
+    def without_lookups(self) -> Table:
+        return replace(self, fields=(self.primary, *(field for field in self.fields[1:] if not field.is_lookup)))
+
     def field(self, name: str) -> Field:
         for field in self.fields:
             if field.name == name:

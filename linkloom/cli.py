@@ -71,7 +71,8 @@ def _rendered(spark: SparkSession, args: argparse.Namespace) -> int:
 def _star(spark: SparkSession, args: argparse.Namespace) -> int:
     """Publish the newest run as a star schema in a workbook."""
     workbook = Workbook(Destination(spark, args.destination, args.run_id), _SHEET_FORMATS[args.format])
-    return _print_reports(export_star(_newest_runs(spark, args), workbook, split_list(args.facts), args.mode, args.key))
+    landing, facts = _newest_runs(spark, args), split_list(args.facts)
+    return _print_reports(export_star(landing, workbook, facts, args.mode, args.key, not args.no_lookups))
 
 
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -159,6 +160,7 @@ def _parser() -> argparse.ArgumentParser:
     rendered.add_argument("--time-zone", default=DEFAULT_TIME_ZONE)
     rendered.add_argument("--decorated", action="store_true", help="add currency and percent signs, and list quoting")
     star = export_command("star", _star, MergeMode.INSERT_ONLY)
+    star.add_argument("--no-lookups", action="store_true", help="leave lookup fields out of the bridges")
     warehouse = export_command("warehouse", _warehouse, MergeMode.INSERT_ONLY)
 
     adopt = command("adopt", _adopt)

@@ -25,10 +25,12 @@ def export_star(
     fact_tables: Sequence[str],
     mode: MergeMode = MergeMode.INSERT_ONLY,
     key: str = RECORD_ID,
+    bridge_lookups: bool = True,
 ) -> list[TableReport]:
     """Merge every table into the sheet of its name, as text, and rebuild each fact's bridge.
 
-    A bridge has many rows per key and so cannot be merged. It is derived from the merged fact.
+    A bridge has many rows per key and so cannot be merged. It is derived from the merged fact. Lookups
+    multiply its rows by what their links imply already; without ``bridge_lookups`` only the fact has them.
     """
     require_distinct(_all_titles(landing, fact_tables), str)
     facts = landing.tables(*fact_tables).catalog.tables
@@ -43,7 +45,8 @@ def export_star(
         reports = sync.run(staged, landing.catalog.tables, workbook.destination)
 
     def rebuild_bridge(fact: TableReport) -> None:
-        workbook.sheet(bridge_name(fact.table.name)).publish(bridge_table(fact.export.read(), fact.table, [key]))
+        table = fact.table if bridge_lookups else fact.table.without_lookups()
+        workbook.sheet(bridge_name(table.name)).publish(bridge_table(fact.export.read(), table, [key]))
 
     run_each(landing.spark, rebuild_bridge, [report for report in written(reports) if report.table in facts])
     return reports

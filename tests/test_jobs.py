@@ -93,6 +93,14 @@ def test_the_bridge_keeps_all_its_rows_over_later_runs(library, destination, fil
     )
 
 
+def test_lookups_can_be_left_out_of_a_bridge(spark, destination):
+    books = replace(BOOKS, fields=(BOOKS.primary, BOOKS.field("Tags"), Field("Lands", "multipleLookupValues")))
+    landing = landing_of(spark, [books], (books, "b1", {"Name": "Tides", "Tags": ["x"], "Lands": ["here", "there"]}))
+    export_star(landing, workbook := Workbook(destination), ["Books"], bridge_lookups=False)
+    assert "Lands" in workbook.read("Books").columns
+    assert_rows(workbook.read("Books JOIN"), [("Tides", "x", "b1")])
+
+
 def test_a_star_needs_known_facts_and_free_bridge_titles(spark, library, destination):
     with pytest.raises(NotFoundError):
         export_star(library, Workbook(destination), ["Films"])

@@ -99,6 +99,7 @@ def test_a_running_job_can_be_read_between_its_batches(awkward, inbox, destinati
         deliver(inbox, "record_changes", rows[1::2])
         query.processAllAvailable()
         assert_rows(job.read(), model.stream_edit_bursts(awkward))
+        assert "rocksdbSstFileSize" in query.recentProgress[0].stateOperators[0].customMetrics
     finally:
         query.stop()
 
