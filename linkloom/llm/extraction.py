@@ -12,8 +12,8 @@ once, and the result does not depend on where the cuts fall.
 
 from bisect import bisect_right
 from collections import deque
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import accumulate, chain, repeat
+from collections.abc import Iterator, Sequence
+from itertools import chain, repeat
 from os.path import commonprefix
 
 import numpy as np
@@ -26,15 +26,13 @@ from pyspark.sql.types import StructType
 
 from linkloom.llm.alignment import common_positions
 from linkloom.llm.batches import slices, whole_text
-from linkloom.llm.markup import CHROME_CAPTION, PROSE, Element, Page
+from linkloom.llm.line_roles import OUTSIDE, PARAGRAPH, line_roles
+from linkloom.llm.markup import Page
 from linkloom.runtime.splits import shuffle_partitions
 
 NEIGHBOURS = 3
 URL_PATTERN = r"^\s*(?:(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:]*)[^/?#]*([^?#]*)"
 
-# What the markup says of a line: it lies outside the article, nothing, or it is a paragraph of the article.
-OUTSIDE, UNDECIDED, PARAGRAPH = range(3)
-
 OUTLINES = (
     "range int, key string, host string, path string, identity bigint, hashes binary, roles binary, "
     "page_id bigint, url string, lines string"
@@ -48,7 +46,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     Character references are decoded, white space becomes one space, and so does each border between
     blocks. ``partner_id`` is the page that it was compared with: of the three before and after it on
     its host, the one with the longest common start of path that is not a copy of it. Ties go to the
-    closer and then the earlier one. Of the ``n_shared_lines``, only paragraphs of a declared article stay.
+    closer and then the earlier one. The ``n_shared_lines`` go. As two articles may quote the same text,
+    a paragraph of a declared article goes only if all those pages have it, and they are three or more.
 
     Null html gives an empty text, and a page without a URL or a partner is judged by its markup alone.
     Every row gives one row, also with a null or repeated ``page_id``, and other columns are ignored.
@@ -118,7 +117,7 @@ class UrlRanges:
 def outline(source: str) -> dict:
     """A hash and a role per line, the lines that may be kept, and an ``identity`` that copies of an article share."""
     page = Page(source)
-    roles = _roles(page)
+    roles = line_roles(page)
     candidates = [line for line, role in zip(page.lines, roles) if role != OUTSIDE]
     headlines = [line.text for line in candidates if line.element.block == "h1"]
     identity = _hash("\n".join([page.title, *headlines, max((line.text for line in candidates), key=len, default="")]))
@@ -137,106 +136,29 @@ def _hash(text: str) -> int:
 def _difference(window: Sequence[dict | None]) -> dict:
     """The result for the page in the middle of a window of pages."""
     page = window[NEIGHBOURS]
-    hashes = np.frombuffer(page["hashes"], np.int64).tolist()
-    candidates = [number for number, role in enumerate(page["roles"]) if role != OUTSIDE]
-    partner_id, shared = None, set()
-    for other in _nearest_first(window):
-        aligned = set(common_positions(hashes, np.frombuffer(other["hashes"], np.int64).tolist()))
+    hashes, roles = _line_hashes(page), page["roles"]
+    candidates = [number for number, role in enumerate(roles) if role != OUTSIDE]
+    own_lines = {hashes[number] for number in candidates}
+
+    def is_copy(other: dict) -> bool:
         has_same_identity = page["identity"] is not None and page["identity"] == other["identity"]
-        if not has_same_identity and not aligned.issuperset(candidates):
-            partner_id, shared = other["page_id"], aligned
-            break
-    lines = zip(candidates, page["lines"].split("\n"))
-    text = " ".join(line for number, line in lines if number not in shared or page["roles"][number] == PARAGRAPH)
+        return has_same_identity or own_lines.issubset(_line_hashes(other))
+
+    others = [other for other in _nearest_first(window) if not is_copy(other)]
+    shared = common_positions(hashes, _line_hashes(others[0])) if others else []
+    on_all_pages = own_lines.intersection(*map(_line_hashes, others)) if len(others) >= NEIGHBOURS else ()
+    deleted = {number for number in shared if roles[number] != PARAGRAPH or hashes[number] in on_all_pages}
+    text = " ".join(line for number, line in zip(candidates, page["lines"].split("\n")) if number not in deleted)
+    partner_id = others[0]["page_id"] if others else None
     return page | {"text": text, "n_chars": len(text), "partner_id": partner_id, "n_shared_lines": len(shared)}
 
 
+def _line_hashes(page: dict) -> list[int]:
+    return np.frombuffer(page["hashes"], np.int64).tolist()
+
+
 def _nearest_first(window: Sequence[dict | None]) -> list[dict]:
     host, path = window[NEIGHBOURS]["host"], window[NEIGHBOURS]["path"]
     outwards = (window[NEIGHBOURS + side * distance] for distance in range(1, NEIGHBOURS + 1) for side in (-1, 1))
     others = [other for other in outwards if other and host and other["host"] == host and other["path"] != path]
     return sorted(others, key=lambda other: -len(commonprefix([path, other["path"]])))
-
-
-def _roles(page: Page) -> list[int]:
-    """Rule out what is named as chrome and what lies around the article, and find the article's paragraphs."""
-    is_chrome = _in_any(page, _chrome(page))
-    weights = [0 if chrome or line.is_link else len(line.text) for line, chrome in zip(page.lines, is_chrome)]
-    region = _article_region(page, weights)
-    first, end = (region.first, region.end) if region else (0, len(page.lines))
-    is_declared = bool(region and region.is_article)
-    # An article within an article is a comment on it.
-    inner = [e for e in page.elements if e.tag == "article" and first <= e.first and e.end - e.first < end - first]
-    is_comment = _in_any(page, inner if region and region.tag == "article" else [])
-
-    roles = []
-    for number, line in enumerate(page.lines):
-        if not first <= number < end or is_chrome[number] or is_comment[number]:
-            roles.append(OUTSIDE)
-        elif line.is_link and line.element.block != "h1" and not (is_declared and line.element.block in PROSE - {"li"}):
-            roles.append(OUTSIDE)
-        else:
-            roles.append(PARAGRAPH if is_declared and line.element.block in PROSE and not line.is_link else UNDECIDED)
-    return roles
-
-
-def _chrome(page: Page) -> list[Element]:
-    """The elements named or captioned as chrome, but for an article's header and wrappers like "has-sidebar"."""
-    articles = [element for element in page.elements if element.is_article or element.tag == "main"]
-    in_article = _in_any(page, articles)
-    n_headlines, n_paragraphs = _running_count(page, "h1"), _running_count(page, "p")
-    mains = {element.first for element in articles if element.tag == "main"}
-    n_mains = [0, *accumulate(number in mains for number in range(len(page.lines)))]
-
-    def holds_article(element: Element) -> bool:
-        headlines, paragraphs, main = (n[element.end] - n[element.first] for n in (n_headlines, n_paragraphs, n_mains))
-        is_wrapper = element.tag in ("html", "body") or main or headlines and 2 * paragraphs > n_paragraphs[-1]
-        return bool(is_wrapper or headlines and in_article[element.first])
-
-    def has_caption(element: Element) -> bool:
-        is_box = element.end > element.first and n_headlines[element.end] == n_headlines[element.first]
-        return is_box and n_headlines[-1] > 0 and bool(CHROME_CAPTION.fullmatch(page.lines[element.first].text))
-
-    return [each for each in page.elements if (each.is_chrome or has_caption(each)) and not holds_article(each)]
-
-
-def _article_region(page: Page, weights: list[int]) -> Element | None:
-    """The declared article with the most text; else the closest element around the headline with a body of text."""
-    before, n_paragraphs = [0, *accumulate(weights)], _running_count(page, "p")
-    headlines = [n for n, line in enumerate(page.lines) if line.element.block == "h1" and weights[n]]
-
-    def weight(element: Element) -> int:
-        return before[element.end] - before[element.first]
-
-    def is_headed(element: Element) -> bool:
-        return bisect_right(headlines, element.end - 1) > bisect_right(headlines, element.first - 1)
-
-    declared = [e for e in page.elements if e.is_article and (is_headed(e) or 5 * weight(e) > before[-1])]
-    if declared:
-        return max(declared, key=lambda element: (is_headed(element), weight(element)))
-    mains = (element for element in page.elements if element.tag == "main")
-    region = page.lines[headlines[0]].element if headlines else next(mains, None)
-    headline_weight = weights[headlines[0]] if headlines else 0
-
-    def has_body(element: Element) -> bool:
-        """A headline's own box may hold a summary, so a single paragraph has to be a larger share of the page."""
-        least_share = 1 / 6 if n_paragraphs[element.end] - n_paragraphs[element.first] > 1 else 1 / 2
-        return weight(element) - headline_weight > least_share * (before[-1] - headline_weight)
-
-    while region and not has_body(region):
-        region = region.parent
-    return region if region and region.parent else None
-
-
-def _running_count(page: Page, tag: str) -> list[int]:
-    """How many blocks of a kind, other than links, come before each line."""
-    return [0, *accumulate(line.element.block == tag and not line.is_link for line in page.lines)]
-
-
-def _in_any(page: Page, elements: Iterable[Element]) -> list[bool]:
-    """Whether each line lies in one of the elements."""
-    changes = [0] * (len(page.lines) + 1)
-    for element in elements:
-        changes[element.first] += 1
-        changes[element.end] -= 1
-    return [depth > 0 for depth in accumulate(changes)]

@@ -50,9 +50,12 @@ def test_the_alignment_is_a_longest_common_subsequence(own, other):
         (f"<p>x</p><article>{STORY}<article>{COMMENT}</article></article><article>{COMMENT}</article>", TEXT),
         (f"<article>{STORY.replace('<h1>Head</h1>', '<header><h1>Head</h1></header>')}<footer>x</footer>", TEXT),
         (f"<div>{STORY}<ul><li><a href=x>More</a></ul></div><div>{COMMENT}</div>", TEXT),
+        (f"<div>{STORY}</div><article><p>A short comment on it.</p></article>", TEXT),
+        (STORY.replace("</h1>", "</h1><div itemprop=articleBody>") + "</div><p>x</p>", TEXT),
+        (f"<div class=with-sidebar>{STORY.replace('h1', 'h2')}<div class=sidebar>x</div></div>", TEXT),
         ("<div>" * 50_000 + "deep" + "<b>" * 50_000 + "</i>" * 50_000 + "<a b='" * 50_000, "deep"),
     ],
-    ids=range(13),
+    ids=range(16),
 )
 def test_what_the_markup_alone_leaves(html, expected):
     assert outline(html)["lines"].replace("\n", " ") == expected
@@ -81,6 +84,11 @@ def test_copies_and_shared_paragraphs_do_not_erase_an_article(spark):
     assert_rows(extract_main_text(pages(spark, rows)).select("page_id", "text"), enumerate(expected))
 
 
+def test_a_paragraph_that_every_article_of_a_site_has_goes(spark):
+    rows = [(n, f"http://a.example/{n}", f"<article><h1>Story {n}</h1><p>Subscribe today.</article>") for n in range(5)]
+    assert_rows(extract_main_text(pages(spark, rows)).select("text"), [[f"Story {n}"] for n in range(5)])
+
+
 def test_odd_rows_each_give_a_row(spark):
     long = "".join(f"<p>line {number}" for number in range(40_000))
     cases = [
