@@ -33,7 +33,7 @@ PRIOR_WEIGHTS = {
 PRIOR = ChainModel(np.array(list(PRIOR_WEIGHTS.values())), np.array([[0.5, -0.5], [-0.5, 0.5]]))
 
 # Lines only inherit their labels, so a free fit would learn a sample's habits, such as a full stop on every line.
-PULL_OF_PRIOR = 0.003
+PULL_OF_PRIOR = 0.02
 TRAINING_SEQUENCE_LINES = 24
 LINE_SLICE_BYTES = 1 << 20
 
@@ -96,12 +96,15 @@ def keep_content_documents(docs: DataFrame, rules: QualityRules = QualityRules()
     return docs.where(is_kept(whole_text()))
 
 
-def fit_line_model(docs: DataFrame, labels: DataFrame, max_documents: int = 4000, max_lines: int = 100) -> ChainModel:
+def fit_line_model(
+    docs: DataFrame, labels: DataFrame, max_documents: int = 4000, max_lines: int = 100, pull: float = PULL_OF_PRIOR
+) -> ChainModel:
     """Fit the line model on a sample of the documents that ``labels`` gives a ``quality`` of 1 or 0.
 
     The sample is the ``max_documents`` labelled ids of lowest hash, with up to ``max_lines`` lines
     each. Lines take their document's label. Documents are spliced end to end and cut into equal
-    sequences, so that the model sees content and boilerplate follow each other.
+    sequences, so that the model sees content and boilerplate follow each other. The lower the ``pull``,
+    the further the labels can move the model from ``PRIOR``.
 
     Labels that are null or contradict each other are left out. Without examples of both kinds, the
     result is ``PRIOR``.
@@ -129,7 +132,7 @@ def fit_line_model(docs: DataFrame, labels: DataFrame, max_documents: int = 4000
     steps = np.arange(len(features) - len(features) % TRAINING_SEQUENCE_LINES).reshape(-1, TRAINING_SEQUENCE_LINES).T
     if len(np.unique(is_content[steps])) < 2:
         return PRIOR
-    return fit_chain(np.ascontiguousarray(features[steps]), is_content[steps], PRIOR, PULL_OF_PRIOR)
+    return fit_chain(np.ascontiguousarray(features[steps]), is_content[steps], PRIOR, pull)
 
 
 def _feature_matrix(lines: Lines) -> np.ndarray:

@@ -69,10 +69,10 @@ def test_a_fitted_model_is_right_on_held_out_documents(spark, data_dir):
     assert QualityRules(model).judge(pa.array([textwrap.fill(sentences(0, 20), 70)]))["kept"].all()
 
 
-def test_labels_overturn_the_prior(spark):
+def test_labels_overturn_a_prior_that_pulls_weakly(spark):
     texts = [sentences(number, 6, (" ", " | ")[number % 2]) for number in range(42)]
     labels = frame(spark, "doc_id bigint, quality int", *((number, number % 2) for number in range(40)))
-    fitted = fit_line_model(documents(spark, enumerate(texts)), labels)
+    fitted = fit_line_model(documents(spark, enumerate(texts)), labels, pull=0.003)
     verdicts = [QualityRules(model).judge(pa.array(texts[40:]))["kept"].tolist() for model in (PRIOR, fitted)]
     assert verdicts == [[True, False], [False, True]]
 
