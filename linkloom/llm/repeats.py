@@ -34,7 +34,7 @@ from linkloom.llm.batches import (
     whole_groups,
 )
 from linkloom.llm.corpus import Corpus, CorpusScratch, CountLookup
-from linkloom.llm.words import Words, sequence_hashes
+from linkloom.llm.words import Words, mix, sequence_hashes
 from linkloom.runtime.scratch import Scratch
 
 MIN_WORDS = 35
@@ -196,7 +196,8 @@ class RepeatFinder:
     def _winnow(self, hashes: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The first word and the hash of each anchor, and the bounds of the ``windows`` that chose it.
 
-        A candidate's place replaces the low half of its hash, so that a sliding minimum finds both.
+        A candidate's place replaces the low half of its hash, so that a sliding minimum finds both. The
+        winners are hashed again, or their low values would crowd into the first buckets.
         """
         candidates = sequence_hashes(hashes, self.min_words - self.reach)
         lowest, done = candidates >> 32 << 32 | np.arange(len(candidates), dtype=np.uint64), 1
@@ -207,4 +208,4 @@ class RepeatFinder:
         chosen = (lowest[windows] & 0xFFFFFFFF).view(np.int64)
         choosers = run_bounds(chosen)
         anchors = chosen[choosers[:-1]]
-        return anchors, candidates[anchors], choosers
+        return anchors, mix(candidates[anchors]), choosers
