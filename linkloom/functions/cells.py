@@ -6,12 +6,13 @@ A cell is *blank* if it is absent or JSON null, and *mistyped* if it lacks its f
 """
 
 from collections.abc import Iterable
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from linkloom.catalog import Kind
-from linkloom.functions.control import let
+from linkloom.functions.control import let, pinned
 from linkloom.functions.numbers import WIDE_MARK, unmarked, with_exact_numbers
 
 SPARK_TYPES = {
@@ -69,6 +70,12 @@ def parse_cells(json_text: Column) -> Column:
     return _parse_whole(json_text, "{", "}")
 
 
+@cache
+def parsed_column(name: str) -> Column:
+    """``parse_cells`` of a column, evaluated once per row. The expression is large, so it is also built only once."""
+    return pinned(parse_cells(F.col(name)))
+
+
 def parse_list(json_text: Column) -> Column:
     """The elements of one complete JSON array; null for any other text."""
     return _parse_whole(json_text, "[", "]").cast("array<variant>")
@@ -135,8 +142,8 @@ def compact_json(cells: Column) -> Column:
 
 def variant_type(value: Column) -> Column:
     """The name of a cell's variant type, where a wide number counts as a ``DOUBLE``."""
-    is_wide = value.try_cast("string").startswith(WIDE_MARK)
-    return let(F.schema_of_variant(value), lambda name: F.when((name == "STRING") & is_wide, "DOUBLE").otherwise(name))
+    name = F.schema_of_variant(value)
+    return F.when((name == "STRING") & value.try_cast("string").startswith(WIDE_MARK), "DOUBLE").otherwise(name)
 
 
 def json_kind(value: Column) -> Column:

@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.catalog import FIELD_KEY, RECORD_ID, RECORD_KEY, Catalog, Field, FieldFilter, Kind, Table
-from linkloom.functions.cells import all_cells, cell, cell_text, fits, is_filled, parse_cells, typed_cell
-from linkloom.functions.control import pinned
+from linkloom.functions.cells import all_cells, cell, cell_text, fits, is_filled, parsed_column, typed_cell
 from linkloom.functions.dispatch import belongs_to
 from linkloom.functions.names import require_distinct
 from linkloom.functions.readers import CellReader, as_typed
@@ -17,7 +16,7 @@ from linkloom.runtime.metadata import broadcast_if_small, local_frame
 
 def with_cells(rows: DataFrame, text_column: str = "fields_json") -> DataFrame:
     """Add ``cells``, which is null where the text is not one complete JSON object."""
-    return rows.withColumn("cells", pinned(parse_cells(F.col(text_column))))
+    return rows.withColumn("cells", parsed_column(text_column))
 
 
 def readable(rows: DataFrame, text_column: str = "fields_json") -> DataFrame:

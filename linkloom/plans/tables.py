@@ -77,8 +77,9 @@ class TableSync:
             exports[export.path] = export
             backlogs[export.path].append(table)
         planned = run_each(staged.spark, lambda path: self._plan(staged, backlogs[path], exports[path]), exports)
-        with Scratch(staged.spark) as scratch:
-            adopt_plain_files(destination, [plan.export for plan in planned if plan.table], scratch, self.key)
+        if plain := [plan.export for plan in planned if plan.table and plan.export.is_plain()]:
+            with Scratch(staged.spark) as scratch:
+                adopt_plain_files(destination, plain, scratch, self.key)
 
         def work_off(plan: _Plan) -> list[TableReport]:
             if plan.table is None:

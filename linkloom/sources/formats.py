@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from linkloom.functions.cells import cell, filled, parse_cells
-from linkloom.functions.control import pinned
+from linkloom.functions.cells import cell, filled, parsed_column
 from linkloom.functions.names import column, quoted
 from linkloom.functions.text import JSON_OPTIONS, MICROSECOND_FORMATS, NESTED_TYPES, nested_text
 
@@ -62,11 +61,11 @@ class JsonLines(FileFormat):
             return super().read(spark, paths, schema)
         in_paths = [schema[name] for name in spark.read.text(paths).columns[1:]]
         lines = spark.read.schema(T.StructType([T.StructField("__line", T.StringType()), *in_paths])).text(paths)
-        cells = F.coalesce(parse_cells(F.col("__line")), F.raise_error("a line is not one complete JSON object"))
+        cells = F.coalesce("cells", F.raise_error("a line is not one complete JSON object"))
         members = {each.name: filled(cell(each.name)).cast(each.dataType) for each in schema}
         members |= {each.name: column(each.name) for each in in_paths}
-        parsed = lines.where(F.trim("__line") != "").withColumn("cells", pinned(cells))
-        return parsed.select(*(value.alias(name) for name, value in members.items()))
+        parsed = lines.where(F.trim("__line") != "").withColumn("cells", parsed_column("__line"))
+        return parsed.withColumn("cells", cells).select(*(value.alias(name) for name, value in members.items()))
 
     def read_foreign(self, spark: SparkSession, paths: list[str], expected: T.StructType | None = None) -> DataFrame:
         """Read another tool's files without guessing: members are variants unless their type is ``expected``."""
