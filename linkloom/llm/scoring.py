@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from linkloom.llm.batches import id_and_text, pack, slices, sums
@@ -49,8 +49,12 @@ def fit_mixing_model(docs: DataFrame) -> MixingModel:
     team = F.floor(F.spark_partition_id() / LEARNERS_PER_SUM)
     partial = states.withColumn("team", team).repartition("part", "team").mapInArrow(_sum_parts, STATES)
     with CorpusScratch(docs.sparkSession) as scratch:
-        parts = scratch.store(partial.repartition("part").mapInArrow(_sum_parts, STATES)).collect()
+        summed = scratch.store(partial.repartition("part").mapInArrow(_sum_parts, STATES))
+        counts, mixer = _assemble(summed.toLocalIterator())
+    return MixingModel(docs.sparkSession.sparkContext.broadcast(counts), mixer)
 
+
+def _assemble(parts: Iterator[Row]) -> tuple[np.ndarray, Mixer]:
     counts, mixer = np.zeros(2 * N_CELLS, np.float32), Mixer.untrained()
     for part, places, values in parts:
         places, values = np.frombuffer(places, np.uint16), np.frombuffer(values, np.float32)
@@ -60,7 +64,7 @@ def fit_mixing_model(docs: DataFrame) -> MixingModel:
             mixer = Mixer(weights.reshape(mixer.weights.shape), corrections)
         else:
             counts[part * PART_SIZE :][places] = values
-    return MixingModel(docs.sparkSession.sparkContext.broadcast(counts.reshape(-1, 2)), mixer)
+    return counts.reshape(-1, 2), mixer
 
 
 def score_documents(
