@@ -104,14 +104,15 @@ def _events(keys: np.ndarray) -> Iterator[Events]:
 def _log_odds(counts: np.ndarray, events: Events) -> np.ndarray:
     """Each predictor's log-odds of a 1. Where its context is rare, it leans on the predictor below it."""
     seen = counts.view(np.uint64).reshape(-1).take(events.cells).view(np.float32)
-    zeros, ones = seen[..., 0::2].copy(), seen[..., 1::2].copy()
+    odds = np.empty(events.cells.shape, np.float32)
     prior_zeros = prior_ones = BACK_OFF / 2
     for order in range(len(ORDERS)):
-        zeros[:, order] += prior_zeros
-        ones[:, order] += prior_ones
-        scale = BACK_OFF / (zeros[:, order] + ones[:, order])
-        prior_zeros, prior_ones = zeros[:, order] * scale + FLOOR, ones[:, order] * scale + FLOOR
-    return np.log(np.divide(ones, zeros, out=ones), out=ones)
+        zeros, ones = seen[:, order, 0::2] + prior_zeros, seen[:, order, 1::2] + prior_ones
+        np.divide(ones, zeros, out=odds[:, order])
+        if order + 1 < len(ORDERS):
+            scale = BACK_OFF / (zeros + ones)
+            prior_zeros, prior_ones = zeros * scale + FLOOR, ones * scale + FLOOR
+    return np.log(odds, out=odds)
 
 
 class Mixer(NamedTuple):
@@ -181,15 +182,17 @@ class Learner:
 def code_lengths(stream: TokenStream, counts: np.ndarray, mixer: Mixer) -> np.ndarray:
     """The bits that each text takes under a model, which learns nothing from it."""
     totals = np.zeros(len(stream.bounds) - 1)
-    for start in range(0, len(stream), BLOCK_BYTES):
-        end = min(start + BLOCK_BYTES, len(stream))
+    # No score depends on the block, and a larger one has more equal keys.
+    block_bytes = 3 * BLOCK_BYTES
+    for start in range(0, len(stream), block_bytes):
+        end = min(start + block_bytes, len(stream))
         coded = pa.array(stream.keys(start, end)).dictionary_encode()
         keys, numbers = coded.dictionary.to_numpy(), coded.indices.to_numpy()
-        costs = np.zeros(len(keys), np.float32)
-        for events in _events(keys):
+        costs, by_context = np.zeros(len(keys), np.float32), np.argsort(keys)
+        for events in _events(keys[by_context]):
             refined = mixer.predict(events, _log_odds(counts, events))[1]
-            against = np.clip(np.where(events.bits, -refined, refined), -30, 30)
-            costs[events.numbers] = np.log1p(np.exp(against)).sum(axis=0)
+            against = np.clip(refined * (1 - 2 * events.bits.astype(np.float32)), -30, 30)
+            costs[by_context[events.numbers]] = np.log1p(np.exp(against)).sum(axis=0)
         totals += sums(costs.take(numbers), np.clip(stream.bounds - start, 0, end - start), np.float64)
     return totals / np.log(2)
 
