@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from linkloom.functions.control import pinned
 from linkloom.llm.batches import id_and_text, whole_text
 from linkloom.llm.license_texts import wordings
+from linkloom.operators.skew import lookup_join
 from linkloom.runtime.metadata import local_frame
 
 # Spellings that count as equal, as they stand without spaces and punctuation, and the form that is kept.
@@ -47,13 +48,18 @@ def known_licenses(spark: SparkSession) -> DataFrame:
     return local_frame(spark, wordings(), "license_id string, text string")
 
 
-def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
+def scan_licenses(
+    docs: DataFrame, known: DataFrame | None = None, max_broadcast: int = MAX_BROADCAST_WORDINGS
+) -> DataFrame:
     """Look every row's entire ``text``, and each of its entire lines, up among ``known`` ``(license_id, text)``.
 
     Returns ``doc_id``, the text's canonical ``digest``, the ``license_id`` that the entire text is (the
     first in order, should several share a wording), and the sorted ``licenses`` that the text or
     one of its lines is. A mention within a line is no match.
 
+    The digests of up to ``max_broadcast`` known texts are broadcast. More are joined by a shuffle, in
+    which a line or text that very many documents share is spread over all tasks.
+
     A null text, or one without letters and digits, matches nothing, and neither does such a known
     one. Every row gives one row, also with a null or repeated ``doc_id``. Other columns are ignored.
     """
@@ -64,19 +70,22 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
         .groupBy(_digest(F.array_join("lines", "")).alias("unit"))
         .agg(F.collect_set("license_id").alias("found"))
     )
-    if known.count() <= MAX_BROADCAST_WORDINGS:
-        digests = F.broadcast(digests)
-
-    # Only the entire text and the lines that match are shuffled, as digests. Equal rows travel as one.
-    is_entire = F.col("position") == 0
-    return (
+    units = (
         id_and_text(docs)
         .select("doc_id", F.xxhash64("text").alias("version"), pinned(_canonical_lines(F.col("text"))).alias("lines"))
         .withColumn("units", F.array_prepend("lines", F.array_join("lines", "")))
         .select("doc_id", "version", F.posexplode("units").alias("position", "unit"))
         .withColumn("unit", pinned(_digest(F.col("unit"))))
-        .join(digests, "unit", "left")
-        .where(is_entire | F.isnotnull("found"))
+    )
+    if known.count() <= max_broadcast:
+        looked_up = units.join(F.broadcast(digests), "unit", "left")
+    else:
+        looked_up = lookup_join(units, digests, ["unit"], spread_by=["doc_id", "position"])
+
+    # Only the entire text and the lines that match are regrouped, as digests. Equal rows travel as one.
+    is_entire = F.col("position") == 0
+    return (
+        looked_up.where(is_entire | F.isnotnull("found"))
         .groupBy("doc_id", "version")
         .agg(
             F.max(F.when(is_entire, F.col("unit"))).alias("digest"),

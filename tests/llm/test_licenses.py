@@ -7,7 +7,7 @@ from importlib.resources import files
 from linkloom.llm import license_texts
 from linkloom.llm.licenses import scan_licenses
 from tests.llm.corpora import documents, with_odd_rows
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, physical_plan
 
 
 def wording(license_id):
@@ -42,3 +42,13 @@ def test_odd_rows_against_licences_of_the_caller(spark):
     assert_rows([(row.doc_id, row.license_id, tuple(row.licenses)) for row in result], expected)
     assert {row.digest for row in result if row.doc_id == 0} == {hashlib.sha256(b"useit").hexdigest()}
     assert scan_licenses(documents(spark, []), known.limit(0)).collect() == []
+
+
+def test_too_many_licences_to_broadcast_are_joined_with_the_common_line_salted(harsh_spark):
+    docs = documents(harsh_spark, with_odd_rows([f"Chapter {number}\nUse it!" for number in range(300)]))
+    known = frame(harsh_spark, "license_id string, text string", ("A", "use it"), ("B", "chapter 7 use it"))
+    shuffled = scan_licenses(docs, known, max_broadcast=1)
+    assert "__salt" in physical_plan(shuffled) and "Broadcast" not in physical_plan(shuffled)
+    found = shuffled.collect()
+    assert sum("A" in row.licenses for row in found) >= 300
+    assert sorted(map(repr, found)) == sorted(map(repr, scan_licenses(docs, known).collect()))
