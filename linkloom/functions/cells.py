@@ -6,13 +6,14 @@ A cell is *blank* if it is absent or JSON null, and *mistyped* if it lacks its f
 """
 
 from collections.abc import Iterable
-from functools import cache
+from functools import cache, lru_cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from linkloom.catalog import Kind
 from linkloom.functions.control import let, pinned
+from linkloom.functions.names import CACHED_EXPRESSIONS
 from linkloom.functions.numbers import WIDE_MARK, unmarked, with_exact_numbers
 
 SPARK_TYPES = {
@@ -89,8 +90,13 @@ def parse_cell(json_text: Column) -> Column:
 
 def cell(name: str | Column) -> Column:
     """The cell of the field with exactly this name. A constant name is much cheaper to look up."""
+    return _cell_named(name) if isinstance(name, str) else all_cells()[name]
+
+
+@lru_cache(CACHED_EXPRESSIONS)
+def _cell_named(name: str) -> Column:
     for quote in "\"'":
-        if isinstance(name, str) and name and quote not in name:
+        if name and quote not in name:
             return F.try_variant_get("cells", f"$[{quote}{name}{quote}]", "variant")
     return all_cells()[name]
 

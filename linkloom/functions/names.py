@@ -3,6 +3,7 @@
 import re
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import lru_cache
 from zlib import crc32
 
 from pyspark.sql import Column
@@ -12,6 +13,9 @@ from linkloom.errors import NameCollisionError
 
 Naming = Callable[[str], str]
 
+# Building an expression takes several calls to the JVM, and a job names the same columns many times.
+CACHED_EXPRESSIONS = 4096
+
 _UNSAFE_IN_PATH = re.compile(r"[\x00-\x1f%/\\:*?\[\]{}]|^[._]")
 
 
@@ -19,6 +23,7 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+@lru_cache(CACHED_EXPRESSIONS)
 def column(name: str) -> Column:
     """The column with exactly this name, even if it holds dots or backticks."""
     return F.col(quoted(name))
