@@ -14,9 +14,10 @@ from pyspark.sql import types as T
 from linkloom.catalog import RECORD_ID
 from linkloom.errors import TypeDriftError
 from linkloom.functions.aggregates import last_non_null
-from linkloom.functions.names import column, quoted
+from linkloom.functions.names import collisions, column, quoted
 from linkloom.functions.text import value_text
 from linkloom.operators.keys import dedup_keep_first
+from linkloom.runtime.session import name_identity
 
 OUTCOME = "__outcome"
 
@@ -68,14 +69,21 @@ def convert_columns(rows: DataFrame, types: dict[str, T.DataType]) -> DataFrame:
     return rows.withColumns(changes) if changes else rows
 
 
+def _with_first_spellings(tables: Sequence[DataFrame]) -> Sequence[DataFrame]:
+    names = {name for rows in tables for name in rows.columns}
+    if not collisions(names, str.lower):
+        return tables
+    identity, spellings = name_identity(tables[0].sparkSession), {}
+    return [rows.toDF(*(spellings.setdefault(identity(name), name) for name in rows.columns)) for rows in tables]
+
+
 def align_types(tables: Sequence[DataFrame], drift_to_text: bool = False) -> list[DataFrame]:
-    """Give shared columns one type and, as Spark ignores case in names, their first spelling.
+    """Give shared columns one type and, where the session ignores case in names, their first spelling.
 
     Numbers widen. Any other change raises unless ``drift_to_text`` is set, because Spark's own
     coercion would silently turn the text ``007`` into the number 7.
     """
-    spellings: dict[str, str] = {}
-    tables = [rows.toDF(*(spellings.setdefault(name.lower(), name) for name in rows.columns)) for rows in tables]
+    tables = _with_first_spellings(tables)
     types: dict[str, T.DataType] = {}
     for field in (field for rows in tables for field in rows.schema):
         earlier = types.get(field.name, field.dataType)

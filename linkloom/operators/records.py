@@ -12,6 +12,7 @@ from linkloom.functions.names import require_distinct
 from linkloom.functions.readers import CellReader, as_typed
 from linkloom.operators.keys import dedup_keep_first
 from linkloom.runtime.metadata import broadcast_if_small, local_frame
+from linkloom.runtime.session import name_identity
 
 
 def with_cells(rows: DataFrame, text_column: str = "fields_json") -> DataFrame:
@@ -58,7 +59,7 @@ def columns_across_runs(history: Sequence[Table], names: Sequence[str], read: Ce
 
 def flatten_records(records: DataFrame, table: Table, read: CellReader = as_typed, key: str = RECORD_ID) -> DataFrame:
     """Lift cells into the declared columns, filled or not, followed by the record id as ``key``."""
-    require_distinct([*table.field_names, key], str.lower)
+    require_distinct([*table.field_names, key], name_identity(records.sparkSession))
     return records.select(*field_columns(table.fields, read), F.col(RECORD_ID).alias(key))
 
 
@@ -71,7 +72,7 @@ def flatten_runs(records: DataFrame, history: Sequence[Table]) -> DataFrame:
     for table in history:
         for field in table.fields:
             runs_by_kind.setdefault(field.name, {}).setdefault(field.kind, []).append(table.run_no)
-    require_distinct([RECORD_ID, "run_no", *runs_by_kind], str.lower)
+    require_distinct([RECORD_ID, "run_no", *runs_by_kind], name_identity(records.sparkSession))
 
     def across_runs(name: str, kinds: dict[Kind, list[int]]) -> Column:
         def read(kind: Kind) -> Column:

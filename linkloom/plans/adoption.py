@@ -19,6 +19,7 @@ from linkloom.operators.keys import dedup_keep_first
 from linkloom.runtime.metadata import MAX_FILES, local_frame
 from linkloom.runtime.parallel import run_all, run_each
 from linkloom.runtime.scratch import Scratch
+from linkloom.runtime.session import exact_names
 from linkloom.sources.archives import parse_lines
 from linkloom.sources.destination import BY_BASE, BY_ID, BY_NAME_AND_ID, Destination, layout_path
 from linkloom.sources.exports import Export
@@ -100,7 +101,7 @@ def adopt_archives(lines: DataFrame, destination: Destination) -> None:
     """
     damage = F.when(F.isnull(RECORD_ID), F.struct("line_id", "line_text")).alias("damage")
     parsed = parse_lines(lines).select("file_path", RECORD_ID, "line_id", "cells", damage)
-    with Scratch(destination.spark) as scratch:
+    with Scratch(destination.spark) as scratch, exact_names(destination.spark):
         split = scratch.store(dedup_keep_first(parsed, ["file_path", RECORD_ID, "damage"], ["line_id"]), ["file_path"])
         sound = split.where(F.isnull("damage"))
         unsound = split.where(F.isnotnull("damage")).select("damage.line_id", "file_path", "damage.line_text")

@@ -12,6 +12,7 @@ from linkloom.operators.skew import lookup_join
 from linkloom.runtime.metadata import local_frame
 from linkloom.runtime.parallel import run_each
 from linkloom.runtime.scratch import Scratch
+from linkloom.runtime.session import exact_names
 from linkloom.sources.exports import Export
 from linkloom.sources.landing import Landing
 from linkloom.sources.warehouse import Warehouse
@@ -59,7 +60,7 @@ def purge_deleted_records(landing: Landing, copies: Sequence[Copy], key: str = R
     wanted = {(newest[copy.base_id], copy.table_id) for copy in copies if copy.base_id in newest}
     tables = local_frame(landing.spark, wanted, "run_no bigint, table_id string")
     landed = landing.rows.where(F.col("run_no").isin(*newest.values())).join(F.broadcast(tables), TABLE_KEY)
-    with Scratch(landing.spark) as scratch:
+    with Scratch(landing.spark) as scratch, exact_names(landing.spark):
         live = scratch.store(landed.select("table_id", F.col(RECORD_ID).alias("__key")).distinct(), ["table_id"])
 
         def purge(copy: Copy) -> int:

@@ -5,6 +5,7 @@ text, and the file itself moves to the export's history once its replacement is
 """
 
 from collections.abc import Iterable, Iterator
+from contextlib import nullcontext
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -18,6 +19,7 @@ from linkloom.runtime.files import Storage
 from linkloom.runtime.metadata import local_frame
 from linkloom.runtime.parallel import run_each
 from linkloom.runtime.scratch import Scratch
+from linkloom.runtime.session import exact_names
 from linkloom.sources.archives import parse_lines
 from linkloom.sources.destination import QUARANTINE, Destination
 from linkloom.sources.exports import Export
@@ -81,5 +83,6 @@ def _adopt(destination: Destination, scratch: Scratch, key: str, exports: list[E
         columns = [(cell_text if is_csv or name == key else filled)(cell(name)).alias(name) for name in names or [key]]
         exports[source].publish(kept.select(*columns), key)
 
-    run_each(destination.spark, replace, range(len(exports)))
+    with nullcontext() if is_csv else exact_names(destination.spark):
+        run_each(destination.spark, replace, range(len(exports)))
     return report

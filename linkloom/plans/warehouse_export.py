@@ -12,6 +12,7 @@ from linkloom.plans.staging import UNCHANGED, StagedRuns
 from linkloom.plans.tables import TableReport, TableSync, written
 from linkloom.runtime.parallel import run_each
 from linkloom.runtime.scratch import Scratch
+from linkloom.runtime.session import exact_names
 from linkloom.sources.archives import read_lines, sound_lines
 from linkloom.sources.destination import ARCHIVE, Destination, table_path
 from linkloom.sources.landing import Landing
@@ -38,12 +39,12 @@ def export_warehouse(
 ) -> tuple[list[TableReport], list[Load]]:
     """Merge each table into ``JSON/{table name}.json``, then make that archive a warehouse table.
 
-    Values stay as they landed, nested ones and links included. The archive holds everything, so
-    the table is replaced rather than appended to, and repeating the job adds no rows.
+    Values stay as they landed, nested ones and links included, and are matched by exact field name. The archive
+    holds everything, so the table is replaced rather than appended to, and repeating the job adds no rows.
     """
     require_distinct({table.name for table in landing.catalog.tables}, warehouse_name)
     sync = TableSync(lambda table: destination.json_lines(table_path(ARCHIVE, table)), lambda rows, _: rows, mode, key)
-    with Scratch(landing.spark) as scratch:
+    with Scratch(landing.spark) as scratch, exact_names(landing.spark):
         reports = sync.run(StagedRuns(landing.declared(), scratch, UNCHANGED), landing.catalog.tables, destination)
 
     def load(archived: TableReport) -> Load:

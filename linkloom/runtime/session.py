@@ -1,7 +1,7 @@
 """A Spark session for the command line and for tests, and settings that hold for one step of a job."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -15,6 +15,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
 }
+_CASE_SENSITIVE = "spark.sql.caseSensitive"
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
@@ -37,3 +38,13 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def exact_names(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, names that differ only in case are different columns, as they are different JSON members."""
+    return session_settings(spark, {_CASE_SENSITIVE: "true"})
+
+
+def name_identity(spark: SparkSession) -> Callable[[str], str]:
+    """What the session tells column names apart by: their lower case, unless names are exact."""
+    return str if spark.conf.get(_CASE_SENSITIVE).lower() == "true" else str.lower

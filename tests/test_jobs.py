@@ -15,7 +15,7 @@ from linkloom.errors import NameCollisionError, NotFoundError, SettingsError
 from linkloom.operators.columns import melt
 from linkloom.operators.merge import MergeMode
 from linkloom.operators.records import columns_across_runs
-from linkloom.plans.adoption import adopt_csv_files, reunite_renamed_exports
+from linkloom.plans.adoption import adopt_archives, adopt_csv_files, reunite_renamed_exports
 from linkloom.plans.consolidation import consolidate_bases
 from linkloom.plans.csv_export import export_resolved
 from linkloom.plans.extract import Selection, export_link_closure
@@ -138,6 +138,29 @@ def test_a_plain_archive_with_its_own_key_column_is_carried_on(library, destinat
     assert_rows(books, [("b0", None, "n/a", None), ("b1", "Old", "80", 7), ("b2", "Dunes", None, None)])
 
 
+@pytest.mark.parametrize("is_ingested", [False, True])
+@pytest.mark.parametrize(("mode", "name"), [(MergeMode.INSERT_ONLY, "Old"), (MergeMode.UPSERT, "Tides")])
+def test_archive_members_that_differ_only_in_case_stay_apart(spark, destination, warehouse, mode, name, is_ingested):
+    line = '{"record_id":"b1","Name":"Old","name":"small","tags":["kept"]}'
+    if is_ingested:
+        lines = frame(spark, "line_id bigint, file_path string, line_text string", (1, "JSON/Books.json", line))
+        adopt_archives(lines, destination)
+    else:
+        plain_file(destination, "JSON/Books.json", line + "\n")
+    books = replace(BOOKS, fields=(*BOOKS.fields, Field("NAME", "singleLineText")))
+    records = (books, "b1", {"Name": "Tides"}), (books, "b2", {"NAME": "Big", "Tags": ["x"]})
+    [report], [load] = export_warehouse(landing_of(spark, [books], *records), destination, warehouse, mode)
+
+    archived = [json.loads(line) for file in Path(report.export.path).glob("part-*") for line in file.open()]
+    assert {each.pop("record_id"): {member: cell for member, cell in each.items() if cell} for each in archived} == {
+        "b1": {"Name": name, "name": "small", "tags": ["kept"]},
+        "b2": {"NAME": "Big", "Tags": ["x"]},
+    }
+    loaded = melt(warehouse.read(load.table)).where("column_name != 'record_id'").drop("column_name")
+    assert_rows(loaded, [("b1", name), ("b1", "small"), ("b1", '["kept"]'), ("b2", "Big"), ("b2", '["x"]')])
+    assert spark.conf.get("spark.sql.caseSensitive") == "false"
+
+
 @pytest.mark.parametrize(
     "change",
     [
@@ -308,6 +331,16 @@ def test_purging_spares_damaged_records_and_tables_without_rows(spark, destinati
     assert [destination.csv(f"{copy.table_id}.csv").current().number for copy in copies] == [2, 1]
 
 
+def test_purging_an_archive_keeps_members_that_differ_only_in_case(spark, destination):
+    lines = [(n, "JSON/Books.json", f'{{"record_id":"b{n}","Name":"big","name":"small"}}') for n in (1, 2)]
+    adopt_archives(frame(spark, "line_id bigint, file_path string, line_text string", *lines), destination)
+    archive = destination.json_lines("JSON/Books.json")
+    landing = landing_of(spark, [BOOKS], (BOOKS, "b1", {}))
+    assert purge_deleted_records(landing, [export_copy(BOOKS.base_id, BOOKS.id, archive)]) == [1]
+    kept = [json.loads(line) for file in Path(archive.path).glob("part-*") for line in file.open()]
+    assert kept == [{"record_id": "b1", "Name": "big", "name": "small"}]
+
+
 def test_a_cell_is_judged_by_the_declaration_of_its_own_run(spark):
     first, second = (Table("base", run, "t", "T", (Field("Code", kind),)) for run, kind in ((1, "number"), (2, "url")))
     records = [(table, f"{table.run_no}:{value}", {"Code": value}) for table in (first, second) for value in (7, "x")]
