@@ -1,7 +1,8 @@
 """A Spark session for the command line and for tests, and settings that hold for one step of a job."""
 
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
@@ -17,6 +18,10 @@ DEFAULT_SETTINGS = {
 }
 _CASE_SENSITIVE = "spark.sql.caseSensitive"
 
+# Per session and setting: its own value, and then the value of each open block from the oldest on.
+_overrides: dict[tuple[SparkSession, str], dict[object, str | None]] = {}
+_overrides_lock = Lock()
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, whatever spark-submit configured applies."""
@@ -26,18 +31,36 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings to what runs or starts within the block, then restore the earlier ones."""
-    earlier = {name: spark.conf.get(name, None) for name in settings}
-    try:
+    """Apply settings to what runs or starts within the block, then restore the earlier ones.
+
+    Blocks of several threads may overlap: the newest open one holds, and the last to end restores.
+    """
+    with ExitStack() as applied:
         for name, value in settings.items():
-            spark.conf.set(name, value)
+            applied.enter_context(_overridden(spark, name, value))
+        yield
+
+
+@contextmanager
+def _overridden(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    block = object()
+    with _overrides_lock:
+        values = _overrides.get((spark, name)) or {None: spark.conf.get(name, None)}
+        spark.conf.set(name, value)
+        values[block] = value
+        _overrides[spark, name] = values
+    try:
         yield
     finally:
-        for name, value in earlier.items():
-            if value is None:
+        with _overrides_lock:
+            del values[block]
+            *older, newest = values.values()
+            if not older:
+                del _overrides[spark, name]
+            if newest is None:
                 spark.conf.unset(name)
             else:
-                spark.conf.set(name, value)
+                spark.conf.set(name, newest)
 
 
 def exact_names(spark: SparkSession) -> AbstractContextManager[None]:

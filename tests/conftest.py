@@ -28,11 +28,12 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def harsh_spark(spark):
-    """A session in which nothing is small enough to broadcast, clocks skip hours and casts are lenient."""
+    """A session in which nothing is small enough to broadcast, clocks skip hours, casts are lenient and case counts."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     session.conf.set("spark.sql.session.timeZone", "America/New_York")
     session.conf.set("spark.sql.ansi.enabled", False)
+    session.conf.set("spark.sql.caseSensitive", True)
     return session
 
 
