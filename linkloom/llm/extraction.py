@@ -5,15 +5,19 @@ are the template's, and are deleted. That cannot catch what changes from page to
 and comments, nor help a site's only page. So the markup is heeded too, where it names such parts or
 shows where the article lies.
 
-Pages are ordered by host and path and cut into equal ranges, so a huge site spreads over many tasks.
-The outlines of the pages at a range's edges are also sent to the ranges beside it. Text is shuffled
-once, and the result does not depend on where the cuts fall.
+A first pass outlines the pages, and keeps one representative of each site's copies and of each URL's
+fetches. Then pages are ordered by URL and cut into equal ranges, so a huge site or a huge group of
+copies spreads over many tasks. A range gets its own representatives, and those beyond its edges that
+its pages can need. Pages are parsed twice, so that text is shuffled once and never stored. The result
+does not depend on where the cuts fall.
 """
 
-from bisect import bisect_right
-from collections import deque
+from bisect import bisect_left, bisect_right
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
-from itertools import chain, repeat
+from functools import cached_property
+from itertools import chain, groupby, islice, zip_longest
+from operator import itemgetter
 from os.path import commonprefix
 
 import numpy as np
@@ -25,107 +29,213 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from linkloom.llm.alignment import common_positions
-from linkloom.llm.batches import slices, whole_text
+from linkloom.llm.batches import bounds_of, owners, run_bounds, slices, whole_text
+from linkloom.llm.corpus import CorpusScratch
 from linkloom.llm.line_roles import OUTSIDE, PARAGRAPH, line_roles
 from linkloom.llm.markup import Page
+from linkloom.runtime.scratch import Scratch
 from linkloom.runtime.splits import shuffle_partitions
 
 NEIGHBOURS = 3
-URL_PATTERN = r"^\s*(?:(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:]*)[^/?#]*([^?#]*)"
+PAGES_PER_RANGE = 50_000
+URL_PATTERN = r"^\s*(?:(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:]*)[^/?#]*([^?#]*)\??([^#]*)"
 
 OUTLINES = (
-    "range int, key string, host string, path string, identity bigint, hashes binary, roles binary, "
+    "range int, key string, host string, address string, identity bigint, hashes binary, roles binary, "
     "page_id bigint, url string, lines string"
 )
 MAIN_TEXTS = "page_id bigint, url string, text string, n_chars bigint, partner_id bigint, n_shared_lines bigint"
 
 
-def extract_main_text(pages: DataFrame) -> DataFrame:
+def extract_main_text(pages: DataFrame, scratch: Scratch | None = None) -> DataFrame:
     """Per row of ``(page_id, url, html)``, the article's ``text`` and ``n_chars``.
 
     Character references are decoded, white space becomes one space, and so does each border between
-    blocks. ``partner_id`` is the page that it was compared with: of the three before and after it on
-    its host, the one with the longest common start of path that is not a copy of it. Ties go to the
-    closer and then the earlier one. The ``n_shared_lines`` go. As two articles may quote the same text,
-    a paragraph of a declared article goes only if all those pages have it, and they are three or more.
+    blocks. A page's neighbours are the three before and after it on its host that are neither copies
+    of it nor fetches of its URL, however far away they lie. Pages that are copies or fetches of each
+    other count once, as the first of them. ``partner_id`` is the neighbour that it was compared with:
+    the one with the longest common start of path and query. Ties go to the closer and then the earlier
+    one. The ``n_shared_lines`` go. As two articles may quote the same text, a paragraph of a declared
+    article goes only if all neighbours have it, and they are three or more.
 
     Null html gives an empty text, and a page without a URL or a partner is judged by its markup alone.
     Every row gives one row, also with a null or repeated ``page_id``, and other columns are ignored.
+    The result reads a table in ``scratch``.
     """
-    host, path = (F.regexp_extract(whole_text("url"), URL_PATTERN, group) for group in (1, 2))
+    url = F.replace(whole_text("url"), F.lit("\t"))
+    host, path, query = (F.regexp_extract(url, URL_PATTERN, group) for group in (1, 2, 3))
     keyed = pages.select(
         F.col("page_id").cast("bigint").alias("page_id"),
         F.make_valid_utf8("url").alias("url"),
         whole_text("html").alias("html"),
         F.lower(host).alias("host"),
-        F.rtrim(path, F.lit("/")).alias("path"),
-    ).withColumn("key", F.concat_ws("\t", "host", "path", "page_id"))
+        F.concat_ws("\t", F.rtrim(path, F.lit("/")), query).alias("address"),
+    ).withColumn("key", F.concat_ws("\t", "host", "address", "page_id"))
     ranges = UrlRanges(keyed.select("key"))
     outlines, main_texts = (to_arrow_schema(StructType.fromDDL(ddl)) for ddl in (OUTLINES, MAIN_TEXTS))
 
     def outline_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "html"):
-            rows = [copy for row in batch.to_pylist() for copy in ranges.deal(row | outline(row["html"]))]
+            rows = [row | outline(row["html"]) | {"range": ranges.of(row["key"])} for row in batch.to_pylist()]
             yield pa.RecordBatch.from_pylist(rows, outlines)
 
     def difference_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        window = deque(repeat(None, NEIGHBOURS), 2 * NEIGHBOURS + 1)
-        for arrivals in chain((batch.to_pylist() for batch in slices(batches, "lines")), [[None] * NEIGHBOURS]):
+        site = Site("")
+        for batch in slices(batches, "lines"):
             results = []
-            for arrival in arrivals:
-                window.append(arrival)
-                if len(window) == window.maxlen and window[NEIGHBOURS]["lines"] is not None:
-                    results.append(_difference(window))
+            for page in batch.to_pylist():
+                if page["host"] != site.host:
+                    site = Site(page["host"])
+                if page["lines"] is None:
+                    site.pages.append(page)
+                else:
+                    results.append(_difference(page, site))
             yield pa.RecordBatch.from_pylist(results, main_texts)
 
+    outlined = keyed.mapInArrow(outline_batches, OUTLINES)
+    representatives = (scratch or CorpusScratch(pages.sparkSession)).store(_representatives(outlined))
     return (
-        keyed.mapInArrow(outline_batches, OUTLINES)
+        outlined.unionByName(ranges.deal(representatives), allowMissingColumns=True)
         .repartitionById(ranges.count, "range")
-        .sortWithinPartitions("key", "hashes")
+        .sortWithinPartitions("host", F.isnotnull("lines"), "key")
         .mapInArrow(difference_batches, MAIN_TEXTS)
     )
 
 
+def _representatives(outlined: DataFrame) -> DataFrame:
+    """Pages without their text: the first of each identity on a host, and of those the first of each address."""
+    first = F.min(F.struct("key", "hashes", "identity", "range", "host", "address", "page_id")).alias("first")
+    pages = outlined.where(F.col("host") != "")
+    for name in ("identity", "address"):
+        pages = pages.groupBy("host", name).agg(first).select("first.*")
+    return pages
+
+
 class UrlRanges:
-    """Ranges of about equally many page keys. Only the few keys at the edges of each are collected."""
+    """Ranges of about equally many page keys. Only the few outlines that are needed across a cut are collected."""
 
     def __init__(self, keys: DataFrame):
-        def edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            found = []
+        ranged = keys.repartitionByRange(max(shuffle_partitions(keys), keys.count() // PAGES_PER_RANGE), "key")
+        firsts = ranged.groupBy(F.spark_partition_id()).agg(F.min("key").alias("key")).collect()
+        self._cuts = sorted(row["key"] for row in firsts)[1:]
+        self._cut_hosts = [cut.partition("\t")[0] for cut in self._cuts]
+        self.count = len(self._cuts) + 1
+
+    def of(self, key: str) -> int:
+        return bisect_right(self._cuts, key)
+
+    def deal(self, representatives: DataFrame) -> DataFrame:
+        """Each representative for its own range, and for each other range where it can be a page's neighbour."""
+        visits = representatives.sparkSession.sparkContext.broadcast(self._visits(representatives))
+
+        def copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                found = sorted({*found, *batch["key"].to_pylist()})
-                del found[NEIGHBOURS:-NEIGHBOURS]
-            if found:
-                yield pa.record_batch({"keys": [found]})
-
-        ranged = keys.repartitionByRange(shuffle_partitions(keys), "key")
-        by_range = sorted(row["keys"] for row in ranged.mapInArrow(edges, "keys array<string>").collect())
-        self.count, self._cuts = max(len(by_range), 1), [keys[0] for keys in by_range[1:]]
-        homes = [number for number, keys in enumerate(by_range) for _ in keys]
-        self._visits = {
-            key: set(homes[max(place - NEIGHBOURS, 0) : place + NEIGHBOURS + 1]) - {homes[place]}
-            for place, key in enumerate(chain.from_iterable(by_range))
-        }
-
-    def deal(self, page: dict) -> Iterator[dict]:
-        """The page for its own range, and without its text for each other range that has a neighbour of it."""
-        yield page | {"range": bisect_right(self._cuts, page["key"])}
-        for number in self._visits.get(page["key"], ()):
-            yield page | {"range": number, "lines": None}
+                yield batch
+                rows = [row | {"range": to} for row in batch.to_pylist() for to in visits.value.get(row["key"], ())]
+                yield pa.RecordBatch.from_pylist(rows, batch.schema)
+
+        return representatives.mapInArrow(copies, representatives.schema)
+
+    def _visits(self, representatives: DataFrame) -> dict[str, list[int]]:
+        """The other ranges that need each key. Outlines are handed on from cut to cut, once in each direction."""
+        edges, visits = self._edges(representatives), defaultdict(list)
+        for step in (1, -1):
+            carried = []
+            for cut in range(len(self._cuts))[::step]:
+                source, target = (cut, cut + 1)[::step]
+                outwards = edges[source][::-step] + carried
+                carried = _within_reach([page for page in outwards if page["host"] == self._cut_hosts[cut]])
+                for page in carried:
+                    visits[page["key"]].append(target)
+        return visits
+
+    def _edges(self, representatives: DataFrame) -> dict[int, list[dict]]:
+        """By range and in order, the representatives that pages of other ranges can need."""
+        cut_hosts = set(self._cut_hosts)
+
+        def edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            rows = chain.from_iterable(batch.to_pylist() for batch in batches)
+            for _, group in groupby(rows, itemgetter("range", "host")):
+                pages = list(group)
+                found = {page["key"]: page for step in (1, -1) for page in _within_reach(pages[::step])}
+                yield pa.RecordBatch.from_pylist(list(found.values()), schema)
+
+        cut_sites = representatives.where(F.col("host").isin(cut_hosts)).select("key", "range", "host", "hashes")
+        schema, by_range = to_arrow_schema(cut_sites.schema), defaultdict(list)
+        ordered = cut_sites.repartitionById(self.count, "range").sortWithinPartitions("key")
+        for row in sorted(ordered.mapInArrow(edges, cut_sites.schema).collect()):
+            by_range[row["range"]].append(row.asDict())
+        return by_range
+
+
+def _within_reach(outwards: Sequence[dict]) -> list[dict]:
+    """Of the representatives on one side of a cut, nearest first, all that can be neighbours of a page on the other.
+
+    A neighbour lacks one of the page's lines. Of those that lack a given line, at most one has the page's
+    identity and one its address, so only the nearest ``NEIGHBOURS + 2`` of them can be chosen.
+    """
+    kept = list(outwards[: NEIGHBOURS + 2])
+    n_wanted = Counter(line for page in kept for line in set(_line_hashes(page)))
+    for page in outwards[len(kept) :]:
+        if lacking := n_wanted.keys() - _line_hashes(page):
+            kept.append(page)
+            n_wanted -= Counter(lacking)
+    return kept
+
+
+class Site:
+    """The representatives of one host that a range has, in the order of their keys."""
+
+    def __init__(self, host: str):
+        self.host = host
+        self.pages: list[dict] = []
+
+    def nearest_first(self, page: dict, own_lines: set[int]) -> list[dict]:
+        sides = [islice(self._outwards(page, own_lines, step), NEIGHBOURS) for step in (-1, 1)]
+        others = filter(None, chain.from_iterable(zip_longest(*sides)))
+        return sorted(others, key=lambda other: -len(commonprefix([page["address"], other["address"]])))
+
+    def _outwards(self, page: dict, own_lines: set[int], step: int) -> Iterator[dict]:
+        """The pages on one side, but for fetches of its URL and copies: those with its identity or all its lines."""
+        place = bisect_left(self.pages, page["key"], key=itemgetter("key")) - (step < 0)
+        while own_lines and 0 <= place < len(self.pages):
+            other = self.pages[place]
+            if other["identity"] == page["identity"] or other["address"] == page["address"]:
+                place += step
+            elif own_lines.issubset(_line_hashes(other)):
+                lines, firsts, lasts = self._runs[place]
+                own = np.searchsorted(lines, list(own_lines))
+                place = int(firsts[own].max() if step < 0 else lasts[own].min()) + step
+            else:
+                yield other
+                place += step
+
+    @cached_property
+    def _runs(self) -> list[np.ndarray]:
+        """Per page, its sorted lines, and for each the first and last page of the unbroken run that has it."""
+        by_page = [np.unique(np.frombuffer(page["hashes"], np.int64)) for page in self.pages]
+        lines, bounds = np.concatenate(by_page), bounds_of([len(each) for each in by_page])
+        order = np.argsort(lines, kind="stable")
+        places = owners(bounds)[order]
+        runs = run_bounds(lines[order], places - np.arange(len(places)))
+        table = np.tile(lines, (3, 1))
+        table[1:, order] = np.repeat([places[runs[:-1]], places[runs[1:] - 1]], np.diff(runs), axis=1)
+        return np.split(table, bounds[1:-1], axis=1)
 
 
 def outline(source: str) -> dict:
-    """A hash and a role per line, the lines that may be kept, and an ``identity`` that copies of an article share."""
+    """A hash and a role per line, the lines that may be kept, and an ``identity`` that copies of a page share."""
     page = Page(source)
     roles = line_roles(page)
     candidates = [line for line, role in zip(page.lines, roles) if role != OUTSIDE]
     headlines = [line.text for line in candidates if line.element.block == "h1"]
-    identity = _hash("\n".join([page.title, *headlines, max((line.text for line in candidates), key=len, default="")]))
+    texts = [line.text for line in candidates]
+    telling = [page.title, *headlines, max(texts, key=len)] if headlines else sorted(set(texts))
     return {
-        "identity": identity if headlines else None,
+        "identity": _hash("\n".join(telling)),
         "hashes": np.array([_hash(line.text) for line in page.lines], np.int64).tobytes(),
         "roles": bytes(roles),
-        "lines": "\n".join(line.text for line in candidates),
+        "lines": "\n".join(texts),
     }
 
 
@@ -133,18 +243,11 @@ def _hash(text: str) -> int:
     return xxhash.xxh3_64_intdigest(text.encode()) >> 1
 
 
-def _difference(window: Sequence[dict | None]) -> dict:
-    """The result for the page in the middle of a window of pages."""
-    page = window[NEIGHBOURS]
+def _difference(page: dict, site: Site) -> dict:
     hashes, roles = _line_hashes(page), page["roles"]
     candidates = [number for number, role in enumerate(roles) if role != OUTSIDE]
     own_lines = {hashes[number] for number in candidates}
-
-    def is_copy(other: dict) -> bool:
-        has_same_identity = page["identity"] is not None and page["identity"] == other["identity"]
-        return has_same_identity or own_lines.issubset(_line_hashes(other))
-
-    others = [other for other in _nearest_first(window) if not is_copy(other)]
+    others = site.nearest_first(page, own_lines)
     shared = common_positions(hashes, _line_hashes(others[0])) if others else []
     on_all_pages = own_lines.intersection(*map(_line_hashes, others)) if len(others) >= NEIGHBOURS else ()
     deleted = {number for number in shared if roles[number] != PARAGRAPH or hashes[number] in on_all_pages}
@@ -155,10 +258,3 @@ def _difference(window: Sequence[dict | None]) -> dict:
 
 def _line_hashes(page: dict) -> list[int]:
     return np.frombuffer(page["hashes"], np.int64).tolist()
-
-
-def _nearest_first(window: Sequence[dict | None]) -> list[dict]:
-    host, path = window[NEIGHBOURS]["host"], window[NEIGHBOURS]["path"]
-    outwards = (window[NEIGHBOURS + side * distance] for distance in range(1, NEIGHBOURS + 1) for side in (-1, 1))
-    others = [other for other in outwards if other and host and other["host"] == host and other["path"] != path]
-    return sorted(others, key=lambda other: -len(commonprefix([path, other["path"]])))

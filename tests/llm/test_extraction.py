@@ -1,12 +1,15 @@
 """All pages, sites and comments here are made up for the tests."""
 
+import random
+
+import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from linkloom.llm.alignment import common_positions
-from linkloom.llm.extraction import extract_main_text, outline
+from linkloom.llm.extraction import Site, extract_main_text, outline
 from tests.support import assert_rows, frame
 
 STORY = "<h1>Head</h1><p>First paragraph of the story.</p><p>Second <a href=x>one</a>.</p>"
@@ -84,6 +87,48 @@ def test_copies_and_shared_paragraphs_do_not_erase_an_article(spark):
     assert_rows(extract_main_text(pages(spark, rows)).select("page_id", "text"), enumerate(expected))
 
 
+@pytest.mark.parametrize("n_ranges", [1, 13])
+def test_every_page_of_a_long_run_of_copies_or_of_one_path_gets_a_partner(spark, n_ranges):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", n_ranges)
+    cases = [(f"{host}.example/z", ["New"]) for host in ("copies", "fetches")]
+    for n in range(20):
+        cases.append((f"copies.example/{n}", ["Same"]))
+        cases.append(("fetches.example/story", ["Same", f"Advert {n}"]))
+        cases.append((f"queries.example/index.php?id={n}", [f"Own {n}"]))
+    rows = [(n, f"http://{url}", unmarked_page("news", *own)) for n, (url, own) in enumerate(cases)]
+    result = extract_main_text(pages(session, rows)).select("page_id", "text", "n_shared_lines")
+    assert_rows(result, [(n, " ".join(own), 4) for n, (_, own) in enumerate(cases)])
+
+
+def test_a_partner_is_found_beyond_many_ranges_of_pages_that_contain_the_page(spark):
+    rng = random.Random(0)
+    owns = [["Same"], *(["Same", f"Reply {n}"] for n in range(60)), ["New"], *(["Same", f"{n}."] for n in range(20))]
+    rows = [(n, f"http://a.example/{n:03}", unmarked_page("news", *own)) for n, own in enumerate(owns)]
+    for n in range(100, 250):
+        own = rng.sample("abcdefghi", rng.choice([1, 7, 8]))
+        rows.append((n, f"http://b.example/{rng.randrange(99)}", unmarked_page("news", *own)))
+    results = []
+    for n_ranges in (1, 11):
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", n_ranges)
+        results.append(sorted(extract_main_text(pages(session, rows)).collect()))
+    assert (results[0][0].text, results[0][0].partner_id) == ("Same", 61)
+    assert results[0] == results[1]
+
+
+@given(st.lists(st.frozensets(st.sampled_from("abcde"), min_size=1), min_size=1, max_size=31, unique=True))
+def test_the_neighbours_are_the_nearest_pages_that_lack_a_line(line_sets):
+    site = Site("a.example")
+    for n, lines in enumerate(line_sets):
+        site.pages.append(outline("<div>".join(lines)) | {"key": f"{n:02}", "address": f"{n:02}", "page_id": n})
+    for n, page in enumerate(site.pages):
+        lacking = [place for place, lines in enumerate(line_sets) if not line_sets[n] <= lines]
+        expected = [place for place in lacking if place < n][-3:] + [place for place in lacking if place > n][:3]
+        found = site.nearest_first(page, set(np.frombuffer(page["hashes"], np.int64).tolist()))
+        assert sorted(other["page_id"] for other in found) == expected
+
+
 def test_a_paragraph_that_every_article_of_a_site_has_goes(spark):
     rows = [(n, f"http://a.example/{n}", f"<article><h1>Story {n}</h1><p>Subscribe today.</article>") for n in range(5)]
     assert_rows(extract_main_text(pages(spark, rows)).select("text"), [[f"Story {n}"] for n in range(5)])
