@@ -23,8 +23,8 @@ ORDERS = (2, 4, 5, 7)
 ACROSS_WORDS = 4
 HISTORY = 7
 
-TABLE_BITS = 22
-N_CELLS = (1 << TABLE_BITS) + 16
+MIN_TABLE_BITS = 22
+SAMPLE_ONE_IN = 256
 BACK_OFF = 3.0
 FLOOR = 0.001
 MAP_STEPS = 24
@@ -80,9 +80,29 @@ def _since(bounds: np.ndarray, start: int, end: int) -> np.ndarray:
     return distances[HISTORY:-HISTORY]
 
 
-def _events(keys: np.ndarray) -> Iterator[Events]:
+def empty_counts(table_bits: int) -> np.ndarray:
+    """A table of cells, each of which counts the zeros and ones after one context and partial byte."""
+    return np.zeros(((1 << table_bits) + 16, 2), np.float32)
+
+
+def sampled_cells(stream: TokenStream) -> Iterator[np.ndarray]:
+    """Per block, ids for the cells that one in ``SAMPLE_ONE_IN`` contexts need. All streams sample the same ones."""
+    for start in range(0, len(stream), 3 * BLOCK_BYTES):
+        keys = pc.unique(stream.keys(start, min(start + 3 * BLOCK_BYTES, len(stream)))).to_numpy()
+        contexts = _contexts(keys)
+        orders, numbers = np.nonzero(contexts < (1 << 64) // SAMPLE_ONE_IN)
+        partial_bytes = (keys[numbers] & 0xFF | 0x100).view(np.int64) >> SHIFTS + 1
+        yield np.unique(contexts[orders, numbers].view(np.int64) + partial_bytes)
+
+
+def _contexts(keys: np.ndarray) -> np.ndarray:
+    """The hash of what each predictor sees of each key's history."""
+    return mix(keys & HIGH_BYTES[list(ORDERS), None] | np.array(ORDERS, np.uint64)[:, None])
+
+
+def _events(keys: np.ndarray, n_cells: int) -> Iterator[Events]:
     """Distinct keys in small steps. The cells of a context's half byte are neighbours in the table."""
-    masks, salts = HIGH_BYTES[list(ORDERS), None], np.array(ORDERS, np.uint64)[:, None]
+    table_bits = n_cells.bit_length() - 1
     depth_of = np.full(len(keys), HISTORY, np.uint8)
     for depth in reversed(range(HISTORY)):
         depth_of[keys.view(np.uint8)[7 - depth :: 8] | 0x20 == 0x20] = depth
@@ -92,12 +112,12 @@ def _events(keys: np.ndarray) -> Iterator[Events]:
             numbers = at_depth[start : start + STEP_EVENTS]
             marked = (keys[numbers] & 0xFF | 0x100).view(np.int64)
             partial_bytes = marked >> SHIFTS + 1
-            first = mix(keys[numbers] & masks | salts)
+            first = _contexts(keys[numbers])
             second = (first + partial_bytes[4].view(np.uint64)) * GOLDEN
             cells = np.empty((8, len(ORDERS), len(numbers)), np.int64)
-            np.add((first >> 64 - TABLE_BITS).view(np.int64), partial_bytes[:4, None], out=cells[:4])
+            np.add((first >> 64 - table_bits).view(np.int64), partial_bytes[:4, None], out=cells[:4])
             low_half = (marked & 0xF | 0x10) >> SHIFTS[4:] + 1
-            np.add((second >> 64 - TABLE_BITS).view(np.int64), low_half[:, None], out=cells[4:])
+            np.add((second >> 64 - table_bits).view(np.int64), low_half[:, None], out=cells[4:])
             yield Events(numbers, depth, marked >> SHIFTS & 1, partial_bytes, cells)
 
 
@@ -141,8 +161,8 @@ class Learner:
     memory of the curvature, so there is no learning rate.
     """
 
-    def __init__(self):
-        self.counts = np.zeros((N_CELLS, 2), np.float32)
+    def __init__(self, table_bits: int = MIN_TABLE_BITS):
+        self.counts = empty_counts(table_bits)
         self.mixer = Mixer.untrained()
         self.n_bytes = 0
         self._curvature = np.zeros((*self.mixer.weights.shape, len(ORDERS)))
@@ -158,13 +178,13 @@ class Learner:
 
     def _learn_block(self, keys: np.ndarray, frequencies: np.ndarray) -> None:
         weights, corrections = self.mixer
-        frequencies, earlier = frequencies.astype(np.float32), self.counts.copy()
+        frequencies = frequencies.astype(np.float32)
         gradient, map_gradient = np.zeros(weights.shape), np.zeros(len(corrections))
         self._curvature *= 0.5
         self._map_curvature *= 0.5
-        for events in _events(keys):
+        for events in _events(keys, len(self.counts)):
             times, bits = frequencies[events.numbers], events.bits.astype(np.float32)
-            inputs = _log_odds(earlier, events)
+            inputs = _log_odds(self.counts, events)
             mixed, refined, entries = self.mixer.predict(events, inputs)
             chance, refined_chance = _squash(mixed), _squash(refined)
             gradient[events.depth] += np.matmul(inputs, (times * (bits - chance))[..., None])[..., 0]
@@ -172,7 +192,8 @@ class Learner:
             map_gradient += np.bincount(entries.ravel(), (times * (bits - refined_chance)).ravel(), len(corrections))
             spread = times * refined_chance * (1 - refined_chance)
             self._map_curvature += np.bincount(entries.ravel(), spread.ravel(), len(corrections))
-            outcomes = 2 * events.cells + events.bits[:, None]
+        for events in _events(keys, len(self.counts)):
+            times, outcomes = frequencies[events.numbers], 2 * events.cells + events.bits[:, None]
             np.add.at(self.counts.reshape(-1), outcomes.ravel(), np.broadcast_to(times, outcomes.shape).ravel())
         damped = self._curvature + 20 * np.eye(len(ORDERS))
         weights += np.clip(np.linalg.solve(damped, gradient[..., None])[..., 0], -0.25, 0.25)
@@ -189,7 +210,7 @@ def code_lengths(stream: TokenStream, counts: np.ndarray, mixer: Mixer) -> np.nd
         coded = pa.array(stream.keys(start, end)).dictionary_encode()
         keys, numbers = coded.dictionary.to_numpy(), coded.indices.to_numpy()
         costs, by_context = np.zeros(len(keys), np.float32), np.argsort(keys)
-        for events in _events(keys[by_context]):
+        for events in _events(keys[by_context], len(counts)):
             refined = mixer.predict(events, _log_odds(counts, events))[1]
             against = np.clip(refined * (1 - 2 * events.bits.astype(np.float32)), -30, 30)
             costs[by_context[events.numbers]] = np.log1p(np.exp(against)).sum(axis=0)

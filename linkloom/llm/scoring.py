@@ -1,30 +1,47 @@
 """Score documents with a context-mixing model learnt from the corpus, and with its word frequencies."""
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.llm.batches import id_and_text, pack, slices, sums
-from linkloom.llm.context_mixing import N_CELLS, Learner, Mixer, TokenStream, code_lengths
+from linkloom.llm.batches import id_and_text, slices, sums
+from linkloom.llm.context_mixing import (
+    MIN_TABLE_BITS,
+    SAMPLE_ONE_IN,
+    Learner,
+    Mixer,
+    TokenStream,
+    code_lengths,
+    empty_counts,
+    sampled_cells,
+)
 from linkloom.llm.corpus import Corpus, CorpusScratch, CountLookup
 from linkloom.llm.words import Words
 from linkloom.runtime.scratch import Scratch
 
+log = logging.getLogger(__name__)
+
 SMOOTHING = 0.1
 END_TOKEN = 0
 
+# Every Python worker holds the table, at 8 bytes a cell: 256 MB at this bound.
+MAX_TABLE_BITS = 25
+
 # Learners' states are summed in two levels, and in parts that 16-bit places can address.
 PART_SIZE = 1 << 16
 MIXER_PART = -1
 LEARNERS_PER_SUM = 512
 
-STATES = "part int, places binary, values binary"
+STATES = "part int, gaps binary, values binary"
 SCORES = (
     "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
     "base_score double, score double, bits_per_byte double"
@@ -33,38 +50,71 @@ SCORES = (
 
 @dataclass(frozen=True)
 class MixingModel:
-    """The predictors' counts, which take 32 MB whatever the corpus, and the mixer."""
+    """The predictors' counts, the mixer, and the ``load``: about how many cells the corpus needs per cell there is."""
 
     counts: Broadcast
     mixer: Mixer
+    load: float
 
 
-def fit_mixing_model(docs: DataFrame) -> MixingModel:
+def fit_mixing_model(docs: DataFrame, max_table_bits: int = MAX_TABLE_BITS) -> MixingModel:
     """Learn from the whole ``text`` of every row; without rows, every bit is as likely as not.
 
+    A first pass estimates the cells that the corpus's distinct contexts need. The table gets at least twice
+    as many, up to ``2 ** max_table_bits``. If that bound binds, more contexts share cells, and a warning says so.
+
     Each task learns online from its partition. The tasks' counts are then added up, and their mixers
     averaged by the bytes that they saw, so the mixer depends slightly on the partitioning.
     """
-    states = id_and_text(docs).mapInArrow(_learn, STATES)
+    texts = id_and_text(docs)
+    n_needed = _cells_needed(texts)
+    wanted_bits = max((2 * n_needed).bit_length(), MIN_TABLE_BITS)
+    table_bits = min(wanted_bits, max_table_bits)
+    load = n_needed / (1 << table_bits)
+    if table_bits < wanted_bits:
+        log.warning("the table of contexts has a load of %.2f; this corpus needs max_table_bits=%d", load, wanted_bits)
+
+    states = texts.mapInArrow(lambda batches: _learn(batches, table_bits), STATES)
     team = F.floor(F.spark_partition_id() / LEARNERS_PER_SUM)
-    partial = states.withColumn("team", team).repartition("part", "team").mapInArrow(_sum_parts, STATES)
     with CorpusScratch(docs.sparkSession) as scratch:
-        summed = scratch.store(partial.repartition("part").mapInArrow(_sum_parts, STATES))
-        counts, mixer = _assemble(summed.toLocalIterator())
-    return MixingModel(docs.sparkSession.sparkContext.broadcast(counts), mixer)
+        summed = scratch.store(_summed(_summed(states.withColumn("team", team), "team")))
+        parts = {part: (bytes(gaps), bytes(values)) for part, gaps, values in summed.toLocalIterator()}
+    mixer = _mean_mixer(*_entries(*parts.pop(MIXER_PART))) if parts else Mixer.untrained()
+    return MixingModel(docs.sparkSession.sparkContext.broadcast(_PackedCounts(parts, table_bits)), mixer, load)
+
+
+def _cells_needed(texts: DataFrame) -> int:
+    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            yield from (pa.record_batch({"cell": cells}) for cells in sampled_cells(TokenStream(batch["text"])))
+
+    return SAMPLE_ONE_IN * texts.mapInArrow(sample, "cell bigint").distinct().count()
+
+
+@dataclass(frozen=True)
+class _PackedCounts:
+    """Travels as compressed parts, and is the whole table once unpickled."""
+
+    parts: dict[int, tuple[bytes, bytes]]
+    table_bits: int
 
+    def __reduce__(self):
+        return _assemble, (self.parts, self.table_bits)
 
-def _assemble(parts: Iterator[Row]) -> tuple[np.ndarray, Mixer]:
-    counts, mixer = np.zeros(2 * N_CELLS, np.float32), Mixer.untrained()
-    for part, places, values in parts:
-        places, values = np.frombuffer(places, np.uint16), np.frombuffer(values, np.float32)
-        if part == MIXER_PART:
-            means = np.bincount(places, values / values[0], 1 + mixer.weights.size + mixer.corrections.size)
-            weights, corrections = np.split(means[1:].astype(np.float32), [mixer.weights.size])
-            mixer = Mixer(weights.reshape(mixer.weights.shape), corrections)
-        else:
-            counts[part * PART_SIZE :][places] = values
-    return counts.reshape(-1, 2), mixer
+
+def _assemble(parts: dict[int, tuple[bytes, bytes]], table_bits: int) -> np.ndarray:
+    counts = empty_counts(table_bits)
+    for part, packed in parts.items():
+        places, values = _entries(*packed)
+        counts.reshape(-1)[part * PART_SIZE :][places] = values
+    return counts
+
+
+def _mean_mixer(places: np.ndarray, values: np.ndarray) -> Mixer:
+    mixer = Mixer.untrained()
+    means = np.bincount(places, values / values[0], 1 + mixer.weights.size + mixer.corrections.size)
+    weights, corrections = np.split(means[1:].astype(np.float32), [mixer.weights.size])
+    return Mixer(weights.reshape(mixer.weights.shape), corrections)
 
 
 def score_documents(
@@ -122,8 +172,8 @@ def _count_training_tokens(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray
     return distinct, counts
 
 
-def _learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    learner = Learner()
+def _learn(batches: Iterator[pa.RecordBatch], table_bits: int) -> Iterator[pa.RecordBatch]:
+    learner = Learner(table_bits)
     for batch in slices(batches):
         learner.learn(TokenStream(batch["text"]))
     if learner.n_bytes:
@@ -133,22 +183,35 @@ def _learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _sparse_parts(values: np.ndarray, first_part: int) -> pa.RecordBatch:
-    places = np.flatnonzero(values != 0)
-    bounds = np.searchsorted(places, np.arange(0, len(values) + PART_SIZE, PART_SIZE))
-    return pa.record_batch(
-        {
-            "part": first_part + np.arange(len(bounds) - 1, dtype=np.int32),
-            "places": pack(places.astype(np.uint16), bounds),
-            "values": pack(values[places], bounds),
-        }
-    )
+    rows = []
+    for part, own in enumerate(np.split(values, range(PART_SIZE, len(values), PART_SIZE)), first_part):
+        places = np.flatnonzero(own != 0)
+        gaps = np.diff(places, prepend=0).astype(np.uint16)
+        rows.append({"part": part, "gaps": _compress(gaps), "values": _compress(own[places])})
+    return pa.RecordBatch.from_pylist(rows, pa.schema({"part": pa.int32(), "gaps": pa.binary(), "values": pa.binary()}))
+
+
+def _entries(gaps: bytes, values: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The places and values of one part."""
+    return np.cumsum(_decompress(gaps, np.uint16), dtype=np.int64), _decompress(values, np.float32)
+
+
+def _compress(values: np.ndarray) -> bytes:
+    return values.nbytes.to_bytes(4) + pa.compress(values.tobytes(), "zstd", asbytes=True)
+
+
+def _decompress(data: bytes, dtype) -> np.ndarray:
+    return np.frombuffer(pa.decompress(data[4:], int.from_bytes(data[:4]), "zstd", asbytes=True), dtype)
+
+
+def _summed(states: DataFrame, *keys: str) -> DataFrame:
+    return states.repartition("part", *keys).sortWithinPartitions("part").mapInArrow(_sum_parts, STATES)
 
 
 def _sum_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    totals = {}
-    for batch in batches:
-        for part, places, values in zip(batch["part"].to_pylist(), batch["places"], batch["values"]):
-            total = totals.setdefault(part, np.zeros(PART_SIZE))
-            total[np.frombuffer(places.as_py(), np.uint16)] += np.frombuffer(values.as_py(), np.float32)
-    for part, total in totals.items():
+    for part, rows in groupby(chain.from_iterable(batch.to_pylist() for batch in batches), itemgetter("part")):
+        total = np.zeros(PART_SIZE)
+        for row in rows:
+            places, values = _entries(row["gaps"], row["values"])
+            total[places] += values
         yield _sparse_parts(total.astype(np.float32), part)
