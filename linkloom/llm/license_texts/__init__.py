@@ -1,6 +1,8 @@
 """The licence wordings that a scan knows by default. They are data to match, not this library's licence.
 
 Each file is named after an SPDX id and holds the licence's text, or for a long licence its standard header.
+The folder ``entire`` holds licences as they are published, with their own titles and appendices. A GNU
+licence's text alone grants no later version, so it has the id that ends in "only".
 """
 
 from collections.abc import Iterator
@@ -39,6 +41,8 @@ VERBS = ["licensed under", "released under", "distributed under"]
 ARTICLES = ["", "a", "the"]
 
 RESERVATION = "All rights reserved."
+# Only advice on applying the licence follows this line, and copies often end just before or after it.
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
 
 
 def wordings() -> Iterator[tuple[str, str]]:
@@ -53,6 +57,10 @@ def wordings() -> Iterator[tuple[str, str]]:
             titles = ["", *(article + name for name in names[license_id] for article in ("", "The "))]
             for parts in product(titles, ["", RESERVATION], [text]):
                 yield license_id, "\n".join(parts)
+    for file in (files(__name__) / "entire").iterdir():
+        license_id, text = file.name.removesuffix(".txt"), file.read_text("utf-8")
+        terms, end, _ = text.partition(END_OF_TERMS)
+        yield from ((license_id, wording) for wording in dict.fromkeys([text, terms + end, terms]))
     for license_id, aliases in names.items():
         yield license_id, f"SPDX-License-Identifier: {license_id}"
         yield from ((license_id, " ".join(parts)) for parts in product(SUBJECTS, VERBS, ARTICLES, aliases))

@@ -44,7 +44,7 @@ MAX_BROADCAST_WORDINGS = 100_000
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """The built-in ``(license_id, text)``: common short licences, standard headers and one-line notices."""
+    """The built-in ``(license_id, text)``: common licences, standard headers and one-line notices."""
     return local_frame(spark, wordings(), "license_id string, text string")
 
 

@@ -32,6 +32,19 @@ def test_restyled_copies_match_and_changed_ones_do_not(spark):
     assert [row[2:] for row in sorted(result)] == [case[1:] for case in cases]
 
 
+def test_a_document_that_is_an_entire_long_licence_matches(spark):
+    ids = "Apache-2.0 CC-BY-SA-4.0 CC0-1.0 GPL-2.0-only GPL-3.0-only LGPL-3.0-only MPL-2.0 Unlicense".split()
+    cases = [(textwrap.indent(wording(f"entire/{each}").upper(), "# "), each, [each]) for each in ids]
+    apache = wording("entire/Apache-2.0")
+    cases += [
+        (apache.replace("[yyyy] [name of copyright owner]", "2020 Nobody"), "Apache-2.0", ["Apache-2.0"]),
+        (apache[: apache.index("APPENDIX")], "Apache-2.0", ["Apache-2.0"]),
+        (apache.replace("irrevocable", "revocable"), None, []),
+    ]
+    result = scan_licenses(documents(spark, [(number, case[0]) for number, case in enumerate(cases)])).collect()
+    assert [row[2:] for row in sorted(result)] == [case[1:] for case in cases]
+
+
 def test_odd_rows_against_licences_of_the_caller(spark):
     rows = with_odd_rows(["Use it!", "use it\n" * 100_000])
     wordings = ("B", "USE IT"), ("A", "use it."), ("C", None), (None, "one")
