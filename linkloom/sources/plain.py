@@ -43,24 +43,31 @@ def numbered_lines(paths: Sequence[str], scratch: Scratch, is_csv: bool) -> Data
 
     # The records that a block has opened so far: its even lines, or its odd ones if it starts within quotes.
     n_opened = F.when(F.col("in_quotes"), F.col("row") - F.col("n_even")).otherwise(F.col("n_even"))
-    in_file = Window.partitionBy("file").orderBy("block")
+    whole_file = Window.partitionBy("file")
+    in_file = whole_file.orderBy("block")
+    last_even, last_odd = (F.max(F.when(F.col("is_even") == is_even, F.col("row"))) for is_even in (True, False))
+    last_opening = F.col("rows_before") + F.when(F.col("in_quotes"), F.col("last_odd")).otherwise(F.col("last_even"))
+    unclosed_row = F.when(F.sum("flips").over(whole_file) % 2 == 1, F.max(last_opening).over(whole_file))
     blocks = (
         lines.groupBy(*_BLOCK)
-        .agg(F.sum("flips").alias("flips"), F.max("row").alias("row"), F.max("n_even").alias("n_even"))
-        .withColumn("in_quotes", _before("flips", in_file) % 2 == 1)
-        .withColumn("n_opened", n_opened)
-        .select(*_BLOCK, "in_quotes", _before("n_opened", in_file).alias("n_earlier"))
+        .agg(
+            F.sum("flips").alias("flips"),
+            F.max("row").alias("row"),
+            F.max("n_even").alias("n_even"),
+            last_even.alias("last_even"),
+            last_odd.alias("last_odd"),
+        )
+        .withColumns({"in_quotes": _before("flips", in_file) % 2 == 1, "rows_before": _before("row", in_file)})
+        .withColumns({"n_opened": n_opened, "unclosed_row": unclosed_row})
+        .select(*_BLOCK, "in_quotes", "rows_before", "unclosed_row", _before("n_opened", in_file).alias("n_earlier"))
     )
-    numbered = lines.join(blocks, _BLOCK).withColumn("line_no", F.col("n_earlier") + n_opened - int(is_csv))
+
+    # Each line after the start of a record that never closes gets its own number, so they are never collected.
+    n_alone = F.greatest(F.col("rows_before") + F.col("row") - F.col("unclosed_row"), F.lit(0))
+    numbered = lines.join(blocks, _BLOCK).withColumn("line_no", F.col("n_earlier") + n_opened + n_alone - int(is_csv))
     if is_csv:
-        text, pieces = F.array_join("pieces", "\n"), ordered_list("value", F.struct("block", "row")).alias("pieces")
-        records = F.when(quotes_close(text), F.array(text)).otherwise(F.col("pieces"))
-        numbered = (
-            numbered.groupBy("file", "line_no")
-            .agg(pieces)
-            .select("file", "line_no", F.posexplode(records).alias("extra", "value"))
-            .withColumn("line_no", F.col("line_no") + F.col("extra"))
-        )
+        record = F.array_join(ordered_list("value", F.struct("block", "row")), "\n")
+        numbered = numbered.groupBy("file", "line_no").agg(record.alias("value"))
     text = F.regexp_replace("value", r"\r\z", "").alias("line_text")
     return numbered.join(F.broadcast(_sources(lines, paths, scratch)), "file").select("source", "file", "line_no", text)
 

@@ -8,10 +8,12 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from linkloom import cli
 from linkloom.catalog import Field, Table
 from linkloom.errors import NameCollisionError, NotFoundError, SettingsError
+from linkloom.functions.aggregates import ordered_list
 from linkloom.operators.columns import melt
 from linkloom.operators.merge import MergeMode
 from linkloom.operators.records import columns_across_runs
@@ -25,7 +27,9 @@ from linkloom.plans.settings import ExportSettings, export_from_settings
 from linkloom.plans.star_export import export_star, export_star_warehouse
 from linkloom.plans.sync import SyncResult
 from linkloom.plans.warehouse_export import export_warehouse
+from linkloom.runtime.scratch import Scratch
 from linkloom.runtime.session import session_settings
+from linkloom.sources import plain
 from linkloom.sources.folder import DataFolder
 from linkloom.sources.formats import CSV, PARQUET
 from linkloom.sources.workbook import Workbook
@@ -288,6 +292,23 @@ def test_one_csv_file_with_line_breaks_in_its_cells_is_read_in_many_blocks(spark
     assert_rows(destination.csv("t.csv").read(), rows)
 
 
+def test_the_lines_after_quotes_that_never_close_are_numbered_without_being_collected(spark, destination, monkeypatch):
+    def short_list(value, order):
+        return F.when(F.count("*") <= 2, ordered_list(value, order)).otherwise(F.raise_error("too many lines at once"))
+
+    monkeypatch.setattr(plain, "ordered_list", short_list)
+    # The cut line is made up for the test.
+    sound = ["record_id,note", *(f'a{number},"two\nlines"' for number in range(300))]
+    rest = ['cut,"off', *(f'b{number},"whole"' for number in range(1000))]
+    files = {"sound.csv": sound, "early.csv": sound[:1] + rest, "late.csv": sound + rest}
+    for name, records in files.items():
+        plain_file(destination, name, "\n".join(records))
+    with Scratch(spark) as scratch, session_settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
+        lines = plain.numbered_lines([f"{destination.root}/{name}" for name in files], scratch, is_csv=True)
+        expected = [(source, *line) for source, records in enumerate(files.values()) for line in enumerate(records)]
+        assert_rows(lines.select("source", "line_no", "line_text"), expected)
+
+
 def test_wide_numbers_reach_the_archive_and_the_warehouse_unchanged(spark, destination, warehouse, caplog):
     numbers = {"b1": "9007199254740993e0", "b2": "1e40", "b3": "1234567890" * 4}
     landing = landing_of(spark, [BOOKS], *((BOOKS, id_, f'{{"Page Count":{n}}}') for id_, n in numbers.items()))
