@@ -2,7 +2,7 @@
 
 import re
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -22,6 +22,7 @@ class Storage:
 
     def __init__(self, spark: SparkSession, uri: str):
         self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
         self._fs = self._path(uri).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def exists(self, path: str) -> bool:
@@ -74,6 +75,16 @@ class Storage:
         finally:
             stream.close()
 
+    def concatenate(self, sources: Sequence[str], target: str) -> None:
+        """Write a new file with the bytes of ``sources`` end to end; an existing one is an error."""
+        stream = self._fs.create(self._path(target), False)
+        try:
+            for source in sources:
+                with closing(self._fs.open(self._path(source))) as part:
+                    self._jvm.org.apache.hadoop.io.IOUtils.copyBytes(part, stream, 1 << 20)
+        finally:
+            stream.close()
+
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
 
